@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import ColumnOrName
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "suspect",
+}
 
 # Value types that are exactly one variant type.
 _PLAIN_TYPES = {"string": "STRING", "bool": "BOOLEAN", "null": "VOID"}
@@ -23,20 +27,23 @@ _PLAIN_TYPES = {"string": "STRING", "bool": "BOOLEAN", "null": "VOID"}
 def parse_object(text: ColumnOrName, object_type: str) -> Column:
     """The text as a struct or map of ``object_type``; null unless it is one whole JSON object.
 
-    Spark's parser stops after the first value and ignores what follows it. The text is therefore
-    put in an envelope whose last field is only reached if the text ends where its object ends.
+    Spark's parser is lenient in two ways. It ignores what follows the first value, so the text is
+    put in an envelope whose last field is only reached if the text ends where its object ends. And
+    it treats broken syntax inside a field like a mistyped value, so the few texts about which it
+    has any complaint are read again by the strict variant parser.
 
     The result is a generator of exactly one row, so a ``select`` can hold only one. That stops the
     optimizer from copying the parse into every filter and field that uses it.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{object_type}>, closed boolean", _STANDARD_JSON)
+    parsed = F.from_json(envelope, f"values array<{object_type}>, closed boolean, suspect string", _PARSER_OPTIONS)
     return F.explode(F.transform(F.array(parsed), _only_value))
 
 
 def _only_value(envelope: Column) -> Column:
-    values = envelope["values"]
-    return F.when(envelope["closed"] & (F.array_size(values) == 1), values[0])
+    values, suspect = envelope["values"], envelope["suspect"]
+    is_sound = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
+    return F.when(envelope["closed"] & (F.array_size(values) == 1) & is_sound, values[0])
 
 
 def member(value: str, name: str) -> str:
@@ -112,6 +119,7 @@ def _derived_types(value: str, tagged_longs: bool) -> dict[str, str]:
     return tagged | {
         "int": f"{as_int(value)} IS NOT NULL",
         "long": f"({_is(value, 'BIGINT')} AND try_cast({value} AS int) IS NULL OR {tagged['long']})",
+        "double": f"schema_of_variant({value}) RLIKE '^(DOUBLE|DECIMAL)'",
         "array": f"{elements(value)} IS NOT NULL",
         "object": f"({is_braced(value)} AND NOT ({' OR '.join(tagged.values())}))",
     }

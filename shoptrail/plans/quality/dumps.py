@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.documents import nested_faults, top_level_faults
+from shoptrail.settings import Settings
 from shoptrail.sources.datasets import read_dump_archive
-from shoptrail.sources.dumps import AUDIT_ONLY, EXTENDED_JSON, Dumps, DumpScan, archived_dumps
+from shoptrail.sources.dumps import AUDIT_ONLY, EXTENDED_JSON, Dumps, DumpScan, archived_dumps, open_dumps
 from shoptrail.sources.files import write_folder
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,14 @@ def broken_rules(dumps: Dumps) -> DataFrame:
     return top_level.union(nested_faults(documents, "file_id", "doc_no", tagged_longs=True))
 
 
+def run_dump_audit_job(spark: SparkSession, settings: Settings) -> int:
+    """Write the state of each file of ``dumps`` to ``output`` as JSON, and return the number of files."""
+    settings.require("dumps", "output")
+    count = write_folder(DumpScan(open_dumps(spark, settings.dumps), AUDIT_ONLY).audit(), settings.output, "json")
+    log.info("Audited %d dump files", count)
+    return count
+
+
 def dump_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dump file: whether it is there, whether it is intact, and how much it holds."""
     return DumpScan(archived_dumps(read_dump_archive(spark, data_dir)), AUDIT_ONLY).audit().drop("file_path")

@@ -3,9 +3,12 @@
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoptrail.errors import MissingDatasetError
 from shoptrail.settings import Settings
@@ -26,34 +29,39 @@ EXPECTED_DATASETS = (
 _LOG_LEVELS = {"missing": logging.ERROR, "empty": logging.WARNING, "ready": logging.INFO}
 
 
-def row_counts(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, int | None]:
-    """Each dataset's number of rows, or None if it does not exist. One job counts all, from file footers alone."""
+class Readiness(NamedTuple):
+    """A dataset that is ready, empty or missing, and its number of rows unless it is missing."""
+
+    dataset: str
+    status: str
+    row_count: int | None
+
+
+def check_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[Readiness]:
+    """Count all datasets in one job, from file footers alone. Logs a missing one as an error, an empty one as a warning."""
     paths = {name: datasets.dataset_path(data_dir, name) for name in names}
-    present = {name: path for name, path in paths.items() if StoragePath(spark, path).exists()}
-    tagged = [
-        spark.read.schema("unread int").parquet(path).select(F.lit(name).alias("dataset")) for name, path in present.items()
-    ]
-    counted = dict(reduce(DataFrame.union, tagged).groupBy("dataset").count().collect()) if tagged else {}
-    return {name: counted.get(name, 0) if name in present else None for name in names}
-
-
-def dataset_readiness_counts(spark: SparkSession, data_dir: str, names: Sequence[str] = EXPECTED_DATASETS) -> DataFrame:
-    """Whether each dataset is ready, empty (logged as a warning) or missing (logged as an error), and its size."""
-    rows = []
-    for name, count in row_counts(spark, data_dir, names).items():
+    present = [name for name in names if StoragePath(spark, paths[name]).exists()]
+    tagged = [spark.read.schema(StructType()).parquet(paths[name]).select(F.lit(name).alias("name")) for name in present]
+    counts = dict(reduce(DataFrame.union, tagged).groupBy("name").count().collect()) if tagged else {}
+    report = []
+    for name in names:
+        count = counts.get(name, 0) if name in present else None
         status = "missing" if count is None else "ready" if count else "empty"
-        log.log(_LOG_LEVELS[status], "Dataset %s is %s", name, status)
-        rows.append(
-            F.struct(F.lit(name).alias("dataset"), F.lit(status).alias("status"), F.lit(count).cast("bigint").alias("row_count"))
-        )
-    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*rows)))
+        log.log(_LOG_LEVELS[status], "Dataset %s is %s%s", name, status, f" with {count} rows" if count else "")
+        report.append(Readiness(name, status, count))
+    return report
 
 
-def run_readiness_job(spark: SparkSession, settings: Settings, names: Sequence[str] = EXPECTED_DATASETS) -> DataFrame:
+def run_readiness_job(spark: SparkSession, settings: Settings, names: Sequence[str] = EXPECTED_DATASETS) -> None:
     """Check the datasets in the folder ``data``, and fail once all are counted if any is missing."""
     settings.require("data")
-    report = dataset_readiness_counts(spark, settings.data, names)
-    missing = [row.dataset for row in report.where("status = 'missing'").collect()]
+    missing = [found.dataset for found in check_datasets(spark, settings.data, names) if found.status == "missing"]
     if missing:
         raise MissingDatasetError(f"Missing datasets: {', '.join(missing)}")
-    return report
+
+
+def dataset_readiness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a run, check that each expected dataset exists and has rows, and count them."""
+    columns = zip(*check_datasets(spark, data_dir, EXPECTED_DATASETS))
+    schema = pa.schema(zip(Readiness._fields, [pa.string(), pa.string(), pa.int64()]))
+    return spark.createDataFrame(pa.table(list(map(list, columns)), schema=schema))

@@ -44,7 +44,10 @@ def busiest_pages(events: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy("tier")
         .agg(F.expr(f"approx_top_k_accumulate(page, {tracked}) AS sketch"), F.count("*").alias("events"))
     )
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("events").alias("total_events"))
+    # Grouping by a constant gives no row when there are no pages; Spark cannot combine zero sketches.
+    merged = sketches.groupBy(F.lit("shop")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("events").alias("total_events")
+    )
     estimates = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {int(2 / min_share)}))", "total_events")
     return estimates.toDF("page", "event_estimate", "total_events").where(
         F.col("event_estimate") >= 0.75 * min_share * F.col("total_events")

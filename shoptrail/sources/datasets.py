@@ -43,6 +43,11 @@ def read_files_if_any(spark: SparkSession, path: str, fields: Fields) -> DataFra
     return read_files(spark, path, fields) if StoragePath(spark, path).exists() else no_rows(spark, fields)
 
 
+def follow_files(spark: SparkSession, path: str, fields: Fields, batch_bytes: int = 64 << 30) -> DataFrame:
+    """The Parquet files that are or will be in a folder, as a stream of batches of bounded size."""
+    return spark.readStream.schema(ddl(fields)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
 def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     columns = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in fields.items())

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.errors import MissingSettingError
-from shoptrail.schemas import TOPIC_FIELDS, TOPIC_NAME, ddl
-from shoptrail.sources.datasets import read_files
+from shoptrail.schemas import TOPIC_FIELDS, TOPIC_NAME
+from shoptrail.sources.datasets import follow_files, read_files, read_files_if_any
 from shoptrail.sources.files import write_counting
 from shoptrail.sources.paths import StoragePath
 
@@ -70,19 +70,17 @@ def _up_to(offsets: Offsets) -> Column:
 class FolderTopic(Topic):
     """A topic in a folder. If it is a ``copy_of`` another, it shares those files and never changes them."""
 
-    def __init__(self, spark: SparkSession, path: str, copy_of: str | None = None, batch_bytes: str = "64g"):
+    def __init__(self, spark: SparkSession, path: str, copy_of: str | None = None):
         self.spark = spark
         self.path = path
         self._copy_of = copy_of
-        self._batch_bytes = batch_bytes
 
     def exists(self) -> bool:
         return bool(self._copy_of) or StoragePath(self.spark, self.path).exists()
 
     def read_stream(self) -> DataFrame:
-        reader = self.spark.readStream.schema(ddl(_FOLDER_FIELDS)).option("maxBytesPerTrigger", self._batch_bytes)
-        own = reader.parquet(self.path)
-        return reader.parquet(self._copy_of).union(own) if self._copy_of else own
+        own = follow_files(self.spark, self.path, _FOLDER_FIELDS)
+        return follow_files(self.spark, self._copy_of, _FOLDER_FIELDS).union(own) if self._copy_of else own
 
     def append(self, messages: DataFrame) -> int:
         """Each task continues the offsets of one partition, so nothing has to be shuffled."""
@@ -107,8 +105,7 @@ class FolderTopic(Topic):
         if not self._copy_of:
             return read_files(self.spark, self.path, _FOLDER_FIELDS)
         shared = read_files(self.spark, self._copy_of, _FOLDER_FIELDS)
-        own = FolderTopic(self.spark, self.path)
-        return shared.union(own.read()) if own.exists() else shared
+        return shared.union(read_files_if_any(self.spark, self.path, _FOLDER_FIELDS))
 
 
 class KafkaTopic(Topic):
@@ -141,8 +138,11 @@ class KafkaTopic(Topic):
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def append(self, messages: DataFrame) -> int:
+        """The connector reports no count, so the messages are counted first. A retried task may send some twice."""
+        count = messages.count()
         options = {"topic": self.name, "kafka.acks": "all", **self._options}
-        return write_counting(to_kafka_records(messages), lambda writer: writer.save(None, "kafka", "append", **options))
+        to_kafka_records(messages).write.save(format="kafka", mode="append", **options)
+        return count
 
     def _scan(self, after: Offsets) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options(after)))

@@ -42,12 +42,17 @@ def replay(spark: SparkSession, path: str, fields: Fields, batches: int = REPLAY
     files = len(rows.inputFiles())
     if files < batches:
         path = new_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows.write.option("maxRecordsPerFile", _rows_per_file(rows.count(), batches)).parquet(path)
         files = len(read_files(spark, path, fields).inputFiles())
     per_batch = min(max(files // batches, 1), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(ddl(fields)).option("maxFilesPerTrigger", per_batch).parquet(path)
 
 
+def _rows_per_file(rows: int, batches: int) -> int:
+    even = math.ceil(rows / batches)
+    return even if even * (batches - 1) < rows else max(rows // batches, 1)
+
+
 def replay_events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the stored events as a stream."""
     return replay(spark, dataset_path(data_dir, EVENTS), {name: EVENT_FIELDS[name] for name in columns})

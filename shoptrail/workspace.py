@@ -6,12 +6,15 @@ executor does not lose it, and the planner knows its true size when it chooses a
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.errors import MissingSettingError
+from shoptrail.session import is_local
 from shoptrail.sources.paths import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -38,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise MissingSettingError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
     return context.getCheckpointDir()
@@ -69,10 +72,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def release(spark: SparkSession) -> None:
-    """Remove the work folders that this process made. Call it once all results have been consumed."""
-    for folder in sorted(_own_folders):
-        _remove(spark, folder)
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made within a block when it ends. Results must be consumed inside it."""
+    earlier = set(_own_folders)
+    try:
+        yield
+    finally:
+        for folder in _own_folders - earlier:
+            _remove(spark, folder)
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
