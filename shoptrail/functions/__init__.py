@@ -9,3 +9,12 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def once(costly: Column) -> Column:
+    """The same value, computed once per row. A ``select`` can hold only one of these.
+
+    The optimizer copies an expression into every filter and nested field that uses it. It does not
+    look through a generator, so the value is passed through one that yields exactly one row.
+    """
+    return F.explode(F.array(costly))

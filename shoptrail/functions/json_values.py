@@ -32,8 +32,7 @@ def parse_object(text: ColumnOrName, object_type: str) -> Column:
     it treats broken syntax inside a field like a mistyped value, so the few texts about which it
     has any complaint are read again by the strict variant parser.
 
-    The result is a generator of exactly one row, so a ``select`` can hold only one. That stops the
-    optimizer from copying the parse into every filter and field that uses it.
+    Like :func:`shoptrail.functions.once`, the result is a one-row generator, so the text is parsed once.
     """
     envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(envelope, f"values array<{object_type}>, closed boolean, suspect string", _PARSER_OPTIONS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import EVENT_ORDER, is_product_view
 from shoptrail.operators.ordering import with_neighbours
-from shoptrail.operators.sessions import SESSION, SLOT, in_slots, with_session_no
+from shoptrail.operators.sessions import SESSION, SLOT, in_small_slots, with_session_no
 
 
 def view_moves(events: DataFrame, reach: int = 1) -> DataFrame:
@@ -13,9 +13,10 @@ def view_moves(events: DataFrame, reach: int = 1) -> DataFrame:
 
     Columns: ``device_id``, ``product_id``, ``next_product_id`` and ``steps``, which is 1 for the very next view.
     """
-    views = in_slots(events).where(is_product_view()).select(*SLOT, *EVENT_ORDER, "product_id")
+    slotted = in_small_slots(events)
+    views = with_session_no(slotted.where(is_product_view()).select(*SLOT, *EVENT_ORDER, "product_id"), slotted)
     ahead = {f"ahead_{steps}": steps for steps in range(1, reach + 1)}
-    linked = with_neighbours(with_session_no(views, events), SESSION, EVENT_ORDER, F.col("slot"), ["product_id"], **ahead)
+    linked = with_neighbours(views, SESSION, EVENT_ORDER, "slot", ["product_id"], **ahead)
     moves = linked.select(
         "device_id", "product_id", F.posexplode(F.array(*ahead)["product_id"]).alias("skipped", "next_product_id")
     )

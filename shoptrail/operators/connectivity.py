@@ -30,8 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         merges.append(merged)
         contracted = _renamed(_renamed(remaining.rows, "source", merged), "target", merged).where("source != target")
         ends = contracted.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        earlier, remaining = remaining, store(ends.distinct(), "links")
-        earlier.discard()
+        remaining = store(ends.distinct(), "links", replaces=remaining)
         if not remaining.size:
             break
     components = merges.pop()
@@ -66,7 +65,8 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
             )
 
     node_type = links.schema["source"].dataType.simpleString()
-    labelled = links.mapInPandas(label_batches, f"node {node_type}, priority bigint, component {node_type}, degree bigint")
+    schema = f"node {node_type}, priority bigint, component {node_type}, degree bigint"
+    labelled = links.mapInPandas(label_batches, schema)
     return labelled.groupBy("node").agg(
         F.min(F.struct("priority", "component"))["component"].alias("component"), F.sum("degree").alias("degree")
     )
@@ -86,10 +86,8 @@ def distances_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     The links are read once per level, so pass them materialized.
     """
     links = links.where("source != target").select("source", "target")
-    node_type = links.schema["source"].dataType
-    level = store(
-        goals.distinct().select("node", F.lit(0).alias("distance"), F.lit(None).cast(node_type).alias("next_node")), "level"
-    )
+    nowhere = F.lit(None).cast(links.schema["source"].dataType)
+    level = store(goals.distinct().withColumns({"distance": F.lit(0), "next_node": nowhere}), "level")
     folders = []
     for distance in count(1):
         folders.append(level.folder)

@@ -20,11 +20,13 @@ rules AS (
 ),
 roots AS (SELECT line_id, 'event' AS kind, '' AS path, doc::JSON AS value FROM documents WHERE doc IS NOT NULL),
 items AS (
-    SELECT line_id, 'item' AS kind, 'cart_products[' || (generate_subscripts(found, 1) - 1) || ']' AS path, unnest(found) AS value
+    SELECT line_id, 'item' AS kind, 'cart_products[' || (generate_subscripts(found, 1) - 1) || ']' AS path,
+        unnest(found) AS value
     FROM (SELECT line_id, json_extract(value, '$.cart_products[*]') AS found FROM roots)
 ),
 choices AS (
-    SELECT line_id, 'option' AS kind, ltrim(path || '.option[', '.') || (generate_subscripts(found, 1) - 1) || ']', unnest(found)
+    SELECT line_id, 'option' AS kind, ltrim(path || '.option[', '.') || (generate_subscripts(found, 1) - 1) || ']',
+        unnest(found)
     FROM (SELECT line_id, path, json_extract(value, '$.option[*]') AS found FROM (FROM roots UNION ALL FROM items))
 ),
 elements AS (SELECT *, {{value_type}} AS found_type FROM (FROM items UNION ALL FROM choices)),
@@ -32,7 +34,8 @@ objects AS (FROM roots UNION ALL SELECT line_id, kind, path, value FROM elements
 fields AS (
     SELECT *, {{value_type}} AS found_type
     FROM (
-        SELECT line_id, kind, ltrim(path || '.' || name, '.') AS path, is_required, types, json_extract(objects.value, name) AS value
+        SELECT line_id, kind, ltrim(path || '.' || name, '.') AS path, is_required, types,
+            json_extract(objects.value, name) AS value
         FROM objects JOIN rules USING (kind)
     )
 )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions import once
 from shoptrail.functions.json_values import as_id, as_long, parse_object, type_name
 from shoptrail.functions.rules import EVENT_RULES, RuleCheck, Rules
 from shoptrail.operators.messages import payload
@@ -25,13 +26,10 @@ def parse_documents(lines: DataFrame, rules: Rules = EVENT_RULES) -> DataFrame:
 
 
 def check_documents(lines: DataFrame, *, tagged_longs: bool = False) -> DataFrame:
-    """Add ``doc``, its ``event_id`` and a ``status`` of malformed, invalid or valid to every line."""
+    """Add ``doc`` and a ``status`` of malformed, invalid or valid to every line."""
     passes = _check(EVENT_RULES, tagged_longs).passes()
     status = f"CASE WHEN doc IS NULL THEN '{MALFORMED}' WHEN {passes} THEN '{VALID}' ELSE '{INVALID}' END"
-    # As a one-row generator the check is evaluated once, not again by each filter on the status.
-    return parse_documents(lines).selectExpr(
-        "*", f"{as_id('doc._id')} AS event_id", f"explode(array({status})) AS status"
-    )
+    return parse_documents(lines).withColumn("status", once(F.expr(status)))
 
 
 def is_valid() -> Column:
@@ -49,7 +47,8 @@ def top_level_faults(lines: DataFrame, *keep: str, tagged_longs: bool = False) -
 def nested_faults(lines: DataFrame, *keep: str, tagged_longs: bool = False) -> DataFrame:
     """One row per fault in a cart item or an option, with a path like ``cart_products[0].option[1].value_id``."""
     arrays = {name: rule for name, rule in EVENT_RULES.items() if rule.elements}
-    return _list_faults(parse_documents(lines, arrays), _check(arrays, tagged_longs).element_faults(), keep, tagged_longs)
+    faults = _check(arrays, tagged_longs).element_faults()
+    return _list_faults(parse_documents(lines, arrays), faults, keep, tagged_longs)
 
 
 def to_events(parsed: DataFrame, *keep: str) -> DataFrame:

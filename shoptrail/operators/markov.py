@@ -1,7 +1,7 @@
 """What each state of an absorbing Markov chain contributes to reaching its goal."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import join_per_key
@@ -65,11 +65,10 @@ def _by_walking(chain: DataFrame, start: str, goal: str) -> DataFrame:
             .groupBy("state", "source")
             .agg(F.sum("moving").alias("moving"), F.sum("visits").alias("visits"))
         )
-        earlier, walks = walks, store(summed, "walks", moving=F.max("moving"))
-        earlier.discard()
+        walks = store(summed, "walks", replaces=walks, moving=F.max("moving"))
         unabsorbed = walks.measures["moving"] or 0.0
 
-    def visits_to(state) -> F.Column:
+    def visits_to(state: Column | str) -> Column:
         return F.sum(F.when(F.col("source") == state, F.col("visits")).otherwise(0.0))
 
     own = walks.rows.groupBy("state").agg(visits_to(goal).alias("success"), visits_to(F.col("state")).alias("returns"))

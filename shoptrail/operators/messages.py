@@ -49,6 +49,11 @@ def payload() -> Column:
     return F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "true"}).cast("binary").alias("msg_value")
 
 
+def payload_bytes() -> Column:
+    """The size of a message's payload; 0 if it has none."""
+    return F.coalesce(F.length("msg_value"), F.lit(0))
+
+
 def decode_messages(
     messages: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS, *, options: bool = False, quoted_ids: bool = False
 ) -> DataFrame:

@@ -4,10 +4,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shoptrail.functions import ColumnOrName
 from shoptrail.workspace import materialize
 
+ROWS_PER_CUT = 50_000
+
+_MAX_CUTS = 2048
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str = "place"
@@ -27,7 +32,8 @@ def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], value: str) -> DataFrame:
     """Add ``total_before``, the sum of ``value`` over the group's earlier rows, and ``group_total``."""
-    return _across_ranges(rows, keys, order, F.col(value), _sum_before).toDF(*rows.columns, "total_before", "group_total")
+    summed = _across_ranges(rows, keys, order, F.col(value), _sum_before)
+    return summed.toDF(*rows.columns, "total_before", "group_total")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -48,7 +54,8 @@ def _across_ranges(
     The rows are cut into ranges of similar size along their order. Each range is worked on alone,
     and only the sums of the ranges meet in one place.
     """
-    ranged = rows.withColumn("_value", value).repartitionByRange(*keys, *order)
+    keys = list(keys) or ["_all"]
+    ranged = rows.withColumns({"_value": value, "_all": F.lit(True)}).repartitionByRange(*keys, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
     group = Window.partitionBy(*keys)
     ranges = (
@@ -83,23 +90,50 @@ def holds_percentile(percent: int) -> Column:
     return F.expr(f"(group_total * {percent} + 99) DIV 100 BETWEEN total_before + 1 AND total_before + ties")
 
 
+def cut_crowded_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str) -> DataFrame:
+    """Renumber the column ``block`` so that a crowded block becomes several, still in order.
+
+    A block of time is only small until a flood of events falls into it. A thin sample finds such
+    blocks, and up to ``_MAX_CUTS`` of the sampled rows become cuts. It only decides where work is
+    divided, never a result. The rows are read once more for it, so pass a plain scan.
+    """
+    position = F.struct(*keys, *order)
+    sample = rows.where(F.pmod(F.xxhash64(*order), F.lit(ROWS_PER_CUT)) == 0)
+    crowded = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys, block))).where("_sampled > 2")
+    chosen = crowded.orderBy(F.hash(*order)).limit(_MAX_CUTS).orderBy(position).select(F.to_json(position)).collect()
+    if not chosen:
+        return rows
+    cuts_type = ArrayType(rows.select(*keys, *order).schema)
+    cuts = F.from_json(F.lit(f"[{','.join(cut for (cut,) in chosen)}]"), cuts_type)
+    return rows.withColumn(block, F.col(block) + _count_up_to(position, cuts, len(chosen)))
+
+
+def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
+    """How many of an array's elements are at most ``value``, by binary search."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    strides = [1 << bit for bit in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Sequence[str], **offsets: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: str, values: Sequence[str], **offsets: int
 ) -> DataFrame:
     """For each of ``offsets``, add a struct with the ``values`` of the row so many places on in the group.
 
-    ``before=-1, after=1`` gives the adjacent rows; a struct is null beyond the group's ends.
-    ``block`` must never decrease along the order, like the hour of a time. Rows find their
+    ``before=-1, after=1`` gives the adjacent rows; a struct is null beyond the group's ends. The
+    column ``block`` must never decrease along the order, like the hour of a time. Rows find their
     neighbours within their block, and only the few at each block's edges meet per group.
     """
     own = F.struct(*values)
     reach = max(abs(offset) for offset in offsets.values())
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    in_block = Window.partitionBy(*keys, block).orderBy(*order)
     in_group = Window.partitionBy(*keys).orderBy(*order)
-    local = rows.withColumn("_block", block).select(
-        *rows.columns,
-        *[F.lead(own, offset).over(in_block).alias(name) for name, offset in offsets.items()],
-        (F.lag("_block", reach).over(in_block).isNull() | F.lead("_block", reach).over(in_block).isNull()).alias("_edge"),
+    at_edge = F.lag(block, reach).over(in_block).isNull() | F.lead(block, reach).over(in_block).isNull()
+    local = rows.withColumns(
+        {name: F.lead(own, offset).over(in_block) for name, offset in offsets.items()} | {"_edge": at_edge}
     )
     stitched = local.where("_edge").withColumns(
         {name: F.coalesce(name, F.lead(own, offset).over(in_group)) for name, offset in offsets.items()}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions import once
 from shoptrail.functions.events import cart_fields, cart_product_ids, is_order, is_tracked, is_type
 from shoptrail.functions.prices import PriceReader, locale_price, stripped_price
 from shoptrail.functions.text import non_empty
@@ -28,13 +29,13 @@ def order_values(events: DataFrame, *keep: str, read_price: PriceReader = stripp
     They are summed within the order's row, so counting orders needs no shuffle by order id.
     """
     orders = with_valid_time(events).where(is_order())
-    carts = orders.select(*keep, F.explode(F.array(_sold_items(read_price))).alias("lines"))
-    in_currency = "filter(lines, line -> line.currency = currency)"
+    carts = orders.select(*keep, once(_sold_items(read_price)).alias("lines"))
+    own = "filter(lines, line -> line.currency = currency)"
     return carts.selectExpr("*", "explode(array_distinct(lines.currency)) AS currency").selectExpr(
         *keep,
         "currency",
-        f"aggregate({in_currency}, 0L, (units, line) -> units + line.amount) AS units",
-        f"aggregate({in_currency}, CAST(0 AS {REVENUE_TYPE}), (total, line) -> try_add(total, line.revenue)) AS revenue",
+        f"aggregate({own}, 0L, (units, line) -> units + line.amount) AS units",
+        f"aggregate({own}, CAST(0 AS {REVENUE_TYPE}), (total, line) -> try_add(total, line.revenue)) AS revenue",
     )
 
 
@@ -49,7 +50,8 @@ def _sold_items(read_price: PriceReader, item_fields: Sequence[str] = ()) -> Col
 
 def observed_prices(events: DataFrame, *keep: str) -> DataFrame:
     """Every cart item, in events of any type, that shows a readable price for a known product and currency."""
-    items = cart_items(events.withColumn("cart_products", cart_fields("product_id", "amount", "price", "currency")), *keep)
+    carts = events.withColumn("cart_products", cart_fields("product_id", "amount", "price", "currency"))
+    items = cart_items(carts, *keep)
     known = items.where(non_empty("product_id") & non_empty("currency"))
     return known.withColumn("price", locale_price("price")).where("price IS NOT NULL").drop("amount")
 

@@ -7,5 +7,6 @@ WITH objects AS (
 )
 SELECT
     line_id, received_at, doc,
-    CASE {{value_type}} WHEN 'objectId' THEN lower(value ->> '$."$oid"') WHEN 'string' THEN value ->> '$' END AS event_id
+    CASE {{value_type}} WHEN 'objectId' THEN lower(value ->> '$."$oid"') WHEN 'string'
+        THEN value ->> '$' END AS event_id
 FROM (SELECT *, doc -> '_id' AS value FROM objects)

@@ -84,17 +84,12 @@ def witnesses(rows: DataFrame, keys: Sequence[str], order: Sequence[str], item:
     Shortening the parts of a sequence and then the joined parts is as good as shortening the whole.
     """
     same_item = Window.partitionBy(*keys, item).orderBy(*order)
-    in_group = Window.partitionBy(*keys).orderBy(*order)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends = rows.withColumns(
         {"_first": F.lag(F.lit(0), 1, 1).over(same_item), "_last": F.lead(F.lit(0), 1, 1).over(same_item)}
     )
-    phases = ends.withColumns(
-        {
-            "_appeared": F.coalesce(F.sum("_first").over(in_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-            "_gone": F.sum("_last").over(in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        }
-    )
-    needed = (F.lag("_appeared", 1, -1).over(same_item) != F.col("_appeared")) | (
-        F.lead("_gone", 1, -1).over(same_item) != F.col("_gone")
-    )
-    return phases.withColumn("_needed", needed).where("_needed").select(*rows.columns)
+    appeared = F.sum("_first").over(so_far) - F.col("_first")
+    phases = ends.withColumns({"_appeared": appeared, "_gone": F.sum("_last").over(so_far)})
+    follows_a_first = F.lag("_appeared", 1, -1).over(same_item) != F.col("_appeared")
+    precedes_a_last = F.lead("_gone", 1, -1).over(same_item) != F.col("_gone")
+    return phases.withColumn("_needed", follows_a_first | precedes_a_last).where("_needed").select(*rows.columns)

@@ -5,17 +5,17 @@ carry on after losing executors.
 """
 
 import math
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions import once
 from shoptrail.operators.skew import every_shard, join_per_key, shard_of
 from shoptrail.workspace import materialize, store
 
-LINKS_PER_SHARD = 1_000_000
+LINKS_PER_SHARD = 100_000
 
 _STEPS_PER_WRITE = 8
 
@@ -23,7 +23,8 @@ _STEPS_PER_WRITE = 8
 class Graph:
     """A directed graph, made from one row of ``source``, ``target`` and ``weight`` per pair of different nodes.
 
-    ``nodes`` has each node's ``out_weight``, ``in_weight`` and ``fan``, the number of links out of it.
+    Inside it nodes go by numbers, so that iterations shuffle eight bytes instead of names. ``nodes``
+    has each one's ``name``, ``out_weight``, ``in_weight`` and ``fan``, the number of links out of it.
     ``links`` also has a link of no weight from every node to itself, by which a node hears from
     itself in the same shuffle as from its neighbours. The links out of a hub are split into shards.
     """
@@ -31,28 +32,42 @@ class Graph:
     def __init__(self, links: DataFrame, links_per_shard: int = LINKS_PER_SHARD):
         links = materialize(links, "links")
         sums = ("out_weight", "fan", "in_weight")
-        ends = links.selectExpr("stack(2, source, weight, 1, 0 * weight, target, 0 * weight, 0, weight)").toDF("node", *sums)
-        totals = ends.groupBy("node").agg(*[F.sum(name).alias(name) for name in sums])
+        ends = links.selectExpr("stack(2, source, weight, 1, 0 * weight, target, 0 * weight, 0, weight)")
+        totals = ends.toDF("name", *sums).groupBy("name").agg(*[F.sum(name).alias(name) for name in sums])
         nodes = store(totals, "nodes", weight=F.sum("in_weight"), fan=F.max("fan"))
-        self.nodes, self.size, self.weight = nodes.rows, nodes.size, nodes.measures["weight"] or 1
-        self.join_keys = ["source", "shard"] if (nodes.measures["fan"] or 0) >= links_per_shard else ["source"]
+        self.size, self.weight = nodes.size, nodes.measures["weight"] or 1
+        self._has_hubs = (nodes.measures["fan"] or 0) >= links_per_shard
         self._links_per_shard = links_per_shard
-        own = self.nodes.selectExpr("node AS source", "node AS target", "0 AS weight")
-        self.links = join_per_key(links.unionByName(own), self.nodes.withColumnRenamed("node", "source"), ["source"], "fan").select(
-            "source", "target", "weight", "out_weight", shard_of("fan", links_per_shard, "target").alias("shard")
+
+        hashes = (partial(F.xxhash64, F.lit(seed)) for seed in count())
+        number = next(hashed for hashed in hashes if nodes.rows.select(hashed("name")).distinct().count() == self.size)
+        self.nodes = nodes.rows.withColumn("node", number("name"))
+        own = nodes.rows.selectExpr("name AS source", "name AS target", "0 AS weight")
+        sources = nodes.rows.withColumnRenamed("name", "source")
+        self.links = join_per_key(links.unionByName(own), sources, ["source"], "fan").select(
+            number("source").alias("source"),
+            number("target").alias("target"),
+            shard_of("fan", links_per_shard, "target").alias("shard"),
+            "weight",
+            "out_weight",
         )
 
     def with_target_weights(self) -> DataFrame:
         """The links with the ``in_weight`` of their target."""
-        targets = self.nodes.selectExpr("node AS target", "in_weight")
-        return join_per_key(self.links, targets, ["target"], "in_weight")
+        return join_per_key(self.links, self.nodes.selectExpr("node AS target", "in_weight"), ["target"], "in_weight")
 
     def send(self, values: DataFrame, along: DataFrame) -> DataFrame:
         """Join each node's values, which include its ``fan``, to those of the links ``along`` that leave it."""
         values = values.withColumnRenamed("node", "source")
-        if "shard" in self.join_keys:
-            values = values.withColumn("shard", every_shard("fan", self._links_per_shard))
-        return along.join(values, self.join_keys)
+        if not self._has_hubs:
+            return along.join(values.hint("shuffle_hash"), "source")
+        copies = values.withColumn("shard", every_shard("fan", self._links_per_shard))
+        return along.join(copies.hint("shuffle_hash"), ["source", "shard"])
+
+    def named(self, values: DataFrame) -> DataFrame:
+        """Values per node under the nodes' names, followed by their ``in_weight``."""
+        joined = self.nodes.select("node", "name", "in_weight").join(values, "node")
+        return joined.withColumn("node", F.col("name")).select(*values.columns, "in_weight")
 
 
 def _own(name: str) -> Column:
@@ -64,26 +79,19 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> D
     """Each ``node`` with its PageRank ``score``, within ``tolerance`` of its own size, and its ``in_weight``.
 
     What nodes without links out would hand to everyone only scales the solution of
-    x = 1 + damping × inflow(x), so that is solved, and divided by its sum at the end. Links stay
-    partitioned by source, so a step shuffles only scores.
+    x = 1 + damping × inflow(x), so that is solved, and divided by its sum at the end. The steps
+    between two writes share one shuffle of the links, so each shuffles only scores.
     """
     if not graph.size:
-        return graph.nodes.selectExpr("node", "0D AS score", "in_weight")
-    number = _numbering(graph)
-    shares = graph.links.select(
-        number("source").alias("source"),
-        number("target").alias("target"),
-        "shard",
-        (damping * F.col("weight") / F.expr("if(out_weight > 0, out_weight, 1)")).alias("share"),
-    )
-    routes = materialize(shares, "routes").repartition(*graph.join_keys).persist()
-
-    def step(scores: DataFrame, _: int) -> DataFrame:
-        return (
-            graph.send(scores.hint("shuffle_hash"), routes)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("1 + sum(share * score) AS score"), _own("score").alias("previous"), _own("fan").alias("fan"))
-        )
+        return graph.named(graph.nodes.selectExpr("node", "0D AS score"))
+    share = F.expr(f"if(weight > 0, {damping}D * weight / out_weight, 0) AS share")
+    routes = materialize(graph.links.select("source", "target", "shard", share), "routes")
+    inflow = [F.expr("1 + sum(share * score) AS score"), _own("score").alias("previous"), _own("fan").alias("fan")]
+    measures = {
+        "change": F.expr("max(abs(previous / score - 1))"),
+        "total": F.sum("score"),
+        "not_passed_on": F.expr(f"sum(score * if(fan > 0, 1 - {damping}D, 1))"),
+    }
 
     # A node's error is at most the last relative change times the mean length of the walks that
     # feed it. Walks of length k carry at most N × damping^k, which bounds that mean; and dividing
@@ -91,28 +99,18 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> D
     longest_mean_walk = math.log(graph.size) / -math.log(damping) + 2 / (1 - damping)
     small_enough = tolerance / (2 * longest_mean_walk)
     first_guess = 1 + F.col("in_weight") * (damping / (1 - damping) * graph.size / graph.weight)
-    scores, latest = graph.nodes.select(number("node").alias("node"), first_guess.alias("score"), "fan"), None
-    try:
-        while not latest or latest.measures["change"] > small_enough:
-            stepped, earlier = reduce(step, range(_STEPS_PER_WRITE), scores), latest
-            latest = store(stepped, "scores", change=F.expr("max(abs(previous / score - 1))"), total=F.sum("score"))
-            scores = latest.rows
-            if earlier:
-                earlier.discard()
-    finally:
-        routes.unpersist()
-    named = graph.nodes.withColumn("number", number("node")).join(scores.withColumnRenamed("node", "number"), "number")
-    return named.select("node", (F.col("score") / latest.measures["total"]).alias("score"), "in_weight")
-
-
-def _numbering(graph: Graph) -> Callable[[str], Column]:
-    """A hash that is checked to tell all nodes apart, so that steps shuffle eight bytes instead of names."""
-    hashes = (partial(F.xxhash64, F.lit(seed)) for seed in count())
-    return next(number for number in hashes if graph.nodes.select(number("node")).distinct().count() == graph.size)
+    scores, latest = graph.nodes.select("node", first_guess.alias("score"), "fan"), None
+    while not latest or latest.measures["change"] > small_enough:
+        for _ in range(_STEPS_PER_WRITE):
+            scores = graph.send(scores, routes).groupBy(F.col("target").alias("node")).agg(*inflow)
+        latest = store(scores, "scores", replaces=latest, **measures)
+        # At the solution as much is lost as is put in. Scaling to that removes the slowest error early.
+        scores = latest.rows.withColumn("score", F.col("score") * (graph.size / latest.measures["not_passed_on"]))
+    return graph.named(latest.rows.select("node", (F.col("score") / latest.measures["total"]).alias("score")))
 
 
 def communities(graph: Graph, resolution: float = 1.0, settled_share: float = 0.97, max_sweeps: int = 30) -> DataFrame:
-    """Each ``node`` of a symmetric graph with its ``community``, chosen to raise modularity.
+    """Each ``node`` of a symmetric graph with its ``community``, chosen to raise modularity, and its ``in_weight``.
 
     In every sweep a node joins the neighbouring community to which it is linked most beyond what
     the community's size would explain, so hubs do not swallow the graph. Neighbours that move at once
@@ -120,37 +118,33 @@ def communities(graph: Graph, resolution: float = 1.0, settled_share: float = 0.
     when ``settled_share`` of the nodes have no better community.
     """
     links = materialize(graph.with_target_weights().drop("out_weight"), "links")
-    labels = store(graph.nodes.selectExpr("node", "node AS community", "in_weight", "fan"), "communities")
+    # Only the offer of a node's current community includes its link to itself, and so has its `fan`.
     expected = f"{resolution / graph.weight!r}D * in_weight * (volume - if(fan IS NULL, 0, in_weight))"
     # Gains are compared at a fixed precision, so that the order of summing cannot decide a tie.
-    preference = f"(CAST(weight - {expected} AS decimal(30, 8)), fan IS NOT NULL, community)"
+    preference = f"(rint(1e8 * (weight - {expected})), fan IS NOT NULL, community)"
+    members, latest = graph.nodes.selectExpr("node", "node AS community", "in_weight AS volume", "fan"), None
     for sweep in range(max_sweeps):
-        volumes = labels.rows.groupBy("community").agg(F.sum("in_weight").alias("volume"))
-        offers = (
-            graph.send(labels.rows.join(volumes, "community").drop("in_weight"), links)
+        moved = (
+            graph.send(members, links)
             .groupBy("target", "in_weight", "community")
             .agg(F.sum("weight").alias("weight"), F.max("volume").alias("volume"), _own("fan").alias("fan"))
+            .groupBy(F.col("target").alias("node"), "in_weight")
+            .agg(
+                F.expr(f"max_by(community, {preference}) AS best"),
+                F.expr("max_by(community, fan) AS current"),
+                F.max("fan").alias("fan"),
+            )
+            .withColumn("community", F.expr(f"if(pmod(xxhash64({sweep}, node), 4) = 0, current, best)"))
         )
-        chosen = offers.groupBy(F.col("target").alias("node"), "in_weight").agg(
-            F.expr(f"max_by(community, {preference}) AS best"),
-            F.expr("max_by(community, fan) AS current"),
-            F.max("fan").alias("fan"),
-        )
-        moved = chosen.selectExpr(
-            "node",
-            f"if(pmod(xxhash64({sweep}, node), 4) = 0, current, best) AS community",
-            "in_weight",
-            "fan",
-            "best = current AS settled",
-        )
-        earlier, labels = labels, store(moved, "communities", settled=F.count_if("settled"))
-        earlier.discard()
-        if labels.measures["settled"] >= settled_share * graph.size:
+        latest = store(moved, "communities", replaces=latest, settled=F.expr("count_if(best = current)"))
+        if latest.measures["settled"] >= settled_share * graph.size:
             break
-    return labels.rows.select("node", "community", "in_weight")
+        volumes = latest.rows.groupBy("community").agg(F.sum("in_weight").alias("volume"))
+        members = latest.rows.select("node", "community", "fan").join(volumes, "community")
+    return graph.named(latest.rows.select("node", "community"))
 
 
-def node_vectors(graph: Graph, dimensions: int = 64, iterations: int = 4, seed: int = 1) -> DataFrame:
+def node_vectors(graph: Graph, dimensions: int = 32, iterations: int = 4, seed: int = 1) -> DataFrame:
     """Each ``node`` of a symmetric graph with a ``vector`` of length 1 that is close to those of its associates.
 
     Vectors start random and are repeatedly replaced by the sum of their neighbours' and scaled back
@@ -160,18 +154,20 @@ def node_vectors(graph: Graph, dimensions: int = 64, iterations: int = 4, seed:
     """
     surprise = f"ln(weight * {graph.weight!r}D / (out_weight * in_weight))"
     # A node also keeps a little of its own vector, which stops pairs from swapping theirs.
-    pull = F.expr(f"if(source = target, out_weight / 4, weight * {surprise})")
-    links = graph.with_target_weights().select("source", "target", "shard", pull.alias("pull"))
-    links = materialize(links.where("pull > 0"), "links")
-    axes = range(dimensions)
+    pull = F.expr(f"if(source = target, out_weight / 4, weight * {surprise}) AS pull")
+    pulling = graph.with_target_weights().select("source", "target", "shard", pull).where("pull > 0")
+    links = materialize(pulling, "links")
     start = f"transform(sequence(1, {dimensions}), axis -> sign(xxhash64({seed}, axis, node)) / sqrt({dimensions}))"
-    vectors = graph.nodes.selectExpr("node", "fan", f"{start} AS vector")
+    sums = ", ".join(f"sum(pull * vector[{axis}])" for axis in range(dimensions))
+    vectors, latest = graph.nodes.selectExpr("node", "fan", f"{start} AS vector"), None
     for _ in range(iterations):
-        sums = (
+        scaled = (
             graph.send(vectors, links)
             .groupBy(F.col("target").alias("node"))
-            .agg(_own("fan").alias("fan"), F.expr(f"array({', '.join(f'sum(pull * vector[{axis}])' for axis in axes)}) AS sums"))
+            .agg(_own("fan").alias("fan"), F.expr(f"array({sums}) AS sums"))
+            .withColumn("length", once(F.expr("sqrt(aggregate(sums, 0D, (total, x) -> total + x * x))")))
+            .selectExpr("node", "fan", "transform(sums, x -> x / length) AS vector")
         )
-        measured = sums.selectExpr("*", "explode(array(sqrt(aggregate(sums, 0D, (total, x) -> total + x * x)))) AS length")
-        vectors = materialize(measured.selectExpr("node", "fan", "transform(sums, x -> x / length) AS vector"), "vectors")
-    return vectors.drop("fan")
+        latest = store(scaled, "vectors", replaces=latest)
+        vectors = latest.rows
+    return graph.named(vectors.drop("fan")).drop("in_weight")

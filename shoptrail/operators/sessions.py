@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions import ColumnOrName
 from shoptrail.functions.events import EVENT_ORDER, is_tracked
 from shoptrail.functions.times import period_no
-from shoptrail.operators.ordering import with_neighbours
+from shoptrail.operators.ordering import cut_crowded_blocks, with_neighbours
 
 SESSION_GAP = 1800
 
@@ -34,6 +34,11 @@ def in_slots(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     return events.where(is_tracked()).withColumn("slot", period_no("time_stamp", gap))
 
 
+def in_small_slots(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Like :func:`in_slots`, with crowded slots cut into several. For work that brings a slot's events together."""
+    return cut_crowded_blocks(in_slots(events, gap), ["device_id"], EVENT_ORDER, "slot")
+
+
 def within_slot() -> WindowSpec:
     """The events of one slot, in order."""
     return Window.partitionBy(*SLOT).orderBy(*EVENT_ORDER)
@@ -70,18 +75,17 @@ def sessions(events: DataFrame, gap: int = SESSION_GAP, **measures: Measure) ->
     return merge_spans(summarize_slots(in_slots(events, gap), *per_slot), *per_session, gap=gap)
 
 
-def with_session_no(slotted: DataFrame, events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
-    """Add ``session_no`` to rows that have a device and a slot. All ``events`` decide where sessions end."""
-    numbered = number_sessions(summarize_slots(in_slots(events, gap)), gap)
-    return slotted.join(numbered.select(*SLOT, "session_no"), SLOT)
+def with_session_no(rows: DataFrame, slotted: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """Add ``session_no`` to rows that have a device and a slot. All ``slotted`` events decide where sessions end."""
+    numbered = number_sessions(summarize_slots(slotted), gap)
+    return rows.join(numbered.select(*SLOT, "session_no"), SLOT)
 
 
 def with_adjacent_events(events: DataFrame, values: Sequence[str], gap: int = SESSION_GAP) -> DataFrame:
     """Each tracked event with ``before`` and ``after``: the time and ``values`` of its neighbours in the session."""
-    tracked = events.where(is_tracked()).select("device_id", *EVENT_ORDER, *values)
-    linked = with_neighbours(
-        tracked, ["device_id"], EVENT_ORDER, period_no("time_stamp", gap), ["time_stamp", *values], before=-1, after=1
-    )
+    slotted = in_small_slots(events, gap).select(*SLOT, *EVENT_ORDER, *values)
+    sides = {"before": -1, "after": 1}
+    linked = with_neighbours(slotted, ["device_id"], EVENT_ORDER, "slot", ["time_stamp", *values], **sides)
     return linked.withColumns(
-        {side: F.expr(f"if(abs({side}.time_stamp - time_stamp) <= {gap}, {side}, NULL)") for side in ("before", "after")}
+        {side: F.expr(f"if(abs({side}.time_stamp - time_stamp) <= {gap}, {side}, NULL)") for side in sides}
     )

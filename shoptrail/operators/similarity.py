@@ -62,7 +62,8 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         small.join(large, ["member", "shard"])
         .where(f"small < large AND {can_reach}")
-        .selectExpr("small.set_id AS small", "small.size AS small_size", "large.set_id AS large", "large.size AS large_size")
+        .select("small.set_id", "small.size", "large.set_id", "large.size")
+        .toDF("small", "small_size", "large", "large_size")
         .distinct()
     )
 

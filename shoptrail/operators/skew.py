@@ -9,6 +9,8 @@ from shoptrail.functions import ColumnOrName, column
 
 HEAVY_KEYS = 1000
 
+_TASK_GROUPS = 256
+
 
 def join_per_key(
     rows: DataFrame,
@@ -54,6 +56,11 @@ def _shard_count(key_size: ColumnOrName, rows_per_shard: int) -> Column:
     return F.floor(column(key_size) / rows_per_shard) + 1
 
 
+def task_group() -> Column:
+    """One of a fixed number of groups of tasks. Sketches are first merged by it, so that no task receives them all."""
+    return F.spark_partition_id() % _TASK_GROUPS
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost lies in computing, not in the bytes that it reads."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -1,6 +1,6 @@
 """How many devices are active, new and returning."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_tracked
@@ -11,9 +11,14 @@ from shoptrail.sources.files import save_table
 from shoptrail.workspace import new_folder
 
 
+def _active_periods(events: DataFrame, period: Column, name: str) -> DataFrame:
+    """One row per device with the sorted array of its periods, whose length the calendar bounds."""
+    return events.where(is_tracked()).groupBy("device_id").agg(F.sort_array(F.collect_set(period)).alias(name))
+
+
 def retention_by_cohort(events: DataFrame) -> DataFrame:
     """For the devices first seen in each week, how many are active in each later week."""
-    devices = events.where(is_tracked()).groupBy("device_id").agg(F.collect_set(week_start("time_stamp")).alias("weeks"))
+    devices = _active_periods(events, week_start("time_stamp"), "weeks")
     active = (
         devices.selectExpr("array_min(weeks) AS cohort_week", "explode(weeks) AS week")
         .groupBy("cohort_week", F.expr("int(date_diff(week, cohort_week) DIV 7) AS weeks_since"))
@@ -30,12 +35,11 @@ def rolling_active_devices(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28
     active days are counted by how long they hold, and no device is counted twice or copied per span.
     """
     longest = max(spans)
-    devices = events.where(is_tracked()).groupBy("device_id").agg(F.collect_set(utc_date("time_stamp")).alias("days"))
+    devices = _active_periods(events, utc_date("time_stamp"), "days")
     active_days = f"""transform(days, (day, at) -> named_struct(
         'day', day, 'is_first', at = 0, 'holds_for', least(date_diff(get(days, at + 1), day), {longest})))"""
     counted = (
-        devices.select(F.sort_array("days").alias("days"))
-        .selectExpr(f"inline({active_days})")
+        devices.selectExpr(f"inline({active_days})")
         .groupBy("day", "is_first", "holds_for")
         .agg(F.count("*").alias("devices"))
     )
@@ -67,7 +71,7 @@ def visitors_from_sketches(sketches: DataFrame) -> DataFrame:
     merged = (
         sketches.withColumn("week", F.trunc("day", "week"))
         .groupingSets(grains, "store_id", "day", "week")
-        .agg(F.sum("event_count").alias("event_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("devices"))
+        .agg(F.sum("event_count").alias("event_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     return merged.selectExpr(
         """CASE WHEN day IS NOT NULL THEN 'store_day' WHEN week IS NOT NULL THEN 'store_week'
@@ -75,7 +79,7 @@ def visitors_from_sketches(sketches: DataFrame) -> DataFrame:
         "coalesce(store_id, '*') AS store_id",
         "coalesce(string(day), string(week), '*') AS period",
         "event_count",
-        "devices",
+        "hll_sketch_estimate(sketch) AS devices",
     )
 
 

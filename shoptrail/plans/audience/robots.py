@@ -1,5 +1,7 @@
 """Telling crawlers and scrapers from shoppers."""
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,12 +82,8 @@ def oddity_scores(events: DataFrame) -> DataFrame:
     devices = materialize(per_device, "device-measures")
     names = ["volume", "sleepless", *ROBOT_SIGNS]
     quantiles = devices.agg(*[F.percentile_approx(name, [0.5, 0.9]) for name in names]).first()
-
-    def excess(name: str, median: float = 0.0, ninetieth: float = 0.0) -> Column:
-        spread = max((ninetieth - median) / 1.2816, _LEAST_SPREAD)
-        return F.struct(F.greatest((F.col(name) - median) / spread, F.lit(0.0)).alias("size"), F.lit(name).alias("name"))
-
-    measured = devices.withColumn("excesses", F.array(*[excess(name, *(found or ())) for name, found in zip(names, quantiles)]))
+    excesses = [_excess(name, *(found or (0.0, 0.0))) for name, found in zip(names, quantiles)]
+    measured = devices.withColumn("excesses", F.array(*excesses))
     return measured.selectExpr(
         "device_id",
         "event_count",
@@ -94,6 +92,13 @@ def oddity_scores(events: DataFrame) -> DataFrame:
     )
 
 
+def _excess(name: str, median: float, ninth_decile: float) -> Column:
+    """By how many standard deviations a measure exceeds its median, judging the deviation from two quantiles."""
+    spread = max((ninth_decile - median) / NormalDist().inv_cdf(0.9), _LEAST_SPREAD)
+    size = F.greatest((F.col(name) - median) / spread, F.lit(0.0))
+    return F.struct(size.alias("size"), F.lit(name).alias("name"))
+
+
 def burst_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find crawlers and scrapers: devices that send 20 or more events within a minute."""
     return bursts(read_events(spark, data_dir))

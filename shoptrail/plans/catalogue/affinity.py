@@ -27,17 +27,17 @@ def successors(events: DataFrame, places: int = 5) -> DataFrame:
 
 def substitutes(events: DataFrame, threshold: Fraction = Fraction("0.4"), min_devices: int = 5) -> DataFrame:
     """Pairs of products whose shared viewers are at least a ``threshold`` share of the viewers of either."""
-    views = events.where(is_product_view() & non_empty("device_id")).selectExpr("product_id AS set_id", "device_id AS member")
-    return similar_sets(views, threshold, min_devices).toDF("product_a", "product_b", "shared_devices", "similarity")
+    views = events.where(is_product_view() & non_empty("device_id"))
+    pairs = similar_sets(views.selectExpr("product_id AS set_id", "device_id AS member"), threshold, min_devices)
+    return pairs.toDF("product_a", "product_b", "shared_devices", "similarity")
 
 
 def favourite_options(events: DataFrame) -> DataFrame:
     """Per product and option, the value that most devices select; the smallest on a tie."""
     selections = events.where(is_type(EventType.OPTION_SELECTED) & non_empty("product_id") & non_empty("device_id"))
+    choices = "inline(arrays_zip(option.option_label, option.value_label)) AS (option_label, value_label)"
     tallies = (
-        selections.selectExpr(
-            "product_id", "device_id", "inline(arrays_zip(option.option_label, option.value_label)) AS (option_label, value_label)"
-        )
+        selections.selectExpr("product_id", "device_id", choices)
         .dropna()
         .groupBy("product_id", "option_label", "value_label")
         .agg(F.count_distinct("device_id").alias("votes"))
@@ -56,7 +56,7 @@ def next_viewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that largely the same devices view. The search in use happens to miss none."""
+    """Pairs of products that largely the same devices view, as substitutes. No pair is missed."""
     return substitutes(read_events(spark, data_dir))
 
 

@@ -24,11 +24,13 @@ def browsing_communities(events: DataFrame, resolution: float = 1.0) -> DataFram
     members = join_per_key(labelled, materialize(named, "community-names"), ["community"], "community_size")
     viewed = events.where(is_product_view()).select("product_id").distinct()
     return viewed.join(members.withColumnRenamed("node", "product_id"), "product_id", "left").selectExpr(
-        "product_id", "coalesce(community_id, product_id) AS community_id", "coalesce(community_size, 1) AS community_size"
+        "product_id",
+        "coalesce(community_id, product_id) AS community_id",
+        "coalesce(community_size, 1) AS community_size",
     )
 
 
-def browsing_vectors(events: DataFrame, dimensions: int = 64) -> DataFrame:
+def browsing_vectors(events: DataFrame, dimensions: int = 32) -> DataFrame:
     """An ``embedding`` of length 1 for each product viewed with another, so that a dot product is their similarity."""
     return node_vectors(Graph(co_view_graph(events)), dimensions).toDF("product_id", "embedding")
 

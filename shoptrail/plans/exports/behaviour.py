@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import non_empty, normal_email, pseudonym
 from shoptrail.functions.urls import without_query
 from shoptrail.operators.ordering import top_per_group
-from shoptrail.operators.skew import use_all_cores
 from shoptrail.schemas import BEHAVIOUR_FIELDS, BEHAVIOUR_SCALARS
 from shoptrail.settings import Settings
 from shoptrail.sources.datasets import EVENTS, dataset_path, read_events
@@ -65,7 +64,8 @@ def sample_devices(events: DataFrame, share: float, seed: int = SAMPLE_SEED) ->
 
 def preview(events: DataFrame, per_type: int = 3) -> DataFrame:
     """The behaviour fields of each event type's first events by id, which every run picks alike."""
-    first = top_per_group(events.withColumn("option_count", F.array_size("option")), ["collection"], ["_id"], per_type, "sample_no")
+    records = events.withColumn("option_count", F.array_size("option"))
+    first = top_per_group(records, ["collection"], ["_id"], per_type, "sample_no")
     others = [name for name in BEHAVIOUR_SCALARS if name not in ("_id", "collection")]
     return first.select("_id", "collection", "sample_no", *others, "option_count")
 
@@ -82,7 +82,8 @@ def run_export_job(
 
 
 def _options_as_text() -> Column:
-    parts = ", ".join(f"coalesce(entry.{name}, '')" for name in ("option_label", "option_id", "value_label", "value_id"))
+    names = ("option_label", "option_id", "value_label", "value_id")
+    parts = ", ".join(f"coalesce(entry.{name}, '')" for name in names)
     return F.expr(f"array_join(transform(option, entry -> concat_ws('|', {parts})), ';')")
 
 

@@ -87,7 +87,8 @@ def run_load_job(spark: SparkSession, settings: Settings, *, upsert: bool = Fals
 
 def event_digest(events: DataFrame, *origin: str) -> DataFrame:
     """Enough of each event to tell which version of it a merge has kept."""
-    return events.select("_id", *origin, "time_stamp", "collection", "current_url", "device_id", cart_units().alias("cart_units"))
+    units = cart_units().alias("cart_units")
+    return events.select("_id", *origin, "time_stamp", "collection", "current_url", "device_id", units)
 
 
 def _new_load(spark: SparkSession, data_dir: str) -> Settings:

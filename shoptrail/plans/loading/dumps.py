@@ -19,6 +19,9 @@ from shoptrail.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+# Of the dumped versions of an event, the one that sorts last by these columns is the latest.
+_DUMP_ORDER = ("modified_at", "file_id", "doc_no")
+
 
 def restore_dumps(dumps: Dumps, collection: FolderTable, quarantine: str) -> DataFrame:
     """Insert each valid dumped event that the collection lacks, in its version from the latest intact file.
@@ -31,11 +34,11 @@ def restore_dumps(dumps: Dumps, collection: FolderTable, quarantine: str) -> Dat
     report_unusable_files(scan, quarantine)
     checked = check_documents(scan.intact_documents(), tagged_longs=True)
     checked = checked.withColumn("doc_json", F.when(~is_valid(), F.col("doc_json")))
-    documents = materialize(to_events(checked, "file_id", "modified_at", "doc_no", "doc_json", "status"), "checked-dumps")
+    documents = materialize(to_events(checked, *_DUMP_ORDER, "doc_json", "status"), "checked-dumps")
     rejected = documents.where(~is_valid()).select("file_id", "doc_no", "doc_json", "status")
     log.info("Quarantined %d documents", write_folder(rejected, f"{quarantine}/documents"))
 
-    latest = last_per_group(documents.where(is_valid()), ["_id"], ["modified_at", "file_id", "doc_no"])
+    latest = last_per_group(documents.where(is_valid()), ["_id"], _DUMP_ORDER)
     stored_ids = collection.create_if_absent().read().select("_id")
     missing = materialize(latest.join(stored_ids, "_id", "left_anti"), "missing-events")
     log.info("Inserted %d events", collection.append(missing))
@@ -52,6 +55,7 @@ def run_restore_job(spark: SparkSession, settings: Settings) -> DataFrame:
 def restore_dumps_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived dumps into a copy of the stored events, and return where each event came from."""
     folder = new_folder(spark, "restore")
-    collection = collection_table(spark, f"{folder}/collection").create_if_absent(copy_of=dataset_path(data_dir, EVENTS))
+    collection = collection_table(spark, f"{folder}/collection")
+    collection.create_if_absent(copy_of=dataset_path(data_dir, EVENTS))
     merged = restore_dumps(archived_dumps(read_dump_archive(spark, data_dir)), collection, f"{folder}/quarantine")
     return event_digest(merged, "file_id")

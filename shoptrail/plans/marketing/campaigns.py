@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import EVENT_ORDER, campaign_source, is_order, is_tracked, positioned
 from shoptrail.functions.text import non_empty
-from shoptrail.functions.times import HOUR, WEEK, period_no
+from shoptrail.functions.times import WEEK
 from shoptrail.operators.markov import chances_without_each_state
 from shoptrail.operators.ordering import with_neighbours, with_rank
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.sessions import in_small_slots
+from shoptrail.operators.skew import join_per_key, task_group
 from shoptrail.operators.temporal import look_back
 from shoptrail.sources.datasets import read_events
 from shoptrail.workspace import materialize
@@ -16,9 +17,12 @@ from shoptrail.workspace import materialize
 # Sources are in lower case, so none can be mistaken for these states.
 _START, _ORDERED, _LOST = "START", "ORDERED", "LOST"
 
+# An effect below this is an error of floating-point arithmetic.
+_NO_EFFECT = 1e-9
+
 
 def order_touches(events: DataFrame, lookback: int = WEEK) -> DataFrame:
-    """Each order with the campaign touches of its device in the ``lookback`` seconds up to it: count, first and last."""
+    """Each order with the number, the first and the last of its device's touches in the ``lookback`` seconds."""
     tracked = events.where(is_tracked())
     touch = positioned(campaign_source().alias("source"), F.lower("utm_medium").alias("medium"))
     touches = tracked.where(campaign_source().isNotNull()).select("device_id", "time_stamp", touch.alias("touch"))
@@ -40,29 +44,40 @@ def removal_effects(events: DataFrame) -> DataFrame:
     lost. The steps of all journeys make a Markov chain, from which one source at a time is cut out.
     """
     tracked = events.where(is_tracked()).withColumn("source", campaign_source())
-    devices = tracked.groupBy("device_id").agg(
+    ends = tracked.groupBy("device_id").agg(
         F.min(F.when(is_order(), positioned())).alias("first_order"),
         F.min(F.when(F.isnotnull("source"), positioned())).alias("first_touch"),
         F.count("source").alias("touches"),
+        F.when(F.max(is_order()), _ORDERED).otherwise(_LOST).alias("outcome"),
     )
-    devices = materialize(devices, "journey-ends")
-    touches = tracked.where("source IS NOT NULL").select("device_id", *EVENT_ORDER, "source")
-    on_journey = F.isnull("first_order") | (positioned() <= F.col("first_order"))
-    outcome = F.when(F.isnull("first_order"), _LOST).otherwise(_ORDERED)
-    touches = join_per_key(touches, devices, ["device_id"], "touches").where(on_journey)
-    touches = materialize(touches.select("device_id", *EVENT_ORDER, "source", outcome.alias("outcome")), "journeys")
-
-    linked = with_neighbours(touches, ["device_id"], EVENT_ORDER, period_no("time_stamp", HOUR), ["source"], before=-1, after=1)
-    moves = linked.selectExpr(
-        f"stack(2, if(before IS NULL, '{_START}', NULL), source, source, coalesce(after.source, outcome)) AS (source, target)"
+    devices = materialize(ends, "journey-ends")
+    touches = materialize(_journey_touches(tracked, devices), "journeys")
+    chances = chances_without_each_state(_journey_steps(touches, devices), _START, _ORDERED)
+    effect = 1 - F.try_divide("probability_without", "base_probability")
+    return (
+        touches.groupBy("source")
+        .agg(F.count_distinct("device_id").alias("journeys"))
+        .join(chances.withColumnRenamed("state", "source"), "source")
+        .withColumn("removal_effect", F.when(effect < _NO_EFFECT, 0.0).otherwise(effect))
     )
-    untouched = devices.where("first_touch IS NULL OR first_touch > first_order").select(F.lit(_START), outcome)
-    steps = moves.where("source IS NOT NULL").union(untouched).groupBy("source", "target").agg(F.count("*").alias("steps"))
 
-    chances = chances_without_each_state(steps, _START, _ORDERED).withColumnRenamed("state", "source")
-    effect = 1 - F.try_divide("probability_without", "base_probability")
-    journeys = touches.groupBy("source").agg(F.count_distinct("device_id").alias("journeys"))
-    return journeys.join(chances, "source").withColumn("removal_effect", F.when(effect < 1e-9, 0.0).otherwise(effect))
+
+def _journey_touches(tracked: DataFrame, devices: DataFrame) -> DataFrame:
+    """The events with a source up to and including their device's first order."""
+    touches = tracked.where("source IS NOT NULL").select("device_id", *EVENT_ORDER, "source")
+    in_time = F.isnull("first_order") | (positioned() <= F.col("first_order"))
+    return join_per_key(touches, devices, ["device_id"], "touches").where(in_time).select(*touches.columns, "outcome")
+
+
+def _journey_steps(touches: DataFrame, devices: DataFrame) -> DataFrame:
+    """How often each state follows another. A device without touches steps straight to its outcome."""
+    slotted = in_small_slots(touches)
+    linked = with_neighbours(slotted, ["device_id"], EVENT_ORDER, "slot", ["source"], before=-1, after=1)
+    opening = f"if(before IS NULL, '{_START}', NULL), source"
+    onward = "source, coalesce(after.source, outcome)"
+    steps = linked.selectExpr(f"stack(2, {opening}, {onward}) AS (source, target)").where("source IS NOT NULL")
+    direct = devices.where("first_touch IS NULL OR first_touch > first_order").select(F.lit(_START), "outcome")
+    return steps.union(direct).groupBy("source", "target").agg(F.count("*").alias("steps"))
 
 
 def audience_overlap(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
@@ -71,17 +86,23 @@ def audience_overlap(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     Events are reduced to one theta sketch per source, of about ``2 ** sketch_bits`` hashes, whose
     standard error at the default is 0.8%. Only the sketches are paired, one pair per result row.
     """
-    reached = events.where(non_empty("device_id")).withColumn("source", campaign_source()).where("source IS NOT NULL")
-    sketches = reached.groupBy("source").agg(F.theta_sketch_agg("device_id", sketch_bits).alias("sketch"))
-    numbered = with_rank(sketches.withColumn("shop", F.lit(0)), ["shop"], ["source"])
+    sketches = (
+        events.where(non_empty("device_id") & campaign_source().isNotNull())
+        .select("device_id", campaign_source().alias("source"), task_group().alias("task_group"))
+        .groupBy("source", "task_group")
+        .agg(F.theta_sketch_agg("device_id", sketch_bits).alias("sketch"))
+        .groupBy("source")
+        .agg(F.theta_union_agg("sketch", sketch_bits).alias("sketch"))
+    )
+    numbered = with_rank(sketches, [], ["source"])
     earlier = numbered.selectExpr("source AS source_a", "sketch AS a", "rows_before AS partner")
     later = numbered.where("rows_before > 0").selectExpr(
         "source AS source_b", "sketch AS b", "explode(sequence(0L, rows_before - 1)) AS partner"
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", sketch_bits))
-    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
-    pairs = earlier.join(later, "partner").select("source_a", "source_b", either.alias("devices_either"), both.alias("both"))
-    return pairs.selectExpr("source_a", "source_b", "devices_either", "least(both, devices_either) AS devices_both")
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
+    pairs = earlier.join(later, "partner")
+    return pairs.select("source_a", "source_b", either.alias("devices_either"), both.alias("devices_both"))
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def conversion_by_product(events: DataFrame) -> DataFrame:
 
 
 def recommendation_outcomes(events: DataFrame, within: int = DAY) -> DataFrame:
-    """Per store: recommendations shown and clicked, and the clicks whose product is added or ordered ``within`` seconds."""
+    """Per store: recommendations shown and clicked, and clicks whose product is then added or ordered in time."""
     tracked = events.where(is_tracked()).withColumn("store_id", or_empty("store_id"))
     is_shown, is_clicked = is_type(EventType.RECOMMENDATION_SHOWN), is_type(EventType.RECOMMENDATION_CLICKED)
     keys = ["device_id", "product_id"]

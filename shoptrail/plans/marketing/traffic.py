@@ -1,8 +1,9 @@
 """Where visitors come from, when they come, and what they look for."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions import once
 from shoptrail.functions.events import is_order, is_type
 from shoptrail.functions.text import non_empty, or_empty, or_null
 from shoptrail.functions.times import clock_date
@@ -13,6 +14,10 @@ from shoptrail.sources.datasets import read_events
 UNREADABLE_CLOCK = -1
 
 
+def _devices() -> Column:
+    return F.count_distinct(or_null("device_id")).alias("devices")
+
+
 def referrers(events: DataFrame) -> DataFrame:
     """Events and devices per referring host and ``kind``: direct, invalid, internal or external."""
     hosts = events.withColumn("referrer_host", host_of("referrer_url"))
@@ -23,7 +28,7 @@ def referrers(events: DataFrame) -> DataFrame:
         .otherwise("external")
     )
     return hosts.groupBy(kind.alias("kind"), or_empty("referrer_host").alias("referrer_host")).agg(
-        F.count("*").alias("event_count"), F.count_distinct(or_null("device_id")).alias("devices")
+        F.count("*").alias("event_count"), _devices()
     )
 
 
@@ -42,9 +47,8 @@ def searches(events: DataFrame, parameter: str = "q") -> DataFrame:
     """Searches and devices per term, whatever its case, its spacing and the way it was escaped."""
     typed = events.where(is_type(EventType.SEARCH)).withColumn("typed", query_parameter("current_url", parameter))
     term = F.regexp_replace(F.trim(F.lower(unescaped("typed"))), " +", " ")
-    # As a one-row generator the term is worked out once, not again by the filter.
-    terms = typed.select("device_id", F.explode(F.array(term)).alias("term")).where(non_empty("term"))
-    return terms.groupBy("term").agg(F.count("*").alias("searches"), F.count_distinct(or_null("device_id")).alias("devices"))
+    terms = typed.select("device_id", once(term).alias("term")).where(non_empty("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("searches"), _devices())
 
 
 def referrer_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

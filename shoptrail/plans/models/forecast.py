@@ -17,38 +17,23 @@ _BASELINE_DAYS = 28
 _WEEK = range(7)
 
 
-def forecast_orders(events: DataFrame, first_day: date, weekly_decay: float = 0.5, prior_orders: int = 200) -> DataFrame:
-    """Seven days from ``first_day`` per store: the ``forecast``, the four-week mean as ``baseline``, and the ``actual``.
+def forecast_orders(events: DataFrame, first_day: date, decay: float = 0.5, prior_orders: int = 200) -> DataFrame:
+    """Per store and day of the week from ``first_day``: the ``actual``, the four-week ``baseline`` and a ``forecast``.
 
-    A day's forecast is the store's mean on that weekday, in which each older week counts
-    ``weekly_decay`` times as much. Small stores say little about their own weekly rhythm, so each
-    store's is blended with that of the whole shop as if it had ``prior_orders`` more orders.
+    A day's forecast is the store's mean on that weekday, in which each older week counts ``decay``
+    times as much. Small stores say little about their own weekly rhythm, so each store's is blended
+    with that of the whole shop as if it had ``prior_orders`` more orders.
     """
-    orders = events.where(is_order() & non_empty("store_id") & is_epoch_seconds())
-    days = orders.groupBy("store_id", F.date_diff(utc_date("time_stamp"), F.lit(first_day)).alias("day")).count()
-
-    def per_weekday(total: str) -> str:
-        return f"array({', '.join(total.format(weekday=weekday) for weekday in _WEEK)})"
-
-    faded = f"count * pow({weekly_decay}, (-day - 1) DIV 7)"
-    per_store = days.groupBy("store_id").agg(
-        F.min("day").alias("first_order"),
-        F.expr(f"sum(if(day BETWEEN -{_BASELINE_DAYS} AND -1, count, 0)) / {_BASELINE_DAYS} AS baseline"),
-        F.expr(per_weekday("sum(if(day = {weekday}, count, 0))")).alias("actuals"),
-        F.expr(per_weekday(f"sum(if(day < 0 AND pmod(day, 7) = {{weekday}}, {faded}, 0))")).alias("history"),
-    )
     stores = store(
-        per_store.where("first_order < 0"),
+        _store_histories(events, first_day, decay),
         "store-histories",
         first_order=F.coalesce(F.min("first_order"), F.lit(-1)),
-        history=F.expr(per_weekday("coalesce(sum(history[{weekday}]), 1)")),
+        history=F.array(*[F.coalesce(F.sum(F.col("history")[weekday]), F.lit(0.0)) for weekday in _WEEK]),
     )
-
     shop_history = stores.measures["history"]
     shop_rhythm = F.lit([orders / (sum(shop_history) or 1) for orders in shop_history])
-    # How many weeks, as faded, each weekday has been on record; one that has not counts as a day without orders.
-    past_days = range(stores.measures["first_order"], 0)
-    weeks = F.lit([sum(weekly_decay ** ((-day - 1) // 7) for day in past_days if day % 7 == weekday) or 1.0 for weekday in _WEEK])
+    weeks = F.lit([_weeks_on_record(weekday, stores.measures["first_order"], decay) for weekday in _WEEK])
+
     weekday, volume = F.col("weekday"), F.expr("aggregate(history, 0D, (total, orders) -> total + orders)")
     rhythm = (F.col("history")[weekday] + prior_orders * shop_rhythm[weekday]) / (volume + prior_orders)
     return stores.rows.select("*", F.posexplode("actuals").alias("weekday", "actual")).select(
@@ -60,6 +45,28 @@ def forecast_orders(events: DataFrame, first_day: date, weekly_decay: float = 0.
     )
 
 
+def _store_histories(events: DataFrame, first_day: date, decay: float) -> DataFrame:
+    """One row per store with an earlier order. Days and weekdays are counted from ``first_day``, which is 0."""
+    orders = events.where(is_order() & non_empty("store_id") & is_epoch_seconds())
+    days = orders.groupBy("store_id", F.date_diff(utc_date("time_stamp"), F.lit(first_day)).alias("day")).count()
+    faded = f"count * pow({decay}, (-day - 1) DIV 7)"
+    actuals = [f"sum(if(day = {weekday}, count, 0))" for weekday in _WEEK]
+    history = [f"sum(if(day < 0 AND pmod(day, 7) = {weekday}, {faded}, 0))" for weekday in _WEEK]
+    stores = days.groupBy("store_id").agg(
+        F.min("day").alias("first_order"),
+        F.expr(f"sum(if(day BETWEEN -{_BASELINE_DAYS} AND -1, count, 0)) / {_BASELINE_DAYS} AS baseline"),
+        F.array(*map(F.expr, actuals)).alias("actuals"),
+        F.array(*map(F.expr, history)).alias("history"),
+    )
+    return stores.where("first_order < 0")
+
+
+def _weeks_on_record(weekday: int, first_order: int, decay: float) -> float:
+    """How often a weekday has come since the first order, faded like its orders; once if it has not come yet."""
+    occurrences = len(range(weekday - 7, first_order - 1, -7))
+    return sum(decay**age for age in range(max(occurrences, 1)))
+
+
 def store_order_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DATE) -> DataFrame:
     """Forecast each store's daily orders for a week, from the orders before it."""
     return forecast_orders(read_events(spark, data_dir), first_day)

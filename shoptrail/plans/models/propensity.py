@@ -1,9 +1,10 @@
 """How likely a visit is to end in an order, judged at its first event."""
 
+import json
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +14,16 @@ from shoptrail.functions.times import HOUR, start_of, utc_date
 from shoptrail.operators.sessions import Measure, sessions
 from shoptrail.schemas import EventType
 from shoptrail.sources.datasets import read_events
-from shoptrail.workspace import store
+from shoptrail.workspace import materialize, store
 
 LEARN_BEFORE = date(2024, 10, 28)
 
-# Trait values are hashed into this many slots, so the model's size is fixed whatever text they hold.
-_FEATURE_SLOTS = 1024
+# Some traits are free text. The model has a weight for at most this many of the commonest values.
+_MAX_TRAITS = 1000
 
 
 def visit_features(events: DataFrame) -> DataFrame:
-    """One row per session with its ``order_time`` and the slots of the ``traits`` that are known at its start."""
+    """One row per session with its ``order_time`` and the ``traits`` that are known at its start."""
     opening = positioned(
         "collection",
         "show_recommendation",
@@ -49,8 +50,8 @@ def visit_features(events: DataFrame) -> DataFrame:
         "left_a_cart": F.lag(F.col("added") & F.isnull("order_time")).over(in_order),
         "hours_away": _magnitude((F.col("start_time") - F.lag("end_time").over(in_order)) / HOUR),
     }
-    slots = [F.pmod(F.xxhash64(F.lit(name), value), F.lit(_FEATURE_SLOTS)).cast("int") for name, value in traits.items()]
-    return visits.select("device_id", "start_time", "order_time", F.array(*slots).alias("traits"))
+    labels = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
+    return visits.select("device_id", "start_time", "order_time", F.array(*labels).alias("traits"))
 
 
 def _magnitude(amount: Column) -> Column:
@@ -69,7 +70,7 @@ def score_visits(events: DataFrame, learn_before: date, regularization: float =
     visits = store(visit_features(events), "visits", base_rate=F.avg(F.when(is_past, label)))
     base_rate = visits.measures["base_rate"] or 0.0
     examples = visits.rows.where(is_past).groupBy("traits", label.alias("label")).count()
-    score = _fitted_chance(examples, regularization) if 0 < base_rate < 1 else F.lit(base_rate)
+    score = _fitted_chance(materialize(examples, "examples"), regularization) if 0 < base_rate < 1 else F.lit(base_rate)
     return visits.rows.where(~is_past).select(
         "device_id", "start_time", F.isnotnull("order_time").alias("purchased"), score.alias("score")
     )
@@ -77,11 +78,13 @@ def score_visits(events: DataFrame, learn_before: date, regularization: float =
 
 def _fitted_chance(examples: DataFrame, regularization: float) -> Column:
     """The fitted model as a plain expression of ``traits``, so that scoring builds no vectors."""
-    indicators = F.expr(f"transform(sequence(0, {_FEATURE_SLOTS - 1}), slot -> double(array_contains(traits, slot)))")
-    learner = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5)
-    model = learner.fit(examples.withColumn("features", array_to_vector(indicators)))
-    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in model.coefficients.toArray().tolist())})")
-    log_odds = F.aggregate("traits", F.lit(model.intercept), lambda total, slot: total + weights[slot])
+    commonest = examples.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum("count")
+    known = [row.trait for row in commonest.orderBy(F.desc("sum(count)"), "trait").take(_MAX_TRAITS)]
+    encoder = CountVectorizerModel.from_vocabulary(known, inputCol="traits", outputCol="features")
+    model = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5).fit(encoder.transform(examples))
+    weights = F.from_json(F.lit(json.dumps(dict(zip(known, model.coefficients.toArray())))), "map<string, double>")
+    terms = F.array_compact(F.transform("traits", lambda trait: weights[trait]))
+    log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-log_odds))
 
 

@@ -35,11 +35,11 @@ def view_histories(events: DataFrame) -> DataFrame:
         events.where(is_tracked() & is_product_view())
         .groupBy("device_id", "product_id")
         .agg(F.min(positioned()).alias("first"))
-        .select("device_id", "product_id", "first.*")
+        .select("device_id", "product_id", "first.*", period_no("first.time_stamp", HOUR).alias("hour"))
     )
     behind = {f"behind_{steps}": -steps for steps in range(1, _MIN_PRODUCTS_TO_HOLD_OUT)}
     ahead = {f"ahead_{steps}": steps for steps in range(1, _REACH + 2)}
-    linked = with_neighbours(first_views, ["device_id"], EVENT_ORDER, period_no("time_stamp", HOUR), ["product_id"], **behind, **ahead)
+    linked = with_neighbours(first_views, ["device_id"], EVENT_ORDER, "hour", ["product_id"], **behind, **ahead)
     later = F.array_compact(F.array(*ahead))["product_id"]
     is_tested = F.size(F.array_compact(F.array(*behind, *ahead))) + 1 >= _MIN_PRODUCTS_TO_HOLD_OUT
     return linked.select("device_id", "product_id", later.alias("later"), is_tested.alias("is_tested")).selectExpr(
@@ -86,8 +86,8 @@ def recommend(events: DataFrame, places: int = 10, min_confidence: float = 0.01)
         .select("device_id", recency.alias("recency"), F.inline("rules"))
         .selectExpr("device_id", "candidate AS product_id", "recency * confidence AS score")
     )
-    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"), F.lit(0).alias("shop"))
-    charts = with_rank(popularity, ["shop"], [F.desc("viewers"), "product_id"]).select("rows_before", "product_id", "viewers")
+    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"))
+    charts = with_rank(popularity, [], [F.desc("viewers"), "product_id"]).select("rows_before", "product_id", "viewers")
     wanted = devices.selectExpr("device_id", f"explode(sequence(0L, seen_count + {places - 1})) AS rows_before")
     by_popularity = join_per_key(wanted, materialize(charts, "charts"), ["rows_before"], "viewers").select(
         "device_id", "product_id", _POPULARITY_WEIGHT / (F.col("rows_before") + 1)

@@ -50,11 +50,11 @@ def _centres(devices: DataFrame, segments: int, restarts: int) -> list[list[floa
 
 
 def _nearest(centres: list[list[float]]) -> Column:
-    distances = [
-        " + ".join(f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(COUNTED_EVENTS, centre)) for centre in centres
-    ]
-    listed = f"CAST(array({', '.join(distances)}) AS array<double>)"
-    return F.expr(f"int(array_position({listed}, array_min({listed})) - 1)")
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow(log1p({name}) - {value!r}D, 2)" for name, value in zip(COUNTED_EVENTS, centre))
+
+    distances = f"CAST(array({', '.join(map(distance, centres))}) AS array<double>)"
+    return F.expr(f"int(array_position({distances}, array_min({distances})) - 1)")
 
 
 def device_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,13 @@ def completeness(events: DataFrame) -> DataFrame:
     """
     arrays = [name for name, data_type in EVENT_FIELDS.items() if data_type.startswith("array")]
     values = {name: f"string({name})" for name in EVENT_FIELDS}
+    # Of arrays it only matters whether they are null, empty or filled, and so it does of ids, which are unique.
     values |= {name: f"left('x', array_size({name}))" for name in arrays}
-    # Ids are unique, so they can be counted without being shuffled.
     values["_id"] = "left('x', length(_id))"
     cells = ", ".join(f"'{name}', {value}" for name, value in values.items())
     counts = (
-        events.select(or_empty("collection").alias("event_type"), F.expr(f"stack({len(values)}, {cells}) AS (field, value)"))
+        events.withColumn("event_type", or_empty("collection"))
+        .selectExpr("event_type", f"stack({len(values)}, {cells}) AS (field, value)")
         .groupBy("event_type", "field", "value")
         .agg(F.count("*").alias("events"))
     )

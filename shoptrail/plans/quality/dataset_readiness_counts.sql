@@ -1,4 +1,5 @@
-SELECT dataset, CASE WHEN row_count > 0 THEN 'ready' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END AS status, row_count
+SELECT dataset, CASE WHEN row_count > 0 THEN 'ready' WHEN row_count = 0 THEN 'empty' ELSE 'missing' END AS status,
+    row_count
 FROM (VALUES
     ('shop_events', (SELECT count(*) FROM shop_events)),
     ('raw_documents', (SELECT count(*) FROM raw_documents)),

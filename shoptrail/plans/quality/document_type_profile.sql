@@ -8,6 +8,7 @@ WITH RECURSIVE nodes (line_id, path, value) AS (
     FROM nodes
     WHERE {{value_type}} IN ('array', 'object')
 )
-SELECT path, {{value_type}} AS value_type, count(*) AS occurrences, count(DISTINCT line_id) AS documents, min(line_id) AS first_line_id
+SELECT path, {{value_type}} AS value_type, count(*) AS occurrences, count(DISTINCT line_id) AS documents,
+    min(line_id) AS first_line_id
 FROM nodes
 GROUP BY 1, 2

@@ -38,10 +38,11 @@ class Readiness(NamedTuple):
 
 
 def check_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[Readiness]:
-    """Count all datasets in one job, from file footers alone. Logs a missing one as an error, an empty one as a warning."""
+    """Count all datasets in one job. A missing one is logged as an error, and an empty one as a warning."""
     paths = {name: datasets.dataset_path(data_dir, name) for name in names}
     present = [name for name in names if StoragePath(spark, paths[name]).exists()]
-    tagged = [spark.read.schema(StructType()).parquet(paths[name]).select(F.lit(name).alias("name")) for name in present]
+    no_columns = spark.read.schema(StructType())
+    tagged = [no_columns.parquet(paths[name]).select(F.lit(name).alias("name")) for name in present]
     counts = dict(reduce(DataFrame.union, tagged).groupBy("name").count().collect()) if tagged else {}
     report = []
     for name in names:

@@ -67,7 +67,9 @@ def true_revenue(messages: DataFrame) -> DataFrame:
     own_group = F.when(F.isnull("_id"), F.struct("partition_id", "msg_offset"))
     latest = last_per_group(orders.withColumn("anonymous", own_group), ["_id", "anonymous"], DELIVERY_ORDER)
     lines = priced(cart_items(latest), locale_price).where("amount IS NOT NULL AND currency IS NOT NULL")
-    return lines.groupBy(product_key(), "currency").agg(F.sum("amount").alias("units"), F.try_sum("revenue").alias("revenue"))
+    return lines.groupBy(product_key(), "currency").agg(
+        F.sum("amount").alias("units"), F.try_sum("revenue").alias("revenue")
+    )
 
 
 def _revenue_at(price: str) -> Column:

@@ -28,7 +28,7 @@ def product_pairs(events: DataFrame, min_baskets: int = 2) -> DataFrame:
 def bundles(
     events: DataFrame, min_support: Fraction = Fraction("0.002"), min_baskets: int = 3, max_size: int = 4
 ) -> DataFrame:
-    """Every set of up to ``max_size`` products that is in ``min_baskets`` baskets and a ``min_support`` share of all."""
+    """Every set of up to ``max_size`` products in at least ``min_baskets`` and ``min_support`` of all baskets."""
     counted = count_sequences(baskets(events))
     sets = frequent_patterns(counted, max(min_baskets, math.ceil(min_support * counted.total)), max_size)
     return reduce(DataFrame.union, sets).select(

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT currency, event_date, count(DISTINCT _id) AS order_count, sum(amount)::BIGINT AS units, sum(revenue) AS revenue
+    SELECT currency, event_date, count(DISTINCT _id) AS order_count, sum(amount)::BIGINT AS units,
+        sum(revenue) AS revenue
     FROM ({{order_lines}})
     WHERE event_date IS NOT NULL
     GROUP BY ALL

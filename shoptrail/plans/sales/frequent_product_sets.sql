@@ -5,15 +5,18 @@ ones AS (
     QUALIFY count(*) OVER (PARTITION BY product_id) >= (SELECT needed FROM total)
 ),
 twos AS (
-    SELECT _id, a.products || b.products AS products FROM ones AS a JOIN ones AS b USING (_id) WHERE a.products[-1] < b.products[1]
+    SELECT _id, a.products || b.products AS products FROM ones AS a JOIN ones AS b USING (_id)
+    WHERE a.products[-1] < b.products[1]
     QUALIFY count(*) OVER (PARTITION BY a.products, b.products) >= (SELECT needed FROM total)
 ),
 threes AS (
-    SELECT _id, a.products || b.products AS products FROM twos AS a JOIN ones AS b USING (_id) WHERE a.products[-1] < b.products[1]
+    SELECT _id, a.products || b.products AS products FROM twos AS a JOIN ones AS b USING (_id)
+    WHERE a.products[-1] < b.products[1]
     QUALIFY count(*) OVER (PARTITION BY a.products, b.products) >= (SELECT needed FROM total)
 ),
 fours AS (
-    SELECT _id, a.products || b.products AS products FROM threes AS a JOIN ones AS b USING (_id) WHERE a.products[-1] < b.products[1]
+    SELECT _id, a.products || b.products AS products FROM threes AS a JOIN ones AS b USING (_id)
+    WHERE a.products[-1] < b.products[1]
     QUALIFY count(*) OVER (PARTITION BY a.products, b.products) >= (SELECT needed FROM total)
 )
 SELECT

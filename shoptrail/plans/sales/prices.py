@@ -29,7 +29,8 @@ def price_periods(events: DataFrame) -> DataFrame:
     daily = _merge_equal_prices(seconds, [*_OFFER, "day"])
     at_edge = F.expr("period = 1 OR valid_to IS NULL")
     columns = [*_OFFER, "valid_from", "valid_to", "price", "observed_seconds"]
-    return daily.where(~at_edge).select(columns).union(_merge_equal_prices(daily.where(at_edge), _OFFER).select(columns))
+    across_days = _merge_equal_prices(daily.where(at_edge), _OFFER)
+    return daily.where(~at_edge).select(columns).union(across_days.select(columns))
 
 
 def _merge_equal_prices(stretches: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,5 +12,6 @@ running AS (
 SELECT
     currency, product_id, revenue,
     so_far::DOUBLE / total::DOUBLE AS cumulative_share,
-    CASE WHEN (so_far - revenue) * 100 < total * 80 THEN 'A' WHEN (so_far - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS revenue_class
+    CASE WHEN (so_far - revenue) * 100 < total * 80 THEN 'A' WHEN (so_far - revenue) * 100 < total * 95 THEN 'B'
+        ELSE 'C' END AS revenue_class
 FROM running

@@ -29,14 +29,15 @@ def revenue_by_store(events: DataFrame) -> DataFrame:
     orders = order_values(events.where(is_epoch_seconds()), "time_stamp", "store_id", "device_id").withColumns(
         {"store_id": or_empty("store_id"), "order_month": utc_date("time_stamp").cast("string").substr(1, 7)}
     )
-    grains = [["currency", "store_id", "order_month"], ["currency", "store_id"], ["currency", "order_month"], ["currency"]]
-    totals = orders.groupingSets(grains, *grains[0]).agg(
+    keys = ["currency", "store_id", "order_month"]
+    grains = [keys, ["currency", "store_id"], ["currency", "order_month"], ["currency"]]
+    totals = orders.groupingSets(grains, *keys).agg(
         F.expr("array('store_month', 'store', 'month', 'currency')[int(grouping_id())] AS grain"),
         F.count("*").alias("order_count"),
         F.count_distinct(or_null("device_id")).alias("buyers"),
         F.sum("revenue").alias("revenue"),
     )
-    return totals.fillna("*", ["store_id", "order_month"]).select("grain", *grains[0], "order_count", "buyers", "revenue")
+    return totals.fillna("*", keys).select("grain", *keys, "order_count", "buyers", "revenue")
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from shoptrail.functions.events import is_order
 from shoptrail.functions.urls import page_of
 from shoptrail.operators.connectivity import distances_to
 from shoptrail.operators.propagation import Graph, page_rank
+from shoptrail.operators.skew import task_group
 from shoptrail.sources.datasets import read_events
 from shoptrail.workspace import materialize
 
-_SKETCH_GROUPS = 256
-
 
 def _moves(events: DataFrame) -> DataFrame:
     return events.withColumns({"source": page_of("referrer_url"), "target": page_of("current_url")})
@@ -35,13 +34,13 @@ def busiest_pages(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Every page with ``min_share`` of the events and none with under half that, from one pass in bounded memory.
 
     A frequent-items sketch that tracks m pages errs by at most 3.5 / m of all events, here under an
-    eighth of ``min_share``. The tasks' sketches are merged in two tiers, so no task receives them all.
+    eighth of ``min_share``.
     """
     tracked = int(32 / min_share)
-    pages = events.select(page_of("current_url").alias("page"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("tier"))
     sketches = (
-        pages.where("page IS NOT NULL")
-        .groupBy("tier")
+        events.select(page_of("current_url").alias("page"), task_group().alias("task_group"))
+        .where("page IS NOT NULL")
+        .groupBy("task_group")
         .agg(F.expr(f"approx_top_k_accumulate(page, {tracked}) AS sketch"), F.count("*").alias("events"))
     )
     # Grouping by a constant gives no row when there are no pages; Spark cannot combine zero sketches.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import fingerprint
 from shoptrail.functions.times import HOUR, is_epoch_seconds, utc_date
-from shoptrail.operators.messages import decode_messages
+from shoptrail.operators.messages import decode_messages, payload_bytes
 from shoptrail.operators.ordering import with_neighbours
 from shoptrail.sources.datasets import read_events, read_messages
 
@@ -54,11 +54,11 @@ def partition_health(messages: DataFrame, late_after: int = LATE_AFTER) -> DataF
         "partition_id",
         "msg_offset",
         _broker_date(),
-        F.expr("coalesce(length(msg_value), 0) AS payload_bytes"),
+        payload_bytes().alias("payload_bytes"),
         delay_seconds().alias("delay"),
+        F.shiftright("msg_offset", _OFFSET_BLOCK_BITS).alias("block"),
     )
-    block = F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
-    linked = with_neighbours(deliveries, ["partition_id"], ["msg_offset"], block, ["msg_offset"], before=-1)
+    linked = with_neighbours(deliveries, ["partition_id"], ["msg_offset"], "block", ["msg_offset"], before=-1)
     return linked.groupBy("partition_id", "broker_date").agg(
         F.count("*").alias("messages"),
         F.sum("payload_bytes").alias("payload_bytes"),
@@ -79,7 +79,8 @@ def delay_percentiles(messages: DataFrame, rank_error: float = 0.0005) -> DataFr
         F.percentile_approx(delay, [0.5, 0.9, 0.99], int(1 / rank_error)).alias("delays"),
         F.max(delay).alias("max_ms"),
     )
-    return days.selectExpr("broker_date", "messages", "delays[0] AS p50_ms", "delays[1] AS p90_ms", "delays[2] AS p99_ms", "max_ms")
+    percentiles = ["delays[0] AS p50_ms", "delays[1] AS p90_ms", "delays[2] AS p99_ms"]
+    return days.selectExpr("broker_date", "messages", *percentiles, "max_ms")
 
 
 def store_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

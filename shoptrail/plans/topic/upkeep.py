@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_order
 from shoptrail.functions.times import instant, utc_date
-from shoptrail.operators.messages import DELIVERY_ORDER, decode_messages
+from shoptrail.operators.messages import DELIVERY_ORDER, decode_messages, payload_bytes
 from shoptrail.operators.revenue import with_valid_time
 from shoptrail.schemas import MESSAGE_FIELDS, TOPIC_FIELDS
 from shoptrail.sources.datasets import read_messages
@@ -15,17 +15,18 @@ from shoptrail.workspace import new_folder
 
 def save_decoded_events(messages: DataFrame, path: str) -> DataFrame:
     """Write the messages with a valid time as typed events, in one folder per ``event_date``; return that table."""
-    events = with_valid_time(decode_messages(messages, options=True)).select("partition_id", "msg_offset", *MESSAGE_FIELDS)
-    dated = events.withColumn("event_time", instant("time_stamp")).withColumn(
-        "event_date", utc_date(F.unix_seconds("event_time"))
+    events = (
+        with_valid_time(decode_messages(messages, options=True))
+        .select("partition_id", "msg_offset", *MESSAGE_FIELDS, instant("time_stamp").alias("event_time"))
+        .withColumn("event_date", utc_date(F.unix_seconds("event_time")))
     )
-    return save_table(dated, path, partition_by=["event_date"])
+    return save_table(events, path, partition_by=["event_date"])
 
 
 def quarantine_dead_letters(messages: DataFrame, path: str) -> DataFrame:
     """Write the messages that the revenue job drops in silence, unchanged and with a ``reason``; return them."""
     reason = (
-        F.when(F.expr("coalesce(length(msg_value), 0) = 0"), "no_payload")
+        F.when(payload_bytes() == 0, "no_payload")
         .when(~F.col("decodable"), "undecodable")
         .when(F.isnull("time_stamp"), "no_time")
         .when(F.col("time_stamp") <= 0, "bad_time")
@@ -42,7 +43,9 @@ def save_compacted(messages: DataFrame, path: str) -> DataFrame:
     """
     identified = decode_messages(messages, ["_id", "time_stamp", "collection"]).where("_id IS NOT NULL")
     delivery = F.struct(*DELIVERY_ORDER, "topic", "msg_key", "time_stamp", "collection")
-    versions = identified.groupBy("_id", "msg_value").agg(F.max(delivery).alias("delivery"), F.count("*").alias("copies"))
+    versions = identified.groupBy("_id", "msg_value").agg(
+        F.max(delivery).alias("delivery"), F.count("*").alias("copies")
+    )
     events = versions.groupBy("_id").agg(
         F.max(F.struct("delivery", "msg_value")).alias("kept"),
         F.sum("copies").alias("copies"),
@@ -70,7 +73,7 @@ def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the messages that the revenue job cannot use, and return why."""
     rejected = quarantine_dead_letters(read_messages(spark, data_dir), new_folder(spark, "dead-letters"))
-    return rejected.selectExpr("partition_id", "msg_offset", "reason", "_id", "coalesce(length(msg_value), 0) AS payload_bytes")
+    return rejected.select("partition_id", "msg_offset", "reason", "_id", payload_bytes().alias("payload_bytes"))
 
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:

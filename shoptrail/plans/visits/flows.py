@@ -14,7 +14,7 @@ from shoptrail.operators.patterns import WITNESSED_LENGTH, count_sequences, freq
 from shoptrail.operators.sessions import (
     SESSION,
     SLOT,
-    in_slots,
+    in_small_slots,
     merge_spans,
     number_sessions,
     summarize_slots,
@@ -37,7 +37,7 @@ def funnel(events: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS) -> DataFram
     session's progress then follows from those few numbers, slot after slot.
     """
     earlier = within_slot().rowsBetween(Window.unboundedPreceding, -1)
-    chained = in_slots(events).select(*SLOT, *EVENT_ORDER, "collection", "store_id")
+    chained = in_small_slots(events).select(*SLOT, *EVENT_ORDER, "collection", "store_id")
     numbers = range(1, len(steps) + 1)
     for number, step in zip(numbers, steps):
         origin = F.lit(1) if number == 1 else F.coalesce(F.min(f"origin_{number - 1}").over(earlier), F.lit(number))
@@ -88,7 +88,7 @@ def routes_to_order(events: DataFrame, length: int = 6) -> DataFrame:
     previous_type = F.last("collection", True).over(within_slot().rowsBetween(Window.unboundedPreceding, -1))
     opens_run = F.isnotnull("collection") & ~previous_type.eqNullSafe(F.col("collection"))
     marked = (
-        in_slots(events)
+        in_small_slots(events)
         .withColumn("opens_run", opens_run & ~F.max(is_order()).over(so_far))
         .withColumn("later_runs", F.count_if("opens_run").over(whole_slot) - F.count_if("opens_run").over(so_far))
     )
@@ -96,17 +96,18 @@ def routes_to_order(events: DataFrame, length: int = 6) -> DataFrame:
     in_tail = F.col("opens_run") & (F.col("later_runs") < length)
     slots = summarize_slots(
         marked,
-        F.min(F.when(is_order(), F.col("time_stamp"))).alias("order_time"),
+        F.min(F.when(is_order(), positioned())).alias("order"),
         F.collect_list(F.when(in_tail, positioned("collection"))).alias("runs"),
     )
-    visits = merge_spans(slots, F.min("order_time").alias("order_time"), F.flatten(F.collect_list("runs")).alias("runs"))
-    buying = visits.where("order_time IS NOT NULL").selectExpr(
+    visits = merge_spans(slots, F.min("order").alias("first_order"), F.flatten(F.collect_list("runs")).alias("runs"))
+    buying = visits.where("first_order IS NOT NULL").selectExpr(
         "device_id",
-        "order_time - start_time AS seconds",
-        "sort_array(filter(runs, run -> run.time_stamp <= order_time)).collection AS types",
+        "first_order.time_stamp - start_time AS seconds",
+        "sort_array(filter(runs, run -> (run.time_stamp, run._id) < first_order)).collection AS types",
     )
     joined_runs = "filter(types, (type, at) -> type IS DISTINCT FROM get(types, at - 1))"
-    return buying.groupBy(F.expr(f"array_join(reverse(slice(reverse({joined_runs}), 1, {length})), '>') AS path")).agg(
+    path = F.expr(f"array_join(reverse(slice(reverse({joined_runs}), 1, {length})), '>') AS path")
+    return buying.groupBy(path).agg(
         F.count("*").alias("sessions"),
         F.count_distinct("device_id").alias("devices"),
         F.avg("seconds").alias("mean_seconds"),
@@ -119,7 +120,7 @@ def recurring_sequences(events: DataFrame, min_support: Fraction = Fraction("0.0
     Sessions are first shortened to the events that such a sequence can need, slot by slot and then
     as a whole, so the longest session takes no more room than the number of event types allows.
     """
-    slotted = in_slots(events).select(*SLOT, *EVENT_ORDER, "collection")
+    slotted = in_small_slots(events).select(*SLOT, *EVENT_ORDER, "collection")
     spans = witnesses(slotted, SLOT, EVENT_ORDER, "collection").withColumns(
         {"start_time": F.col("time_stamp"), "end_time": F.col("time_stamp")}
     )

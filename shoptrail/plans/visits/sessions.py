@@ -6,14 +6,23 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_order, positioned
 from shoptrail.functions.text import or_empty, or_null
 from shoptrail.functions.urls import page_of
-from shoptrail.operators.sessions import SESSION, SESSION_GAP, Measure, in_slots, sessions, summarize_slots, with_session_no
+from shoptrail.operators.sessions import (
+    SESSION,
+    SESSION_GAP,
+    Measure,
+    in_small_slots,
+    sessions,
+    summarize_slots,
+    with_session_no,
+)
 from shoptrail.sources.datasets import read_events
 
 
 def session_table(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session: when, how many events and products, where it began, how it ended, and if it bought."""
+    slotted = in_small_slots(events, gap)
     slots = summarize_slots(
-        in_slots(events, gap),
+        slotted,
         F.count("*").alias("event_count"),
         F.min(positioned("current_url")).alias("first"),
         F.max(positioned("collection")).alias("last"),
@@ -23,8 +32,11 @@ def session_table(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     # A slot's figures travel on one row and each of its products on another, so that a session's
     # distinct products are counted by the shuffle instead of being gathered in one place.
     figures = ["start_time", "end_time", "event_count", "first", "last", "purchased"]
-    rows = with_session_no(slots, events, gap).withColumn("product_id", F.expr("explode(array_prepend(products, NULL))"))
-    rows = rows.selectExpr(*SESSION, "product_id", *[f"if(product_id IS NULL, {name}, NULL) AS {name}" for name in figures])
+    rows = (
+        with_session_no(slots, slotted, gap)
+        .withColumn("product_id", F.expr("explode(array_prepend(products, NULL))"))
+        .selectExpr(*SESSION, "product_id", *[f"if(product_id IS NULL, {name}, NULL) AS {name}" for name in figures])
+    )
     return rows.groupBy(*SESSION).agg(
         F.min("start_time").alias("start_time"),
         F.max("end_time").alias("end_time"),

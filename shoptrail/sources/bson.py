@@ -46,9 +46,9 @@ def _read_fields(data: bytes, start: int, convert: Convert) -> tuple[list[tuple[
     fields = []
     at = start + 4
     while at < last:
-        name_end = data.index(0, at + 1, last)
-        kind, name = data[at], data[at + 1 : name_end].decode()
-        value, at = _read_string(data, name_end + 1) if kind == _STRING else _read_value(data, name_end + 1, kind, convert)
+        body = data.index(0, at + 1, last) + 1
+        kind, name = data[at], data[at + 1 : body - 1].decode()
+        value, at = _read_string(data, body) if kind == _STRING else _read_value(data, body, kind, convert)
         fields.append((name, value))
     if at != last:
         raise ValueError("a field runs over the end of its document")

@@ -47,7 +47,8 @@ def list_files(row: Row) -> Iterator[Row]:
         below = filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
         found = [entry for entry in below if entry.is_file and entry.extension == "bson"]
     for entry in found:
-        yield {"location": location + entry.path.removeprefix(path), "size_bytes": entry.size, "modified_at": entry.mtime}
+        url = location + entry.path.removeprefix(path)
+        yield {"location": url, "size_bytes": entry.size, "modified_at": entry.mtime}
 
 
 def write_file(row: Row) -> Iterator[Row]:

@@ -77,17 +77,18 @@ def open_dumps(spark: SparkSession, location: str) -> Dumps:
 def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
     """The dumps in a table with one row per file."""
     filled = archive.where("length(content) > 0").select(*_FILE, "content")
-    spans = _apply(
-        filled, partial(dump_tasks.cut_content, span_bytes), _FILE | _SPAN | {"first_doc_no": "bigint", "content": "binary"}
-    )
+    fields = _FILE | _SPAN | {"first_doc_no": "bigint", "content": "binary"}
+    spans = _apply(filled, partial(dump_tasks.cut_content, span_bytes), fields)
     return Dumps(archive.selectExpr("file_id", "file_path", "bigint(length(content)) AS size_bytes"), spans)
 
 
 def list_dump_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """One row for each given file, whether or not it exists, and for each ``*.bson`` in a given folder."""
-    given = spark.range(1).select(F.explode(F.lit([StoragePath(spark, path).url() for path in locations])).alias("location"))
+    urls = [StoragePath(spark, location).url() for location in locations]
+    given = spark.range(1).select(F.explode(F.lit(urls)).alias("location"))
     found = _apply(_spread(given, "location"), dump_tasks.list_files, _ON_STORAGE | {"modified_at": "timestamp"})
-    return materialize(found.distinct().selectExpr("xxhash64(location) AS file_id", "location AS file_path", "*"), "listing")
+    listing = found.distinct().selectExpr("xxhash64(location) AS file_id", "location AS file_path", "*")
+    return materialize(listing, "listing")
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:

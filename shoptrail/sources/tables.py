@@ -121,7 +121,9 @@ class KeyedTable(FolderTable):
     than ``max_segments`` writes to look through, they are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Fields, key: Sequence[str], max_segments: int = MAX_SEGMENTS):
+    def __init__(
+        self, spark: SparkSession, path: str, fields: Fields, key: Sequence[str], max_segments: int = MAX_SEGMENTS
+    ):
         super().__init__(spark, path, fields)
         self.key = list(key)
         self._max_segments = max_segments

@@ -60,7 +60,10 @@ def _matches(actions: DataFrame, within: int) -> DataFrame:
     additions = actions.where("NOT is_order").select(*_PAIR, "time_stamp", "_id")
     orders = actions.where("is_order").select(*_PAIR, "time_stamp", positioned().alias("first_order"))
     return first_following(additions, orders, _PAIR, within).selectExpr(
-        "_id AS add_id", *_PAIR, "first_order._id AS order_id", "first_order.time_stamp - time_stamp AS seconds_to_order"
+        "_id AS add_id",
+        *_PAIR,
+        "first_order._id AS order_id",
+        "first_order.time_stamp - time_stamp AS seconds_to_order",
     )
 
 

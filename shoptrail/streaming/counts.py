@@ -21,7 +21,9 @@ def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, fields, ["hour_start", "event_type"])
 
 
-def start_hourly_counts(messages: DataFrame, table: KeyedTable, run: Run, late_after: int = LATE_AFTER) -> StreamingQuery:
+def start_hourly_counts(
+    messages: DataFrame, table: KeyedTable, run: Run, late_after: int = LATE_AFTER
+) -> StreamingQuery:
     """Upsert the hours that each batch changes.
 
     Late messages are counted apart instead of being dropped by a watermark. The state grows by one
@@ -37,7 +39,8 @@ def start_hourly_counts(messages: DataFrame, table: KeyedTable, run: Run, late_a
 
 def trending_table(spark: SparkSession, path: str) -> FolderTable:
     """One row per period and place."""
-    return FolderTable(spark, path, {"period_start": "bigint", "place": "int", "product_id": "string", "view_count": "bigint"})
+    fields = {"period_start": "bigint", "place": "int", "product_id": "string", "view_count": "bigint"}
+    return FolderTable(spark, path, fields)
 
 
 def start_trending_products(

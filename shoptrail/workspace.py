@@ -54,14 +54,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def store(rows: DataFrame, label: str, **measures: Column) -> Stored:
-    """Write ``rows`` to a work folder, counting them and evaluating aggregate ``measures`` in the same pass."""
+def store(rows: DataFrame, label: str, replaces: Stored | None = None, **measures: Column) -> Stored:
+    """Write ``rows`` to a work folder, counting them and evaluating aggregate ``measures`` in the same pass.
+
+    An iteration passes the result that it ``replaces``, which is discarded once the new one is safe.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     rows.observe(observation, F.count("*").alias("_rows"), *aggregates).write.parquet(folder)
     measured = observation.get
+    if replaces:
+        replaces.discard()
     return Stored(spark.read.schema(rows.schema).parquet(folder), measured.pop("_rows"), measured, folder)
 
 

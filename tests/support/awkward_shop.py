@@ -27,10 +27,12 @@ PAGES += ["http://other.example:80/Ü", "https:///nohost", "shop.example/bare",
 PAGES += [f"https://shop.example/p{number}" for number in range(60)]
 QUERIES = ["?q=Gold+Ring", "?q=gold%20%20ring+", "?aq=1&q=%C3%89&q=2", "?q=%zz", "?q=%+1", "?q=%ff", "?q=100%", "?q=+"]
 QUERIES += ["#?q=a", "?x=?q=b", "?Q=c", "?q=a%2526b#d", "?&q=é=f", "&q=g"]
+SEARCHES = [f"https://shop.example/s{query}" for query in QUERIES]
 CLOCKS = ["2024-09-29 23:59:59", "2024-02-29 00:00:00", "2023-02-29 00:00:00", "2024-09-29 24:00:00", "", None]
 CLOCKS += ["2024-09-29 02:30:00", "2024-9-29 10:00:00", "2024-09-29 10:00:00\n", "2024-09-29T10:00:00"]
 SOURCES = [None] * 8 + ["", "false", "FALSE", "Mail", "mail", "mail ", "ads", "start"]
-JSON_VALUES = [None, True, 7, -(2**31), 2**31, 2**63, 2.0, 1.5, "7", "", [], [1], {}, {"a": {"b": [[{"c": [{"d": 1}]}]]}}]
+JSON_VALUES = [None, True, 7, -(2**31), 2**31, 2**63, 2.0, 1.5, "7", "", [], [1], {}]
+JSON_VALUES += [{"a": {"b": [[{"c": [{"d": 1}]}]]}}]
 JSON_VALUES += [{"$oid": "AB" * 12}, {"$oid": "xyz"}, {"$oid": "ab" * 12, "x": 1}, {"$date": "today"}, {"$date": 5}]
 JSON_VALUES += [{"$numberLong": "5"}]
 BSON_VALUES = [None, True, 7, Long(7), 2.0, 1e21, "é\n", [], [1], {}, ObjectId("ab" * 12), datetime(2024, 1, 31, 9, 5)]
@@ -78,7 +80,8 @@ def _events(chance):
         pause = chance.choice(PAUSES[:19] if device == "crawler" and chance.random() < 0.8 else PAUSES)
         clocks[device] = clocks.get(device, MONDAY + chance.randrange(0, 30 * 86400, 1800) - 2) + pause
         person = chance.randrange(400)
-        addresses = [None] * 30 + ["", " ", "guest@shop.example"] * 4 + [f" P{person}@mail.example", f"p{person}@mail.example"]
+        addresses = [None] * 30 + ["", " ", "guest@shop.example"] * 4
+        addresses += [f" P{person}@mail.example", f"p{person}@mail.example"]
         row = {
             "time_stamp": chance.choice(BAD_TIMES) if chance.random() < 0.05 else clocks[device],
             "ip": chance.choice(["192.0.2.1", "192.0.2.2", "", None]),
@@ -86,7 +89,7 @@ def _events(chance):
             "device_id": device,
             "store_id": chance.choice(["1", "1", "2", "10", "", None]),
             "local_time": chance.choice(CLOCKS),
-            "current_url": f"https://shop.example/s{chance.choice(QUERIES)}" if kind == "search" else chance.choice(PAGES),
+            "current_url": chance.choice(SEARCHES if kind == "search" else PAGES),
             "referrer_url": chance.choice(PAGES) if chance.random() < 0.15 else None,
             "email_address": chance.choice(addresses),
             "recommendation": chance.choice([True, False, None]),
@@ -105,8 +108,8 @@ def _events(chance):
 def _as_document(event):
     """An event with the types that the collector writes, and with a cart that can keep the rules."""
     document = copy.deepcopy(event)
-    if document["cart_products"]:
-        document["cart_products"] = [entry for entry in document["cart_products"] if entry and None not in entry.values()]
+    if cart := document["cart_products"]:
+        document["cart_products"] = [entry for entry in cart if entry and None not in entry.values()]
     for entry in [document, *(document["cart_products"] or [])]:
         entry["option"] = entry["option"] and [option for option in entry["option"] if option]
         if entry is not document and entry["product_id"] in ("7", "9", "10", "0"):
@@ -167,7 +170,8 @@ def _lines(chance, events):
 
 def _dumps(chance, events):
     def content(count):
-        return encode(*[_spoiled(chance, document, BSON_VALUES) for document in _reissued(chance, events, count, ObjectId)])
+        documents = _reissued(chance, events, count, ObjectId)
+        return encode(*[_spoiled(chance, document, BSON_VALUES) for document in documents])
 
     damaged = [
         content(9)[:-7],
@@ -183,4 +187,5 @@ def _dumps(chance, events):
 
 def _totals(chance):
     cells = [Decimal("0.00")] * 4 + [Decimal("12.34"), Decimal("-0.01"), Decimal("9999999999999999.99"), None]
-    return [{"product_id": key} | {name: chance.choice(cells) for name in TOTAL_COLUMNS} for key in (-5, 0, 7, 8, 2**62)]
+    keys = (-5, 0, 7, 8, 2**62)
+    return [{"product_id": key} | {name: chance.choice(cells) for name in TOTAL_COLUMNS} for key in keys]

@@ -75,7 +75,8 @@ def line(line_id, document, at=0):
 
 
 def dump(file_id, content, at=0):
-    return {"file_id": file_id, "file_path": f"dumps/{file_id}.bson", "modified_at": instant(MONDAY + at), "content": content}
+    file = {"file_id": file_id, "file_path": f"dumps/{file_id}.bson"}
+    return file | {"modified_at": instant(MONDAY + at), "content": content}
 
 
 def table(dataset, rows):

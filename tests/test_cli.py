@@ -30,7 +30,7 @@ def test_options_win_over_the_environment_and_secrets_stay_out_of_logs():
     assert "swordfish" not in repr(settings)
 
 
-@pytest.mark.parametrize("command", ["load", "publish", "resume", "revenue", "add-revenue", "chain", "export", "restore"])
+@pytest.mark.parametrize("command", "load publish resume revenue add-revenue chain export restore".split())
 def test_a_job_without_settings_is_refused(spark, caplog, command):
     assert main([command]) == 1
     assert "Missing settings" in caplog.text
@@ -61,7 +61,9 @@ def test_from_documents_and_dumps_to_revenue_and_exports(spark, tmp_path, run, c
     assert '"collection":"checkout_success"' in capsys.readouterr().out
 
 
-@pytest.mark.parametrize(("command", "field"), [("audit-dumps", "status"), ("export-dumps", "_id"), ("convert-dumps", "ip")])
+@pytest.mark.parametrize(
+    ("command", "field"), [("audit-dumps", "status"), ("export-dumps", "_id"), ("convert-dumps", "ip")]
+)
 def test_dump_commands_write_json(tmp_path, run, command, field):
     (tmp_path / "old.bson").write_bytes(encode(event(_id="ok", ip="ok")))
     run(f"{command} --dumps {tmp_path}/old.bson")

@@ -3,8 +3,9 @@
 import pytest
 
 from shoptrail.definitions import has_definition, sql_definition
+from shoptrail.operators import ordering
 from shoptrail.queries import QUERIES
-from tests.support.results import assert_same_rows, rows, sql
+from tests.support.results import assert_same_rows, rows, sql, sql_rows
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
@@ -14,3 +15,19 @@ def test_query_matches_its_definition(spark, shop, name):
     assert expected, "the input should give the query something to find"
     assert result.columns == columns
     assert_same_rows(rows(result), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "device_sessions",
+        "checkout_funnel",
+        "event_transitions",
+        "paths_to_checkout",
+        "frequent_event_sequences",
+        "next_viewed_products",
+    ],
+)
+def test_cutting_crowded_slots_changes_nothing(spark, awkward_shop, monkeypatch, name):
+    monkeypatch.setattr(ordering, "ROWS_PER_CUT", 2)
+    assert_same_rows(rows(QUERIES[name](spark, awkward_shop)), sql_rows(awkward_shop, sql_definition(name)))

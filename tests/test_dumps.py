@@ -72,7 +72,8 @@ def expected_places(files):
 def assert_reads_like_one_pass(dumps, files):
     scan = DumpScan(dumps, READABLE_JSON)
     assert rows(scan.audit().drop("file_path")) == expected_audit(files)
-    assert rows(scan.salvaged_documents().select("file_id", "doc_no", "byte_offset", "byte_length")) == expected_places(files)
+    places = scan.salvaged_documents().select("file_id", "doc_no", "byte_offset", "byte_length")
+    assert rows(places) == expected_places(files)
 
 
 @settings(max_examples=2000, database=None, derandomize=True)
@@ -132,23 +133,24 @@ def test_export_gives_each_field_in_its_own_type(spark, shop):
 
     def record(document):
         option = document.get("option")
-        return *(as_text(document.get(name)) for name in BEHAVIOUR_SCALARS), len(option) if isinstance(option, list) else None
+        option_count = len(option) if isinstance(option, list) else None
+        return *(as_text(document.get(name)) for name in BEHAVIOUR_SCALARS), option_count
 
     expected = Counter(record(readable(document)) for _, _, document in intact_documents(shop))
     assert Counter(rows(export_behaviour_from_dumps(spark, shop))) == expected
 
 
 def test_rules_see_bson_types(spark, shop):
-    expected = [(file_id, doc_no, *fault) for file_id, doc_no, document in intact_documents(shop) for fault in faults(document)]
+    expected = [(*place, *fault) for *place, document in intact_documents(shop) for fault in faults(document)]
     assert rows(dump_rule_violations(spark, shop)) == in_order(expected)
 
 
 def test_restore_takes_the_latest_valid_version_of_each_missing_event(spark, shop):
     def digest(file_id, row):
         units = sum(entry["amount"] or 0 for entry in row.get("cart_products") or [] if entry)
-        return row["_id"], file_id, row["time_stamp"], row["collection"], row["current_url"], row.get("device_id"), units
+        return row["_id"], file_id, *map(row.get, ["time_stamp", "collection", "current_url", "device_id"]), units
 
-    valid = [(file_id, readable(document)) for file_id, _, document in intact_documents(shop) if not any(faults(document))]
+    valid = [(file_id, readable(found)) for file_id, _, found in intact_documents(shop) if not any(faults(found))]
     versions = valid + [(None, row) for row in stored_rows(shop, "shop_events")]
     expected = {row["_id"]: digest(file_id, row) for file_id, row in versions}
     assert rows(restore_dumps_into_store(spark, shop)) == in_order(expected.values())
@@ -189,7 +191,8 @@ def test_the_export_job_reads_files_and_reports_the_unusable_ones(spark, tmp_pat
 
     assert run_dump_export_job(spark, Settings(dumps=f"{tmp_path}/day one,{tmp_path}/gone.bson", **folders)) == 1
     assert json_lines(tmp_path / "export") == [{"_id": "ab" * 12, "collection": "é"}]
-    reported = {entry["file_path"].rpartition("/")[2]: entry["status"] for entry in json_lines(tmp_path / "rejects/files")}
+    report = json_lines(tmp_path / "rejects/files")
+    reported = {entry["file_path"].rpartition("/")[2]: entry["status"] for entry in report}
     assert reported == {"cut.bson": "damaged", "gone.bson": "missing"}
 
 

@@ -54,7 +54,8 @@ def test_store_visitors(spark, shop):
 
 
 def test_campaign_overlap(spark, shop):
-    query = "SELECT lower(utm_source) AS tag, device_id FROM shop_events WHERE device_id <> '' AND tag NOT IN ('', 'false')"
+    query = """SELECT lower(utm_source) AS tag, device_id FROM shop_events
+               WHERE device_id <> '' AND tag NOT IN ('', 'false')"""
     assert_overlaps(rows(approx_campaign_overlap(spark, shop)), grouped(sql_rows(shop, query)))
 
 
@@ -81,7 +82,8 @@ def test_delivery_delay(spark, shop):
 
 
 def test_heavy_pages(spark, shop):
-    query = "SELECT lower(regexp_extract(current_url, '^[^?#]*')) AS page, count(*) FROM shop_events WHERE page <> '' GROUP BY 1"
+    query = """SELECT lower(regexp_extract(current_url, '^[^?#]*')) AS page, count(*) FROM shop_events
+               WHERE page <> '' GROUP BY 1"""
     assert_heavy_pages(rows(approx_heavy_pages(spark, shop)), dict(sql_rows(shop, query)))
 
 

@@ -98,7 +98,8 @@ def test_pages_and_hosts(check):
 
 
 def test_search_parameters_are_decoded_once(check):
-    cases = {"/s?aq=1&q=a+%C3%A9%2541&q=b#c": "a é%41", "/s#?q=a": "", "/s?q=%4": None, "/s?q=%-0": None, "/s?q=%ff": None}
+    broken = ["/s?q=%4", "/s?q=%-0", "/s?q=%ff"]
+    cases = {"/s?aq=1&q=a+%C3%A9%2541&q=b#c": "a é%41", "/s#?q=a": ""} | dict.fromkeys(broken)
     check(lambda url: unescaped(query_parameter(url, "q")), cases)
 
 

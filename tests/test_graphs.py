@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 import pytest
@@ -26,7 +26,8 @@ def exact_page_rank(weights):
     for (source, target), weight in weights.items():
         moves[index[target], index[source]] = weight
     moves[:, moves.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * moves / moves.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    passed_on = 0.85 * moves / moves.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(index)) - passed_on, np.full(len(index), 0.15 / len(index)))
     return dict(zip(index, scores))
 
 
@@ -80,23 +81,34 @@ def test_page_rank_with_a_sharded_hub_a_chain_and_a_trap(spark):
 
 def test_cliques_stay_apart_despite_a_hub(spark):
     cliques = [list(range(start, start + 6)) for start in (10, 20, 30, 40)]
-    pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, n) for clique in cliques for n in clique]
+    pairs = [pair for clique in cliques for pair in combinations([0, *clique], 2)]
     links = plain_frame(spark, "source target weight", [(*link, 1.0) for a, b in pairs for link in ((a, b), (b, a))])
     assert groups_of(communities(Graph(links, links_per_shard=10)).where("node > 0")) == cliques
 
 
+def journeys_of(shop):
+    """Each device's states from the start to being ordered or lost."""
+    tracked = sql_definition("tracked_events")
+    events = sql_rows(shop, f"SELECT device_id, time_stamp, _id, lower(utm_source), collection FROM ({tracked})")
+    for _, timeline in groupby(events, key=lambda row: row[0]):
+        journey, outcome = ["START"], "LOST"
+        for *_, source, kind in timeline:
+            if source not in (None, "", "false"):
+                journey.append(source)
+            if kind == "checkout_success":
+                outcome = "ORDERED"
+                break
+        yield [*journey, outcome]
+
+
 def test_removal_effects_equal_solving_the_chain_once_per_source(spark, shop):
-    query = f"SELECT device_id, time_stamp, _id, lower(utm_source), collection FROM ({sql_definition('tracked_events')})"
-    journeys = defaultdict(lambda: ["START"])
-    for device, _, _, source, kind in sql_rows(shop, query):
-        if journeys[device][-1] != "ORDERED":
-            journeys[device] += [source] * (source not in (None, "", "false")) + ["ORDERED"] * (kind == "checkout_success")
-    steps = Counter(step for journey in journeys.values() for step in pairwise([*journey, "LOST"]) if step[0] != "ORDERED")
+    journeys = list(journeys_of(shop))
+    steps = Counter(step for journey in journeys for step in pairwise(journey))
     base = chance_of_order(steps)
     expected = []
     for source in sorted({source for source, _ in steps} - {"START"}):
         without = chance_of_order(steps, source)
-        expected.append((source, sum(source in journey for journey in journeys.values()), base, without, 1 - without / base))
+        expected.append((source, sum(source in journey for journey in journeys), base, without, 1 - without / base))
     assert_same_rows(rows(campaign_removal_effects(spark, shop)), expected)
 
 
@@ -107,7 +119,8 @@ def test_there_is_no_effect_to_measure_without_orders(spark):
 
 def test_a_chain_too_large_to_invert_gives_the_same_chances(spark):
     steps = Counter({("START", "a"): 5, ("START", "b"): 2, ("START", "ORDERED"): 1, ("a", "a"): 900, ("a", "b"): 1})
-    steps += {("a", "LOST"): 30, ("a", "ORDERED"): 9, ("b", "a"): 1, ("b", "ORDERED"): 30, ("b", "c"): 9, ("c", "LOST"): 1}
+    steps += {("a", "LOST"): 30, ("a", "ORDERED"): 9, ("b", "a"): 1, ("b", "ORDERED"): 30}
+    steps += {("b", "c"): 9, ("c", "LOST"): 1}
     counted = plain_frame(spark, "source target steps", [(*step, count) for step, count in steps.items()])
     expected = [(state, chance_of_order(steps), chance_of_order(steps, state)) for state in "abc"]
     assert_same_rows(rows(chances_without_each_state(counted, "START", "ORDERED", max_dense_states=2)), expected)

@@ -25,12 +25,18 @@ CHANGES = [
     ({"time_stamp": {"$date": "2024-01-01"}}, ("time_stamp", "type", "date")),
     ({"product_id": 7}, ("product_id", "type", "int")),
     ({"cart_products": item()}, ("cart_products", "type", "object")),
-    ({"cart_products": [item(), {"product_id": 1, "amount": 1, "price": "1"}]}, ("cart_products[1].currency", "missing", None)),
+    (
+        {"cart_products": [item(), {"product_id": 1, "amount": 1, "price": "1"}]},
+        ("cart_products[1].currency", "missing", None),
+    ),
     ({"cart_products": [item(amount=2.0)]}, ("cart_products[0].amount", "type", "double")),
     ({"cart_products": [item(amount=2**31)]}, ("cart_products[0].amount", "type", "long")),
     ({"cart_products": [item(price=5)]}, ("cart_products[0].price", "type", "int")),
     ({"cart_products": [item(option="")]}, ("cart_products[0].option", "type", "string")),
-    ({"cart_products": [item(option=[{}, {"value_id": []}])]}, ("cart_products[0].option[1].value_id", "type", "array")),
+    (
+        {"cart_products": [item(option=[{}, {"value_id": []}])]},
+        ("cart_products[0].option[1].value_id", "type", "array"),
+    ),
     ({"option": [None]}, ("option[0]", "type", "null")),
     ({"option": [{"$oid": "ab" * 12}]}, ("option[0]", "type", "objectId")),
 ]

@@ -2,7 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -56,7 +56,8 @@ def test_propensity_does_not_look_ahead(spark, small_shop):
 
 def test_next_event_beats_the_commonest_answer(spark, small_shop):
     predicted = rows(next_event_prediction(spark, small_shop))
-    actual = f"""SELECT _id, lead(coalesce(collection, ''), 1, '(exit)') OVER (PARTITION BY device_id, session_no ORDER BY step)
+    actual = f"""SELECT _id, lead(coalesce(collection, ''), 1, '(exit)')
+                             OVER (PARTITION BY device_id, session_no ORDER BY step)
                  FROM ({sql_definition("session_events")}) QUALIFY time_stamp >= {start_of(LEARN_BEFORE)}"""
     assert [row[:2] for row in predicted] == sql_rows(small_shop, actual)
     right = sum(happened == guess for _, happened, guess, _ in predicted)
@@ -67,7 +68,8 @@ def test_next_event_beats_the_commonest_answer(spark, small_shop):
 def test_next_event_does_not_look_ahead(spark, small_shop):
     events = read_events(spark, small_shop)
     early = predict_next_events(events.where(F.col("time_stamp") < SOME_LATER_TIME), LEARN_BEFORE)
-    assert set(rows(early.drop("actual_next"))) < set(rows(predict_next_events(events, LEARN_BEFORE).drop("actual_next")))
+    late = predict_next_events(events, LEARN_BEFORE)
+    assert set(rows(early.drop("actual_next"))) < set(rows(late.drop("actual_next")))
 
 
 def test_models_without_a_past_still_answer(spark):
@@ -93,7 +95,8 @@ def test_recommendations_beat_the_most_viewed_products(spark, small_shop):
         lists[device].append((product, score))
     assert {device: len(dict(listed)) for device, listed in lists.items()} == dict.fromkeys(held_out, 10)
     hits = sum(held in dict(lists[device]) for device, held in held_out.items())
-    by_charts = sum(held in islice((p for p in charts if p not in seen[device]), 10) for device, held in held_out.items())
+    unseen = {device: filterfalse(seen[device].get, charts) for device in held_out}
+    by_charts = sum(held in islice(unseen[device], 10) for device, held in held_out.items())
     assert hits > 1.5 * by_charts
 
 
@@ -118,7 +121,7 @@ def test_segments_are_compact_and_stable(spark, small_shop):
 
 @pytest.mark.parametrize("distinct_points", [1, 5, 6])
 def test_few_points_use_as_many_segments_as_they_can(spark, distinct_points):
-    events = [event("search", device_id=f"d{searches}") for searches in range(distinct_points) for _ in range(searches + 1)]
+    events = [event("search", device_id=f"d{count}") for count in range(distinct_points) for _ in range(count + 1)]
     events += [event("search", device_id=f"twin{number}") for number in range(100)]
     segments = {row[-1] for row in rows(segment_devices(frame(spark, "shop_events", events)))}
     assert segments == set(range(min(distinct_points, 5)))
@@ -130,7 +133,8 @@ def test_the_forecast_beats_the_four_week_mean(spark, large_shop):
     orders = Counter(sql_rows(large_shop, query))
     days = [FIRST_FORECAST_DATE + timedelta(days=offset) for offset in range(-28, 7)]
     stores = sorted({store for store, day in orders if day < FIRST_FORECAST_DATE})
-    expected = [(s, day, orders[s, day], sum(orders[s, past] for past in days[:28]) / 28) for s in stores for day in days[28:]]
+    means = {store: sum(orders[store, day] for day in days[:28]) / 28 for store in stores}
+    expected = [(store, day, orders[store, day], means[store]) for store in stores for day in days[28:]]
     forecast = rows(store_order_forecast(spark, large_shop))
     assert_same_rows([row[:4] for row in forecast], expected)
     actual, baseline, predicted = np.array([row[2:] for row in forecast]).T
@@ -167,7 +171,8 @@ def test_close_embeddings_share_a_category(spark, small_shop):
 
 def test_a_slow_robot_scores_above_nearly_all_shoppers(spark, small_shop):
     robot = [event("view_product", 300 * n, "slow-robot", current_url=f"https://shop.example/{n}") for n in range(40)]
-    scores = dict(rows(oddity_scores(read_events(spark, small_shop).union(frame(spark, "shop_events", robot))).select("device_id", "score")))
+    events = read_events(spark, small_shop).union(frame(spark, "shop_events", robot))
+    scores = dict(rows(oddity_scores(events).select("device_id", "score")))
     fast_robots = [device for device, *_ in sql_rows(small_shop, sql_definition("burst_devices"))]
     robot_scores = [scores.pop(device) for device in ["slow-robot", *fast_robots]]
     assert min(robot_scores) > np.quantile(list(scores.values()), 0.99)

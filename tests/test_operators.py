@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators import similarity
-from shoptrail.operators.ordering import with_neighbours, with_rank, with_running_total
+from shoptrail.operators import ordering, similarity
+from shoptrail.operators.ordering import cut_crowded_blocks, with_neighbours, with_rank, with_running_total
 from shoptrail.operators.patterns import count_sequences, frequent_patterns, witnesses
 from shoptrail.operators.skew import join_per_key
 from shoptrail.operators.temporal import first_following, look_back
@@ -60,11 +60,22 @@ def test_running_totals_and_ranks_equal_one_window_per_group(skewed):
 @pytest.mark.parametrize("block_length", [1, 7, 10_000])
 def test_neighbours_are_found_across_blocks(skewed, block_length):
     offsets = {"a": -2, "b": 1, "c": 3}
-    linked = with_neighbours(skewed, ["key"], ["id"], F.floor(F.col("id") / block_length), ["id"], **offsets)
-    plain = [F.lead("id", step).over(Window.partitionBy("key").orderBy("id")).alias(name) for name, step in offsets.items()]
+    blocked = skewed.withColumn("block", F.floor(F.col("id") / block_length))
+    linked = with_neighbours(blocked, ["key"], ["id"], "block", ["id"], **offsets)
+    whole_group = Window.partitionBy("key").orderBy("id")
+    plain = [F.lead("id", offset).over(whole_group).alias(name) for name, offset in offsets.items()]
     assert rows(linked.selectExpr("id", "a.id AS a", "b.id AS b", "c.id AS c")) == rows(skewed.select("id", *plain))
 
 
+def test_crowded_blocks_are_cut_in_order(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_CUT", 20)
+    blocked = skewed.withColumn("block", F.floor(F.col("id") / 1500))
+    cut = rows(cut_crowded_blocks(blocked, ["key"], ["id"], "block").where("key = 0").select("id", "block"))
+    blocks = [block for _, block in cut]
+    assert blocks == sorted(blocks) and max(Counter(blocks).values()) < len(blocks) / 5
+    assert not {block for number, block in cut if number < 1500} & {block for number, block in cut if number >= 1500}
+
+
 def test_time_ranges_include_both_ends(spark, chance):
     probes = [(chance.randrange(3), chance.randrange(1, 400)) for _ in range(300)]
     marks = [(chance.randrange(2), at, at) for at in chance.choices(range(1, 400), k=90)]
@@ -83,7 +94,7 @@ def test_time_ranges_include_both_ends(spark, chance):
 def test_witnesses_keep_every_short_subsequence(spark, chance):
     words = ["".join(letters) for letters in product("abc", repeat=6)]
     words += ["".join(chance.choices("abcd", [20, 8, 1, 1], k=28)) for _ in range(40)] + ["ab" * 200]
-    letters = plain_frame(spark, "word at letter", [(word, at, letter) for word in words for at, letter in enumerate(word)])
+    letters = plain_frame(spark, "word at letter", [(word, *placed) for word in words for placed in enumerate(word)])
     kept = dict.fromkeys(words, "")
     for word, _, letter in rows(witnesses(letters, ["word"], ["at"], "letter")):
         kept[word] += letter
@@ -104,7 +115,8 @@ def test_similar_sets_are_all_found_also_in_shards(spark, chance, monkeypatch, t
     monkeypatch.setattr(similarity, "_SETS_PER_SHARD", 8)
     monkeypatch.setattr(similarity, "_MEMBERS_PER_SHARD", 3)
     sets = {number: {-1, *chance.sample(range(14), chance.randrange(1, 12))} for number in range(80)}
-    memberships = plain_frame(spark, "set_id member", [(number, member) for number in sets for member in sets[number]] * 2)
+    listed = [(number, member) for number in sets for member in sets[number]]
+    memberships = plain_frame(spark, "set_id member", listed * 2)
     sized = [number for number in sets if len(sets[number]) >= 3]
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sized, 2)]
     expected = [(a, b, both, both / either) for a, b, both, either in overlaps if both >= threshold * either]

@@ -18,15 +18,12 @@ from tests.support.results import records, rows, sql_rows, without_nulls
 from tests.support.shop import add_file, event, item, line, message, order, stored_rows
 
 
-def with_numeric_ids(value):
+def with_numeric_ids(value, name=""):
     if isinstance(value, list):
         return [with_numeric_ids(element) for element in value]
-    if not isinstance(value, dict):
-        return value
-    return {
-        name: int(inner) if name.endswith("_id") and re.fullmatch("[0-9]{1,9}", inner or "") else with_numeric_ids(inner)
-        for name, inner in value.items()
-    }
+    if isinstance(value, dict):
+        return {name: with_numeric_ids(inner, name) for name, inner in value.items()}
+    return int(value) if name.endswith("_id") and re.fullmatch("[0-9]{1,9}", value or "") else value
 
 
 def assert_describes(found, expected):
@@ -42,7 +39,8 @@ def test_every_stored_event_comes_back_from_the_topic(spark, shop):
     assert sorted(found["_id"] for found in published) == sorted(events)
     for found in published:
         cart = with_numeric_ids(events[found["_id"]]["cart_products"])
-        assert_describes(found, {name: events[found["_id"]][name] for name in MESSAGE_SCALARS} | {"cart_products": cart})
+        scalars = {name: events[found["_id"]][name] for name in MESSAGE_SCALARS}
+        assert_describes(found, scalars | {"cart_products": cart})
         assert found["numeric_ids"] == sum(isinstance(entry["product_id"], int) for entry in cart or [] if entry)
 
 

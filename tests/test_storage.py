@@ -114,7 +114,8 @@ class TestTopics:
 
     def test_payload_and_line_survive_the_kafka_columns(self, spark):
         sent = to_kafka_records(spark.sql("SELECT binary('{}') AS msg_value, 7L AS line_id"))
-        stamped = sent.selectExpr("*", "0 AS partition", "5L AS offset", "'t' AS topic", "now() AS timestamp", "NULL AS key")
+        by_broker = ["0 AS partition", "5L AS offset", "'t' AS topic", "now() AS timestamp", "NULL AS key"]
+        stamped = sent.selectExpr("*", *by_broker)
         assert rows(from_kafka_records(stamped).select("msg_offset", "msg_value", "line_id")) == [(5, b"{}", 7)]
 
 

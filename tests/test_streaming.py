@@ -60,7 +60,7 @@ class Stream:
         ("trending", "shop_events", trending_table, "stream_trending_products"),
     ],
 )
-def test_a_batch_that_was_written_before_a_stop_counts_once(spark, awkward_shop, tmp_path, name, dataset, table, definition):
+def test_a_batch_written_before_a_stop_counts_once(spark, awkward_shop, tmp_path, name, dataset, table, definition):
     stream = Stream(spark, tmp_path, name, dataset)
     write = (FolderTable, "replace") if name == "trending" else (KeyedTable, "upsert")
     stream.feed_with_a_stop(stored_rows(awkward_shop, dataset), stop_at(*write, afterwards=True))
