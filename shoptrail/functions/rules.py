@@ -4,11 +4,11 @@ Rules concern presence and types only. Undeclared fields pass at every level, an
 that holds null has the wrong type.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from shoptrail.functions.json_values import elements, has_type, member
+from shoptrail.functions.json_values import elements, has_type
+from shoptrail.schemas import ddl
 
 
 @dataclass(frozen=True)
@@ -71,19 +71,22 @@ EVENT_RULES = {
     "cart_products": optional("array", elements=CART_ITEM_RULES),
 }
 
-FieldLookup = Callable[[str], str]
+
+def declared_type(rules: Rules) -> str:
+    """A struct with each declared field as a variant, which is SQL null only if the field is absent."""
+    return f"struct<{ddl(dict.fromkeys(rules, 'variant'))}>"
 
 
 @dataclass(frozen=True)
 class RuleCheck:
-    """SQL that checks one object, whose fields ``lookup`` gives as variants, against its rules.
+    """SQL that checks the struct ``fields``, of the rules' :func:`declared_type`, against those rules.
 
     Faults are arrays of ``struct<path, value>``, in which the value is null for a missing field.
     ``path`` is the SQL for the text that their paths begin with.
     """
 
     rules: Rules
-    lookup: FieldLookup
+    fields: str
     tagged_longs: bool = False
     path: str = "''"
     depth: int = 0
@@ -92,14 +95,14 @@ class RuleCheck:
         """Whether all rules are kept, at any depth. It stops at the first fault and builds no list."""
         tests = [self._field_passes(name) for name in self.rules]
         for name, inner in self._arrays().items():
-            each = f"{self._element} -> {self._element_is_object()} AND {inner.passes()}"
-            tests.append(f"coalesce(forall({elements(self.lookup(name))}, {each}), true)")
+            each = f"{self._element} -> {self._is_object(inner)} AND {inner.passes()}"
+            tests.append(f"coalesce(forall({self._elements(name)}, {each}), true)")
         return " AND ".join(tests)
 
     def field_faults(self) -> str:
         """The faults of the object's own fields."""
         faults = [
-            f"if({self._field_passes(name)}, NULL, {_fault(self._field_path(name), self.lookup(name))})"
+            f"if({self._field_passes(name)}, NULL, {_fault(self._field_path(name), self._field(name))})"
             for name in self.rules
         ]
         return f"array_compact(array({', '.join(faults)}))"
@@ -109,9 +112,9 @@ class RuleCheck:
         per_array = []
         for name, inner in self._arrays().items():
             inside = f"concat({inner.field_faults()}, {inner.element_faults()})"
-            itself = f"array({_fault(self._element_path(name), self._element)})"
-            each = f"({self._element}, {self._index}) -> if({self._element_is_object()}, {inside}, {itself})"
-            per_array.append(f"coalesce(flatten(transform({elements(self.lookup(name))}, {each})), array())")
+            itself = f"array({_fault(self._element_path(name), f'{self._element}.value')})"
+            each = f"({self._element}, {self._index}) -> if({self._is_object(inner)}, {inside}, {itself})"
+            per_array.append(f"coalesce(flatten(transform({self._elements(name)}, {each})), array())")
         return f"concat({', '.join(per_array)})" if per_array else "array()"
 
     @property
@@ -122,12 +125,22 @@ class RuleCheck:
     def _index(self) -> str:
         return f"index_{self.depth}"
 
+    def _field(self, name: str) -> str:
+        return f"{self.fields}.{name}"
+
     def _field_passes(self, name: str) -> str:
-        rule, value = self.rules[name], self.lookup(name)
+        rule, value = self.rules[name], self._field(name)
         return f"if({value} IS NULL, {not rule.required}, {has_type(value, rule.types, self.tagged_longs)})"
 
-    def _element_is_object(self) -> str:
-        return has_type(self._element, ["object"], self.tagged_longs)
+    def _elements(self, name: str) -> str:
+        """An array field's elements, each as its ``value`` and as its declared ``fields``, which are looked up once."""
+        unpacked = f"try_cast(value AS {declared_type(self.rules[name].elements)})"
+        return f"transform({elements(self._field(name))}, value -> named_struct('value', value, 'fields', {unpacked}))"
+
+    def _is_object(self, inner: "RuleCheck") -> str:
+        """Any declared field shows that an element is an object, and is quicker to test than its type."""
+        has_a_field = f"coalesce({', '.join(map(inner._field, inner.rules))}) IS NOT NULL"
+        return f"({has_a_field} OR {has_type(f'{self._element}.value', ['object'], self.tagged_longs)})"
 
     def _field_path(self, name: str) -> str:
         return f"concat({self.path}, '{name}')"
@@ -136,10 +149,14 @@ class RuleCheck:
         return f"concat({self._field_path(name)}, '[', {self._index}, ']')"
 
     def _arrays(self) -> dict[str, "RuleCheck"]:
-        lookup = partial(member, self._element)
+        """The check of the elements of each array field."""
         return {
-            name: RuleCheck(
-                rule.elements, lookup, self.tagged_longs, f"concat({self._element_path(name)}, '.')", self.depth + 1
+            name: replace(
+                self,
+                rules=rule.elements,
+                fields=f"{self._element}.fields",
+                path=f"concat({self._element_path(name)}, '.')",
+                depth=self.depth + 1,
             )
             for name, rule in self.rules.items()
             if rule.elements

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions import once
 from shoptrail.functions.json_values import as_id, as_long, parse_object, type_name
-from shoptrail.functions.rules import EVENT_RULES, RuleCheck, Rules
+from shoptrail.functions.rules import EVENT_RULES, RuleCheck, Rules, declared_type
 from shoptrail.operators.messages import payload
 from shoptrail.schemas import EVENT_FIELDS, MESSAGE_FIELDS, ddl
 
@@ -21,15 +21,15 @@ def distinct_lines(feed: DataFrame) -> DataFrame:
 
 def parse_documents(lines: DataFrame, rules: Rules = EVENT_RULES) -> DataFrame:
     """Add ``doc``: the declared fields of ``doc_json`` as variants; null unless it is one whole JSON object."""
-    declared = ddl(dict.fromkeys(rules, "variant"))
-    return lines.select("*", parse_object("doc_json", f"struct<{declared}>").alias("doc"))
+    return lines.select("*", parse_object("doc_json", declared_type(rules)).alias("doc"))
 
 
 def check_documents(lines: DataFrame, *, tagged_longs: bool = False) -> DataFrame:
-    """Add ``doc`` and a ``status`` of malformed, invalid or valid to every line."""
-    passes = _check(EVENT_RULES, tagged_longs).passes()
+    """Add to every line its document's ``_id``, if that is usable, and a ``status``: malformed, invalid or valid."""
+    passes = RuleCheck(EVENT_RULES, "doc", tagged_longs).passes()
     status = f"CASE WHEN doc IS NULL THEN '{MALFORMED}' WHEN {passes} THEN '{VALID}' ELSE '{INVALID}' END"
-    return parse_documents(lines).withColumn("status", once(F.expr(status)))
+    event_id = F.expr(as_id("doc._id"))
+    return parse_documents(lines).select(*lines.columns, event_id.alias("_id"), once(F.expr(status)).alias("status"))
 
 
 def is_valid() -> Column:
@@ -40,33 +40,29 @@ def is_valid() -> Column:
 def top_level_faults(lines: DataFrame, *keep: str, tagged_longs: bool = False) -> DataFrame:
     """One row per declared field at fault, and one with the path '$' for a line that is no JSON object."""
     whole_line = "array(named_struct('path', '$', 'value', CAST(NULL AS variant)))"
-    faults = f"if(doc IS NULL, {whole_line}, {_check(EVENT_RULES, tagged_longs).field_faults()})"
+    faults = f"if(doc IS NULL, {whole_line}, {RuleCheck(EVENT_RULES, 'doc', tagged_longs).field_faults()})"
     return _list_faults(parse_documents(lines), faults, keep, tagged_longs)
 
 
 def nested_faults(lines: DataFrame, *keep: str, tagged_longs: bool = False) -> DataFrame:
     """One row per fault in a cart item or an option, with a path like ``cart_products[0].option[1].value_id``."""
     arrays = {name: rule for name, rule in EVENT_RULES.items() if rule.elements}
-    faults = _check(arrays, tagged_longs).element_faults()
+    faults = RuleCheck(arrays, "doc", tagged_longs).element_faults()
     return _list_faults(parse_documents(lines, arrays), faults, keep, tagged_longs)
 
 
-def to_events(parsed: DataFrame, *keep: str) -> DataFrame:
-    """Parsed documents in the columns of the collection. Fields that allow several types become text."""
-    values = {name: f"try_cast(doc.{name} AS {data_type})" for name, data_type in EVENT_FIELDS.items()}
-    values |= {"_id": as_id("doc._id"), "time_stamp": as_long("doc.time_stamp")}
-    return parsed.selectExpr(*keep, *[f"{value} AS {name}" for name, value in values.items()])
+def to_events(lines: DataFrame, *keep: str) -> DataFrame:
+    """The lines' documents in the columns of the collection. Fields that allow several types become text."""
+    parsed_types = EVENT_FIELDS | {"_id": "variant", "time_stamp": "variant"}
+    parsed = lines.select(*keep, parse_object("doc_json", f"struct<{ddl(parsed_types)}>").alias("doc"))
+    events = parsed.where("doc IS NOT NULL").select(*keep, "doc.*")
+    return events.withColumns({"_id": F.expr(as_id("_id")), "time_stamp": F.expr(as_long("time_stamp"))})
 
 
-def to_messages(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One ``msg_value`` per parsed document: its id as text, the other message fields in their own JSON types."""
-    values = {name: f"doc.{name}" for name in MESSAGE_FIELDS} | {"_id": as_id("doc._id")}
-    fields = parsed.selectExpr(*keep, *[f"{value} AS {name}" for name, value in values.items()])
-    return fields.select(*keep, payload())
-
-
-def _check(rules: Rules, tagged_longs: bool) -> RuleCheck:
-    return RuleCheck(rules, "doc.{}".format, tagged_longs)
+def to_messages(lines: DataFrame, *keep: str) -> DataFrame:
+    """One ``msg_value`` per line: its document's id as text, and the other message fields in their own JSON types."""
+    parsed = parse_documents(lines, {name: EVENT_RULES[name] for name in MESSAGE_FIELDS})
+    return parsed.select(*keep, "doc.*").withColumn("_id", F.expr(as_id("_id"))).select(*keep, payload())
 
 
 def _list_faults(parsed: DataFrame, faults: str, keep: tuple[str, ...], tagged_longs: bool) -> DataFrame:

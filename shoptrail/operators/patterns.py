@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import fingerprint
-from shoptrail.operators.skew import join_per_key, task_count
+from shoptrail.operators.skew import join_per_key
 from shoptrail.workspace import materialize, store
 
 # `witnesses` keeps the subsequences up to this length.
@@ -47,7 +47,7 @@ def frequent_patterns(sequences: Sequences, min_count: int, max_length: int) ->
         .selectExpr("CAST(array() AS array<string>) AS pattern", "rest", "weight")
     )
     # Each item starts a search of its own, so a long sequence is spread over as many tasks.
-    matches = _extend(pruned).where("size(rest) > 0").repartition(task_count(items.sparkSession), "pattern", "rest")
+    matches = _extend(pruned).where("size(rest) > 0").hint("rebalance", "pattern", "rest")
     if max_length > 2:
         matches = materialize(matches, "pattern-starts")
 

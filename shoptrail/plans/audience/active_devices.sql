@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT DISTINCT device_id, event_date AS day, min(event_date) OVER (PARTITION BY device_id) AS first_day FROM ({{tracked_events}})
+    SELECT DISTINCT device_id, event_date AS day, min(event_date) OVER (PARTITION BY device_id) AS first_day
+    FROM ({{tracked_events}})
 )
 SELECT
     event_date,

@@ -35,7 +35,8 @@ def load_documents(feed: DataFrame, collection: FolderTable, quarantine: str) ->
     status = F.when(F.col("is_duplicate"), DUPLICATE).when(is_valid(), STORED).otherwise(F.col("status"))
     lines = lines.join(duplicates, "line_id", "left").withColumn("status", status)
     _quarantine(lines.where(F.col("status") != STORED), quarantine)
-    log.info("Stored %d events", collection.append(lines.where(F.col("status") == STORED)))
+    new_events = to_events(lines.where(F.col("status") == STORED), "doc_json")
+    log.info("Stored %d events", collection.append(new_events))
     return lines.selectExpr("line_id", "_id AS event_id", "status")
 
 
@@ -47,16 +48,14 @@ def upsert_documents(feed: DataFrame, collection: FolderTable, quarantine: str)
     stored = collection.create_if_absent().read()
     lines = _checked_lines(feed)
     _quarantine(lines.where(~is_valid()), quarantine)
-    winners = last_per_group(lines.where(is_valid()).drop("doc_json"), ["_id"], ["received_at", "line_id"])
-    changes = materialize(with_action(winners, stored, "_id"), "changed-events")
+    winners = last_per_group(lines.where(is_valid()), ["_id"], ["received_at", "line_id"])
+    changes = materialize(to_events(with_action(winners, stored, "_id"), "action", "line_id"), "changed-events")
     log.info("The collection now holds %d events", collection.replace(replace_by_key(stored, changes, "_id")))
     return with_outcome(collection.read(), changes, "_id", "line_id")
 
 
 def _checked_lines(feed: DataFrame) -> DataFrame:
-    """Each line once, with its status and its event's columns. Documents are parsed only here."""
-    checked = check_documents(distinct_lines(feed))
-    return materialize(to_events(checked, *RAW_DOCUMENT_FIELDS, "status"), "checked-lines")
+    return materialize(check_documents(distinct_lines(feed)), "checked-lines")
 
 
 def _duplicate_lines(valid: DataFrame, stored: DataFrame) -> DataFrame:

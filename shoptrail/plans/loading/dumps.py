@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.operators.documents import check_documents, is_valid, to_events
 from shoptrail.operators.ordering import last_per_group
@@ -32,15 +31,13 @@ def restore_dumps(dumps: Dumps, collection: FolderTable, quarantine: str) -> Dat
     """
     scan = DumpScan(dumps, EXTENDED_JSON)
     report_unusable_files(scan, quarantine)
-    checked = check_documents(scan.intact_documents(), tagged_longs=True)
-    checked = checked.withColumn("doc_json", F.when(~is_valid(), F.col("doc_json")))
-    documents = materialize(to_events(checked, *_DUMP_ORDER, "doc_json", "status"), "checked-dumps")
+    documents = materialize(check_documents(scan.intact_documents(), tagged_longs=True), "checked-dumps")
     rejected = documents.where(~is_valid()).select("file_id", "doc_no", "doc_json", "status")
     log.info("Quarantined %d documents", write_folder(rejected, f"{quarantine}/documents"))
 
     latest = last_per_group(documents.where(is_valid()), ["_id"], _DUMP_ORDER)
     stored_ids = collection.create_if_absent().read().select("_id")
-    missing = materialize(latest.join(stored_ids, "_id", "left_anti"), "missing-events")
+    missing = materialize(to_events(latest.join(stored_ids, "_id", "left_anti"), "file_id"), "missing-events")
     log.info("Inserted %d events", collection.append(missing))
     return collection.read().join(missing.select("_id", "file_id"), "_id", "left")
 

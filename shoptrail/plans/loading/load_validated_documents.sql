@@ -3,5 +3,6 @@ WITH valid AS (
 )
 SELECT
     line_id, event_id,
-    CASE WHEN doc IS NULL THEN 'malformed' WHEN is_first THEN 'stored' WHEN NOT is_first THEN 'duplicate' ELSE 'invalid' END AS status
+    CASE WHEN doc IS NULL THEN 'malformed' WHEN is_first THEN 'stored' WHEN NOT is_first THEN 'duplicate'
+        ELSE 'invalid' END AS status
 FROM ({{parsed_documents}}) LEFT JOIN valid USING (line_id)

@@ -6,7 +6,8 @@ added AS (
     GROUP BY ALL
 ),
 addresses AS (
-    SELECT device_id, last(email_address ORDER BY time_stamp, _id) AS email_address FROM tracked WHERE email_address <> '' GROUP BY ALL
+    SELECT device_id, last(email_address ORDER BY time_stamp, _id) AS email_address FROM tracked
+    WHERE email_address <> '' GROUP BY ALL
 )
 SELECT *
 FROM added LEFT JOIN addresses USING (device_id)

@@ -8,5 +8,6 @@ SELECT
     min(purchase.time_stamp - touch.time_stamp) AS seconds_since_touch
 FROM (FROM tracked WHERE collection = 'checkout_success') AS purchase
 LEFT JOIN (FROM tracked WHERE lower(utm_source) NOT IN ('', 'false')) AS touch
-    ON touch.device_id = purchase.device_id AND touch.time_stamp BETWEEN purchase.time_stamp - 604800 AND purchase.time_stamp
+    ON touch.device_id = purchase.device_id AND touch.time_stamp BETWEEN purchase.time_stamp - 604800
+        AND purchase.time_stamp
 GROUP BY purchase._id

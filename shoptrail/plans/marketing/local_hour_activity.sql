@@ -1,5 +1,7 @@
 WITH parsed AS (SELECT *, try_strptime(local_time, '%Y-%m-%d %H:%M:%S') AS reading FROM shop_events),
-clocks AS (SELECT *, CASE WHEN strftime(reading, '%Y-%m-%d %H:%M:%S') = local_time THEN reading END AS clock FROM parsed)
+clocks AS (
+    SELECT *, CASE WHEN strftime(reading, '%Y-%m-%d %H:%M:%S') = local_time THEN reading END AS clock FROM parsed
+)
 SELECT
     coalesce(store_id, '') AS store_id,
     coalesce(isodow(clock), -1)::INTEGER AS local_weekday,

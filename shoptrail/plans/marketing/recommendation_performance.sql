@@ -4,7 +4,8 @@ followed AS (
         store_id, collection,
         EXISTS (
             FROM tracked AS later
-            WHERE later.collection = 'add_to_cart' AND later.device_id = this.device_id AND later.product_id = nullif(this.product_id, '')
+            WHERE later.collection = 'add_to_cart' AND later.device_id = this.device_id
+                AND later.product_id = nullif(this.product_id, '')
                 AND later.time_stamp BETWEEN this.time_stamp AND this.time_stamp + 86400
         ) AS is_added,
         EXISTS (

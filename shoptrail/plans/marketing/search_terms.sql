@@ -9,7 +9,9 @@ WITH typed AS (
     WHERE collection = 'search'
 ),
 terms AS (
-    SELECT device_id, regexp_replace(trim(lower(TRY(url_decode(replace(escaped, '+', ' ')))), ' '), ' +', ' ', 'g') AS term
+    SELECT
+        device_id,
+        regexp_replace(trim(lower(TRY(url_decode(replace(escaped, '+', ' ')))), ' '), ' +', ' ', 'g') AS term
     FROM typed
     WHERE regexp_full_match(escaped, '([^%]|%[0-9A-Fa-f]{2})*')
 )

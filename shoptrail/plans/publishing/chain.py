@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.documents import parse_documents, to_messages
+from shoptrail.operators.documents import to_messages
 from shoptrail.operators.revenue import revenue_table
 from shoptrail.plans.loading.documents import load_documents
 from shoptrail.plans.publishing.publisher import new_topic, run_publish_job, unpublished
@@ -32,7 +32,7 @@ def run_chain_job(spark: SparkSession, settings: Settings) -> DataFrame:
 
     topic = open_topic(spark, settings.topic)
     pending = unpublished(collection.read().select("_id", "doc_json").where("doc_json IS NOT NULL"), topic)
-    log.info("Published %d records", topic.append(to_messages(parse_documents(pending))))
+    log.info("Published %d records", topic.append(to_messages(pending)))
 
     table = open_totals(spark, settings)
     table.upsert(revenue_table(topic.read()))

@@ -1,5 +1,6 @@
 WITH items AS (
-    SELECT unnest(cart_products, max_depth := 2) FROM shop_events WHERE collection = 'checkout_success' AND time_stamp > 0
+    SELECT unnest(cart_products, max_depth := 2) FROM shop_events
+    WHERE collection = 'checkout_success' AND time_stamp > 0
 ),
 lines AS (
     SELECT

@@ -15,7 +15,7 @@ from shoptrail.plans.revenue.totals import new_target
 from shoptrail.schemas import REVENUE_TYPE, TOTAL_COLUMNS, TOTALS_FIELDS, ddl
 from shoptrail.settings import Settings
 from shoptrail.sources.datasets import MESSAGES, STORED_TOTALS, dataset_path
-from shoptrail.sources.tables import FolderTable
+from shoptrail.sources.tables import KeyedTable
 from shoptrail.sources.topics import Offsets, Topic, open_topic
 
 log = logging.getLogger(__name__)
@@ -23,17 +23,17 @@ log = logging.getLogger(__name__)
 _FIELDS = TOTALS_FIELDS | {"exact": f"struct<{ddl(dict.fromkeys(TOTAL_COLUMNS, REVENUE_TYPE))}>"}
 
 
-def running_totals_table(spark: SparkSession, path: str) -> FolderTable:
+def running_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """A revenue table that incremental runs can add to."""
-    return FolderTable(spark, path, _FIELDS)
+    return KeyedTable(spark, path, _FIELDS, ["product_id"])
 
 
-def saved_offsets(table: FolderTable) -> dict[int, int]:
+def saved_offsets(table: KeyedTable) -> dict[int, int]:
     """The highest offset of each partition that the table includes."""
     return {int(partition): offset for partition, offset in table.progress().get("offsets", {}).items()}
 
 
-def load_new_messages(topic: Topic, table: FolderTable, through: Offsets | None = None) -> bool:
+def load_new_messages(topic: Topic, table: KeyedTable, through: Offsets | None = None) -> bool:
     """Add the messages beyond the saved offsets, up to ``through`` or the topic's end. False if there are none."""
     saved = saved_offsets(table)
     ends = topic.end_offsets(after=saved) if through is None else through

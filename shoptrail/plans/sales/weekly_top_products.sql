@@ -6,8 +6,8 @@ WITH sales AS (
     GROUP BY ALL
 ),
 ranked AS (
-    SELECT *, (row_number() OVER (PARTITION BY currency, week_start ORDER BY revenue DESC,
-        product_id))::INTEGER AS place FROM sales
+    SELECT *, (row_number() OVER (PARTITION BY currency, week_start ORDER BY revenue DESC, product_id))::INT AS place
+    FROM sales
 )
 SELECT this.currency, this.week_start, this.place, this.product_id, this.units, this.revenue,
     earlier.place AS previous_place

@@ -2,7 +2,8 @@ WITH deliveries AS (
     SELECT
         *,
         msg_offset - lag(msg_offset) OVER (PARTITION BY partition_id ORDER BY msg_offset) - 1 AS skipped,
-        CASE WHEN time_stamp > 0 AND time_stamp < 10000000000 THEN floor(epoch(broker_time))::BIGINT - time_stamp END AS delay
+        CASE WHEN time_stamp > 0 AND time_stamp < 10000000000
+            THEN floor(epoch(broker_time))::BIGINT - time_stamp END AS delay
     FROM ({{decoded_messages}})
 )
 SELECT

@@ -1,7 +1,8 @@
 WITH visits AS (
     SELECT
         coalesce(first(store_id ORDER BY step), '') AS store_id,
-        string_agg(coalesce(list_position(['view_product', 'add_to_cart', 'checkout', 'checkout_success'], collection), 0), '' ORDER BY step) AS steps
+        string_agg(coalesce(list_position(['view_product', 'add_to_cart', 'checkout', 'checkout_success'], collection),
+            0), '' ORDER BY step) AS steps
     FROM ({{session_events}})
     GROUP BY device_id, session_no
 ),

@@ -1,7 +1,8 @@
 WITH RECURSIVE visits AS ({{session_events}}),
 total AS (SELECT count(*) FILTER (opens) AS sessions FROM visits),
 matches (device_id, session_no, types, step) AS (
-    SELECT device_id, session_no, [collection], min(step) FROM visits WHERE collection IS NOT NULL GROUP BY device_id, session_no, collection
+    SELECT device_id, session_no, [collection], min(step) FROM visits WHERE collection IS NOT NULL
+    GROUP BY device_id, session_no, collection
     UNION ALL
     SELECT device_id, session_no, list_append(types, collection), min(visits.step)
     FROM matches JOIN visits USING (device_id, session_no)

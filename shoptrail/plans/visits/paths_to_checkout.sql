@@ -19,6 +19,7 @@ paths AS (
     FROM runs
     GROUP BY device_id, session_no
 )
-SELECT coalesce(route, '') AS path, count(*) AS sessions, count(DISTINCT device_id) AS devices, avg(seconds) AS mean_seconds
+SELECT coalesce(route, '') AS path, count(*) AS sessions, count(DISTINCT device_id) AS devices,
+    avg(seconds) AS mean_seconds
 FROM buying LEFT JOIN paths USING (device_id, session_no)
 GROUP BY 1

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.operators.skew import task_count
 from shoptrail.schemas import DUMP_ARCHIVE_FIELDS, Fields, ddl
 from shoptrail.sources import bson, dump_tasks
 from shoptrail.sources.datasets import read_files
@@ -28,10 +27,13 @@ cloudpickle.register_pickle_by_value(bson)
 cloudpickle.register_pickle_by_value(dump_tasks)
 
 _ARCHIVE_PREFIX = "archive:"
+_BYTES_PER_TASK = 256 << 20
+_MAX_TASKS = 100_000
 
 _FILE = {"file_id": "bigint", "modified_at": "timestamp"}
 _ON_STORAGE = {"location": "string", "size_bytes": "bigint"}
 _SPAN = {"span_start": "bigint", "span_end": "bigint"}
+_SPAN_KEY = ["file_id", "span_start"]
 _BLOCK = {"block_start": "bigint", "block_end": "bigint", "framed": "bigint", "broken": "boolean"}
 _PLACE = {"doc_no": "bigint", "byte_offset": "bigint", "byte_length": "int"}
 _SUMMARY = {"span_documents": "bigint", "span_good_bytes": "bigint", "span_damaged": "boolean"}
@@ -78,7 +80,7 @@ def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
     """The dumps in a table with one row per file."""
     filled = archive.where("length(content) > 0").select(*_FILE, "content")
     fields = _FILE | _SPAN | {"first_doc_no": "bigint", "content": "binary"}
-    spans = _apply(filled, partial(dump_tasks.cut_content, span_bytes), fields)
+    spans = _apply(filled, partial(dump_tasks.cut_content, span_bytes), fields).hint("rebalance", *_SPAN_KEY)
     return Dumps(archive.selectExpr("file_id", "file_path", "bigint(length(content)) AS size_bytes"), spans)
 
 
@@ -86,7 +88,7 @@ def list_dump_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """One row for each given file, whether or not it exists, and for each ``*.bson`` in a given folder."""
     urls = [StoragePath(spark, location).url() for location in locations]
     given = spark.range(1).select(F.explode(F.lit(urls)).alias("location"))
-    found = _apply(_spread(given, "location"), dump_tasks.list_files, _ON_STORAGE | {"modified_at": "timestamp"})
+    found = _apply(_spread(given, 0, "location"), dump_tasks.list_files, _ON_STORAGE | {"modified_at": "timestamp"})
     listing = found.distinct().selectExpr("xxhash64(location) AS file_id", "location AS file_path", "*")
     return materialize(listing, "listing")
 
@@ -104,13 +106,14 @@ def stored_dumps(listing: DataFrame, block_bytes: int = 4 << 20) -> Dumps:
     spans = files.where(F.col("size_bytes").between(1, block_bytes)).selectExpr(
         *_FILE, "location", "0L AS span_start", "size_bytes AS span_end", "0L AS first_doc_no"
     )
-    large = files.where(F.col("size_bytes") > block_bytes)
-    if not large.isEmpty():
-        spans = spans.union(_split_at_documents(large, block_bytes))
-    return Dumps(listing.select("file_id", "file_path", "size_bytes"), spans)
+    total_bytes, largest = (size or 0 for size in files.agg(F.sum("size_bytes"), F.max("size_bytes")).first())
+    if largest > block_bytes:
+        large = files.where(F.col("size_bytes") > block_bytes)
+        spans = spans.union(_split_at_documents(large, block_bytes, total_bytes))
+    return Dumps(listing.select("file_id", "file_path", "size_bytes"), _spread(spans, total_bytes, *_SPAN_KEY))
 
 
-def _split_at_documents(files: DataFrame, block_bytes: int) -> DataFrame:
+def _split_at_documents(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:
     """One span per block of each file, found without any task walking a file from end to end.
 
     BSON has no markers between documents, so each block guesses where its first one starts and
@@ -128,7 +131,7 @@ def _split_at_documents(files: DataFrame, block_bytes: int) -> DataFrame:
     fields = _FILE | _ON_STORAGE | _SPAN | _BLOCK
     settled = None
     while True:
-        framed = _apply(_spread(pending, "file_id", "block_start"), dump_tasks.frame_block, fields)
+        framed = _apply(_spread(pending, total_bytes, "file_id", "block_start"), dump_tasks.frame_block, fields)
         compared = (framed if settled is None else framed.union(settled)).withColumns(
             {
                 "true_start": F.coalesce(F.max("span_end").over(earlier), F.lit(0)),
@@ -152,7 +155,7 @@ class DumpScan:
         fields = _FILE | {"span_start": "bigint"} | _PLACE | rendering.fields | _SUMMARY
         self._columns = [*_FILE, *_PLACE, *rendering.fields]
         self._files = dumps.files
-        self._decoded = _apply(_spread(dumps.spans, "file_id", "span_start"), step, fields)
+        self._decoded = _apply(dumps.spans, step, fields)
         if rendering.render:
             self._decoded = materialize(self._decoded, "dump-documents")
 
@@ -180,18 +183,20 @@ class DumpScan:
 
     def _spans(self) -> DataFrame:
         earlier = Window.partitionBy("file_id").orderBy("span_start").rowsBetween(Window.unboundedPreceding, -1)
-        summaries = self._decoded.where("doc_no IS NULL").select("file_id", "span_start", *_SUMMARY)
+        summaries = self._decoded.where("doc_no IS NULL").select(*_SPAN_KEY, *_SUMMARY)
         return summaries.withColumn("behind_damage", F.coalesce(F.max("span_damaged").over(earlier), F.lit(False)))
 
     def _documents_outside(self, spans: DataFrame) -> DataFrame:
         """Spans are of bounded size, so this join is even however large a file is."""
-        rejected = materialize(spans.select("file_id", "span_start"), "rejected-spans")
+        rejected = materialize(spans.select(_SPAN_KEY), "rejected-spans")
         documents = self._decoded.where("doc_no IS NOT NULL")
-        return documents.join(rejected, ["file_id", "span_start"], "left_anti").select(*self._columns)
+        return documents.join(rejected, _SPAN_KEY, "left_anti").select(*self._columns)
 
 
-def _spread(rows: DataFrame, *by: str) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), *by)
+def _spread(rows: DataFrame, bytes_to_read: int, *by: str) -> DataFrame:
+    """Partition small rows by the bytes that they point to, which Spark cannot see."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min(bytes_to_read // _BYTES_PER_TASK, _MAX_TASKS)), *by)
 
 
 def _apply(rows: DataFrame, step: dump_tasks.Step, fields: Fields) -> DataFrame:

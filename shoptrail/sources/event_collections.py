@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.documents import parse_documents, to_events
+from shoptrail.operators.documents import to_events
 from shoptrail.schemas import EVENT_FIELDS, ddl
 from shoptrail.sources.datasets import read_files
 from shoptrail.sources.tables import FolderTable
@@ -30,6 +30,6 @@ def read_collection(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.format("mongodb").option("connection.uri", location).schema(ddl(EVENT_FIELDS)).load()
     if location.startswith(_JSON_PREFIX):
         lines = read_files(spark, location.removeprefix(_JSON_PREFIX), {"doc_json": "string"}, "text")
-        return to_events(parse_documents(lines).where("doc IS NOT NULL"))
+        return to_events(lines)
     table = collection_table(spark, location)
     return table.read() if table.exists() else read_files(spark, location, EVENT_FIELDS)

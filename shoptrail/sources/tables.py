@@ -57,7 +57,7 @@ class FolderTable:
         """Start the table, empty or as a copy of some Parquet data, which it shares and never changes."""
         if not self.exists():
             self._claim_folder()
-            self._commit(_Commit(version=1, base=copy_of))
+            self._commit(_Commit(version=1, base=copy_of and StoragePath(self.spark, copy_of).url()))
         return self
 
     def progress(self) -> Progress:
@@ -68,10 +68,6 @@ class FolderTable:
         """The table as it is now. Later writes do not affect the DataFrame."""
         return self._scan(self._latest())
 
-    def last_write(self) -> DataFrame:
-        """The rows that the latest write brought."""
-        return self._scan(_Commit(segments=self._latest().segments[-1:]))
-
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Add rows and return their number."""
         return self._write(rows, self._latest(), progress)

@@ -9,11 +9,12 @@ from shoptrail.functions.times import HOUR, period_no
 from shoptrail.operators.orders import product_actions
 from shoptrail.operators.temporal import first_following
 from shoptrail.schemas import EventType
-from shoptrail.sources.tables import FolderTable, KeyedTable
+from shoptrail.sources.tables import KeyedTable
 from shoptrail.streaming.runner import Run, replay_events
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import new_folder, store
 
 _PAIR = ["device_id", "product_id"]
+_CELL = [*_PAIR, "cell"]
 _ACTION_FIELDS = {
     "device_id": "string",
     "product_id": "string",
@@ -38,20 +39,22 @@ def start_cart_matching(events: DataFrame, table: KeyedTable, run: Run, within:
     before its own. A cell then holds all that its additions can match, and a batch redoes just the
     cells that it touches.
     """
-    history = FolderTable(events.sparkSession, f"{run.checkpoint}/actions", _ACTION_FIELDS)
+    history = KeyedTable(events.sparkSession, f"{run.checkpoint}/actions", _ACTION_FIELDS, [*_CELL, "_id"])
     own_cell = period_no("time_stamp", within)
     cells = F.when(is_order(), F.array(own_cell - 1, own_cell)).otherwise(F.array(own_cell))
     actions = product_actions(events, EventType.CART_ADDITION, EventType.ORDER).select(
         *_PAIR, F.explode(cells).alias("cell"), "time_stamp", "_id", is_order().alias("is_order")
     )
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if history.progress().get("batch", -1) < batch_id:
-            history.append(batch, {"batch": batch_id})
-        touched = history.last_write().select(*_PAIR, "cell").distinct()
-        earliest = history.last_write().agg(F.min("cell")).first()[0]
-        affected = history.read().where(F.col("cell") >= F.lit(earliest)).join(touched, [*_PAIR, "cell"], "left_semi")
-        table.upsert(_matches(affected, within))
+    def write_batch(batch: DataFrame, _: int) -> None:
+        new = store(batch, "cart-actions", earliest=F.min("cell"), latest=F.max("cell"))
+        if new.size:
+            history.upsert(new.rows)
+            nearby = history.read(where=F.col("cell").between(new.measures["earliest"], new.measures["latest"]))
+            touched = store(nearby.join(new.rows.select(_CELL).distinct(), _CELL, "left_semi"), "touched-cells")
+            table.upsert(_matches(touched.rows, within))
+            touched.discard()
+        new.discard()
 
     return run.start(actions, write_batch)
 

@@ -1,7 +1,6 @@
 """Validating raw documents as they arrive: the valid ones go to the topic, the rest into quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.documents import check_documents, is_valid, to_messages
@@ -25,14 +24,13 @@ def start_document_publisher(feed: DataFrame, topic: Topic, quarantine: str, run
 
     def write_batch(lines: DataFrame, _: int) -> None:
         nonlocal may_be_repeat
-        checked = to_messages(check_documents(lines), *QUARANTINE_FIELDS)
-        batch = store(checked.withColumn("doc_json", F.when(~is_valid(), F.col("doc_json"))), "checked-lines")
+        batch = store(check_documents(lines), "checked-lines")
         accepted, rejected = batch.rows.where(is_valid()), batch.rows.where(~is_valid())
         if may_be_repeat:
             quarantined = read_files_if_any(lines.sparkSession, quarantine, QUARANTINE_FIELDS)
             rejected = rejected.join(quarantined, "line_id", "left_anti")
             accepted = accepted.join(topic.read(), "line_id", "left_anti") if topic.exists() else accepted
-        topic.append(accepted)
+        topic.append(to_messages(accepted, "line_id"))
         rejected.select(*QUARANTINE_FIELDS).write.parquet(quarantine, mode="append")
         batch.discard()
         may_be_repeat = False

@@ -3,8 +3,11 @@ WITH views AS (
     FROM shop_events
     WHERE collection = 'view_product' AND product_id <> '' AND time_stamp > 0 AND time_stamp < 10000000000
 )
-SELECT period_start, (row_number() OVER (PARTITION BY period_start ORDER BY count(*) DESC,
-    product_id))::INTEGER AS place, product_id, count(*) AS view_count
+SELECT
+    period_start,
+    (row_number() OVER (PARTITION BY period_start ORDER BY count(*) DESC, product_id))::INTEGER AS place,
+    product_id,
+    count(*) AS view_count
 FROM views
 GROUP BY period_start, product_id
 QUALIFY place <= 5

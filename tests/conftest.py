@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
 import pytest
 
 from shoptrail import workspace
+from shoptrail.queries import QUERIES
 from shoptrail.session import create_session
 from tests.support.awkward_shop import write_awkward_shop
+from tests.support.results import rows
 from tests.support.shop import write_shop
 
 
@@ -73,3 +76,23 @@ def empty_shop(tmp_path_factory):
 @pytest.fixture(params=["small_shop", "awkward_shop"])
 def shop(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def finished_queries(request, session):
+    """Runs the queries of a module's selected tests side by side, since one alone leaves most cores idle."""
+
+    def run(name, folder):
+        found = QUERIES[name](session, folder)
+        return found.columns, rows(found)
+
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    cases = [(test.callspec.params["name"], request.getfixturevalue(test.callspec.params["shop"])) for test in tests]
+    with workspace.scope(session), ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def result(finished_queries, name, shop):
+    """The column names and sorted rows of the query ``name`` on ``shop``."""
+    return finished_queries[name, shop].result()

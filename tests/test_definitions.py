@@ -9,12 +9,12 @@ from tests.support.results import assert_same_rows, rows, sql, sql_rows
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_definition(name)])
-def test_query_matches_its_definition(spark, shop, name):
-    result = QUERIES[name](spark, shop)
-    columns, expected = sql(shop, sql_definition(name))
+def test_query_matches_its_definition(result, shop, name):
+    columns, found = result
+    expected_columns, expected = sql(shop, sql_definition(name))
     assert expected, "the input should give the query something to find"
-    assert result.columns == columns
-    assert_same_rows(rows(result), expected)
+    assert columns == expected_columns
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize(

@@ -6,5 +6,7 @@ from shoptrail.queries import QUERIES
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name != "dataset_readiness_counts"])
-def test_no_input_gives_no_rows(spark, empty_shop, name):
-    assert QUERIES[name](spark, empty_shop).collect() == []
+@pytest.mark.parametrize("shop", ["empty_shop"], indirect=True)
+def test_no_input_gives_no_rows(result):
+    _, found = result
+    assert found == []
