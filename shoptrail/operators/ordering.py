@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoptrail.functions import ColumnOrName
+from shoptrail.operators.skew import estimated_bytes
 from shoptrail.workspace import materialize
 
 ROWS_PER_CUT = 50_000
 
 _MAX_CUTS = 2048
+_BYTES_PER_ROW = 100
 
 
 def top_per_group(
@@ -95,8 +97,10 @@ def cut_crowded_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str
 
     A block of time is only small until a flood of events falls into it. A thin sample finds such
     blocks, and up to ``_MAX_CUTS`` of the sampled rows become cuts. It only decides where work is
-    divided, never a result. The rows are read once more for it, so pass a plain scan.
+    divided, never a result. Unless the rows are few, they are read once more for it, so pass a plain scan.
     """
+    if estimated_bytes(rows) < ROWS_PER_CUT * _BYTES_PER_ROW:
+        return rows
     position = F.struct(*keys, *order)
     sample = rows.where(F.pmod(F.xxhash64(*order), F.lit(ROWS_PER_CUT)) == 0)
     crowded = sample.withColumn("_sampled", F.count("*").over(Window.partitionBy(*keys, block))).where("_sampled > 2")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions import ColumnOrName, column
@@ -10,6 +10,16 @@ from shoptrail.functions import ColumnOrName, column
 HEAVY_KEYS = 1000
 
 _TASK_GROUPS = 256
+_LEAST_BYTES_PER_CORE = 1 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a DataFrame's size. For a scan it comes from the sizes of the files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def join_per_key(
@@ -23,12 +33,16 @@ def join_per_key(
     """An inner or left join of ``rows`` to facts about their key, however many rows one key has.
 
     ``per_key`` has one row per key, with a ``weight`` column that tells how many rows the key has.
-    The ``heavy_keys`` heaviest are answered from a broadcast of just that many rows, and their rows
-    are scattered in the shuffle that answers the rest. No other key can hold more than
-    ``1 / heavy_keys`` of the rows. ``per_key`` is read twice, so pass it materialized.
+    Pass it materialized, so that its size is known. If that is within the session's broadcast limit,
+    it is broadcast whole. Otherwise only its ``heavy_keys`` heaviest rows are, and the rows of those
+    keys are scattered in the shuffle that answers the rest, of which no key can hold more than
+    ``1 / heavy_keys`` of the rows.
     """
     keys = list(keys)
-    facts = per_key.select(*keys, F.struct(*[name for name in per_key.columns if name not in keys]).alias("_facts"))
+    fact_names = [name for name in per_key.columns if name not in keys]
+    if estimated_bytes(per_key) <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(per_key), keys, how).select(*rows.columns, *fact_names)
+    facts = per_key.select(*keys, F.struct(*fact_names).alias("_facts"))
     heavy = facts.orderBy(F.desc(f"_facts.{weight}"), *keys).limit(heavy_keys).withColumnRenamed("_facts", "_heavy")
     lane = F.when(F.isnull("_heavy"), F.xxhash64(*keys)).otherwise(F.xxhash64(*rows.columns))
     joined = (
@@ -62,6 +76,6 @@ def task_group() -> Column:
 
 
 def use_all_cores(scan: DataFrame, *by: ColumnOrName) -> DataFrame:
-    """Repartition a scan that has far fewer splits than there are cores. A large one is left as it is."""
+    """Repartition a scan that is too small to be split over the cores. A larger one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *by) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *by) if estimated_bytes(scan) < cores * _LEAST_BYTES_PER_CORE else scan

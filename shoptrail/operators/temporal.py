@@ -1,16 +1,19 @@
 """Joins on a range of time that never list the pairs within the range.
 
 Time is cut into cells as long as the range, so any range touches two cells. Rows of one second are
-merged first, which bounds a cell's size by its length whatever the traffic of its key.
+merged first, which bounds a cell's size by its length whatever the traffic of its key. A second's
+answer then goes back to its probes, which are salted in case there are very many.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import period_no
 
+_SALTS = 1024
+
 
 def first_following(probes: DataFrame, targets: DataFrame, keys: Sequence[str], within: int) -> DataFrame:
     """Add to each probe the earliest of each value of its key's targets from 0 to ``within`` seconds later.
@@ -19,23 +22,22 @@ def first_following(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     time first, and is null in targets that do not offer it. Probes without a match keep their row.
     """
     values = [name for name in targets.columns if name not in (*keys, "time_stamp")]
-    marks = probes.selectExpr(*keys, "time_stamp", "true AS _probed").unionByName(targets, allowMissingColumns=True)
-    seconds = marks.groupBy(*keys, "time_stamp").agg(*[F.min(name).alias(name) for name in ("_probed", *values)])
+    has_value = " OR ".join(f"{name} IS NOT NULL" for name in values)
+    seconds = _per_second(probes, targets, keys, *[F.min(name).alias(name) for name in values])
     # A target also serves the probes of the cell before its own.
-    offers = " OR ".join(f"{name} IS NOT NULL" for name in values)
-    placed = seconds.withColumn("_cells_back", F.explode(F.expr(f"if({offers}, array(0, 1), array(0))")))
+    placed = seconds.withColumn("_cells_back", F.expr(f"explode(if({has_value}, array(0, 1), array(0)))"))
     from_now_on = (
         Window.partitionBy(*keys, period_no("time_stamp", within) - F.col("_cells_back"))
         .orderBy(F.desc("time_stamp"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
-    def earliest(name: str):
+    def earliest(name: str) -> Column:
         wait = F.min(F.when(F.isnotnull(name), F.col("time_stamp"))).over(from_now_on) - F.col("time_stamp")
         return F.when(wait <= within, F.min(name).over(from_now_on))
 
-    answers = placed.withColumns({name: earliest(name) for name in values}).where("_probed AND _cells_back = 0")
-    return probes.join(answers.where(offers).drop("_probed", "_cells_back"), [*keys, "time_stamp"], "left")
+    answers = placed.withColumns({name: earliest(name) for name in values}).where("_cells_back = 0").where(has_value)
+    return _with_answers(probes, answers, keys, values)
 
 
 def look_back(probes: DataFrame, marks: DataFrame, keys: Sequence[str], value: str, seconds: int) -> DataFrame:
@@ -44,37 +46,43 @@ def look_back(probes: DataFrame, marks: DataFrame, keys: Sequence[str], value: s
     Both sides have a ``time_stamp``, and the marks' ``value`` must sort by time first. The summary
     is the number of ``marks`` and the ``first`` and ``last`` value, which are null without any.
     """
-    rows = probes.selectExpr(*keys, "time_stamp", "true AS _probed").unionByName(marks, allowMissingColumns=True)
-    per_second = rows.groupBy(*keys, "time_stamp").agg(
-        F.max("_probed").alias("_probed"),
-        F.count(value).alias("marks"),
-        F.min(value).alias("first"),
-        F.max(value).alias("last"),
-    )
+    summary = [F.count(value).alias("marks"), F.min(value).alias("first"), F.max(value).alias("last")]
     # A mark is repeated in the next cell, at the last second in which it still counts. A probe then
     # sees the marks up to itself and the repeats from itself on, all in its own cell.
-    placed = per_second.withColumn("_repeat", F.explode(F.expr("if(marks > 0, array(false, true), array(false))")))
-    placed = placed.withColumn("_at", F.expr(f"time_stamp + if(_repeat, {seconds}, 0)"))
-    cell = Window.partitionBy(*keys, "_cell")
+    placed = (
+        _per_second(probes, marks, keys, *summary)
+        .withColumn("_repeat", F.expr("explode(if(marks > 0, array(false, true), array(false)))"))
+        .withColumn("_at", F.expr(f"time_stamp + if(_repeat, {seconds}, 0)"))
+        .withColumn("_cell", period_no("_at", seconds))
+    )
+    cell, repeat = Window.partitionBy(*keys, "_cell"), F.col("_repeat")
 
-    def both_ways(combine, name: str):
-        repeat = F.col("_repeat")
+    def both_ways(combine: Callable[[Column], Column], name: str) -> tuple[Column, Column]:
         return (
             combine(F.when(~repeat, F.col(name))).over(cell.orderBy("_at")),
             combine(F.when(repeat, F.col(name))).over(cell.orderBy(F.desc("_at"))),
         )
 
     recent, older = both_ways(F.sum, "marks")
-    summaries = (
-        placed.withColumn("_cell", period_no("_at", seconds))
-        .withColumns(
-            {
-                "marks": recent + F.coalesce(older, F.lit(0)),
-                "first": F.least(*both_ways(F.min, "first")),
-                "last": F.greatest(*both_ways(F.max, "last")),
-            }
-        )
-        .where("_probed AND NOT _repeat AND marks > 0")
-        .select(*keys, "time_stamp", "marks", "first", "last")
-    )
-    return probes.join(summaries, [*keys, "time_stamp"], "left").fillna({"marks": 0})
+    in_range = {
+        "marks": recent + F.coalesce(older, F.lit(0)),
+        "first": F.least(*both_ways(F.min, "first")),
+        "last": F.greatest(*both_ways(F.max, "last")),
+    }
+    answers = placed.withColumns(in_range).where("NOT _repeat AND marks > 0")
+    return _with_answers(probes, answers, keys, list(in_range)).fillna({"marks": 0})
+
+
+def _salt(probes: DataFrame) -> Column:
+    return F.pmod(F.xxhash64(*probes.columns), F.lit(_SALTS)).alias("_salt")
+
+
+def _per_second(probes: DataFrame, others: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key and second on either side, with the salts that its probes use."""
+    rows = probes.select(*keys, "time_stamp", _salt(probes)).unionByName(others, allowMissingColumns=True)
+    return rows.groupBy(*keys, "time_stamp").agg(F.collect_set("_salt").alias("_salts"), *aggregates)
+
+
+def _with_answers(probes: DataFrame, seconds: DataFrame, keys: Sequence[str], answer: Sequence[str]) -> DataFrame:
+    copies = seconds.select(*keys, "time_stamp", F.explode("_salts").alias("_salt"), *answer)
+    return probes.select("*", _salt(probes)).join(copies, [*keys, "time_stamp", "_salt"], "left").drop("_salt")

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_order, is_tracked
-from shoptrail.functions.text import or_null
-from shoptrail.functions.times import HOUR, MINUTE
+from shoptrail.functions.text import non_empty, or_null
+from shoptrail.functions.times import HOUR, MINUTE, is_epoch_seconds
 from shoptrail.functions.urls import page_of
 from shoptrail.operators.sessions import with_adjacent_events
 from shoptrail.sources.datasets import read_events
@@ -54,7 +54,7 @@ def bursts(events: DataFrame, min_events: int = 20, seconds: int = MINUTE) -> Da
 
 
 def oddity_scores(events: DataFrame) -> DataFrame:
-    """Each tracked device with a ``score`` of how far it lies beyond ordinary shoppers, and its ``main_sign``.
+    """Each device with a ``score`` of how far it lies beyond ordinary shoppers, and its ``main_sign``.
 
     A device is measured by the share of its moves that show each of ``ROBOT_SIGNS``, by its volume,
     and by how many hours of the day it is awake. Each measure counts by how many robust standard
@@ -70,10 +70,13 @@ def oddity_scores(events: DataFrame) -> DataFrame:
         }
     )
     linked = with_adjacent_events(compact, ["page", "referrer", "address", "store_id"])
-    per_device = linked.groupBy("device_id").agg(
+    untimed = events.where(non_empty("device_id") & ~is_epoch_seconds().eqNullSafe(True)).select("device_id")
+    hours_awake = f"bit_count(bit_or(shiftleft(1, int(time_stamp DIV {HOUR} % 24))))"
+    everything = linked.unionByName(untimed, allowMissingColumns=True)
+    per_device = everything.groupBy("device_id").agg(
         F.count("*").alias("event_count"),
         F.expr("ln(count(*)) AS volume"),
-        F.expr(f"ln(bit_count(bit_or(shiftleft(1, int(time_stamp DIV {HOUR} % 24))))) AS sleepless"),
+        F.expr(f"ln(coalesce({hours_awake}, 1)) AS sleepless"),
         *[
             F.expr(f"count_if(before IS NOT NULL AND {sign}) / (count(before) + {_ORDINARY_EVENTS}) AS {name}")
             for name, sign in ROBOT_SIGNS.items()

@@ -87,7 +87,7 @@ def recommendation_outcomes(events: DataFrame, within: int = DAY) -> DataFrame:
         F.when(~is_order(), F.col("time_stamp")).alias("added_at"),
         F.when(is_order(), F.col("time_stamp")).alias("ordered_at"),
     )
-    clicks = tracked.where(is_clicked & non_empty("product_id")).select(*keys, "time_stamp", "store_id")
+    clicks = tracked.where(is_clicked & non_empty("product_id")).select(*keys, "time_stamp", "_id", "store_id")
     followed = first_following(clicks, actions, keys, within).select("store_id", "added_at", "ordered_at")
     impressions = tracked.where(is_shown | is_clicked).select("store_id", "collection")
     return (

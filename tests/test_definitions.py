@@ -4,7 +4,9 @@ import pytest
 
 from shoptrail.definitions import has_definition, sql_definition
 from shoptrail.operators import ordering
+from shoptrail.operators.sessions import SLOT, in_slots, in_small_slots
 from shoptrail.queries import QUERIES
+from shoptrail.sources.datasets import read_events
 from tests.support.results import assert_same_rows, rows, sql, sql_rows
 
 
@@ -30,4 +32,6 @@ def test_query_matches_its_definition(result, shop, name):
 )
 def test_cutting_crowded_slots_changes_nothing(spark, awkward_shop, monkeypatch, name):
     monkeypatch.setattr(ordering, "ROWS_PER_CUT", 2)
+    events = read_events(spark, awkward_shop)
+    assert in_small_slots(events).select(SLOT).distinct().count() > in_slots(events).select(SLOT).distinct().count()
     assert_same_rows(rows(QUERIES[name](spark, awkward_shop)), sql_rows(awkward_shop, sql_definition(name)))

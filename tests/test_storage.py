@@ -3,10 +3,12 @@
 import json
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shoptrail import workspace
@@ -112,6 +114,18 @@ class TestTopics:
         }
         assert json.loads(topic.reader_options({1: 41})["startingOffsets"]) == {"clicks": {"0": -2, "1": 42}}
 
+    def test_kafka_gets_unkeyed_values_and_must_acknowledge_them(self, spark):
+        with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
+            assert KafkaTopic(spark, "one:9092").append(spark.sql("SELECT binary('{}') AS msg_value")) == 1
+        assert save.call_args.args[0]._df.columns == ["value"]
+        assert save.call_args.kwargs == {
+            "format": "kafka",
+            "mode": "append",
+            "topic": "product_views",
+            "kafka.acks": "all",
+            "kafka.bootstrap.servers": "one:9092",
+        }
+
     def test_payload_and_line_survive_the_kafka_columns(self, spark):
         sent = to_kafka_records(spark.sql("SELECT binary('{}') AS msg_value, 7L AS line_id"))
         by_broker = ["0 AS partition", "5L AS offset", "'t' AS topic", "now() AS timestamp", "NULL AS key"]
@@ -131,6 +145,16 @@ class TestDatabase:
         assert rows(table.read()) == [(key, 1) for key in keys]
         assert rows(table.read().groupBy(F.spark_partition_id()).count().select("count")) == [(10,)] * 4
 
+    def test_a_database_without_its_jar_is_refused(self, spark):
+        with pytest.raises(MissingSettingError, match="no JDBC jar for nosuch"):
+            SqlTable(spark, "jdbc:nosuch://db/shop", "amounts", FIELDS, "id")
+
+    def test_rows_that_a_retried_task_staged_twice_arrive_once(self, spark, table):
+        write = DataFrameWriter.jdbc
+        with mock.patch.object(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments), write(*arguments)]):
+            table.append(pairs(spark, (1, 1), (2, 2)))
+        assert rows(table.read()) == [(1, 1), (2, 2)]
+
     def test_the_database_enforces_the_key(self, spark, table):
         table.append(pairs(spark, (1, 1)))
         with pytest.raises(Py4JJavaError, match="duplicate key"):
