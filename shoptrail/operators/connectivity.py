@@ -44,25 +44,25 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Links that share a batch are followed to their end first, which saves passes at no cost in shuffling."""
 
+    # These are local functions so that they travel with their tasks.
+    def lowest_connected(ends: np.ndarray, size: int) -> np.ndarray:
+        lowest = np.arange(size)
+        while (lowest[ends[0]] != lowest[ends[1]]).any():
+            np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        return lowest
+
     def label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            numbers, nodes = pd.factorize(np.concatenate([batch["source"], batch["target"]]))
-            priority = pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)).astype("int64")
-            by_priority = np.argsort(priority)
-            ends = np.argsort(by_priority)[numbers].reshape(2, -1)
-            lowest = np.arange(len(nodes))
-            while (lowest[ends[0]] != lowest[ends[1]]).any():
-                np.minimum.at(lowest, lowest[ends].max(axis=0), lowest[ends].min(axis=0))
-                while (lowest != lowest[lowest]).any():
-                    lowest = lowest[lowest]
-            yield pd.DataFrame(
-                {
-                    "node": nodes[by_priority],
-                    "priority": priority[by_priority[lowest]],
-                    "component": nodes[by_priority[lowest]],
-                    "degree": np.bincount(ends.ravel()),
-                }
-            )
+            names = np.concatenate([batch["source"], batch["target"]])
+            nodes = pd.Series(names).value_counts().rename_axis("node").reset_index(name="degree")
+            hashes = pd.util.hash_array(nodes["node"].to_numpy())
+            nodes["priority"] = pd.util.hash_array(hashes + np.uint64(seed)).astype("int64")
+            nodes = nodes.sort_values("priority", ignore_index=True)
+            ends = pd.Index(nodes["node"]).get_indexer(names).reshape(2, -1)
+            lowest = nodes.take(lowest_connected(ends, len(nodes))).reset_index(drop=True)
+            yield nodes.assign(priority=lowest["priority"], component=lowest["node"])
 
     node_type = links.schema["source"].dataType.simpleString()
     schema = f"node {node_type}, priority bigint, component {node_type}, degree bigint"

@@ -22,7 +22,7 @@ ROBOT_SIGNS = {
     "changes_store": "store_id != before.store_id",
 }
 
-# A device's share of a sign is judged as if it also had this many ordinary events.
+# A device's share of a sign is taken as if it also had this many ordinary events.
 _ORDINARY_EVENTS = 10
 
 # The spread of a sign's share is taken to be at least this, even if almost no shopper shows it.
@@ -96,7 +96,7 @@ def oddity_scores(events: DataFrame) -> DataFrame:
 
 
 def _excess(name: str, median: float, ninth_decile: float) -> Column:
-    """By how many standard deviations a measure exceeds its median, judging the deviation from two quantiles."""
+    """By how many standard deviations a measure exceeds its median, estimating the deviation from two quantiles."""
     spread = max((ninth_decile - median) / NormalDist().inv_cdf(0.9), _LEAST_SPREAD)
     size = F.greatest((F.col(name) - median) / spread, F.lit(0.0))
     return F.struct(size.alias("size"), F.lit(name).alias("name"))

@@ -1,4 +1,4 @@
-"""How likely a visit is to end in an order, judged at its first event."""
+"""How likely a visit is to end in an order, estimated at its first event."""
 
 import json
 from datetime import date

@@ -71,7 +71,7 @@ def view_rules(training: DataFrame, min_confidence: float) -> DataFrame:
 
 
 def recommend(events: DataFrame, places: int = 10, min_confidence: float = 0.01) -> DataFrame:
-    """The best ``places`` unseen products for each device that has a ``held_out_product`` to judge them by."""
+    """The best ``places`` unseen products for each device that has a ``held_out_product`` to check them against."""
     histories = materialize(view_histories(events), "view-histories")
     training = histories.where("NOT held_out")
     seen = training.where("is_tested")

@@ -21,8 +21,11 @@ def product_pairs(events: DataFrame, min_baskets: int = 2) -> DataFrame:
     for side in "ab":
         alone = singles.selectExpr(f"pattern[0] AS product_{side}", f"count AS baskets_{side}")
         pairs = join_per_key(pairs, alone, [f"product_{side}"], f"baskets_{side}")
-    confidence = F.col("pair_baskets") / F.col("baskets_a")
-    return pairs.withColumns({"confidence": confidence, "lift": confidence * counted.total / F.col("baskets_b")})
+    return pairs.selectExpr(
+        "*",
+        "pair_baskets / baskets_a AS confidence",
+        f"double(pair_baskets) * {counted.total} / (double(baskets_a) * baskets_b) AS lift",
+    )
 
 
 def bundles(

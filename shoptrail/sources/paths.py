@@ -1,6 +1,7 @@
 """File operations on whatever storage Spark is set up to reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,18 +29,20 @@ class StoragePath:
         return self.filesystem.makeQualified(self.hadoop_path).toString()
 
     def exists(self) -> bool:
+        """Whether there is a file or folder here."""
         return self.filesystem.exists(self.hadoop_path)
 
     def holds_anything(self) -> bool:
         """Whether this is a file, or a folder that is not empty."""
         return self.exists() and self.filesystem.listStatusIterator(self.hadoop_path).hasNext()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among this folder's entries that match a glob pattern."""
-        matches = self.filesystem.globStatus((self / pattern).hadoop_path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> Iterator[str]:
+        """The paths in this folder that match a glob pattern, from the last name to the first."""
+        found = self.filesystem.globStatus((self / pattern).hadoop_path) or []
+        return (found[at].getPath().toString() for at in reversed(range(len(found))))
 
     def read_text(self) -> str:
+        """The whole of this small file."""
         stream = self.filesystem.open(self.hadoop_path)
         try:
             return bytes(stream.readAllBytes()).decode()

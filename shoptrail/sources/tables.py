@@ -49,8 +49,10 @@ class FolderTable:
         self._stored_fields = self.fields
         self._folder = StoragePath(spark, path)
         self._commits = self._folder / "_commits"
+        self._known = _Commit()
 
     def exists(self) -> bool:
+        """Whether the table has been created or written to."""
         return self._latest().version > 0
 
     def create_if_absent(self, copy_of: str | None = None) -> Self:
@@ -77,8 +79,11 @@ class FolderTable:
         return self._write(rows, replace(self._latest(), base=None, segments=[]), progress)
 
     def _latest(self) -> _Commit:
-        name = self._commits.last_match("*.json")
-        return _Commit(**json.loads((self._commits / name).read_text())) if name else _Commit()
+        """A stream commits for months, so commits are only listed if someone else may have added one."""
+        if not self._known.version or self._commit_file(self._known.version + 1).exists():
+            if newest := next(self._commits.matches("*.json"), None):
+                self._known = _Commit(**json.loads(StoragePath(self.spark, newest).read_text()))
+        return self._known
 
     def _scan(self, commit: _Commit) -> DataFrame:
         paths = [f"{self._folder.path}/{segment}" for segment in commit.segments]
@@ -107,7 +112,12 @@ class FolderTable:
         self._commits.filesystem.mkdirs(self._commits.hadoop_path)
 
     def _commit(self, commit: _Commit) -> None:
-        (self._commits / f"{commit.version:012d}.json").create_text(json.dumps(asdict(commit)))
+        text = json.dumps(asdict(commit))
+        self._commit_file(commit.version).create_text(text)
+        self._known = _Commit(**json.loads(text))
+
+    def _commit_file(self, version: int) -> StoragePath:
+        return self._commits / f"{version:012d}.json"
 
 
 class KeyedTable(FolderTable):

@@ -74,6 +74,7 @@ class FolderTopic(Topic):
         self.spark = spark
         self.path = path
         self._copy_of = copy_of
+        self._ends: dict[int, int] = {}
 
     def exists(self) -> bool:
         return bool(self._copy_of) or StoragePath(self.spark, self.path).exists()
@@ -84,15 +85,12 @@ class FolderTopic(Topic):
 
     def append(self, messages: DataFrame) -> int:
         """Each task continues the offsets of one partition, so nothing has to be shuffled."""
-        ends = self.end_offsets() if self.exists() else {}
-        next_offsets = ", ".join(f"{partition}L, {end + 1}L" for partition, end in ends.items())
-        first_offset = f"coalesce(map({next_offsets})[partition_id], 0)" if ends else "0"
-        numbered = messages.selectExpr("*", "spark_partition_id() AS task", "monotonically_increasing_id() AS serial")
-        row_in_task = f"serial - shiftleft(bigint(task), {_ROW_BITS})"
-        room_for_earlier_tasks = f"shiftleft(task DIV {_FOLDER_PARTITIONS}, {_ROW_BITS})"
-        records = numbered.selectExpr("*", f"bigint(task % {_FOLDER_PARTITIONS}) AS partition_id").selectExpr(
-            "partition_id",
-            f"{first_offset} + {room_for_earlier_tasks} + {row_in_task} AS msg_offset",
+        if self.exists():
+            self._ends |= self.end_offsets(after=self._ends)
+        partition, offset = _next_position(self._ends)
+        records = messages.selectExpr(
+            f"{partition} AS partition_id",
+            f"{offset} AS msg_offset",
             f"'{TOPIC_NAME}' AS topic",
             "current_timestamp() AS broker_time",
             "binary(NULL) AS msg_key",
@@ -108,6 +106,16 @@ class FolderTopic(Topic):
         return shared.union(read_files_if_any(self.spark, self.path, _FOLDER_FIELDS))
 
 
+def _next_position(ends: Offsets) -> tuple[str, str]:
+    """SQL for a new message's partition and offset. Tasks that have to share a partition get ranges far apart."""
+    partition = f"bigint(spark_partition_id() % {_FOLDER_PARTITIONS})"
+    next_offsets = ", ".join(f"{number}L, {end + 1}L" for number, end in ends.items())
+    first_offset = f"coalesce(map({next_offsets})[{partition}], 0)" if ends else "0"
+    range_of_task = f"shiftleft(spark_partition_id() DIV {_FOLDER_PARTITIONS}, {_ROW_BITS})"
+    row_in_task = f"monotonically_increasing_id() % {1 << _ROW_BITS}"
+    return partition, f"{first_offset} + {range_of_task} + {row_in_task}"
+
+
 class KafkaTopic(Topic):
     """A Kafka topic. The session needs Spark's Kafka connector.
 

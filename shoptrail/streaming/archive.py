@@ -1,5 +1,7 @@
 """Archiving the topic into an event table by day, with each resent message only once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,9 +10,10 @@ from shoptrail.functions.events import cart_units
 from shoptrail.functions.text import fingerprint
 from shoptrail.functions.times import is_epoch_seconds, utc_date
 from shoptrail.operators.messages import decode_messages
-from shoptrail.schemas import MESSAGE_FIELDS
-from shoptrail.sources.datasets import read_files_if_any
+from shoptrail.schemas import MESSAGE_FIELDS, ddl
+from shoptrail.sources.datasets import no_rows
 from shoptrail.sources.files import by_partition
+from shoptrail.sources.paths import StoragePath
 from shoptrail.streaming.runner import Run, replay_messages
 from shoptrail.workspace import new_folder, store
 
@@ -33,14 +36,21 @@ def start_event_archive(messages: DataFrame, archive: str, run: Run) -> Streamin
 
     def write_batch(events: DataFrame, _: int) -> None:
         batch = store(events.dropDuplicates(["fingerprint"]), "archive-batch", days=F.collect_set("event_date"))
-        known = read_files_if_any(events.sparkSession, archive, {"fingerprint": "binary", "event_date": "date"})
-        new = batch.rows.join(known.where(F.col("event_date").isin(batch.measures["days"])), "fingerprint", "left_anti")
+        known = _fingerprints(events.sparkSession, archive, batch.measures["days"])
+        new = batch.rows.join(known, "fingerprint", "left_anti")
         by_partition(new, ["event_date"]).write.parquet(archive, mode="append", partitionBy="event_date")
         batch.discard()
 
     return run.start(archive_rows(messages), write_batch)
 
 
+def _fingerprints(spark: SparkSession, archive: str, days: list[date]) -> DataFrame:
+    """What the archive holds for these days. The files of other days are not even listed."""
+    fields = {"fingerprint": "binary"}
+    folders = list(StoragePath(spark, archive).matches(f"event_date={{{','.join(map(str, days))}}}"))
+    return spark.read.schema(ddl(fields)).parquet(*folders) if folders else no_rows(spark, fields)
+
+
 def stream_deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored topic into a new archive, and return its events."""
     folder = new_folder(spark, "archive-stream")

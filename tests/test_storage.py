@@ -80,6 +80,12 @@ class TestTables:
         table.append(pairs(spark, (3, 3)))
         assert (rows(table.read()), table.progress()) == ([(1, 1), (3, 3)], {"batch": 1})
 
+    def test_a_reader_sees_what_another_job_commits(self, spark, tmp_path):
+        reader, writer = FolderTable(spark, str(tmp_path), FIELDS), FolderTable(spark, str(tmp_path), FIELDS)
+        for size in (1, 2):
+            writer.append(pairs(spark, (size, size)))
+            assert reader.read().count() == size
+
     @pytest.mark.parametrize("max_segments", [1, 32])
     def test_the_newest_row_of_a_key_wins(self, spark, tmp_path, max_segments):
         table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"], max_segments)
