@@ -15,7 +15,7 @@ from shoptrail.sources.datasets import no_rows
 from shoptrail.sources.files import by_partition
 from shoptrail.sources.paths import StoragePath
 from shoptrail.streaming.runner import Run, replay_messages
-from shoptrail.workspace import new_folder, store
+from shoptrail.workspace import new_folder
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -33,15 +33,16 @@ def start_event_archive(messages: DataFrame, archive: str, run: Run) -> Streamin
     is the memory instead: equal events have equal dates, so a batch is compared only with the
     fingerprints of the days that it touches. A batch that comes again finds itself there.
     """
+    return run.start(messages.select("msg_value"), lambda batch, _: archive_new_events(batch, archive))
 
-    def write_batch(events: DataFrame, _: int) -> None:
-        batch = store(events.dropDuplicates(["fingerprint"]), "archive-batch", days=F.collect_set("event_date"))
-        known = _fingerprints(events.sparkSession, archive, batch.measures["days"])
-        new = batch.rows.join(known, "fingerprint", "left_anti")
-        by_partition(new, ["event_date"]).write.parquet(archive, mode="append", partitionBy="event_date")
-        batch.discard()
 
-    return run.start(archive_rows(messages), write_batch)
+def archive_new_events(messages: DataFrame, archive: str) -> None:
+    """One batch of the archive. Dropping copies and comparing with the archive share one shuffle."""
+    timed = decode_messages(messages, ["time_stamp"]).where(is_epoch_seconds())
+    [days] = timed.agg(F.collect_set(utc_date("time_stamp"))).first()
+    known = _fingerprints(messages.sparkSession, archive, days)
+    new = archive_rows(messages).dropDuplicates(["fingerprint"]).join(known, "fingerprint", "left_anti")
+    by_partition(new, ["event_date"]).write.parquet(archive, mode="append", partitionBy="event_date")
 
 
 def _fingerprints(spark: SparkSession, archive: str, days: list[date]) -> DataFrame:

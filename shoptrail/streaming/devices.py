@@ -12,6 +12,7 @@ from shoptrail.workspace import new_folder, store
 
 PROFILE_FACTS = ("user_id_db", "email_address", "store_id", "product_id")
 
+_SESSION_INPUT = ("device_id", "time_stamp", "collection")
 _COUNTS = {"event_count": "bigint", "order_count": "bigint"}
 
 
@@ -40,7 +41,7 @@ def start_device_sessions(events: DataFrame, table: KeyedTable, run: Run, gap: i
             table.upsert(_session_changes(stored, new.rows, gap), {run.checkpoint: batch_id})
         new.discard()
 
-    return run.start(events, write_batch)
+    return run.start(events.select(*_SESSION_INPUT), write_batch)
 
 
 def _session_changes(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
@@ -83,7 +84,7 @@ def stream_device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored events into a new session table, and return that."""
     folder = new_folder(spark, "session-stream")
     table = sessions_table(spark, f"{folder}/sessions")
-    events = replay_events(spark, data_dir, "device_id", "time_stamp", "collection")
+    events = replay_events(spark, data_dir, *_SESSION_INPUT)
     start_device_sessions(events, table, Run(f"{folder}/checkpoint")).awaitTermination()
     return table.read()
 

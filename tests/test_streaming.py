@@ -8,13 +8,13 @@ from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.settings import Settings
 from shoptrail.sources.tables import FolderTable, KeyedTable
 from shoptrail.sources.topics import FolderTopic
+from shoptrail.streaming import archive
 from shoptrail.streaming.carts import matches_table
 from shoptrail.streaming.counts import hourly_counts_table, trending_table
 from shoptrail.streaming.devices import profiles_table, sessions_table
 from shoptrail.streaming.jobs import start_stream
 from shoptrail.streaming.revenue import totals_table
 from shoptrail.streaming.runner import Run, replay
-from shoptrail.workspace import Stored
 from tests.support.failures import stop_at
 from tests.support.results import rows, sql_rows
 from tests.support.shop import MONDAY, add_file, event, item, order, stored_rows
@@ -69,7 +69,8 @@ def test_a_batch_written_before_a_stop_counts_once(spark, awkward_shop, tmp_path
 
 def test_the_archive_repeats_nothing_after_a_stop(spark, awkward_shop, tmp_path):
     stream = Stream(spark, tmp_path, "archive", "topic_messages")
-    stream.feed_with_a_stop(stored_rows(awkward_shop, "topic_messages"), stop_at(Stored, "discard"))
+    stop = stop_at(archive, "archive_new_events", afterwards=True)
+    stream.feed_with_a_stop(stored_rows(awkward_shop, "topic_messages"), stop)
     expected = sql_rows(awkward_shop, f"SELECT _id, event_date FROM ({sql_definition('stream_deduplicated_archive')})")
     assert rows(spark.read.parquet(stream.output).select("_id", "event_date")) == expected
 
