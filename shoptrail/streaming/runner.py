@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.operators.skew import estimated_bytes
 from shoptrail.schemas import EVENT_FIELDS, TOPIC_FIELDS, Fields, ddl
 from shoptrail.sources.datasets import EVENTS, MESSAGES, dataset_path, read_files
 from shoptrail.workspace import new_folder
@@ -14,6 +15,8 @@ from shoptrail.workspace import new_folder
 REPLAY_BATCHES = 3
 
 _MAX_FILES_PER_BATCH = 10_000
+_LEAST_BYTES_PER_PARTITION = 32 << 20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,18 @@ def replay(spark: SparkSession, path: str, fields: Fields, batches: int = REPLAY
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows.count(), batches)).parquet(path)
         files = len(read_files(spark, path, fields).inputFiles())
     per_batch = min(max(files // batches, 1), _MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(ddl(fields)).option("maxFilesPerTrigger", per_batch).parquet(path)
+    reader = _sized_session(spark, estimated_bytes(rows)).readStream
+    return reader.schema(ddl(fields)).option("maxFilesPerTrigger", per_batch).parquet(path)
+
+
+def _sized_session(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """The session, or a copy if it has more partitions than are of use. Each costs state files in every batch."""
+    useful = max(spark.sparkContext.defaultParallelism, input_bytes // _LEAST_BYTES_PER_PARTITION)
+    if int(spark.conf.get(_PARTITIONS_SETTING)) <= useful:
+        return spark
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(_PARTITIONS_SETTING, useful)
+    return session
 
 
 def _rows_per_file(rows: int, batches: int) -> int:

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from shoptrail.operators.documents import check_documents, nested_faults, top_level_faults
 from shoptrail.plans.loading.documents import run_load_job
@@ -113,6 +114,29 @@ def test_a_database_export_in_json_is_a_collection(spark, tmp_path):
     assert without_nulls(events) == [event(_id="ab" * 12, time_stamp=5, show_recommendation="true")]
 
 
+def test_a_mongodb_location_is_read_through_the_connector_under_the_declared_schema(spark):
+    class EchoReader(DataSourceReader):
+        def __init__(self, uri, names):
+            self.row = tuple(uri if name == "_id" else None for name in names)
+
+        def read(self, partition):
+            yield self.row
+
+    class EchoConnector(DataSource):
+        """Stands for the connector, and answers with the address that it was given."""
+
+        @classmethod
+        def name(cls):
+            return "mongodb"
+
+        def reader(self, schema):
+            return EchoReader(self.options["connection.uri"], schema.names)
+
+    spark.dataSource.register(EchoConnector)
+    location = "mongodb://db.example/shop.events"
+    assert records(read_collection(spark, location)) == [dict.fromkeys(EVENT_FIELDS) | {"_id": location}]
+
+
 def test_cleaning_keeps_all_other_events_whole_and_needs_no_second_pass(spark, awkward_shop, tmp_path):
     cleaned = collection_table(spark, str(tmp_path / "events"))
     removed = {row["_id"] for row in records(remove_double_fired(read_events(spark, awkward_shop), cleaned))}

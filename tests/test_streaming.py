@@ -116,3 +116,10 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, fi
     stream = replay(spark, str(tmp_path / "events"), EVENT_FIELDS)
     Run(str(tmp_path / "checkpoint")).start(stream, lambda batch, _: sizes.append(batch.count())).awaitTermination()
     assert len(sizes) >= 3 and sum(sizes) == 4 * files
+
+
+def test_a_small_replay_uses_few_partitions_and_leaves_the_session_alone(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "5000")
+    stream = replay(spark, add_file(tmp_path, "shop_events", [event()]), EVENT_FIELDS)
+    assert int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
