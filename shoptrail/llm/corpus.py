@@ -6,10 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import split_by_bitmap
 from shoptrail.workspace import store
 
-BITMAP_BITS = 1 << 26
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -37,26 +36,6 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def split_by_bitmap(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id may be in ``ids``, and those whose id is surely not, without a shuffle.
-
-    ``ids`` is materialized and has one integer column, named like the id of ``rows``. It is folded into
-    a bitmap of at most ``BITMAP_BITS`` bits, which is broadcast. The more ids, the less it tells apart.
-    """
-    (key,) = ids.columns
-
-    def place(frame: DataFrame) -> tuple[Column, Column]:
-        slot = F.pmod(F.coalesce(frame[key].cast("bigint"), F.lit(0)), F.lit(BITMAP_BITS)).cast("int")
-        return F.shiftright(slot, 6), slot % 64
-
-    word, bit = place(ids)
-    places = ids.select(word.alias("word"), bit.alias("bit"))
-    bitmap = F.broadcast(places.groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit)) AS bits")))
-    word, bit = place(rows)
-    marked = (word == bitmap["word"]) & (F.getbit(bitmap["bits"], bit) == 1)
-    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
-
-
 def among(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """A semi-join in which only the rows that pass :func:`split_by_bitmap` are shuffled. Null matches null."""
     (key,) = ids.columns

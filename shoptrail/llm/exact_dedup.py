@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.errors import FolderInUseError
-from shoptrail.llm.corpus import short_lived_shuffles, split_by_bitmap
-from shoptrail.operators.skew import estimated_bytes, join_per_key
+from shoptrail.llm.corpus import short_lived_shuffles
+from shoptrail.operators.skew import estimated_bytes, join_per_key, split_by_bitmap
 from shoptrail.sources.paths import StoragePath
 from shoptrail.workspace import materialize, new_folder, store
 

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import Batches, small_batches, unpack
-from shoptrail.llm.corpus import split_by_bitmap, texts
+from shoptrail.llm.corpus import texts
 from shoptrail.llm.ragged import Ragged, run_starts
 from shoptrail.llm.words import shingles, spaced_words_and_lengths, utf8
+from shoptrail.operators.skew import split_by_bitmap
 from shoptrail.workspace import materialize, store
 
 LEAST_SCORE = 0.3

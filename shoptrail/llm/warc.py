@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import TEXT_BYTES, Batches
-from shoptrail.llm.corpus import split_by_bitmap
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.skew import join_per_key, split_by_bitmap
 from shoptrail.workspace import materialize
 
 RECORDS_PER_FILE = 10_000
