@@ -28,6 +28,9 @@ _FEATURE_VALUES = 1024
 _FEATURES = 5
 _SMOOTHING = 0.1
 
+# Every state shows this much of what all lines show, so that no single feature can rule a state out.
+_POOLED_SHARE = 0.02
+
 
 @dataclass(frozen=True)
 class TranscriptModel:
@@ -56,8 +59,8 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     """Count transitions and features over all rows with a ``transcript`` and its ``labels``.
 
     ``labels`` holds a struct of ``role`` and ``opens`` for each line. Lines with a null label or a role that is
-    not in ``roles`` teach nothing. The counts have a fixed size. Without any, all allowed paths are equally
-    likely, and a transcript is one turn of the first role.
+    not in ``roles`` teach nothing. The counts have a fixed size. Without any, a transcript is one turn of
+    the first role.
     """
     count = 2 * len(roles)
 
@@ -77,16 +80,29 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     for line_state, feature, value, number in observed.groupBy("states", "pos", "col").count().collect():
         counts[feature, value, line_state] = number
 
-    states = np.arange(count)
-    opens = states % 2 == 1
-    allowed = np.vstack([opens | (states[:, None] // 2 == states // 2), opens])
-    moves = (counts[_FEATURES, : count + 1] + _SMOOTHING) * allowed
-    moves = np.log(moves / moves.sum(axis=1, keepdims=True), where=allowed, out=np.full(moves.shape, -np.inf))
-    # A value that training never saw says nothing, rather than favouring the rarest state.
-    seen = counts[:_FEATURES].any(axis=2, keepdims=True)
-    shown = (counts[:_FEATURES] + _SMOOTHING) * seen
-    emissions = np.log(np.where(seen, shown / np.maximum(shown.sum(axis=1, keepdims=True), _SMOOTHING), 1))
-    return TranscriptModel(tuple(roles), moves[count], moves[:count], emissions)
+    moves = _log_moves(counts[_FEATURES, : count + 1])
+    return TranscriptModel(tuple(roles), moves[count], moves[:count], _log_emissions(counts[:_FEATURES]))
+
+
+def _log_moves(counts: np.ndarray) -> np.ndarray:
+    """All roles share the chance that a turn goes on, so that a turn's length cannot outvote its marker."""
+    states = np.arange(counts.shape[1])
+    going_on = (counts[:-1, ::2].sum() + 1) / (counts[:-1].sum() + 2)
+    next_roles = np.vstack([(counts[:-1:2] + counts[1::2]).repeat(2, axis=0), counts[-1]])[:, 1::2] + _SMOOTHING
+    moves = np.full(counts.shape, -np.inf)
+    moves[:, 1::2] = np.log(next_roles / next_roles.sum(axis=1, keepdims=True))
+    moves[:-1, 1::2] += np.log(1 - going_on)
+    moves[states, states - states % 2] = np.log(going_on)
+    return moves
+
+
+def _log_emissions(counts: np.ndarray) -> np.ndarray:
+    """Likewise, all roles share what a turn's later lines show. A value that training never saw says nothing."""
+    pooled = counts.sum(axis=2, keepdims=True) / np.maximum(counts.sum(axis=(1, 2), keepdims=True), 1)
+    shown = counts.copy()
+    shown[:, :, ::2] = counts[:, :, ::2].sum(axis=2, keepdims=True)
+    own = (shown + pooled) / (shown.sum(axis=1, keepdims=True) + 1)
+    return np.log(np.where(pooled > 0, own + _POOLED_SHARE * (pooled - own), 1))
 
 
 def parse_transcripts(transcripts: DataFrame, model: TranscriptModel, keys: Sequence[str] = ("conv_id",)) -> DataFrame:
