@@ -1,82 +1,86 @@
 """What each state of an absorbing Markov chain contributes to reaching its goal."""
 
+import sys
+from collections.abc import Callable
+from math import ceil
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import join_per_key
-from shoptrail.workspace import materialize, store
+from shoptrail.workspace import store
 
-MAX_DENSE_STATES = 500
+# The solver travels with its tasks, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_NEGLIGIBLE_CHANCE = 1e-13
-_RESULT = "state string, base_probability double, probability_without double"
+_LINKS_PER_TASK = 256
+_TOLERANCE = 1e-14
+_DIRECTIONS_PER_RESTART = 40
+_MOST_RESTARTS = 1000
 
 
-def chances_without_each_state(
-    steps: DataFrame, start: str, goal: str, max_dense_states: int = MAX_DENSE_STATES
-) -> DataFrame:
+def chances_without_each_state(steps: DataFrame, start: str, goal: str) -> DataFrame:
     """The chance of getting from ``start`` to ``goal``, and that chance if entering a ``state`` means failure.
 
-    ``steps`` counts the moves (``source``, ``target``, ``steps``); states without any out of them
-    absorb. With V the expected visits and g the chance of the goal from each state, the walks that
-    succeed by way of s have the chance g(s) × V(start, s) / V(s, s), so one solution serves all states.
+    ``steps`` counts the moves (``source``, ``target``, ``steps``) of walks that all end; states without any
+    move out of them absorb. With V the expected visits and g the chance of the goal from each state, the
+    walks that succeed by way of s have the chance g(s) × V(start, s) / V(s, s).
 
-    A chain of up to ``max_dense_states`` is a small matrix and is inverted directly. A larger one
-    stays on the cluster, where walks from every state are followed until all have been absorbed.
+    That takes one sparse linear system per state. The states are dealt out over the cluster's cores, and each
+    task solves its share one at a time. It holds the distinct links and a few vectors, never states × states.
     """
-    moves = materialize(steps.where("source != target"), "chain-steps")
-    states = store(moves.groupBy("source").agg(F.sum("steps").alias("leaving")), "chain-states")
-    chain = join_per_key(moves, states.rows, ["source"], "leaving").selectExpr(
-        "source", "target", "steps / leaving AS chance"
-    )
-    solve = _by_inversion if states.size <= max_dense_states else _by_walking
-    return solve(chain, start, goal).where(F.col("state") != start)
-
-
-def _by_inversion(chain: DataFrame, start: str, goal: str) -> DataFrame:
-    moves = chain.collect()
-    index = {state: number for number, state in enumerate(sorted({start, *(move.source for move in moves)}))}
-    between, to_goal = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for source, target, chance in moves:
-        if target == goal:
-            to_goal[index[source]] = chance
-        elif target in index:
-            between[index[source], index[target]] = chance
-    visits = np.linalg.inv(np.eye(len(index)) - between)
-    success = visits @ to_goal
-    base = float(success[index[start]])
-    without = np.maximum(base - success * visits[index[start]] / visits.diagonal(), 0.0)
-    return chain.sparkSession.createDataFrame([(state, base, float(without[index[state]])) for state in index], _RESULT)
-
-
-def _by_walking(chain: DataFrame, start: str, goal: str) -> DataFrame:
-    chain = materialize(chain, "chain")
-    first = chain.selectExpr("source AS state", "source", "1D AS moving", "1D AS visits").distinct()
-    walks, unabsorbed = store(first, "walks"), 1.0
-    while unabsorbed > _NEGLIGIBLE_CHANCE:
-        moved = (
-            walks.rows.where("moving > 0")
-            .join(chain, "source")
-            .selectExpr("state", "target AS source", "moving * chance AS moving", "moving * chance AS visits")
-        )
-        summed = (
-            moved.union(walks.rows.withColumn("moving", F.lit(0.0)))
-            .groupBy("state", "source")
-            .agg(F.sum("moving").alias("moving"), F.sum("visits").alias("visits"))
-        )
-        walks = store(summed, "walks", replaces=walks, moving=F.max("moving"))
-        unabsorbed = walks.measures["moving"] or 0.0
-
-    def visits_to(state: Column | str) -> Column:
-        return F.sum(F.when(F.col("source") == state, F.col("visits")).otherwise(0.0))
-
-    own = walks.rows.groupBy("state").agg(visits_to(goal).alias("success"), visits_to(F.col("state")).alias("returns"))
-    from_start = walks.rows.where(F.col("state") == start)
-    base = from_start.agg(visits_to(goal)).first()[0]
-    by_way_of = F.col("success") * F.col("visits") / F.col("returns")
-    return own.join(from_start.selectExpr("source AS state", "visits"), "state").select(
-        "state",
-        F.lit(base).cast("double").alias("base_probability"),
-        F.greatest(F.lit(base) - by_way_of, F.lit(0.0)).alias("probability_without"),
-    )
+    links = store(steps.where("source != target"), "chain-links")
+    tasks = max(1, min(ceil(links.size / _LINKS_PER_TASK), steps.sparkSession.sparkContext.defaultParallelism))
+
+    def solve_share(share: tuple[pa.Scalar, ...], moves: pa.Table) -> pa.Table:
+        return _chances(moves, start, goal, slice(share[0].as_py(), None, tasks))
+
+    copies = links.rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    result = "state string, base_probability double, probability_without double"
+    return copies.repartitionById(tasks, "share").groupBy("share").applyInArrow(solve_share, result)
+
+
+def _chances(moves: pa.Table, start: str, goal: str, share: slice) -> pa.Table:
+    states = pc.unique(moves["source"]).sort()
+    size, origin = len(states), states.index(start).as_py()
+    sources, targets = (pc.index_in(moves[end], states).fill_null(-1).to_numpy() for end in ("source", "target"))
+    counts = moves["steps"].to_numpy().astype(float)
+    # No state is entered more often than it is left. Scaled like this, the system is therefore positive definite.
+    scale = np.bincount(sources, counts, size) ** -0.5
+    to_goal = np.bincount(sources, counts * pc.equal(moves["target"], goal).to_numpy(), size)
+    sources, targets, counts = (values[targets >= 0] for values in (sources, targets, counts))
+    weights = scale[sources] * counts * scale[targets]
+
+    def solve(right_side: np.ndarray) -> np.ndarray:
+        return scale * _solution(lambda x: x - np.bincount(sources, weights * x[targets], size), scale * right_side)
+
+    success = solve(to_goal)
+    own = np.setdiff1d(np.arange(size)[share], origin)
+    visits = (solve(np.arange(size) == state)[[origin, state]] for state in own)
+    entered = np.array([from_start / from_itself for from_start, from_itself in visits])
+    base = np.full(len(own), success[origin])
+    without = np.maximum(base - success[own] * entered, 0.0)
+    return pa.table({"state": states.take(own), "base_probability": base, "probability_without": without})
+
+
+def _solution(matrix_times: Callable[[np.ndarray], np.ndarray], right_side: np.ndarray) -> np.ndarray:
+    """Generalised conjugate residuals, with restarts. Unlike following walks, this is not slowed by long loops."""
+    solution, residual = np.zeros(len(right_side)), right_side.copy()
+    directions, images = np.empty((2, _DIRECTIONS_PER_RESTART, len(right_side)))
+    small_enough = _TOLERANCE * np.linalg.norm(right_side)
+    for _ in range(_MOST_RESTARTS):
+        for step in range(_DIRECTIONS_PER_RESTART):
+            if np.linalg.norm(residual) <= small_enough:
+                return solution
+            image = matrix_times(residual)
+            covered = images[:step] @ image
+            direction, image = residual - covered @ directions[:step], image - covered @ images[:step]
+            length = np.linalg.norm(image)
+            directions[step], images[step] = direction / length, image / length
+            amount = images[step] @ residual
+            solution += amount * directions[step]
+            residual -= amount * images[step]
+    raise ArithmeticError("The chain's equations did not converge; do all its walks end?")

@@ -20,6 +20,8 @@ _START, _ORDERED, _LOST = "START", "ORDERED", "LOST"
 # An effect below this is an error of floating-point arithmetic.
 _NO_EFFECT = 1e-9
 
+SOURCES_PER_BLOCK = 32
+
 
 def order_touches(events: DataFrame, lookback: int = WEEK) -> DataFrame:
     """Each order with the number, the first and the last of its device's touches in the ``lookback`` seconds."""
@@ -84,7 +86,8 @@ def audience_overlap(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """For each two sources, estimates of the devices that either and both reach.
 
     Events are reduced to one theta sketch per source, of about ``2 ** sketch_bits`` hashes, whose
-    standard error at the default is 0.8%. Only the sketches are paired, one pair per result row.
+    standard error at the default is 0.8%. Every pair is a result row, so sketches travel in blocks, and
+    each two blocks meet once under a key of their own.
     """
     sketches = (
         events.where(non_empty("device_id") & campaign_source().isNotNull())
@@ -94,15 +97,28 @@ def audience_overlap(events: DataFrame, sketch_bits: int = 14) -> DataFrame:
         .groupBy("source")
         .agg(F.theta_union_agg("sketch", sketch_bits).alias("sketch"))
     )
-    numbered = with_rank(sketches, [], ["source"])
-    earlier = numbered.selectExpr("source AS source_a", "sketch AS a", "rows_before AS partner")
-    later = numbered.where("rows_before > 0").selectExpr(
-        "source AS source_b", "sketch AS b", "explode(sequence(0L, rows_before - 1)) AS partner"
+    blocks = (
+        with_rank(sketches, [], ["source"])
+        .groupBy(
+            F.expr(f"rows_before DIV {SOURCES_PER_BLOCK} AS block"),
+            F.expr(f"(group_size - 1) DIV {SOURCES_PER_BLOCK} AS last_block"),
+        )
+        .agg(F.collect_list(F.struct("source", "sketch")).alias("sources"))
+    )
+    earlier = blocks.selectExpr("sources AS a", "block AS low", "explode(sequence(block, last_block)) AS high")
+    later = blocks.selectExpr("sources AS b", "block AS high", "explode(sequence(0L, block)) AS low")
+
+    def overlap(b: Column) -> Column:
+        either = F.theta_sketch_estimate(F.theta_union("sketch", b["sketch"], sketch_bits))
+        both = F.least(F.theta_sketch_estimate(F.theta_intersection("sketch", b["sketch"])), either)
+        return F.struct(b["source"].alias("source_b"), either.alias("devices_either"), both.alias("devices_both"))
+
+    partners = F.filter("b", lambda b: b["source"] > F.col("source"))
+    return (
+        earlier.join(later, ["low", "high"])
+        .select("b", F.inline("a"))
+        .select(F.col("source").alias("source_a"), F.inline(F.transform(partners, overlap)))
     )
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", sketch_bits))
-    both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
-    pairs = earlier.join(later, "partner")
-    return pairs.select("source_a", "source_b", either.alias("devices_either"), both.alias("devices_both"))
 
 
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,8 @@ def test_store_visitors(spark, shop):
     assert sum(error <= max(0.05 * devices, 1) for error, devices in errors) >= 0.95 * len(errors)
 
 
-def test_campaign_overlap(spark, shop):
+def test_campaign_overlap(spark, shop, monkeypatch):
+    monkeypatch.setattr("shoptrail.plans.marketing.campaigns.SOURCES_PER_BLOCK", 2)
     query = """SELECT lower(utm_source) AS tag, device_id FROM shop_events
                WHERE device_id <> '' AND tag NOT IN ('', 'false')"""
     assert_overlaps(rows(approx_campaign_overlap(spark, shop)), grouped(sql_rows(shop, query)))
