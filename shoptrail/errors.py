@@ -19,3 +19,7 @@ class KeyConflictError(ShoptrailError):
 
 class FolderInUseError(ShoptrailError):
     """A write was refused because something else has written to its folder."""
+
+
+class NotConvergedError(ShoptrailError):
+    """An iteration used up its steps without reaching its answer."""

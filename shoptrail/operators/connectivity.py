@@ -83,19 +83,23 @@ def distances_to(goals: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` that can reach one of ``goals``, with its ``distance`` and the smallest best ``next_node``.
 
     The search goes backwards from the goals, and each level only follows the links into the level before.
-    The links are read once per level, so pass them materialized.
+    A node's own links are dropped once it is reached, so each level has fewer to look through. The links
+    are read twice at the start, so pass them materialized.
     """
     links = links.where("source != target").select("source", "target")
+    ends = links.selectExpr("explode(array(source, target)) AS node")
+    degrees = materialize(ends.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
     nowhere = F.lit(None).cast(links.schema["source"].dataType)
-    level = store(goals.distinct().withColumns({"distance": F.lit(0), "next_node": nowhere}), "level")
-    folders = []
+    first = goals.distinct().join(degrees, "node", "left").withColumns({"distance": F.lit(0), "next_node": nowhere})
+    links = join_per_key(links, degrees.withColumnRenamed("node", "source"), ["source"], "degree")
+    level, remaining, folders = store(first, "level"), None, []
     for distance in count(1):
         folders.append(level.folder)
-        reached = links.sparkSession.read.schema(level.rows.schema).parquet(*folders)
         if not level.size:
-            return reached
-        entering = links.join(level.rows.selectExpr("node AS target"), "target", "left_semi")
-        candidates = entering.groupBy(F.col("source").alias("node")).agg(
-            F.lit(distance).alias("distance"), F.min("target").alias("next_node")
-        )
-        level = store(candidates.join(reached, "node", "left_anti"), "level")
+            return links.sparkSession.read.schema(level.rows.schema).parquet(*folders).drop("degree")
+        as_source, as_target = (level.rows.select("node", "degree").toDF(end, "reached") for end in ("source", "target"))
+        unreached = join_per_key(links, as_source, ["source"], "reached", "left").where("reached IS NULL")
+        remaining = store(unreached.drop("reached"), "links", replaces=remaining)
+        links = remaining.rows
+        entering = join_per_key(links, as_target, ["target"], "reached").groupBy(F.col("source").alias("node"), "degree")
+        level = store(entering.agg(F.lit(distance).alias("distance"), F.min("target").alias("next_node")), "level")

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.errors import NotConvergedError
 from shoptrail.functions import once
 from shoptrail.operators.skew import every_shard, join_per_key, shard_of
 from shoptrail.workspace import materialize, store
@@ -19,6 +20,9 @@ LINKS_PER_SHARD = 100_000
 
 _STEPS_PER_WRITE = 8
 
+# Moves that are made at once can undo each other, so one sweep without a rise proves nothing.
+_SWEEPS_WITHOUT_RISE = 3
+
 
 class Graph:
     """A directed graph, made from one row of ``source``, ``target`` and ``weight`` per pair of different nodes.
@@ -109,20 +113,23 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> D
     return graph.named(latest.rows.select("node", (F.col("score") / latest.measures["total"]).alias("score")))
 
 
-def communities(graph: Graph, resolution: float = 1.0, settled_share: float = 0.97, max_sweeps: int = 30) -> DataFrame:
+def communities(graph: Graph, resolution: float = 1.0, max_sweeps: int = 200) -> DataFrame:
     """Each ``node`` of a symmetric graph with its ``community``, chosen to raise modularity, and its ``in_weight``.
 
     In every sweep a node joins the neighbouring community to which it is linked most beyond what
     the community's size would explain, so hubs do not swallow the graph. Neighbours that move at once
     could swap places for ever, so a changing quarter of the nodes sits each sweep out. Sweeps end
-    when ``settled_share`` of the nodes have no better community.
+    when no node has a better community or modularity no longer rises, and the best division is returned.
+    If it still rises after ``max_sweeps``, that is a ``NotConvergedError``.
     """
     links = materialize(graph.with_target_weights().drop("out_weight"), "links")
     # Only the offer of a node's current community includes its link to itself, and so has its `fan`.
     expected = f"{resolution / graph.weight!r}D * in_weight * (volume - if(fan IS NULL, 0, in_weight))"
     # Gains are compared at a fixed precision, so that the order of summing cannot decide a tie.
     preference = f"(rint(1e8 * (weight - {expected})), fan IS NOT NULL, community)"
-    members, latest = graph.nodes.selectExpr("node", "node AS community", "in_weight AS volume", "fan"), None
+    own_share = f"(weight - {resolution / graph.weight!r}D * in_weight * volume) / {graph.weight!r}D"
+    members, best = graph.nodes.selectExpr("node", "node AS community", "in_weight AS volume", "fan"), None
+    highest, stalled = -math.inf, 0
     for sweep in range(max_sweeps):
         moved = (
             graph.send(members, links)
@@ -132,16 +139,31 @@ def communities(graph: Graph, resolution: float = 1.0, settled_share: float = 0.
             .agg(
                 F.expr(f"max_by(community, {preference}) AS best"),
                 F.expr("max_by(community, fan) AS current"),
+                F.expr(f"max_by({own_share}, fan) AS modularity"),
                 F.max("fan").alias("fan"),
             )
             .withColumn("community", F.expr(f"if(pmod(xxhash64({sweep}, node), 4) = 0, current, best)"))
         )
-        latest = store(moved, "communities", replaces=latest, settled=F.expr("count_if(best = current)"))
-        if latest.measures["settled"] >= settled_share * graph.size:
-            break
-        volumes = latest.rows.groupBy("community").agg(F.sum("in_weight").alias("volume"))
-        members = latest.rows.select("node", "community", "fan").join(volumes, "community")
-    return graph.named(latest.rows.select("node", "community"))
+        latest = store(moved, "communities", modularity=F.sum("modularity"), settled=F.expr("every(best = current)"))
+        modularity = round(latest.measures["modularity"] or 0, 6)
+        if modularity > highest:
+            outdated, best, highest, stalled = best, latest, modularity, 0
+            if outdated:
+                outdated.discard()
+        else:
+            stalled += 1
+        if not latest.size or latest.measures["settled"] or stalled == _SWEEPS_WITHOUT_RISE:
+            return graph.named(best.rows.selectExpr("node", "current AS community"))
+        volumes = latest.rows.groupBy("community").agg(F.sum("in_weight").alias("volume"), F.count("*").alias("size"))
+        members = join_per_key(latest.rows, materialize(volumes, "volumes"), ["community"], "size")
+        members = members.select("node", "community", "volume", "fan")
+    raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")
+
+
+def random_vector(node: str, dimensions: int, seed: int = 1) -> Column:
+    """A vector of length 1 that depends only on the column ``node``, and is nearly orthogonal to any other."""
+    signs = f"sign(xxhash64({seed}, axis, {node}))"
+    return F.expr(f"transform(sequence(1, {dimensions}), axis -> {signs} / sqrt({dimensions}))")
 
 
 def node_vectors(graph: Graph, dimensions: int = 32, iterations: int = 4, seed: int = 1) -> DataFrame:
@@ -157,9 +179,8 @@ def node_vectors(graph: Graph, dimensions: int = 32, iterations: int = 4, seed:
     pull = F.expr(f"if(source = target, out_weight / 4, weight * {surprise}) AS pull")
     pulling = graph.with_target_weights().select("source", "target", "shard", pull).where("pull > 0")
     links = materialize(pulling, "links")
-    start = f"transform(sequence(1, {dimensions}), axis -> sign(xxhash64({seed}, axis, node)) / sqrt({dimensions}))"
     sums = ", ".join(f"sum(pull * vector[{axis}])" for axis in range(dimensions))
-    vectors, latest = graph.nodes.selectExpr("node", "fan", f"{start} AS vector"), None
+    vectors, latest = graph.nodes.select("node", "fan", random_vector("node", dimensions, seed).alias("vector")), None
     for _ in range(iterations):
         scaled = (
             graph.send(vectors, links)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_product_view
 from shoptrail.operators.browsing import co_view_graph
-from shoptrail.operators.propagation import Graph, communities, node_vectors
+from shoptrail.operators.propagation import Graph, communities, node_vectors, random_vector
 from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.datasets import read_events
 from shoptrail.workspace import materialize
@@ -22,8 +22,7 @@ def browsing_communities(events: DataFrame, resolution: float = 1.0) -> DataFram
         F.count("*").alias("community_size"),
     )
     members = join_per_key(labelled, materialize(named, "community-names"), ["community"], "community_size")
-    viewed = events.where(is_product_view()).select("product_id").distinct()
-    return viewed.join(members.withColumnRenamed("node", "product_id"), "product_id", "left").selectExpr(
+    return _viewed(events).join(members.withColumnRenamed("node", "product_id"), "product_id", "left").selectExpr(
         "product_id",
         "coalesce(community_id, product_id) AS community_id",
         "coalesce(community_size, 1) AS community_size",
@@ -31,8 +30,17 @@ def browsing_communities(events: DataFrame, resolution: float = 1.0) -> DataFram
 
 
 def browsing_vectors(events: DataFrame, dimensions: int = 32) -> DataFrame:
-    """An ``embedding`` of length 1 for each product viewed with another, so that a dot product is their similarity."""
-    return node_vectors(Graph(co_view_graph(events)), dimensions).toDF("product_id", "embedding")
+    """An ``embedding`` of length 1 for each viewed product, so that a dot product is their similarity.
+
+    A product never viewed with another gets a random one, which is close to no other.
+    """
+    learned = node_vectors(Graph(co_view_graph(events)), dimensions).toDF("product_id", "learned")
+    embedding = F.coalesce("learned", random_vector("product_id", dimensions)).alias("embedding")
+    return _viewed(events).join(learned, "product_id", "left").select("product_id", embedding)
+
+
+def _viewed(events: DataFrame) -> DataFrame:
+    return events.where(is_product_view()).select("product_id").distinct()
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:

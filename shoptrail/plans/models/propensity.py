@@ -3,6 +3,7 @@
 import json
 from datetime import date
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,8 +19,8 @@ from shoptrail.workspace import materialize, store
 
 LEARN_BEFORE = date(2024, 10, 28)
 
-# Some traits are free text. The model has a weight for at most this many of the commonest values.
-_MAX_TRAITS = 1000
+# Some traits are free text. They are hashed to this many weights, so that each has one however many there are.
+_TRAIT_SLOTS = 1 << 16
 
 
 def visit_features(events: DataFrame) -> DataFrame:
@@ -78,12 +79,14 @@ def score_visits(events: DataFrame, learn_before: date, regularization: float =
 
 def _fitted_chance(examples: DataFrame, regularization: float) -> Column:
     """The fitted model as a plain expression of ``traits``, so that scoring builds no vectors."""
-    commonest = examples.select(F.explode("traits").alias("trait"), "count").groupBy("trait").sum("count")
-    known = [row.trait for row in commonest.orderBy(F.desc("sum(count)"), "trait").take(_MAX_TRAITS)]
-    encoder = CountVectorizerModel.from_vocabulary(known, inputCol="traits", outputCol="features")
-    model = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5).fit(encoder.transform(examples))
-    weights = F.from_json(F.lit(json.dumps(dict(zip(known, model.coefficients.toArray())))), "map<string, double>")
-    terms = F.array_compact(F.transform("traits", lambda trait: weights[trait]))
+    slots = F.transform("traits", lambda trait: F.pmod(F.hash(trait), F.lit(_TRAIT_SLOTS)))
+    used = sorted(slot for (slot,) in examples.select(F.explode(slots)).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(list(map(str, used)), inputCol="slots", outputCol="features")
+    encoded = encoder.transform(examples.withColumn("slots", slots.cast("array<string>")))
+    model = LogisticRegression(weightCol="count", regParam=regularization, tol=1e-5).fit(encoded)
+    by_slot = np.bincount(used, model.coefficients.toArray(), _TRAIT_SLOTS)
+    weights = F.from_json(F.lit(json.dumps(by_slot.tolist())), "array<double>")
+    terms = F.transform(slots, lambda slot: weights[slot])
     log_odds = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
     return 1 / (1 + F.exp(-log_odds))
 

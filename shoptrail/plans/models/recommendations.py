@@ -1,6 +1,7 @@
 """Which unseen products to recommend to each device.
 
-The model is a set of rules "who views A views B soon before or after", with popularity underneath.
+The model is item-based nearest neighbours: each product has rules "who views A views B soon before or
+after" for its closest products, however thinly its viewers spread. Popularity lies underneath.
 Every product thus has a score for every device, yet only those that can be among its best are
 listed: the ones that its rules name, and the most popular ones that it has not seen.
 """
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import EVENT_ORDER, is_product_view, is_tracked, positioned
 from shoptrail.functions.times import HOUR, period_no
-from shoptrail.operators.ordering import top_per_group, with_neighbours, with_rank
+from shoptrail.operators.ordering import cut_crowded_blocks, top_per_group, with_neighbours, with_rank
 from shoptrail.operators.skew import join_per_key
 from shoptrail.sources.datasets import read_events
 from shoptrail.workspace import materialize
@@ -21,9 +22,11 @@ _MIN_PRODUCTS_TO_HOLD_OUT = 3
 # How much a device's latest, second and third latest products count, and all earlier ones.
 _RECENCY_WEIGHTS = (1.0, 0.7, 0.5, 0.25)
 
-# The most that popularity adds to a score: less than any rule, so that it only breaks ties and fills up.
+# The most that popularity adds to a score: so little that it only breaks near ties and fills up.
 _POPULARITY_WEIGHT = 1e-4
 
+_CHART_PLACES_PER_ROW = 1024
+
 
 def view_histories(events: DataFrame) -> DataFrame:
     """One row per device and product in order of first view; the last of three or more is ``held_out``.
@@ -37,6 +40,7 @@ def view_histories(events: DataFrame) -> DataFrame:
         .agg(F.min(positioned()).alias("first"))
         .select("device_id", "product_id", "first.*", period_no("first.time_stamp", HOUR).alias("hour"))
     )
+    first_views = cut_crowded_blocks(materialize(first_views, "first-views"), ["device_id"], EVENT_ORDER, "hour")
     behind = {f"behind_{steps}": -steps for steps in range(1, _MIN_PRODUCTS_TO_HOLD_OUT)}
     ahead = {f"ahead_{steps}": steps for steps in range(1, _REACH + 2)}
     linked = with_neighbours(first_views, ["device_id"], EVENT_ORDER, "hour", ["product_id"], **behind, **ahead)
@@ -51,26 +55,24 @@ def view_histories(events: DataFrame) -> DataFrame:
     )
 
 
-def view_rules(training: DataFrame, min_confidence: float) -> DataFrame:
-    """Per product, its ``rules``: each product that makes up at least ``min_confidence`` of its neighbours."""
+def view_rules(training: DataFrame, nearest: int) -> DataFrame:
+    """Per product, its ``rules``: its ``nearest`` neighbours, each with its share of their devices."""
     pairs = (
         training.selectExpr("product_id AS first", "explode(following) AS second")
         .selectExpr("stack(2, first, second, second, first) AS (product_id, candidate)")
         .groupBy("product_id", "candidate")
         .agg(F.count("*").alias("devices"))
     )
-    pairs = materialize(pairs, "neighbouring-products")
-    totals = materialize(pairs.groupBy("product_id").agg(F.sum("devices").alias("neighbours")), "neighbour-counts")
+    closest = top_per_group(pairs, ["product_id"], [F.desc("devices"), F.xxhash64("product_id", "candidate")], nearest)
+    shares = "transform(rules, rule -> struct(rule.candidate, rule.devices / neighbours AS confidence))"
     return (
-        join_per_key(pairs, totals, ["product_id"], "neighbours")
-        .withColumn("confidence", F.col("devices") / F.col("neighbours"))
-        .where(F.col("confidence") >= min_confidence)
-        .groupBy("product_id", "neighbours")
-        .agg(F.collect_list(F.struct("candidate", "confidence")).alias("rules"))
+        closest.groupBy("product_id")
+        .agg(F.sum("devices").alias("neighbours"), F.collect_list(F.struct("candidate", "devices")).alias("rules"))
+        .withColumn("rules", F.expr(shares))
     )
 
 
-def recommend(events: DataFrame, places: int = 10, min_confidence: float = 0.01) -> DataFrame:
+def recommend(events: DataFrame, places: int = 10, nearest: int = 50) -> DataFrame:
     """The best ``places`` unseen products for each device that has a ``held_out_product`` to check them against."""
     histories = materialize(view_histories(events), "view-histories")
     training = histories.where("NOT held_out")
@@ -79,16 +81,22 @@ def recommend(events: DataFrame, places: int = 10, min_confidence: float = 0.01)
         F.expr("max(if(held_out, product_id, NULL)) AS held_out_product"), F.expr("count(*) - 1 AS seen_count")
     )
 
-    rules = materialize(view_rules(training, min_confidence), "view-rules")
+    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"))
+    rules = materialize(view_rules(training, nearest).join(popularity, "product_id"), "view-rules")
     recency = F.lit(list(_RECENCY_WEIGHTS))[F.size("following")]
     by_rule = (
-        join_per_key(seen, rules, ["product_id"], "neighbours")
+        join_per_key(seen, rules, ["product_id"], "viewers")
         .select("device_id", recency.alias("recency"), F.inline("rules"))
         .selectExpr("device_id", "candidate AS product_id", "recency * confidence AS score")
     )
-    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"))
     charts = with_rank(popularity, [], [F.desc("viewers"), "product_id"]).select("rows_before", "product_id", "viewers")
-    wanted = devices.selectExpr("device_id", f"explode(sequence(0L, seen_count + {places - 1})) AS rows_before")
+    # A crawler has seen most of the charts, so its many places are dealt out over tasks before they are listed.
+    step, last = _CHART_PLACES_PER_ROW, f"seen_count + {places - 1}"
+    wanted = (
+        devices.selectExpr("device_id", "seen_count", f"explode(sequence(0L, {last}, {step}L)) AS first")
+        .repartition("device_id", "first")
+        .selectExpr("device_id", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS rows_before")
+    )
     by_popularity = join_per_key(wanted, materialize(charts, "charts"), ["rows_before"], "viewers").select(
         "device_id", "product_id", _POPULARITY_WEIGHT / (F.col("rows_before") + 1)
     )

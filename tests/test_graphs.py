@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from shoptrail.definitions import sql_definition
-from shoptrail.operators.connectivity import connected_components
+from shoptrail.errors import NotConvergedError
+from shoptrail.operators.connectivity import connected_components, distances_to
 from shoptrail.operators.markov import chances_without_each_state
 from shoptrail.operators.propagation import Graph, communities, page_rank
 from shoptrail.plans.audience.identity import people
@@ -79,11 +80,21 @@ def test_page_rank_with_a_sharded_hub_a_chain_and_a_trap(spark):
     assert {node: score for node, score, _ in ranked} == pytest.approx(exact_page_rank(weights), rel=1e-3)
 
 
+@pytest.mark.usefixtures("many_tasks")
 def test_cliques_stay_apart_despite_a_hub(spark):
     cliques = [list(range(start, start + 6)) for start in (10, 20, 30, 40)]
     pairs = [pair for clique in cliques for pair in combinations([0, *clique], 2)]
     links = plain_frame(spark, "source target weight", [(*link, 1.0) for a, b in pairs for link in ((a, b), (b, a))])
     assert groups_of(communities(Graph(links, links_per_shard=10)).where("node > 0")) == cliques
+    with pytest.raises(NotConvergedError):
+        communities(Graph(links), max_sweeps=1)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_distances_through_a_hub_without_broadcasts(spark):
+    links = plain_frame(spark, "source target", [(1, 0), (0, 1), (0, 99), *[(leaf, 1) for leaf in range(2, 50)]])
+    found = distances_to(plain_frame(spark, "node", [(0,)]), links)
+    assert rows(found) == [(0, 0, None), (1, 1, 0), *[(leaf, 2, 1) for leaf in range(2, 50)]]
 
 
 def journeys_of(shop):
@@ -117,10 +128,41 @@ def test_there_is_no_effect_to_measure_without_orders(spark):
     assert rows(removal_effects(events)) == [("ads", 1, 0.0, 0.0, None)]
 
 
-def test_a_chain_too_large_to_invert_gives_the_same_chances(spark):
+def test_self_loops_and_dead_ends_in_the_chain(spark):
     steps = Counter({("START", "a"): 5, ("START", "b"): 2, ("START", "ORDERED"): 1, ("a", "a"): 900, ("a", "b"): 1})
     steps += {("a", "LOST"): 30, ("a", "ORDERED"): 9, ("b", "a"): 1, ("b", "ORDERED"): 30}
     steps += {("b", "c"): 9, ("c", "LOST"): 1}
     counted = plain_frame(spark, "source target steps", [(*step, count) for step, count in steps.items()])
     expected = [(state, chance_of_order(steps), chance_of_order(steps, state)) for state in "abc"]
-    assert_same_rows(rows(chances_without_each_state(counted, "START", "ORDERED", max_dense_states=2)), expected)
+    assert_same_rows(rows(chances_without_each_state(counted, "START", "ORDERED")), expected)
+
+
+@pytest.mark.parametrize("sources", [10, 2000])
+def test_chains_of_any_size_equal_following_the_walks(spark, sources):
+    chance, names = random.Random(sources), [f"s{number}" for number in range(sources)]
+    journeys = [[name, *chance.choices(names[: chance.choice([5, sources])], k=2)] for name in names * 2]
+    steps = Counter(step for on in journeys for step in pairwise(["START", *on, chance.choice(["ORDERED", "LOST"])]))
+    counted = plain_frame(spark, "source target steps", [(*step, count) for step, count in steps.items()])
+    found = {state: rest for state, *rest in rows(chances_without_each_state(counted, "START", "ORDERED"))}
+
+    number = {state: at for at, state in enumerate(["START", "ORDERED", "LOST", *names])}
+    source, target, count = np.array([(number[a], number[b], n) for (a, b), n in steps.items()]).T
+
+    def walked(removed):
+        success = np.zeros(len(number))
+        for _ in range(200):
+            success[[number["ORDERED"], number[removed]]] = 1, 0
+            success = np.bincount(source, success[target] * count / np.bincount(source, count)[source], len(number))
+        return success[0]
+
+    assert found.keys() == set(names)
+    for name in names[:10] + names[10::50]:
+        assert found[name] == pytest.approx([walked("LOST"), walked(name)], rel=1e-9)
+
+
+def test_a_crawler_that_loops_between_two_sources_does_not_stall_the_solver(spark):
+    steps = Counter({("START", "a"): 1, ("START", "b"): 1, ("a", "b"): 10**6, ("b", "a"): 10**6})
+    steps += {("a", "ORDERED"): 1, ("b", "LOST"): 1, ("START", "ORDERED"): 2}
+    counted = plain_frame(spark, "source target steps", [(*step, count) for step, count in steps.items()])
+    expected = [(state, chance_of_order(steps), chance_of_order(steps, state)) for state in "ab"]
+    assert_same_rows(rows(chances_without_each_state(counted, "START", "ORDERED")), expected)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.definitions import sql_definition
 from shoptrail.functions.times import start_of
 from shoptrail.plans.audience.robots import oddity_scores
-from shoptrail.plans.catalogue.structure import product_communities, product_embeddings
+from shoptrail.plans.catalogue.structure import browsing_vectors, product_communities, product_embeddings
 from shoptrail.plans.models.forecast import FIRST_FORECAST_DATE, forecast_orders, store_order_forecast
 from shoptrail.plans.models.next_event import next_event_prediction, predict_next_events
 from shoptrail.plans.models.propensity import LEARN_BEFORE, purchase_propensity, score_visits
@@ -54,6 +54,14 @@ def test_propensity_does_not_look_ahead(spark, small_shop):
     assert_same_rows(scores(events.where(F.col("time_stamp") < SOME_LATER_TIME)), scores(events))
 
 
+def test_a_trait_counts_however_many_are_commoner(spark):
+    past = [event(device_id=f"d{n}", utm_source=f"common{n % 1100}") for n in range(3300)]
+    past += [found for n in "ab" for found in (event(device_id=n, utm_source="rare"), order(device_id=n, at=5))]
+    future = [event(device_id=source, utm_source=source, time_stamp=SOME_LATER_TIME) for source in ("rare", "unseen")]
+    scores = dict(rows(score_visits(frame(spark, "shop_events", past + future), LEARN_BEFORE).select("device_id", "score")))
+    assert scores["rare"] > 10 * scores["unseen"]
+
+
 def test_next_event_beats_the_commonest_answer(spark, small_shop):
     predicted = rows(next_event_prediction(spark, small_shop))
     actual = f"""SELECT _id, lead(coalesce(collection, ''), 1, '(exit)')
@@ -106,6 +114,13 @@ def test_recommendations_come_only_from_training_views(spark):
     assert found == [("a", 1, "3"), ("a", 2, "4"), ("b", 1, "2"), ("b", 2, "4")]
 
 
+def test_a_product_with_many_even_neighbours_still_informs(spark):
+    events = [view for n in range(500) for view in views(f"d{n}", "hub", f"neighbour{n}")]
+    events += [view for n in range(60) for view in views(f"fan{n}", f"popular{n % 12}")] + views("me", "x", "hub", "y")
+    found = rows(recommend(frame(spark, "shop_events", events)).select("product_id"))
+    assert len(found) == 10 and all(product.startswith("neighbour") for (product,) in found)
+
+
 def test_segments_are_compact_and_stable(spark, small_shop):
     segmented = rows(device_segments(spark, small_shop))
     counts = ", ".join(f"count(*) FILTER (collection = '{kind}')" for kind in COUNTED_EVENTS.values())
@@ -164,11 +179,17 @@ def test_close_embeddings_share_a_category(spark, small_shop):
     category, embedded = categories(small_shop), records(product_embeddings(spark, small_shop))
     vectors = np.array([row["embedding"] for row in embedded])
     labels = np.array([category[row["product_id"]] for row in embedded])
-    assert len(embedded) >= 0.95 * len(category) and np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    assert len(embedded) == len(category) and np.allclose(np.linalg.norm(vectors, axis=1), 1)
     nearest = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:6]
     assert (labels[nearest] == labels[:, None]).mean() >= 0.85
 
 
+def test_a_product_that_is_viewed_alone_has_a_vector_of_its_own(spark):
+    found = records(browsing_vectors(frame(spark, "shop_events", views("a", "1", "2") + views("b", "alone"))))
+    vectors = {row["product_id"]: np.array(row["embedding"]) for row in found}
+    assert vectors["alone"] @ vectors["alone"] == pytest.approx(1) and abs(vectors["alone"] @ vectors["1"]) < 0.6
+
+
 def test_a_slow_robot_scores_above_nearly_all_shoppers(spark, small_shop):
     robot = [event("view_product", 300 * n, "slow-robot", current_url=f"https://shop.example/{n}") for n in range(40)]
     events = read_events(spark, small_shop).union(frame(spark, "shop_events", robot))
