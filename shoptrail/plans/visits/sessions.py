@@ -3,37 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions import once
 from shoptrail.functions.events import is_order, positioned
 from shoptrail.functions.text import or_empty, or_null
 from shoptrail.functions.urls import page_of
 from shoptrail.operators.sessions import (
     SESSION,
     SESSION_GAP,
+    SLOT,
     Measure,
     in_small_slots,
+    number_sessions,
     sessions,
     summarize_slots,
-    with_session_no,
 )
 from shoptrail.sources.datasets import read_events
 
 
 def session_table(events: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """One row per session: when, how many events and products, where it began, how it ended, and if it bought."""
-    slotted = in_small_slots(events, gap)
     slots = summarize_slots(
-        slotted,
+        in_small_slots(events, gap).where("slot IS NOT NULL"),
         F.count("*").alias("event_count"),
         F.min(positioned("current_url")).alias("first"),
         F.max(positioned("collection")).alias("last"),
         F.max(is_order()).alias("purchased"),
         F.collect_set(or_null("product_id")).alias("products"),
     )
+    # Only the slots' times meet per device. Behind `once` no column is pruned for that, so both uses of the
+    # slots share one scan and one shuffle.
+    slots = slots.select(*SLOT, once(F.struct(*slots.drop(*SLOT).columns)).alias("own")).select(*SLOT, "own.*")
+    numbers = number_sessions(slots.select(*SLOT, "start_time", "end_time"), gap).select(*SLOT, "session_no")
     # A slot's figures travel on one row and each of its products on another, so that a session's
     # distinct products are counted by the shuffle instead of being gathered in one place.
     figures = ["start_time", "end_time", "event_count", "first", "last", "purchased"]
     rows = (
-        with_session_no(slots, slotted, gap)
+        slots.join(numbers, SLOT)
         .withColumn("product_id", F.expr("explode(array_prepend(products, NULL))"))
         .selectExpr(*SESSION, "product_id", *[f"if(product_id IS NULL, {name}, NULL) AS {name}" for name in figures])
     )
