@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoptrail.operators.documents import nested_faults, top_level_faults
 from shoptrail.settings import Settings
@@ -17,7 +16,7 @@ log = logging.getLogger(__name__)
 def report_unusable_files(scan: DumpScan, quarantine: str) -> int:
     """List each missing or damaged file, and where its damage begins, as JSON in ``<quarantine>/files``."""
     report = f"{quarantine}/files"
-    count = write_folder(scan.audit().where(F.col("status").isin("missing", "damaged")), report, "json")
+    count = write_folder(scan.unusable_files, report, "json")
     if count:
         log.warning("%d dump files are missing or damaged; each is listed in %s", count, report)
     return count

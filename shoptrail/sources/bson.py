@@ -3,7 +3,7 @@
 import base64
 import math
 import struct
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from decimal import Decimal
 from functools import partial
 from typing import Any
@@ -19,17 +19,24 @@ read_int32 = partial(struct.unpack_from, "<i")
 _read_int64 = partial(struct.unpack_from, "<q")
 _read_double = partial(struct.unpack_from, "<d")
 
+# The type bytes, and the sizes of the values that any bytes are valid for.
 _DOUBLE, _STRING, _OBJECT, _ARRAY, _BINARY, _UNDEFINED, _OBJECT_ID, _BOOL, _DATE, _NULL, _REGEX = range(0x01, 0x0C)
-_CODE, _SYMBOL, _INT, _TIMESTAMP, _LONG, _DECIMAL, _MAX_KEY, _MIN_KEY = 0x0D, 0x0E, 0x10, 0x11, 0x12, 0x13, 0x7F, 0xFF
+_POINTER, _CODE, _SYMBOL, _SCOPED_CODE, _INT, _TIMESTAMP, _LONG, _DECIMAL = range(0x0C, 0x14)
+_MAX_KEY, _MIN_KEY = 0x7F, 0xFF
+_FIXED_SIZES = {_DOUBLE: 8, _OBJECT_ID: 12, _DATE: 8, _NULL: 0, _INT: 4, _TIMESTAMP: 8, _LONG: 8, _DECIMAL: 16}
 
 
-def read_document(data: bytes, start: int, convert: Convert) -> tuple[dict[str, Any], int] | None:
-    """The document at ``start`` and the offset behind it, or None unless it is whole and well-formed."""
+def read_document(
+    data: bytes, start: int, convert: Convert, wanted: Container[str] | None = None
+) -> tuple[dict[str, Any], int] | None:
+    """The document at ``start`` and the offset behind it, or None unless it is whole and well-formed.
+
+    Top-level fields that are not ``wanted`` are checked, at any depth, but not built.
+    """
     try:
-        fields, end = _read_fields(data, start, convert)
-    except (ValueError, IndexError, RecursionError, struct.error):
+        return _walk(data, start, convert, wanted)
+    except (ValueError, IndexError, struct.error):
         return None
-    return dict(fields), end
 
 
 def iso_date(epoch_millis: int) -> str:
@@ -38,21 +45,46 @@ def iso_date(epoch_millis: int) -> str:
     return f"{np.datetime64(seconds, 's')}" + (f".{millis:03d}000" if millis else "")
 
 
-def _read_fields(data: bytes, start: int, convert: Convert) -> tuple[list[tuple[str, Any]], int]:
+def _walk(data: bytes, start: int, convert: Convert, wanted: Container[str] | None) -> tuple[dict[str, Any], int]:
+    document = holder = {}
+    at, last, enclosing = start + 4, _last_byte(data, start), []
+    while True:
+        while at < last:
+            body = data.index(0, at + 1, last) + 1
+            kind, name = data[at], data[at + 1 : body - 1].decode()
+            owner = holder if enclosing or wanted is None or name in wanted else None
+            if kind == _STRING:
+                value, at = _read_string(data, body)
+            elif kind in (_OBJECT, _ARRAY, _SCOPED_CODE):
+                enclosing.append((holder, last))
+                value = holder = None if owner is None else [] if kind == _ARRAY else {}
+                last = _last_byte(data, body)
+                if kind == _SCOPED_CODE:
+                    code, body = _read_string(data, body + 4)
+                    value = {"$code": code, "$scope": holder}
+                    if _last_byte(data, body) != last:
+                        raise ValueError("the scope does not end with its code")
+                at = body + 4
+            elif owner is None and kind in _FIXED_SIZES:
+                at = body + _FIXED_SIZES[kind]
+            else:
+                value, at = _read_value(data, body, kind, convert)
+            if type(owner) is dict:
+                owner[name] = value
+            elif owner is not None:
+                owner.append(value)
+        if at != last:
+            raise ValueError("a field runs over the end of its document")
+        if not enclosing:
+            return document, last + 1
+        at, (holder, last) = last + 1, enclosing.pop()
+
+
+def _last_byte(data: bytes, start: int) -> int:
     length = read_int32(data, start)[0]
-    last = start + length - 1
-    if length < MIN_DOCUMENT_BYTES or data[last]:
+    if length < MIN_DOCUMENT_BYTES or data[start + length - 1]:
         raise ValueError("the document does not end where its length says")
-    fields = []
-    at = start + 4
-    while at < last:
-        body = data.index(0, at + 1, last) + 1
-        kind, name = data[at], data[at + 1 : body - 1].decode()
-        value, at = _read_string(data, body) if kind == _STRING else _read_value(data, body, kind, convert)
-        fields.append((name, value))
-    if at != last:
-        raise ValueError("a field runs over the end of its document")
-    return fields, last + 1
+    return start + length - 1
 
 
 def _read_string(data: bytes, at: int) -> tuple[str, int]:
@@ -65,9 +97,6 @@ def _read_string(data: bytes, at: int) -> tuple[str, int]:
 def _read_value(data: bytes, at: int, kind: int, convert: Convert) -> tuple[Any, int]:
     if kind == _INT:
         return read_int32(data, at)[0], at + 4
-    if kind in (_OBJECT, _ARRAY):
-        fields, end = _read_fields(data, at, convert)
-        return (dict(fields) if kind == _OBJECT else [value for _, value in fields]), end
     if kind == _BOOL and data[at] <= 1:
         return bool(data[at]), at + 1
     if kind == _OBJECT_ID:
@@ -83,6 +112,9 @@ def _read_value(data: bytes, at: int, kind: int, convert: Convert) -> tuple[Any,
     if kind in (_CODE, _SYMBOL):
         text, end = _read_string(data, at)
         return convert("$code" if kind == _CODE else "$symbol", text), end
+    if kind == _POINTER:
+        name, end = _read_string(data, at)
+        return {"$dbPointer": {"$ref": name, "$id": convert("$oid", data[end : end + 12].hex())}}, end + 12
     if kind == _BINARY and (size := read_int32(data, at)[0]) >= 0:
         return convert("$binary", base64.b64encode(data[at + 5 : at + 5 + size]).decode()), at + 5 + size
     if kind == _REGEX:

@@ -6,8 +6,7 @@ filesystems, because tasks in Python cannot use Hadoop's.
 
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from collections.abc import Callable, Container, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -18,12 +17,13 @@ from shoptrail.sources import bson
 Row = dict[str, Any]
 Step = Callable[[Row], Iterable[Row]]
 
-# Eight times what the database itself accepts. A larger length is damage, not a document.
-_MAX_DOCUMENT_BYTES = 128 << 20
+# The `first_doc_no` of a span behind a false length, in which no document can be told from the next.
+UNFRAMED = -1
 
 _LOOK_AHEAD_BYTES = 256 << 10
 _DOCUMENTS_TO_CONFIRM_A_GUESS = 3
 _ROWS_PER_BATCH = 2048
+_FILE_BYTES_PER_BATCH = 8 << 20
 
 # Behind a closing zero: a length below 16 MiB, then the type of a first field or the end.
 _POSSIBLE_START = re.compile(rb"(?<=\x00)(?=...\x00[\x00-\x13])", re.DOTALL)
@@ -33,9 +33,14 @@ _to_json = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=s
 
 def on_batches(step: Step, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply a step to Arrow batches. Rows that carry file bytes travel in small batches."""
-    rows = (result for batch in batches for row in batch.to_pylist() for result in step(row))
-    for group in batched(rows, 32 if "content" in schema.names else _ROWS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(group), schema)
+    waiting, file_bytes = [], 0
+    for result in (result for batch in batches for row in batch.to_pylist() for result in step(row)):
+        waiting.append(result)
+        file_bytes += len(result.get("content") or b"")
+        if len(waiting) == _ROWS_PER_BATCH or file_bytes > _FILE_BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, file_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
 def list_files(row: Row) -> Iterator[Row]:
@@ -61,15 +66,24 @@ def write_file(row: Row) -> Iterator[Row]:
     yield row | {"content": None, "size_bytes": filesystem.get_file_info(path).size}
 
 
-def cut_content(span_bytes: int, row: Row) -> Iterator[Row]:
-    """Cut a file that is held in a row into spans of whole documents, by their lengths alone."""
-    content = row["content"]
+def open_archived(span_bytes: int, step: Step, row: Row) -> Iterator[Row]:
+    """A row without ``span_start`` about a file that is held in a row, and then what ``step`` makes of the file.
+
+    A file of more than ``span_bytes`` is instead cut into spans of whole documents, by their lengths alone.
+    """
+    content = row.pop("content")
+    yield row | {"size_bytes": None if content is None else len(content)}
     start = first_doc_no = 0
-    broken = False
-    while start < len(content) and not broken:
-        end, documents, broken = _follow_lengths(content, start, start + span_bytes, len(content))
-        yield row | {"span_start": start, "span_end": end, "first_doc_no": first_doc_no, "content": content[start:end]}
-        start, first_doc_no = end, first_doc_no + documents
+    while start < len(content or b""):
+        if len(content) <= span_bytes:
+            yield from step(row | {"span_start": 0, "first_doc_no": 0, "content": content})
+            return
+        end, documents, broken = start + span_bytes, 0, True
+        if first_doc_no != UNFRAMED:
+            end, documents, broken = _follow_lengths(content, start, end, len(content))
+        if end > start:
+            yield row | {"span_start": start, "first_doc_no": first_doc_no, "content": content[start:end]}
+        start, first_doc_no = end, UNFRAMED if broken else first_doc_no + documents
 
 
 def frame_block(row: Row) -> Iterator[Row]:
@@ -85,13 +99,16 @@ def frame_block(row: Row) -> Iterator[Row]:
         yield row | {"span_start": base + start, "span_end": base + end, "framed": documents, "broken": broken}
 
 
-def decode_span(convert: bson.Convert, render: Callable[[Row], Row] | None, span: Row) -> Iterator[Row]:
+def decode_span(
+    convert: bson.Convert, wanted: Container[str] | None, render: Callable[[Row], Row] | None, span: Row
+) -> Iterator[Row]:
     """A row for each document before the span's first damage, then one without ``doc_no`` that sums them up."""
-    start = span["span_start"]
-    data = span["content"] if "content" in span else _read_range(span["location"], start, span["span_end"])
+    if span["first_doc_no"] == UNFRAMED:
+        return
+    start, data = span["span_start"], _bytes_of(span)
     source = {"file_id": span["file_id"], "modified_at": span["modified_at"], "span_start": start}
     at = count = 0
-    while at < len(data) and (found := bson.read_document(data, at, convert)):
+    while at < len(data) and (found := bson.read_document(data, at, convert, wanted)):
         document, end = found
         if render:
             place = {"doc_no": span["first_doc_no"] + count, "byte_offset": start + at, "byte_length": end - at}
@@ -100,6 +117,24 @@ def decode_span(convert: bson.Convert, render: Callable[[Row], Row] | None, span
     yield source | {"span_documents": count, "span_good_bytes": at, "span_damaged": at < len(data)}
 
 
+def repair_span(span: Row) -> Iterator[Row]:
+    """A row with ``byte_offset`` for each stretch that is lost, then one with the span's well-formed documents."""
+    start, data = span["span_start"], _bytes_of(span)
+    source = {"file_id": span["file_id"], "modified_at": span["modified_at"], "span_start": start}
+    kept, at = [], 0
+    while at < len(data):
+        end, _, broken = _follow_lengths(data, at, at + 1, len(data))
+        if broken or span["first_doc_no"] == UNFRAMED:
+            yield source | {"byte_offset": start + at, "content": data[at:], "pieces": 0}
+            break
+        if bson.read_document(data, at, readable, ()):
+            kept.append(data[at:end])
+        else:
+            yield source | {"byte_offset": start + at, "content": data[at:end], "pieces": 1}
+        at = end
+    yield source | {"content": b"".join(kept), "pieces": len(kept)}
+
+
 class _Date:
     """A date that can be compared, and that becomes ISO text in JSON."""
 
@@ -127,11 +162,6 @@ def whole_document(document: Row) -> Row:
     return {"doc_json": _to_json(document)}
 
 
-def chosen_fields(names: Iterable[str], document: Row) -> Row:
-    """Those of ``names`` that the document has, as JSON."""
-    return whole_document({name: document[name] for name in names if name in document})
-
-
 def described_document(document: Row) -> Row:
     """All fields of a readable document as JSON, with their number, its id and its latest date."""
     event_id = document.get("_id")
@@ -149,7 +179,7 @@ def _follow_lengths(data: bytes, at: int, stop: int, size: int) -> tuple[int, in
     stop = min(stop, size)
     while at < stop:
         length = bson.read_int32(data, at)[0] if at + 4 <= size else 0
-        if not bson.MIN_DOCUMENT_BYTES <= length <= _MAX_DOCUMENT_BYTES or at + length > size:
+        if not bson.MIN_DOCUMENT_BYTES <= length <= size - at:
             return at, count, True
         at, count = at + length, count + 1
     return at, count, False
@@ -159,13 +189,17 @@ def _guess_start(data: bytes, stop: int, size: int) -> int | None:
     """The first offset from which several well-formed documents follow each other, or run to the file's end."""
     for candidate in _POSSIBLE_START.finditer(data, 0, stop + bson.MIN_DOCUMENT_BYTES):
         at, confirmed = candidate.start(), 0
-        while found := bson.read_document(data, at, readable):
+        while found := bson.read_document(data, at, readable, ()):
             at, confirmed = found[1], confirmed + 1
             if confirmed == _DOCUMENTS_TO_CONFIRM_A_GUESS or at == size:
                 return candidate.start()
     return None
 
 
+def _bytes_of(span: Row) -> bytes:
+    return span["content"] if "content" in span else _read_range(span["location"], span["span_start"], span["span_end"])
+
+
 def _read_range(location: str, start: int, end: int) -> bytes:
     filesystem, path = _resolve(location)
     with filesystem.open_input_file(path) as file:

@@ -7,7 +7,7 @@ on damage earlier in its file, is then decided from one summary row per span.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -26,36 +26,43 @@ from shoptrail.workspace import materialize, store
 cloudpickle.register_pickle_by_value(bson)
 cloudpickle.register_pickle_by_value(dump_tasks)
 
-_ARCHIVE_PREFIX = "archive:"
+ARCHIVE_PREFIX = "archive:"
 _BYTES_PER_TASK = 256 << 20
 _MAX_TASKS = 100_000
 
 _FILE = {"file_id": "bigint", "modified_at": "timestamp"}
 _ON_STORAGE = {"location": "string", "size_bytes": "bigint"}
 _SPAN = {"span_start": "bigint", "span_end": "bigint"}
+_LISTED = {"file_id": "bigint", "file_path": "string", "size_bytes": "bigint"}
+_HELD_SPAN = _FILE | {"span_start": "bigint", "first_doc_no": "bigint", "content": "binary"}
 _SPAN_KEY = ["file_id", "span_start"]
 _BLOCK = {"block_start": "bigint", "block_end": "bigint", "framed": "bigint", "broken": "boolean"}
 _PLACE = {"doc_no": "bigint", "byte_offset": "bigint", "byte_length": "int"}
 _SUMMARY = {"span_documents": "bigint", "span_good_bytes": "bigint", "span_damaged": "boolean"}
 
 
-class Dumps(NamedTuple):
-    """Dump files that are ready to be decoded: one row per file, and one per span."""
+class Processed(NamedTuple):
+    """One row per dump file, and the stored rows that a step has made of their spans."""
 
     files: DataFrame
-    spans: DataFrame
+    rows: DataFrame
+
+
+# Dump files, as a function that runs a step over all their spans. It is given the fields of the step's rows.
+Dumps = Callable[[dump_tasks.Step, Fields], Processed]
 
 
 @dataclass(frozen=True)
 class Rendering:
-    """The columns that each document is turned into, and how."""
+    """The columns that each document, or only its ``wanted`` fields, is turned into, and how."""
 
     convert: bson.Convert
     render: Callable[[dump_tasks.Row], dump_tasks.Row] | None
     fields: Fields = field(default_factory=lambda: {"doc_json": "string"})
+    wanted: frozenset[str] | None = None
 
 
-AUDIT_ONLY = Rendering(dump_tasks.readable, None, {})
+AUDIT_ONLY = Rendering(dump_tasks.readable, None, {}, frozenset())
 EXTENDED_JSON = Rendering(dump_tasks.tagged, dump_tasks.whole_document)
 READABLE_JSON = Rendering(
     dump_tasks.readable,
@@ -66,22 +73,33 @@ READABLE_JSON = Rendering(
 
 def readable_fields(names: Sequence[str]) -> Rendering:
     """Readable JSON of only these top-level fields."""
-    return Rendering(dump_tasks.readable, partial(dump_tasks.chosen_fields, tuple(names)))
+    return Rendering(dump_tasks.readable, dump_tasks.whole_document, wanted=frozenset(names))
 
 
 def open_dumps(spark: SparkSession, location: str) -> Dumps:
     """The dumps at comma-separated files and folders, or in the Parquet archive ``archive:FOLDER``."""
-    if location.startswith(_ARCHIVE_PREFIX):
-        return archived_dumps(read_files(spark, location.removeprefix(_ARCHIVE_PREFIX), DUMP_ARCHIVE_FIELDS))
+    if location.startswith(ARCHIVE_PREFIX):
+        return archived_dumps(read_files(spark, location.removeprefix(ARCHIVE_PREFIX), DUMP_ARCHIVE_FIELDS))
     return stored_dumps(list_dump_files(spark, location.split(",")))
 
 
 def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
-    """The dumps in a table with one row per file."""
-    filled = archive.where("length(content) > 0").select(*_FILE, "content")
-    fields = _FILE | _SPAN | {"first_doc_no": "bigint", "content": "binary"}
-    spans = _apply(filled, partial(dump_tasks.cut_content, span_bytes), fields).hint("rebalance", *_SPAN_KEY)
-    return Dumps(archive.selectExpr("file_id", "file_path", "bigint(length(content)) AS size_bytes"), spans)
+    """The dumps in a table with one row per file, which is read once. Only files beyond ``span_bytes`` are shuffled."""
+
+    def process(step: dump_tasks.Step, fields: Fields) -> Processed:
+        is_span = F.isnotnull("first_doc_no")
+        opened = store(
+            _apply(archive, partial(dump_tasks.open_archived, span_bytes, step), _LISTED | _HELD_SPAN | fields),
+            "dump-rows",
+            span_bytes=F.sum(F.when(is_span, F.length("content"))),
+        )
+        rows = opened.rows.where(F.isnotnull("span_start") & ~is_span).select(*fields)
+        if opened.measures["span_bytes"]:
+            spans = _spread(opened.rows.where(is_span).select(*_HELD_SPAN), opened.measures["span_bytes"], *_SPAN_KEY)
+            rows = rows.union(materialize(_apply(spans, step, fields), "dump-rows"))
+        return Processed(opened.rows.where("span_start IS NULL").select(*_LISTED), rows)
+
+    return process
 
 
 def list_dump_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -110,7 +128,8 @@ def stored_dumps(listing: DataFrame, block_bytes: int = 4 << 20) -> Dumps:
     if largest > block_bytes:
         large = files.where(F.col("size_bytes") > block_bytes)
         spans = spans.union(_split_at_documents(large, block_bytes, total_bytes))
-    return Dumps(listing.select("file_id", "file_path", "size_bytes"), _spread(spans, total_bytes, *_SPAN_KEY))
+    spans = _spread(spans, total_bytes, *_SPAN_KEY)
+    return lambda step, fields: Processed(listing.select(*_LISTED), materialize(_apply(spans, step, fields), "dump-rows"))
 
 
 def _split_at_documents(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:
@@ -142,7 +161,10 @@ def _split_at_documents(files: DataFrame, block_bytes: int, total_bytes: int) ->
         blocks = store(compared, "dump-blocks", misplaced=F.count_if(misplaced))
         if not blocks.measures["misplaced"]:
             spans = blocks.rows.where("NOT behind_damage AND span_end > span_start")
-            return spans.select(*_FILE, "location", *_SPAN, "first_doc_no")
+            unframed = blocks.rows.where("behind_damage OR broken").selectExpr(
+                *_FILE, "location", "if(behind_damage, block_start, span_end)", "block_end", f"{dump_tasks.UNFRAMED}L"
+            )
+            return spans.select(*_FILE, "location", *_SPAN, "first_doc_no").union(unframed)
         settled = blocks.rows.where(~misplaced).select(*fields)
         pending = blocks.rows.where(misplaced).withColumn("span_start", F.col("true_start"))
 
@@ -151,13 +173,10 @@ class DumpScan:
     """The outcome of decoding dumps once: the state of each file, and the documents."""
 
     def __init__(self, dumps: Dumps, rendering: Rendering):
-        step = partial(dump_tasks.decode_span, rendering.convert, rendering.render)
+        step = partial(dump_tasks.decode_span, rendering.convert, rendering.wanted, rendering.render)
         fields = _FILE | {"span_start": "bigint"} | _PLACE | rendering.fields | _SUMMARY
         self._columns = [*_FILE, *_PLACE, *rendering.fields]
-        self._files = dumps.files
-        self._decoded = _apply(dumps.spans, step, fields)
-        if rendering.render:
-            self._decoded = materialize(self._decoded, "dump-documents")
+        self._files, self._decoded = dumps(step, fields)
 
     def audit(self) -> DataFrame:
         """Each file's ``status`` (missing, empty, ok or damaged) and what it holds before its first damage."""
@@ -172,14 +191,23 @@ class DumpScan:
         files = self._files.join(sound, "file_id", "left").fillna(0, ["documents", "good_bytes"])
         return files.selectExpr("file_id", "file_path", f"{status} AS status", "size_bytes", "documents", "good_bytes")
 
+    @cached_property
+    def unusable_files(self) -> DataFrame:
+        """The audit of the files that are missing or damaged, computed once."""
+        return materialize(self.audit().where("status IN ('missing', 'damaged')"), "unusable-files")
+
     def salvaged_documents(self) -> DataFrame:
         """The documents of each file up to its first damage."""
         return self._documents_outside(self._spans().where("behind_damage"))
 
     def intact_documents(self) -> DataFrame:
         """The documents of the files that have no damage at all."""
-        damaged = self.audit().where("status = 'damaged'")
-        return self._documents_outside(self._spans().join(damaged, "file_id", "left_semi"))
+        spans = self._decoded.where("doc_no IS NULL")
+        return self._documents_outside(spans.join(self.unusable_files, "file_id", "left_semi"))
+
+    def intact_spans(self) -> DataFrame:
+        """The spans of the files that have no damage at all, each with its number of ``span_documents``."""
+        return self._decoded.where("doc_no IS NULL").join(self.unusable_files, "file_id", "left_anti")
 
     def _spans(self) -> DataFrame:
         earlier = Window.partitionBy("file_id").orderBy("span_start").rowsBetween(Window.unboundedPreceding, -1)

@@ -103,6 +103,17 @@ def _date(millis):
         return Raw(0x09, struct.pack("<q", millis))
 
 
+def _name(stream):
+    return b"".join(iter(lambda: _take(stream, 1), b"\0")).decode()
+
+
+def _read_scoped_code(body):
+    code, scope = _terminated(body, _number(body, "<i")).decode(), _read_document(body)
+    if body.read(1):
+        raise ValueError("bytes behind the scope")
+    return code, scope
+
+
 def _read_document(stream):
     body = io.BytesIO(_terminated(stream, _number(stream, "<i") - 4))
     readers = {
@@ -116,10 +127,18 @@ def _read_document(stream):
         0x0A: lambda: None,
         0x10: lambda: _number(body, "<i"),
         0x12: lambda: Long(_number(body, "<q")),
+        0x05: lambda: Raw(0x05, _take(body, _number(body, "<I") + 1)),
+        0x0B: lambda: (_name(body), _name(body)),
+        0x0C: lambda: (readers[0x02](), _take(body, 12)),
+        0x0F: lambda: _read_scoped_code(io.BytesIO(_take(body, _number(body, "<i") - 4))),
+        **dict.fromkeys((0x0D, 0x0E), lambda: readers[0x02]()),
+        **dict.fromkeys((0x06, 0x7F, 0xFF), lambda: None),
+        0x11: lambda: _take(body, 8),
+        0x13: lambda: _take(body, 16),
     }
     document = {}
     while kind := body.read(1):
-        name = b"".join(iter(lambda: _take(body, 1), b"\0")).decode()
+        name = _name(body)
         document[name] = readers[kind[0]]()
     return document
 
