@@ -17,7 +17,9 @@ from shoptrail.plans.loading.dumps import run_restore_job
 from shoptrail.plans.publishing.chain import run_chain_job
 from shoptrail.plans.publishing.publisher import run_publish_job, run_resume_job
 from shoptrail.plans.quality.dumps import run_dump_audit_job
+from shoptrail.plans.quality.inventory import run_inventory_job
 from shoptrail.plans.quality.readiness import EXPECTED_DATASETS, run_readiness_job
+from shoptrail.plans.quality.repair import run_repair_job
 from shoptrail.plans.revenue.incremental import run_incremental_revenue_job
 from shoptrail.plans.revenue.totals import run_revenue_job
 from shoptrail.queries import QUERIES
@@ -68,8 +70,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     target = "target database_user database_password"
 
-    check = command("check", run_readiness_job, "data", "count datasets, and fail if one is missing")
+    locations = f"data documents collection topic dumps {target}"
+    check = command("check", run_readiness_job, locations, "count datasets, and fail if one is missing")
     check.add_argument("names", nargs="*", default=EXPECTED_DATASETS, metavar="DATASET")
+    inventory = command("inventory", run_inventory_job, "data", "find and count whatever datasets a folder holds")
+    inventory.add_argument("required", nargs="*", metavar="DATASET", help="fail if this one is not among them")
 
     load = command("load", run_load_job, "documents collection quarantine", "validate documents and store them")
     load.add_argument("--upsert", action="store_true", help="let the latest document replace a stored event")
@@ -101,6 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("audit-dumps", run_dump_audit_job, "dumps output", "write the state of each dump file as JSON Lines")
     command("export-dumps", run_dump_export_job, "dumps output quarantine", "export the behaviour fields from dumps")
     command("convert-dumps", run_dump_conversion_job, "dumps output quarantine", "convert whole dumps to JSON Lines")
+    command("repair-dumps", run_repair_job, "dumps output quarantine", "archive the well-formed documents of dumps")
     command("restore", run_restore_job, "dumps collection quarantine", "insert the dumped events that are not stored")
 
     stream = command(

@@ -7,12 +7,19 @@ The functions on variants take and return SQL text. They are nested hundreds of
 expression, which Spark then parses at once instead of receiving it call by call from Python.
 """
 
+import secrets
 from collections.abc import Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import ColumnOrName
+from shoptrail.schemas import Fields, ddl
+
+_REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+# A name that no text can know.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 _PARSER_OPTIONS = {
     "allowSingleQuotes": "false",
@@ -24,25 +31,30 @@ _PARSER_OPTIONS = {
 _PLAIN_TYPES = {"string": "STRING", "bool": "BOOLEAN", "null": "VOID"}
 
 
-def parse_object(text: ColumnOrName, object_type: str) -> Column:
-    """The text as a struct or map of ``object_type``; null unless it is one whole JSON object.
+def with_object(rows: DataFrame, name: str, text: ColumnOrName, fields: Fields | None = None) -> DataFrame:
+    """Add the text as a struct of ``fields``, or else as a map to variants; null unless it is one whole JSON object.
 
-    Spark's parser is lenient in two ways. It ignores what follows the first value, so the text is
-    put in an envelope whose last field is only reached if the text ends where its object ends. And
-    it treats broken syntax inside a field like a mistyped value, so the few texts about which it
+    Spark's parser is lenient in two ways. It ignores what follows the first value, so the text is put
+    in an array before a seal, which is the second and last element only if the text ends where its object
+    ends. And it treats broken syntax inside a field like a mistyped value, so the few texts about which it
     has any complaint are read again by the strict variant parser.
 
-    Like :func:`shoptrail.functions.once`, the result is a one-row generator, so the text is parsed once.
+    JSON lets an object repeat a name, and the last value counts. Variants refuse that unless the session
+    says otherwise, and there is no option per call, so this turns that setting on.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"values array<{object_type}>, closed boolean, suspect string", _PARSER_OPTIONS)
-    return F.explode(F.transform(F.array(parsed), _only_value))
 
+    def only_value(envelope: Column) -> Column:
+        values, suspect = envelope[_SEAL], envelope["suspect"]
+        is_sealed = (F.array_size(values) == 2) & F.get(values, 1)[_SEAL].isNotNull()
+        is_sound = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
+        return F.when(is_sealed & is_sound, values[0])
 
-def _only_value(envelope: Column) -> Column:
-    values, suspect = envelope["values"], envelope["suspect"]
-    is_sound = suspect.isNull() | F.try_parse_json(suspect).isNotNull()
-    return F.when(envelope["closed"] & (F.array_size(values) == 1) & is_sound, values[0])
+    rows.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
+    object_type = f"struct<{ddl({**fields, _SEAL: 'boolean'})}>" if fields else "map<string, variant>"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_SEAL} array<{object_type}>, suspect string", _PARSER_OPTIONS)
+    # As in `once`, a generator of one row keeps the optimizer from parsing the text for each field.
+    return rows.select("*", F.explode(F.transform(F.array(parsed), only_value)).alias(name))
 
 
 def member(value: str, name: str) -> str:
@@ -66,10 +78,16 @@ def is_braced(value: str) -> str:
 
 
 def as_text(value: str) -> str:
-    """A string as it is, null as null, and any other value as its JSON text."""
+    """A string as it is, null as null, and any other value as JSON text with the shortest fractions."""
     return f"try_cast({value} AS string)"
 
 
+def as_json_text(value: str) -> str:
+    """Like :func:`as_text`, but a whole number that was written with a fraction keeps one: ``2.0`` is not ``2``."""
+    lost_fraction = f"schema_of_variant({value}) LIKE 'DECIMAL(%,0)' AND try_cast({value} AS bigint) IS NOT NULL"
+    return f"concat({as_text(value)}, if({lost_fraction}, '.0', ''))"
+
+
 def as_int(value: str) -> str:
     """A number written without fraction or exponent that fits 32 bits; null for any other value."""
     return f"if({_is(value, 'BIGINT')}, try_cast({value} AS int), NULL)"

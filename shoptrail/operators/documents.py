@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions import once
-from shoptrail.functions.json_values import as_id, as_long, parse_object, type_name
-from shoptrail.functions.rules import EVENT_RULES, RuleCheck, Rules, declared_type
+from shoptrail.functions.json_values import as_id, as_long, type_name, with_object
+from shoptrail.functions.rules import EVENT_RULES, RuleCheck, Rules
 from shoptrail.operators.messages import payload
-from shoptrail.schemas import EVENT_FIELDS, MESSAGE_FIELDS, ddl
+from shoptrail.operators.skew import split_by_bitmap
+from shoptrail.schemas import EVENT_FIELDS, MESSAGE_FIELDS
+from shoptrail.workspace import materialize
 
 MALFORMED = "malformed"
 INVALID = "invalid"
@@ -15,21 +17,46 @@ VALID = "valid"
 
 
 def distinct_lines(feed: DataFrame) -> DataFrame:
-    """Each line of an at-least-once feed once. Copies are whole, so they collapse before the shuffle."""
-    return feed.distinct()
+    """Each line of an at-least-once feed once.
+
+    The repeated numbers are found from that column alone, and only lines that may have one are shuffled.
+    Copies are whole, so they collapse before that.
+    """
+    repeated = materialize(feed.groupBy("line_id").count().where("count > 1").select("line_id"), "repeated-lines")
+    possible, single = split_by_bitmap(feed, repeated)
+    return single.union(possible.distinct())
 
 
 def parse_documents(lines: DataFrame, rules: Rules = EVENT_RULES) -> DataFrame:
     """Add ``doc``: the declared fields of ``doc_json`` as variants; null unless it is one whole JSON object."""
-    return lines.select("*", parse_object("doc_json", declared_type(rules)).alias("doc"))
+    return with_object(lines, "doc", "doc_json", dict.fromkeys(rules, "variant"))
+
 
+def check_documents(lines: DataFrame, *, tagged_longs: bool = False, **if_valid: Column) -> DataFrame:
+    """Add to every line its document's ``_id``, if that is usable, and a ``status``: malformed, invalid or valid.
 
-def check_documents(lines: DataFrame, *, tagged_longs: bool = False) -> DataFrame:
-    """Add to every line its document's ``_id``, if that is usable, and a ``status``: malformed, invalid or valid."""
+    ``if_valid`` are further columns from the same parse, such as :func:`as_event` and :func:`as_message`.
+    """
     passes = RuleCheck(EVENT_RULES, "doc", tagged_longs).passes()
     status = f"CASE WHEN doc IS NULL THEN '{MALFORMED}' WHEN {passes} THEN '{VALID}' ELSE '{INVALID}' END"
-    event_id = F.expr(as_id("doc._id"))
-    return parse_documents(lines).select(*lines.columns, event_id.alias("_id"), once(F.expr(status)).alias("status"))
+    checked = parse_documents(lines).select("*", once(F.expr(status)).alias("status"))
+    derived = [F.when(is_valid(), value).alias(name) for name, value in if_valid.items()]
+    return checked.select(*lines.columns, F.expr(as_id("doc._id")).alias("_id"), "status", *derived)
+
+
+def as_event() -> Column:
+    """A valid ``doc`` as a struct with the columns of the collection. Fields that allow several types become text."""
+    values = {name: f"try_cast(doc.{name} AS {kind})" for name, kind in EVENT_FIELDS.items()}
+    return _struct_of(values | {"_id": as_id("doc._id"), "time_stamp": as_long("doc.time_stamp")})
+
+
+def as_message() -> Column:
+    """A valid ``doc`` as a payload: its id as text, and the other message fields in their own JSON types."""
+    return payload(_struct_of({name: f"doc.{name}" for name in MESSAGE_FIELDS} | {"_id": as_id("doc._id")}))
+
+
+def _struct_of(values: dict[str, str]) -> Column:
+    return F.expr(f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})")
 
 
 def is_valid() -> Column:
@@ -52,19 +79,14 @@ def nested_faults(lines: DataFrame, *keep: str, tagged_longs: bool = False) -> D
 
 
 def to_events(lines: DataFrame, *keep: str) -> DataFrame:
-    """The lines' documents in the columns of the collection. Fields that allow several types become text."""
-    parsed_types = EVENT_FIELDS | {"_id": "variant", "time_stamp": "variant"}
-    parsed = lines.select(*keep, parse_object("doc_json", f"struct<{ddl(parsed_types)}>").alias("doc"))
-    events = parsed.where("doc IS NOT NULL").select(*keep, "doc.*")
+    """The lines' documents, valid or not, in the columns of the collection. A line that is no object is an error."""
+    parsed = with_object(lines, "doc", "doc_json", EVENT_FIELDS | {"_id": "variant", "time_stamp": "variant"})
+    complaint = F.concat(F.lit("A line is not one whole JSON object: "), F.left("doc_json", F.lit(40)))
+    whole = parsed.where(F.assert_true(F.isnotnull("doc"), complaint).isNull())
+    events = whole.selectExpr(*keep, *[f"doc.{name}" for name in EVENT_FIELDS])
     return events.withColumns({"_id": F.expr(as_id("_id")), "time_stamp": F.expr(as_long("time_stamp"))})
 
 
-def to_messages(lines: DataFrame, *keep: str) -> DataFrame:
-    """One ``msg_value`` per line: its document's id as text, and the other message fields in their own JSON types."""
-    parsed = parse_documents(lines, {name: EVENT_RULES[name] for name in MESSAGE_FIELDS})
-    return parsed.select(*keep, "doc.*").withColumn("_id", F.expr(as_id("_id"))).select(*keep, payload())
-
-
 def _list_faults(parsed: DataFrame, faults: str, keep: tuple[str, ...], tagged_longs: bool) -> DataFrame:
     return parsed.selectExpr(*keep, f"inline({faults})").selectExpr(
         *keep,

@@ -5,8 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json_values import as_int, as_text, digits_as_int, elements, is_braced, member, parse_object
-from shoptrail.schemas import EVENT_FIELDS, MESSAGE_FIELDS, MESSAGE_SCALARS, ddl
+from shoptrail.functions.json_values import (
+    as_int,
+    as_json_text,
+    as_text,
+    digits_as_int,
+    elements,
+    is_braced,
+    member,
+    with_object,
+)
+from shoptrail.schemas import EVENT_FIELDS, MESSAGE_FIELDS, MESSAGE_SCALARS
 
 # Among resends, the message that sorts last by these columns is the latest.
 DELIVERY_ORDER = ("broker_time", "partition_id", "msg_offset")
@@ -41,12 +50,12 @@ def encode_events(events: DataFrame) -> DataFrame:
         option=f"transform(item.option, entry -> {option})",
     )
     cart = F.expr(f"transform(cart_products, item -> {item})")
-    return events.withColumn("cart_products", cart).select(payload())
+    return events.withColumn("cart_products", cart).select(payload(F.struct(*MESSAGE_FIELDS)).alias("msg_value"))
 
 
-def payload() -> Column:
-    """The six message columns, whatever their types, as the bytes of one JSON object."""
-    return F.to_json(F.struct(*MESSAGE_FIELDS), {"ignoreNullFields": "true"}).cast("binary").alias("msg_value")
+def payload(message: Column) -> Column:
+    """A struct of the six message fields, whatever their types, as the bytes of one JSON object."""
+    return F.to_json(message, {"ignoreNullFields": "true"}).cast("binary")
 
 
 def payload_bytes() -> Column:
@@ -65,8 +74,7 @@ def decode_messages(
     unless asked for. ``quoted_ids`` also accepts product ids written as strings of digits.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    event_type = f"struct<{ddl({name: _PARSED_TYPES[name] for name in fields})}>"
-    parsed = messages.select("*", parse_object(text, event_type).alias("_event"))
+    parsed = with_object(messages, "_event", text, {name: _PARSED_TYPES[name] for name in fields})
     values = {name: f"_event.{name}" for name in fields}
     if "cart_products" in values:
         values["cart_products"] = f"transform(_event.cart_products, item -> {_cart_item(options, quoted_ids)})"
@@ -96,15 +104,15 @@ def _cart_item(options: bool, quoted_ids: bool) -> str:
     values = {
         "product_id": f"coalesce({as_int(product_id)}, {quoted_id})" if quoted_ids else as_int(product_id),
         "amount": as_int(member("item", "amount")),
-        "price": as_text(member("item", "price")),
-        "currency": as_text(member("item", "currency")),
+        "price": as_json_text(member("item", "price")),
+        "currency": as_json_text(member("item", "currency")),
     }
     if options:
         entry = _struct(
             is_braced("entry"),
-            option_label=as_text(member("entry", "option_label")),
+            option_label=as_json_text(member("entry", "option_label")),
             option_id=as_int(member("entry", "option_id")),
-            value_label=as_text(member("entry", "value_label")),
+            value_label=as_json_text(member("entry", "value_label")),
             value_id=as_int(member("entry", "value_id")),
         )
         values["option"] = f"transform({elements(member('item', 'option'))}, entry -> {entry})"

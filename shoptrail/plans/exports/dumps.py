@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.plans.quality.dumps import report_unusable_files
 from shoptrail.schemas import BEHAVIOUR_FIELDS, BEHAVIOUR_SCALARS
 from shoptrail.settings import Settings
-from shoptrail.sources.datasets import no_rows, read_dump_archive, read_files
+from shoptrail.sources.datasets import read_dump_archive, read_files
 from shoptrail.sources.dumps import (
     READABLE_JSON,
     Dumps,
@@ -19,7 +19,7 @@ from shoptrail.sources.dumps import (
     stored_dumps,
     unpack_archive,
 )
-from shoptrail.sources.files import export_json_text
+from shoptrail.sources.files import export_json_text, no_rows
 from shoptrail.workspace import new_folder
 
 log = logging.getLogger(__name__)

@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import cart_units
-from shoptrail.operators.documents import check_documents, distinct_lines, is_valid, to_events
+from shoptrail.operators.documents import as_event, check_documents, distinct_lines, is_valid
 from shoptrail.operators.keys import replace_by_key, with_action, with_outcome
 from shoptrail.operators.ordering import last_per_group
 from shoptrail.operators.skew import join_per_key
@@ -24,18 +24,19 @@ STORED = "stored"
 DUPLICATE = "duplicate"
 
 
-def load_documents(feed: DataFrame, collection: FolderTable, quarantine: str) -> DataFrame:
+def load_documents(feed: DataFrame, collection: FolderTable, quarantine: str, **also: Column) -> DataFrame:
     """Insert the first valid document of each new id, and quarantine all other lines.
 
     Returns each line's ``event_id`` and ``status``: malformed, invalid, duplicate or stored.
+    ``also`` are further columns of the collection, derived from the parsed document.
     """
     collection.create_if_absent()
-    lines = _checked_lines(feed)
+    lines = _checked_lines(feed, **also)
     duplicates = materialize(_duplicate_lines(lines.where(is_valid()), collection.read()), "duplicate-lines")
     status = F.when(F.col("is_duplicate"), DUPLICATE).when(is_valid(), STORED).otherwise(F.col("status"))
     lines = lines.join(duplicates, "line_id", "left").withColumn("status", status)
     _quarantine(lines.where(F.col("status") != STORED), quarantine)
-    new_events = to_events(lines.where(F.col("status") == STORED), "doc_json")
+    new_events = lines.where(F.col("status") == STORED).select("event.*", *also)
     log.info("Stored %d events", collection.append(new_events))
     return lines.selectExpr("line_id", "_id AS event_id", "status")
 
@@ -48,14 +49,15 @@ def upsert_documents(feed: DataFrame, collection: FolderTable, quarantine: str)
     stored = collection.create_if_absent().read()
     lines = _checked_lines(feed)
     _quarantine(lines.where(~is_valid()), quarantine)
-    winners = last_per_group(lines.where(is_valid()), ["_id"], ["received_at", "line_id"])
-    changes = materialize(to_events(with_action(winners, stored, "_id"), "action", "line_id"), "changed-events")
+    versions = lines.where(is_valid()).select("event.*", "received_at", "line_id")
+    winners = last_per_group(versions, ["_id"], ["received_at", "line_id"])
+    changes = materialize(with_action(winners, stored, "_id"), "changed-events")
     log.info("The collection now holds %d events", collection.replace(replace_by_key(stored, changes, "_id")))
     return with_outcome(collection.read(), changes, "_id", "line_id")
 
 
-def _checked_lines(feed: DataFrame) -> DataFrame:
-    return materialize(check_documents(distinct_lines(feed)), "checked-lines")
+def _checked_lines(feed: DataFrame, **also: Column) -> DataFrame:
+    return materialize(check_documents(distinct_lines(feed), event=as_event(), **also), "checked-lines")
 
 
 def _duplicate_lines(valid: DataFrame, stored: DataFrame) -> DataFrame:

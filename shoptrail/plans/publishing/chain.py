@@ -4,11 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.documents import to_messages
-from shoptrail.operators.revenue import revenue_table
+from shoptrail.operators.documents import as_message
 from shoptrail.plans.loading.documents import load_documents
 from shoptrail.plans.publishing.publisher import new_topic, run_publish_job, unpublished
-from shoptrail.plans.revenue.totals import new_target, open_totals, run_revenue_job
+from shoptrail.plans.revenue.totals import new_target, open_totals, run_revenue_job, topic_revenue
 from shoptrail.schemas import EVENT_FIELDS, RAW_DOCUMENT_FIELDS
 from shoptrail.settings import Settings
 from shoptrail.sources.datasets import EVENTS, RAW_DOCUMENTS, dataset_path, read_files
@@ -22,20 +21,21 @@ log = logging.getLogger(__name__)
 def run_chain_job(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load ``documents`` into ``collection``, publish that to ``topic``, and return the revenue in ``target``.
 
-    This collection keeps each document's text beside its columns, because a message must carry the
+    This collection keeps each document's message beside its columns, because a message must carry the
     types that were written: product ``"7"`` is not product ``7``. Every stage skips what an earlier
     run did, so the job can simply be started again after a stop.
     """
     settings.require("documents", "collection", "quarantine", "topic", "target")
-    collection = FolderTable(spark, settings.collection, EVENT_FIELDS | {"doc_json": "string"})
-    load_documents(read_files(spark, settings.documents, RAW_DOCUMENT_FIELDS), collection, settings.quarantine)
+    collection = FolderTable(spark, settings.collection, EVENT_FIELDS | {"msg_value": "binary"})
+    feed = read_files(spark, settings.documents, RAW_DOCUMENT_FIELDS)
+    load_documents(feed, collection, settings.quarantine, msg_value=as_message())
 
     topic = open_topic(spark, settings.topic)
-    pending = unpublished(collection.read().select("_id", "doc_json").where("doc_json IS NOT NULL"), topic)
-    log.info("Published %d records", topic.append(to_messages(pending)))
+    pending = unpublished(collection.read().select("_id", "msg_value").where("msg_value IS NOT NULL"), topic)
+    log.info("Published %d records", topic.append(pending))
 
     table = open_totals(spark, settings)
-    table.upsert(revenue_table(topic.read()))
+    table.upsert(*topic_revenue(topic))
     return table.read()
 
 

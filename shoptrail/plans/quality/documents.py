@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.json_values import elements, members, parse_object, type_name
+from shoptrail.functions.json_values import elements, members, type_name, with_object
 from shoptrail.operators.documents import distinct_lines, nested_faults, top_level_faults
 from shoptrail.sources.datasets import read_raw_documents
 from shoptrail.workspace import store
@@ -20,8 +20,7 @@ def type_profile(lines: DataFrame) -> DataFrame:
     A document stays one row while it is opened level by level, so that its paths can be counted
     once per document without a shuffle by document.
     """
-    parsed = lines.select("line_id", parse_object("doc_json", "map<string, variant>").alias("fields"))
-    documents = parsed.where("fields IS NOT NULL").selectExpr(
+    documents = with_object(lines, "fields", "doc_json").where("fields IS NOT NULL").selectExpr(
         "line_id",
         "CAST(array() AS array<struct<path string, value_type string>>) AS found",
         "transform(map_entries(fields), field -> named_struct('path', field.key, 'value', field.value)) AS unopened",

@@ -1,19 +1,23 @@
 """Checking, before a run, that the expected datasets exist and have rows."""
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from shoptrail.errors import MissingDatasetError
+from shoptrail.errors import MissingDatasetError, MissingSettingError
+from shoptrail.plans.revenue.totals import read_totals
 from shoptrail.settings import Settings
 from shoptrail.sources import datasets
+from shoptrail.sources.dumps import ARCHIVE_PREFIX, AUDIT_ONLY, Dumps, DumpScan, open_dumps
+from shoptrail.sources.event_collections import read_collection
 from shoptrail.sources.paths import StoragePath
+from shoptrail.sources.topics import open_topic
 
 log = logging.getLogger(__name__)
 
@@ -26,6 +30,9 @@ EXPECTED_DATASETS = (
     datasets.EVENT_ARCHIVE,
 )
 
+# Gives a dataset's records, or raises ``MissingDatasetError``.
+Reader = Callable[[], DataFrame]
+
 _LOG_LEVELS = {"missing": logging.ERROR, "empty": logging.WARNING, "ready": logging.INFO}
 
 
@@ -37,15 +44,16 @@ class Readiness(NamedTuple):
     row_count: int | None
 
 
-def check_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) -> list[Readiness]:
+def check_datasets(readers: Mapping[str, Reader]) -> list[Readiness]:
     """Count all datasets in one job. A missing one is logged as an error, and an empty one as a warning."""
-    paths = {name: datasets.dataset_path(data_dir, name) for name in names}
-    present = [name for name in names if StoragePath(spark, paths[name]).exists()]
-    no_columns = spark.read.schema(StructType())
-    tagged = [no_columns.parquet(paths[name]).select(F.lit(name).alias("name")) for name in present]
+    present = {}
+    for name, read in readers.items():
+        with suppress(MissingDatasetError):
+            present[name] = read()
+    tagged = [records.select(F.lit(name).alias("name")) for name, records in present.items()]
     counts = dict(reduce(DataFrame.union, tagged).groupBy("name").count().collect()) if tagged else {}
     report = []
-    for name in names:
+    for name in readers:
         count = counts.get(name, 0) if name in present else None
         status = "missing" if count is None else "ready" if count else "empty"
         log.log(_LOG_LEVELS[status], "Dataset %s is %s%s", name, status, f" with {count} rows" if count else "")
@@ -53,16 +61,57 @@ def check_datasets(spark: SparkSession, data_dir: str, names: Sequence[str]) ->
     return report
 
 
-def run_readiness_job(spark: SparkSession, settings: Settings, names: Sequence[str] = EXPECTED_DATASETS) -> None:
-    """Check the datasets in the folder ``data``, and fail once all are counted if any is missing."""
-    settings.require("data")
-    missing = [found.dataset for found in check_datasets(spark, settings.data, names) if found.status == "missing"]
-    if missing:
+def refuse_missing(report: Sequence[Readiness]) -> None:
+    """Fail, naming every dataset that is missing."""
+    if missing := [found.dataset for found in report if found.status == "missing"]:
         raise MissingDatasetError(f"Missing datasets: {', '.join(missing)}")
 
 
+def table_records(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each row of any Parquet dataset or table. None of its columns is read."""
+    return datasets.read_dataset(spark, path, {"_absent": "boolean"})
+
+
+def dump_records(dumps: Dumps) -> DataFrame:
+    """One row for each document of the intact files."""
+    return DumpScan(dumps, AUDIT_ONLY).intact_spans().select(F.explode(F.expr("array_repeat(0, int(span_documents))")))
+
+
+def run_readiness_job(spark: SparkSession, settings: Settings, names: Sequence[str] = EXPECTED_DATASETS) -> None:
+    """Check ``names`` in the folder ``data`` and any other location that is set. Fail at the end if any is missing."""
+    kinds = {
+        "documents": table_records,
+        "collection": read_collection,
+        "topic": _topic_records,
+        "target": lambda *_: read_totals(spark, settings),
+        "dumps": _dumped_records,
+    }
+    readers = _in_folder(spark, settings.data, names) if settings.data else {}
+    readers |= {kind: partial(read, spark, at) for kind, read in kinds.items() if (at := getattr(settings, kind))}
+    if not readers:
+        raise MissingSettingError(f"Missing settings: one of data, {', '.join(kinds)}")
+    refuse_missing(check_datasets(readers))
+
+
+def _in_folder(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, Reader]:
+    return {name: partial(table_records, spark, datasets.dataset_path(data_dir, name)) for name in names}
+
+
+def _topic_records(spark: SparkSession, location: str) -> DataFrame:
+    topic = open_topic(spark, location)
+    if not topic.exists():
+        raise MissingDatasetError("There is no such topic")
+    return topic.read()
+
+
+def _dumped_records(spark: SparkSession, location: str) -> DataFrame:
+    if not location.startswith(ARCHIVE_PREFIX) and not all(StoragePath(spark, at).exists() for at in location.split(",")):
+        raise MissingDatasetError(f"Not all of {location} exists")
+    return dump_records(open_dumps(spark, location))
+
+
 def dataset_readiness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a run, check that each expected dataset exists and has rows, and count them."""
-    columns = zip(*check_datasets(spark, data_dir, EXPECTED_DATASETS))
+    columns = zip(*check_datasets(_in_folder(spark, data_dir, EXPECTED_DATASETS)))
     schema = pa.schema(zip(Readiness._fields, [pa.string(), pa.string(), pa.int64()]))
     return spark.createDataFrame(pa.table(list(map(list, columns)), schema=schema))

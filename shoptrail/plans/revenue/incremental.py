@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.errors import MissingSettingError
+from shoptrail.errors import FolderInUseError, MissingSettingError
 from shoptrail.operators.revenue import exact_totals, in_cents, revenue_lines
 from shoptrail.plans.revenue.totals import new_target
 from shoptrail.schemas import REVENUE_TYPE, TOTAL_COLUMNS, TOTALS_FIELDS, ddl
@@ -70,6 +70,8 @@ def run_incremental_revenue_job(spark: SparkSession, settings: Settings, runs: i
     if settings.target.startswith("jdbc:"):
         raise MissingSettingError("An incremental load needs a folder as its target; stream into a database instead")
     topic, table = open_topic(spark, settings.topic), running_totals_table(spark, settings.target)
+    if table.progress().get("streamed"):
+        raise FolderInUseError(f"A stream keeps {settings.target} current, so adding to it would count messages twice")
     for ends in instalments(topic, runs, after=saved_offsets(table)):
         load_new_messages(topic, table, ends)
     return in_cents(_exact(table.read()))

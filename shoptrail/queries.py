@@ -31,7 +31,9 @@ from shoptrail.plans.publishing.publisher import publish_events, resume_publish
 from shoptrail.plans.quality.collection import field_completeness, remove_double_fired_events
 from shoptrail.plans.quality.documents import document_type_profile, document_violations, nested_violations
 from shoptrail.plans.quality.dumps import dump_file_audit, dump_rule_violations
+from shoptrail.plans.quality.inventory import storage_inventory
 from shoptrail.plans.quality.readiness import dataset_readiness_counts
+from shoptrail.plans.quality.repair import repair_dumps
 from shoptrail.plans.revenue.incremental import incremental_revenue_load
 from shoptrail.plans.revenue.lines import (
     checkout_cart_lines,
@@ -97,6 +99,8 @@ _ALL = (
     dump_file_audit,
     dump_rule_violations,
     dataset_readiness_counts,
+    storage_inventory,
+    repair_dumps,
     store_topic_reconciliation,
     topic_partition_health,
     approx_delivery_delay,

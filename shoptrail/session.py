@@ -1,4 +1,4 @@
-"""A Spark session for running the jobs. The library itself works with any session and changes no setting."""
+"""A Spark session for running the jobs. The library itself works with any session."""
 
 from collections.abc import Mapping
 

@@ -1,4 +1,6 @@
-"""The shop's datasets in a data folder, each a Parquet file or folder called ``NAME.parquet``."""
+"""The shop's datasets in a data folder, each Parquet files or a table of the jobs, called ``NAME.parquet``."""
+
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +15,15 @@ from shoptrail.schemas import (
     Fields,
     ddl,
 )
+from shoptrail.sources.files import no_rows
 from shoptrail.sources.paths import StoragePath
+from shoptrail.sources.tables import table_at
 
 EVENTS = "shop_events"
 RAW_DOCUMENTS = "raw_documents"
 MESSAGES = "topic_messages"
 DUMP_ARCHIVE = "dump_files"
+LEGACY_DUMPS = "legacy_dumps"
 STORED_TOTALS = "stored_totals"
 EVENT_ARCHIVE = "event_archive"
 
@@ -38,6 +43,18 @@ def read_files(spark: SparkSession, path: str, fields: Fields, file_format: str
         raise
 
 
+def read_dataset(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
+    """Some columns of plain Parquet files, or of the current rows of a table that a job keeps at ``path``."""
+    table = table_at(spark, path, fields)
+    return table.read().select(*fields) if table else read_files(spark, path, fields)
+
+
+def read_partitions(spark: SparkSession, path: str, fields: Fields, column: str, values: Collection) -> DataFrame:
+    """The partitions of a Parquet folder for some ``values``, as far as they exist. Other files are not even listed."""
+    folders = list(StoragePath(spark, path).matches(f"{column}={{{','.join(map(str, values))}}}"))
+    return spark.read.schema(ddl(fields)).parquet(*folders) if folders else no_rows(spark, fields)
+
+
 def read_files_if_any(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     """The Parquet files that a job has written so far, which is no rows before its first write."""
     return read_files(spark, path, fields) if StoragePath(spark, path).exists() else no_rows(spark, fields)
@@ -48,32 +65,26 @@ def follow_files(spark: SparkSession, path: str, fields: Fields, batch_bytes: in
     return spark.readStream.schema(ddl(fields)).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
-def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    columns = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in fields.items())
-    return spark.sql(f"SELECT {columns} WHERE false")
-
-
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored events, one row per ``_id``."""
-    return read_files(spark, dataset_path(data_dir, EVENTS), EVENT_FIELDS)
+    return read_dataset(spark, dataset_path(data_dir, EVENTS), EVENT_FIELDS)
 
 
 def read_raw_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON documents that were offered to the collection. A line may be delivered more than once."""
-    return read_files(spark, dataset_path(data_dir, RAW_DOCUMENTS), RAW_DOCUMENT_FIELDS)
+    return read_dataset(spark, dataset_path(data_dir, RAW_DOCUMENTS), RAW_DOCUMENT_FIELDS)
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages, one row per partition and offset."""
-    return read_files(spark, dataset_path(data_dir, MESSAGES), TOPIC_FIELDS)
+    return read_dataset(spark, dataset_path(data_dir, MESSAGES), TOPIC_FIELDS)
 
 
-def read_dump_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_dump_archive(spark: SparkSession, data_dir: str, name: str = DUMP_ARCHIVE) -> DataFrame:
     """BSON dumps of the collection, one row per file with its bytes."""
-    return read_files(spark, dataset_path(data_dir, DUMP_ARCHIVE), DUMP_ARCHIVE_FIELDS)
+    return read_dataset(spark, dataset_path(data_dir, name), DUMP_ARCHIVE_FIELDS)
 
 
 def read_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table as an earlier period left it."""
-    return read_files(spark, dataset_path(data_dir, STORED_TOTALS), TOTALS_FIELDS)
+    return read_dataset(spark, dataset_path(data_dir, STORED_TOTALS), TOTALS_FIELDS)

@@ -1,14 +1,18 @@
 """The event collection, wherever it is kept."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.operators.documents import to_events
 from shoptrail.schemas import EVENT_FIELDS, ddl
-from shoptrail.sources.datasets import read_files
+from shoptrail.sources.datasets import read_dataset, read_files
 from shoptrail.sources.tables import FolderTable
 
 _JSON_PREFIX = "json:"
 
+# How extended JSON may write an integer. It cannot occur inside a string, where quotes are escaped.
+_TAGGED_INTEGER = r'\{\s*"\$number(?:Int|Long)"\s*:\s*"(-?(?:0|[1-9][0-9]*))"\s*\}'
+
 
 def collection_table(spark: SparkSession, path: str) -> FolderTable:
     """A collection that the loading jobs can write to."""
@@ -21,7 +25,8 @@ def read_collection(spark: SparkSession, location: str) -> DataFrame:
     ``location`` is one of:
 
     - ``mongodb://HOST/DATABASE.NAME``, which needs the MongoDB connector for Spark;
-    - ``json:FOLDER``, a database export with one extended JSON document per line;
+    - ``json:FOLDER``, a database export with one extended JSON document per line, in which any
+      other line that is not blank fails the job that reads it;
     - a folder written by the loading jobs, or plain Parquet files.
 
     Files that do not exist raise ``MissingDatasetError``.
@@ -30,6 +35,6 @@ def read_collection(spark: SparkSession, location: str) -> DataFrame:
         return spark.read.format("mongodb").option("connection.uri", location).schema(ddl(EVENT_FIELDS)).load()
     if location.startswith(_JSON_PREFIX):
         lines = read_files(spark, location.removeprefix(_JSON_PREFIX), {"doc_json": "string"}, "text")
-        return to_events(lines)
-    table = collection_table(spark, location)
-    return table.read() if table.exists() else read_files(spark, location, EVENT_FIELDS)
+        filled = lines.where(F.col("doc_json").rlike(r"\S"))
+        return to_events(filled.select(F.regexp_replace("doc_json", _TAGGED_INTEGER, "$1").alias("doc_json")))
+    return read_dataset(spark, location, EVENT_FIELDS)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.errors import FolderInUseError
+from shoptrail.schemas import Fields
 from shoptrail.sources.paths import StoragePath
 
 _SUCCESS_MARKER = "_SUCCESS"
@@ -15,6 +16,12 @@ _WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _ISO_TIMESTAMPS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
+def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    columns = ", ".join(f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in fields.items())
+    return spark.sql(f"SELECT {columns} WHERE false")
+
+
 def write_counting(rows: DataFrame, save: Callable[[DataFrameWriter], None]) -> int:
     """Run a write and return how many rows it took, without computing them a second time."""
     observation = Observation()
@@ -58,6 +65,16 @@ def by_partition(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def append_partitioned(rows: DataFrame, path: str, column: str) -> None:
+    """Add rows to a Parquet folder that is divided by one column."""
+    by_partition(rows, [column]).write.parquet(path, mode="append", partitionBy=column)
+
+
+def partition_values(rows: DataFrame, column: str) -> list:
+    """The partitions that rows belong to, such as their days."""
+    return [value for (value,) in rows.select(column).distinct().collect()]
+
+
 def export_json(records: DataFrame, path: str) -> int:
     """Write one UTF-8 JSON object per row, without its null fields. No rows means no write at all."""
     return 0 if records.isEmpty() else write_folder(records, path, "json")

@@ -7,24 +7,22 @@ progress, so the data and the record of what it includes can never disagree.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.errors import FolderInUseError
 from shoptrail.schemas import Fields, ddl
-from shoptrail.sources.datasets import no_rows
-from shoptrail.sources.files import write_counting
+from shoptrail.sources.files import by_partition, no_rows, write_counting
 from shoptrail.sources.paths import StoragePath
 
 Progress = dict[str, Any]
 
 MAX_SEGMENTS = 32
 
-REMOVED = "_removed"
 _VERSION = "_version"
 
 
@@ -34,6 +32,7 @@ class _Commit:
     base: str | None = None
     segments: list[str] = field(default_factory=list)
     progress: Progress = field(default_factory=dict)
+    key: Fields = field(default_factory=dict)
 
     @property
     def parts(self) -> int:
@@ -46,6 +45,7 @@ class FolderTable:
     def __init__(self, spark: SparkSession, path: str, fields: Fields):
         self.spark = spark
         self.fields = dict(fields)
+        self.key: list[str] = []
         self._stored_fields = self.fields
         self._folder = StoragePath(spark, path)
         self._commits = self._folder / "_commits"
@@ -56,10 +56,14 @@ class FolderTable:
         return self._latest().version > 0
 
     def create_if_absent(self, copy_of: str | None = None) -> Self:
-        """Start the table, empty or as a copy of some Parquet data, which it shares and never changes."""
+        """Start the table, empty or as a copy of Parquet files or of a table, which it shares and never changes."""
         if not self.exists():
             self._claim_folder()
-            self._commit(_Commit(version=1, base=copy_of and StoragePath(self.spark, copy_of).url()))
+            if source := copy_of and table_at(self.spark, copy_of, {}):
+                shared = source._latest()
+                self._commit(_Commit(shared.version, shared.base, source._segment_urls(shared.segments)))
+            else:
+                self._commit(_Commit(version=1, base=copy_of and StoragePath(self.spark, copy_of).url()))
         return self
 
     def progress(self) -> Progress:
@@ -85,8 +89,13 @@ class FolderTable:
                 self._known = _Commit(**json.loads(StoragePath(self.spark, newest).read_text()))
         return self._known
 
+    def _segment_urls(self, segments: Sequence[str]) -> list[str]:
+        """A segment that is shared with another table is listed by its URL."""
+        own = self._folder.url()
+        return [segment if ":" in segment else f"{own}/{segment}" for segment in segments]
+
     def _scan(self, commit: _Commit) -> DataFrame:
-        paths = [f"{self._folder.path}/{segment}" for segment in commit.segments]
+        paths = self._segment_urls(commit.segments)
         if commit.base:
             paths.append(commit.base)
         if not paths:
@@ -98,11 +107,13 @@ class FolderTable:
             self._claim_folder()
         version = onto.version + 1
         segment = f"segment-{version:08d}-{uuid.uuid4().hex[:12]}"
-        stored = self._to_stored(rows, version)
-        written = write_counting(stored, lambda writer: writer.parquet(f"{self._folder.path}/{segment}"))
-        self._commit(_Commit(version, onto.base, [*onto.segments, segment], onto.progress | (progress or {})))
+        written, added = self._save(self._to_stored(rows, version), segment)
+        self._commit(_Commit(version, onto.base, onto.segments + added, onto.progress | (progress or {})))
         return written
 
+    def _save(self, rows: DataFrame, segment: str) -> tuple[int, list[str]]:
+        return write_counting(rows, lambda writer: writer.parquet(f"{self._folder.path}/{segment}")), [segment]
+
     def _to_stored(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._stored_fields.items()])
 
@@ -112,7 +123,7 @@ class FolderTable:
         self._commits.filesystem.mkdirs(self._commits.hadoop_path)
 
     def _commit(self, commit: _Commit) -> None:
-        text = json.dumps(asdict(commit))
+        text = json.dumps(asdict(commit) | {"key": {name: self.fields[name] for name in self.key}})
         self._commit_file(commit.version).create_text(text)
         self._known = _Commit(**json.loads(text))
 
@@ -120,6 +131,42 @@ class FolderTable:
         return self._commits / f"{version:012d}.json"
 
 
+class DailyTable(FolderTable):
+    """A table that is divided by day, so that a change rewrites only its own days.
+
+    Rows are written with a ``day``, counted from the epoch, beside their fields.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: Fields):
+        super().__init__(spark, path, fields)
+        self._stored_fields = self.fields | {"day": "bigint"}
+
+    def read(self) -> DataFrame:
+        return super().read().drop("day")
+
+    def days(self) -> set[int]:
+        """The days that have rows."""
+        return set(map(_day_of, self._latest().segments))
+
+    def read_days(self, days: Collection[int]) -> DataFrame:
+        """The rows of some days, with their ``day``."""
+        return self._scan(_Commit(segments=[part for part in self._latest().segments if _day_of(part) in days]))
+
+    def replace_days(self, rows: DataFrame, days: Collection[int], progress: Progress | None = None) -> int:
+        """Make ``rows`` the whole content of these days."""
+        others = [part for part in self._latest().segments if _day_of(part) not in days]
+        return self._write(rows, replace(self._latest(), segments=others), progress)
+
+    def _save(self, rows: DataFrame, segment: str) -> tuple[int, list[str]]:
+        folder, divided = self._folder / segment, by_partition(rows.withColumn("on_day", F.col("day")), ["on_day"])
+        written = write_counting(divided, lambda writer: writer.parquet(folder.path, partitionBy="on_day"))
+        return written, [f"{segment}/on_day={_day_of(part)}" for part in folder.matches("on_day=*")]
+
+
+def _day_of(part: str) -> int:
+    return int(part.rpartition("=")[2])
+
+
 class KeyedTable(FolderTable):
     """A table with one row per key, in which an upsert costs only as much as the rows that it changes.
 
@@ -133,23 +180,18 @@ class KeyedTable(FolderTable):
         super().__init__(spark, path, fields)
         self.key = list(key)
         self._max_segments = max_segments
-        self._stored_fields = self.fields | {_VERSION: "bigint", REMOVED: "boolean"}
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows.
+        self._stored_fields = self.fields | {_VERSION: "bigint"}
 
-        ``where`` is pushed down to the files, before each key's newest row is chosen. Once it holds
-        for a key, it must therefore also hold for that key's later rows and for its removal.
-        """
+    def read(self) -> DataFrame:
         commit = self._latest()
-        rows = self._scan(commit) if where is None else self._scan(commit).where(where)
+        rows = self._scan(commit)
         if commit.parts > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_VERSION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(f"{REMOVED} IS NOT TRUE").select(*self.fields)
+        return rows.select(*self.fields)
 
     def upsert(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        """Insert or replace one row per key. Rows with a true ``_removed`` column delete their key."""
+        """Insert or replace one row per key."""
         commit = self._latest()
         written = self._write(rows, commit, progress)
         if commit.parts >= self._max_segments:
@@ -157,5 +199,13 @@ class KeyedTable(FolderTable):
         return written
 
     def _to_stored(self, rows: DataFrame, version: int) -> DataFrame:
-        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        return super()._to_stored(rows.withColumns({_VERSION: F.lit(version), REMOVED: removed}), version)
+        return super()._to_stored(rows.withColumn(_VERSION, F.lit(version)), version)
+
+
+def table_at(spark: SparkSession, path: str, fields: Fields) -> FolderTable | None:
+    """The table that some job keeps at ``path``, opened for reading at least ``fields``. None if there is none."""
+    table = FolderTable(spark, path, fields)
+    if not table.exists():
+        return None
+    key = table._latest().key
+    return KeyedTable(spark, path, {**fields, **key}, list(key)) if key else table

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from urllib.parse import parse_qsl, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from shoptrail.schemas import TOPIC_FIELDS, TOPIC_NAME
 from shoptrail.sources.datasets import follow_files, read_files, read_files_if_any
 from shoptrail.sources.files import write_counting
 from shoptrail.sources.paths import StoragePath
+from shoptrail.workspace import store
 
 # The highest offset reached in each partition. A topic has a fixed number of partitions.
 Offsets = Mapping[int, int]
@@ -130,6 +133,13 @@ class KafkaTopic(Topic):
         self._options = {"kafka.bootstrap.servers": servers, **options}
 
     def exists(self) -> bool:
+        """The connector can only find out by trying to read."""
+        try:
+            self._scan({}).isEmpty()
+        except (Py4JJavaError, PySparkException) as error:
+            if "UnknownTopicOrPartition" in str(error):
+                return False
+            raise
         return True
 
     def reader_options(self, after: Offsets) -> dict[str, str]:
@@ -146,11 +156,15 @@ class KafkaTopic(Topic):
         return from_kafka_records(self.spark.readStream.load(format="kafka", **options))
 
     def append(self, messages: DataFrame) -> int:
-        """The connector reports no count, so the messages are counted first. A retried task may send some twice."""
-        count = messages.count()
+        """The connector reports no count, so the messages are counted as they are stored, and sent from there.
+
+        A retried task may send some twice.
+        """
+        records = store(to_kafka_records(messages), "kafka-records")
         options = {"topic": self.name, "kafka.acks": "all", **self._options}
-        to_kafka_records(messages).write.save(format="kafka", mode="append", **options)
-        return count
+        records.rows.write.save(format="kafka", mode="append", **options)
+        records.discard()
+        return records.size
 
     def _scan(self, after: Offsets) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options(after)))

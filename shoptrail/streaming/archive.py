@@ -1,7 +1,5 @@
 """Archiving the topic into an event table by day, with each resent message only once."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,12 +8,11 @@ from shoptrail.functions.events import cart_units
 from shoptrail.functions.text import fingerprint
 from shoptrail.functions.times import is_epoch_seconds, utc_date
 from shoptrail.operators.messages import decode_messages
-from shoptrail.schemas import MESSAGE_FIELDS, ddl
-from shoptrail.sources.datasets import no_rows
-from shoptrail.sources.files import by_partition
-from shoptrail.sources.paths import StoragePath
+from shoptrail.schemas import MESSAGE_FIELDS
+from shoptrail.sources.datasets import read_partitions
+from shoptrail.sources.files import append_partitioned, partition_values
 from shoptrail.streaming.runner import Run, replay_messages
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import new_folder, store
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:
@@ -37,19 +34,13 @@ def start_event_archive(messages: DataFrame, archive: str, run: Run) -> Streamin
 
 
 def archive_new_events(messages: DataFrame, archive: str) -> None:
-    """One batch of the archive. Dropping copies and comparing with the archive share one shuffle."""
-    timed = decode_messages(messages, ["time_stamp"]).where(is_epoch_seconds())
-    [days] = timed.agg(F.collect_set(utc_date("time_stamp"))).first()
-    known = _fingerprints(messages.sparkSession, archive, days)
-    new = archive_rows(messages).dropDuplicates(["fingerprint"]).join(known, "fingerprint", "left_anti")
-    by_partition(new, ["event_date"]).write.parquet(archive, mode="append", partitionBy="event_date")
-
-
-def _fingerprints(spark: SparkSession, archive: str, days: list[date]) -> DataFrame:
-    """What the archive holds for these days. The files of other days are not even listed."""
-    fields = {"fingerprint": "binary"}
-    folders = list(StoragePath(spark, archive).matches(f"event_date={{{','.join(map(str, days))}}}"))
-    return spark.read.schema(ddl(fields)).parquet(*folders) if folders else no_rows(spark, fields)
+    """One batch of the archive, parsed once. Dropping copies and comparing with the archive share one shuffle."""
+    events = store(archive_rows(messages), "decoded-batch")
+    days = partition_values(events.rows, "event_date")
+    known = read_partitions(messages.sparkSession, archive, {"fingerprint": "binary"}, "event_date", days)
+    new = events.rows.dropDuplicates(["fingerprint"]).join(known, "fingerprint", "left_anti")
+    append_partitioned(new, archive, "event_date")
+    events.discard()
 
 
 def stream_deduplicated_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Matching cart additions to the orders that follow them, whichever of the two arrives first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import is_order, positioned
-from shoptrail.functions.times import HOUR, period_no
+from shoptrail.functions.times import DAY, HOUR, period_no
+from shoptrail.operators.keys import replace_by_key
 from shoptrail.operators.orders import product_actions
 from shoptrail.operators.temporal import first_following
 from shoptrail.schemas import EventType
-from shoptrail.sources.tables import KeyedTable
+from shoptrail.sources.datasets import read_partitions
+from shoptrail.sources.files import append_partitioned, partition_values
+from shoptrail.sources.tables import DailyTable
 from shoptrail.streaming.runner import Run, replay_events
 from shoptrail.workspace import new_folder, store
 
@@ -25,21 +28,22 @@ _ACTION_FIELDS = {
 }
 
 
-def matches_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per cart addition."""
+def matches_table(spark: SparkSession, path: str) -> DailyTable:
+    """One row per cart addition, under its day."""
     fields = {"add_id": "string", **dict.fromkeys(_PAIR, "string"), "order_id": "string", "seconds_to_order": "bigint"}
-    return KeyedTable(spark, path, fields, ["add_id"])
+    return DailyTable(spark, path, fields)
 
 
-def start_cart_matching(events: DataFrame, table: KeyedTable, run: Run, within: int = HOUR) -> StreamingQuery:
+def start_cart_matching(events: DataFrame, table: DailyTable, run: Run, within: int = HOUR) -> StreamingQuery:
     """Keep each addition's first order of its product by its device ``within`` seconds, or nulls while it has none.
 
     A join of two streams would either drop late events or list every pair. Instead, additions and
     ordered products are logged beside the checkpoint by cell of time, an order also in the cell
     before its own. A cell then holds all that its additions can match, and a batch redoes just the
-    cells that it touches.
+    cells that it touches, reading and rewriting only their days. A batch that comes again logs its
+    actions twice, which changes no match.
     """
-    history = KeyedTable(events.sparkSession, f"{run.checkpoint}/actions", _ACTION_FIELDS, [*_CELL, "_id"])
+    history = f"{run.checkpoint}/actions"
     own_cell = period_no("time_stamp", within)
     cells = F.when(is_order(), F.array(own_cell - 1, own_cell)).otherwise(F.array(own_cell))
     actions = product_actions(events, EventType.CART_ADDITION, EventType.ORDER).select(
@@ -47,26 +51,35 @@ def start_cart_matching(events: DataFrame, table: KeyedTable, run: Run, within:
     )
 
     def write_batch(batch: DataFrame, _: int) -> None:
-        new = store(batch, "cart-actions", earliest=F.min("cell"), latest=F.max("cell"))
+        new = store(batch.withColumn("day", _day_of(F.col("cell"), within)), "cart-actions")
         if new.size:
-            history.upsert(new.rows)
-            nearby = history.read(where=F.col("cell").between(new.measures["earliest"], new.measures["latest"]))
+            days = partition_values(new.rows, "day")
+            append_partitioned(new.rows, history, "day")
+            nearby = read_partitions(batch.sparkSession, history, _ACTION_FIELDS, "day", days)
             touched = store(nearby.join(new.rows.select(_CELL).distinct(), _CELL, "left_semi"), "touched-cells")
-            table.upsert(_matches(touched.rows, within))
-            touched.discard()
+            matches = store(_matches(touched.rows, within), "matches", replaces=touched)
+            if days := partition_values(matches.rows, "day"):
+                table.replace_days(replace_by_key(table.read_days(days), matches.rows, "add_id"), days)
+            matches.discard()
         new.discard()
 
     return run.start(actions, write_batch)
 
 
+def _day_of(cell: Column, within: int) -> Column:
+    return period_no(cell * within, DAY)
+
+
 def _matches(actions: DataFrame, within: int) -> DataFrame:
-    additions = actions.where("NOT is_order").select(*_PAIR, "time_stamp", "_id")
+    day = _day_of(F.col("cell"), within).alias("day")
+    additions = actions.where("NOT is_order").select(*_PAIR, "time_stamp", "_id", day).distinct()
     orders = actions.where("is_order").select(*_PAIR, "time_stamp", positioned().alias("first_order"))
     return first_following(additions, orders, _PAIR, within).selectExpr(
         "_id AS add_id",
         *_PAIR,
         "first_order._id AS order_id",
         "first_order.time_stamp - time_stamp AS seconds_to_order",
+        "day",
     )
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import is_order, is_tracked, latest_known
+from shoptrail.functions.times import DAY, period_no
 from shoptrail.operators.sessions import SESSION_GAP, in_slots, merge_spans, summarize_slots
-from shoptrail.sources.tables import REMOVED, KeyedTable
+from shoptrail.sources.files import partition_values
+from shoptrail.sources.tables import DailyTable, KeyedTable
 from shoptrail.streaming.runner import Run, replay_events
 from shoptrail.workspace import new_folder, store
 
@@ -16,18 +18,17 @@ _SESSION_INPUT = ("device_id", "time_stamp", "collection")
 _COUNTS = {"event_count": "bigint", "order_count": "bigint"}
 
 
-def sessions_table(spark: SparkSession, path: str) -> KeyedTable:
-    """One row per device and session start."""
-    fields = {"device_id": "string", "start_time": "bigint", "end_time": "bigint", **_COUNTS}
-    return KeyedTable(spark, path, fields, ["device_id", "start_time"])
+def sessions_table(spark: SparkSession, path: str) -> DailyTable:
+    """One row per session, under the day on which it ends."""
+    return DailyTable(spark, path, {"device_id": "string", "start_time": "bigint", "end_time": "bigint", **_COUNTS})
 
 
-def start_device_sessions(events: DataFrame, table: KeyedTable, run: Run, gap: int = SESSION_GAP) -> StreamingQuery:
+def start_device_sessions(events: DataFrame, table: DailyTable, run: Run, gap: int = SESSION_GAP) -> StreamingQuery:
     """Extend and unite the stored sessions with each batch's events.
 
-    Any session may yet be reopened by a late event, so the table itself is the state. A batch reads
-    only its own devices' sessions that end late enough to be reached. The table records the last
-    batch with its rows, and skips that batch should it come again.
+    Any session may yet be reopened by a late event, so the table itself is the state. A batch reads only
+    the days that it can reach, and rewrites only those on which a session changes. The table records the
+    last batch with its rows, and skips that batch should it come again.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -36,26 +37,29 @@ def start_device_sessions(events: DataFrame, table: KeyedTable, run: Run, gap: i
         counts = [F.count("*").alias("event_count"), F.count_if(is_order()).alias("order_count")]
         new = store(summarize_slots(in_slots(batch, gap), *counts).drop("slot"), "slots", earliest=F.min("start_time"))
         if new.size:
-            in_reach = table.read(where=F.col("end_time") >= new.measures["earliest"] - gap)
+            in_reach = table.read_days([day for day in table.days() if day >= (new.measures["earliest"] - gap) // DAY])
             stored = in_reach.join(new.rows.select("device_id").distinct(), "device_id", "left_semi")
-            table.upsert(_session_changes(stored, new.rows, gap), {run.checkpoint: batch_id})
+            changed = store(_changed_sessions(stored, new.rows, gap), "changed-sessions")
+            sessions, replaced = changed.rows.drop("replaced"), changed.rows.select("device_id", F.inline("replaced"))
+            days = partition_values(sessions.select("day").union(replaced.select("day")), "day")
+            kept = table.read_days(days).join(replaced, ["device_id", "start_time"], "left_anti")
+            table.replace_days(kept.unionByName(sessions), days, {run.checkpoint: batch_id})
+            changed.discard()
         new.discard()
 
     return run.start(events.select(*_SESSION_INPUT), write_batch)
 
 
-def _session_changes(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
-    """The sessions that have new activity, and a removal for each stored one that now starts earlier."""
-    spans = stored.withColumn("stored_start", F.col("start_time")).unionByName(new, allowMissingColumns=True)
+def _changed_sessions(stored: DataFrame, new: DataFrame, gap: int) -> DataFrame:
+    """The sessions that have new activity, each with the stored ones that it has ``replaced``."""
     merged = merge_spans(
-        spans,
+        stored.unionByName(new, allowMissingColumns=True),
         *[F.sum(name).alias(name) for name in _COUNTS],
-        F.collect_list("stored_start").alias("stored_starts"),
-        F.bool_or(F.isnull("stored_start")).alias("has_news"),
+        F.collect_list(F.when(F.isnotnull("day"), F.struct("start_time", "day"))).alias("replaced"),
+        F.bool_or(F.isnull("day")).alias("has_news"),
         gap=gap,
     )
-    keys = merged.where("has_news").withColumn("key", F.expr("explode(array_union(array(start_time), stored_starts))"))
-    return keys.selectExpr("device_id", f"key != start_time AS {REMOVED}", "key AS start_time", "end_time", *_COUNTS)
+    return merged.where("has_news").drop("has_news", "session_no").withColumn("day", period_no("end_time", DAY))
 
 
 def profiles_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,41 +1,59 @@
 """Validating raw documents as they arrive: the valid ones go to the topic, the rest into quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.documents import check_documents, is_valid, to_messages
+from shoptrail.operators.documents import as_message, check_documents, is_valid
 from shoptrail.plans.publishing.publisher import message_overview
 from shoptrail.schemas import RAW_DOCUMENT_FIELDS, TOPIC_NAME
-from shoptrail.sources.datasets import RAW_DOCUMENTS, dataset_path, read_files_if_any
+from shoptrail.sources.datasets import RAW_DOCUMENTS, dataset_path, read_files_if_any, read_partitions
+from shoptrail.sources.files import append_partitioned
 from shoptrail.sources.topics import FolderTopic, Topic
 from shoptrail.streaming.runner import Run, replay
 from shoptrail.workspace import new_folder, store
 
 QUARANTINE_FIELDS = RAW_DOCUMENT_FIELDS | {"status": "string"}
 
+# The ledger of handled lines is divided into this many shelves, each for ranges of 2 ** 20 line numbers.
+_SHELF = "pmod(shiftright(line_id, 20), 1024)"
+
 
 def start_document_publisher(feed: DataFrame, topic: Topic, quarantine: str, run: Run) -> StreamingQuery:
-    """Handle each line once, however often it is delivered. The stream's state holds only line numbers.
+    """Handle each line once, however often it is delivered.
+
+    A copy may come at any time, so the stream holds no state. The numbers of handled lines are kept in a ledger
+    beside the checkpoint, of which a batch reads only its own range. Copies within a batch collapse in each task
+    before the shuffle.
 
     Only the first batch after a start can have been written before, wholly or in part. That batch
     alone is compared with the line numbers that the topic and the quarantine already have.
     """
-    may_be_repeat = True
+    ledger, may_be_repeat = f"{run.checkpoint}/handled", True
 
     def write_batch(lines: DataFrame, _: int) -> None:
         nonlocal may_be_repeat
-        batch = store(check_documents(lines), "checked-lines")
+        batch = store(check_documents(_unhandled(lines, ledger), msg_value=as_message()), "checked-lines")
         accepted, rejected = batch.rows.where(is_valid()), batch.rows.where(~is_valid())
         if may_be_repeat:
             quarantined = read_files_if_any(lines.sparkSession, quarantine, QUARANTINE_FIELDS)
             rejected = rejected.join(quarantined, "line_id", "left_anti")
             accepted = accepted.join(topic.read(), "line_id", "left_anti") if topic.exists() else accepted
-        topic.append(to_messages(accepted, "line_id"))
+        topic.append(accepted.select("line_id", "msg_value"))
         rejected.select(*QUARANTINE_FIELDS).write.parquet(quarantine, mode="append")
+        append_partitioned(batch.rows.selectExpr("line_id", f"{_SHELF} AS shelf"), ledger, "shelf")
         batch.discard()
         may_be_repeat = False
 
-    return run.start(feed.dropDuplicates(["line_id"]), write_batch)
+    return run.start(feed, write_batch)
+
+
+def _unhandled(lines: DataFrame, ledger: str) -> DataFrame:
+    lowest, highest, shelves = lines.agg(F.min("line_id"), F.max("line_id"), F.collect_set(F.expr(_SHELF))).first()
+    handled = read_partitions(lines.sparkSession, ledger, {"line_id": "bigint"}, "shelf", shelves)
+    nearby = handled.where(F.col("line_id").between(lowest, highest)).selectExpr("line_id", "true AS handled")
+    # An anti-join would be moved below the collapsing, and would take all copies of a line to one task.
+    return lines.distinct().join(nearby, "line_id", "left").where("handled IS NULL").drop("handled")
 
 
 def stream_publish_documents(spark: SparkSession, data_dir: str) -> DataFrame:

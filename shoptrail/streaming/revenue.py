@@ -23,7 +23,7 @@ def start_revenue_totals(messages: DataFrame, table: TotalsTable, run: Run) -> S
     increments, so writing a batch twice does no harm.
     """
     totals = in_cents(exact_totals(revenue_lines(messages)))
-    return run.start(totals, lambda changed, _: table.upsert(changed))
+    return run.start(totals, lambda changed, _: table.upsert(changed, {"streamed": True}))
 
 
 def stream_revenue_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.skew import estimated_bytes
 from shoptrail.schemas import EVENT_FIELDS, TOPIC_FIELDS, Fields, ddl
-from shoptrail.sources.datasets import EVENTS, MESSAGES, dataset_path, read_files
+from shoptrail.sources.datasets import EVENTS, MESSAGES, dataset_path, read_dataset, read_files
+from shoptrail.sources.tables import table_at
 from shoptrail.workspace import new_folder
 
 REPLAY_BATCHES = 3
@@ -39,11 +40,11 @@ class Run:
 def replay(spark: SparkSession, path: str, fields: Fields, batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a Parquet dataset as a stream of at least ``batches`` batches, if it has that many rows.
 
-    The files are streamed where they lie. Only a dataset with too few of them is first cut into more.
+    Plain files are streamed where they lie. A table, or a dataset with too few files, is first written out.
     """
-    rows = read_files(spark, path, fields)
+    rows = read_dataset(spark, path, fields)
     files = len(rows.inputFiles())
-    if files < batches:
+    if files < batches or table_at(spark, path, fields):
         path = new_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows.count(), batches)).parquet(path)
         files = len(read_files(spark, path, fields).inputFiles())

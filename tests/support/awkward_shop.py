@@ -140,7 +140,7 @@ def _messages(chance, events):
     for event in chance.choices(events, k=1200) + [next(e for e in events if e["cart_products"])] * 40:
         document = {name: value for name, value in _as_document(event).items() if name in MESSAGE_FIELDS}
         if chance.random() < 0.3:
-            document = _spoiled(chance, document, [value for value in JSON_VALUES if value not in (2.0, 2**63)])
+            document = _spoiled(chance, document, [value for value in JSON_VALUES if value != 2**63])
         text = json.dumps(document, ensure_ascii=chance.random() < 0.8, indent=chance.choice([None, None, 1]))
         text = chance.choice([text] * 30 + [text[:-1], f"\n{text} ", text.replace("t_s", "t\\u005Fs")])
         payloads.append(text.encode())

@@ -39,6 +39,7 @@ SCHEMAS = {
     ),
     "stored_totals": pa.schema({"product_id": pa.int64()} | dict.fromkeys(TOTAL_COLUMNS, pa.decimal128(18, 2))),
 }
+SCHEMAS["legacy_dumps"] = SCHEMAS["dump_files"]
 
 _serial = count(1)
 

@@ -2,23 +2,28 @@
 
 import json
 import struct
+import sys
 from collections import Counter
 from datetime import datetime
+from hashlib import sha256
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shoptrail.functions.rules import EVENT_RULES
 from shoptrail.plans.exports.dumps import dumps_to_json, export_behaviour_from_dumps, run_dump_export_job
 from shoptrail.plans.loading.dumps import restore_dumps_into_store, run_restore_job
 from shoptrail.plans.quality.dumps import dump_file_audit, dump_rule_violations
+from shoptrail.plans.quality.repair import repair, repair_dumps
 from shoptrail.schemas import BEHAVIOUR_SCALARS
 from shoptrail.settings import Settings
-from shoptrail.sources import dump_tasks
+from shoptrail.sources import dump_tasks, dumps
 from shoptrail.sources.bson import iso_date, read_document
 from shoptrail.sources.datasets import read_dump_archive
-from shoptrail.sources.dumps import READABLE_JSON, DumpScan, archived_dumps, stored_dumps, unpack_archive
+from shoptrail.sources.dumps import READABLE_JSON, DumpScan, archived_dumps, open_dumps, stored_dumps, unpack_archive
 from shoptrail.sources.event_collections import read_collection
 from tests.support.bson_files import Long, ObjectId, Raw, decode, encode, is_intact, readable, type_of
 from tests.support.results import in_order, json_lines, records, rows, without_nulls
@@ -69,15 +74,15 @@ def expected_places(files):
     )
 
 
-def assert_reads_like_one_pass(dumps, files):
-    scan = DumpScan(dumps, READABLE_JSON)
+def assert_reads_like_one_pass(source, files):
+    scan = DumpScan(source, READABLE_JSON)
     assert rows(scan.audit().drop("file_path")) == expected_audit(files)
     places = scan.salvaged_documents().select("file_id", "doc_no", "byte_offset", "byte_length")
     assert rows(places) == expected_places(files)
 
 
 @settings(max_examples=2000, database=None, derandomize=True)
-@given(st.integers(0, len(encode(SAMPLE)) - 1), st.sampled_from([0, 1, 2, 3, 4, 0x20, 0x80, 0xFE]))
+@given(st.integers(0, len(encode(SAMPLE)) - 1), st.sampled_from([*range(0x15), 0x20, 0x7F, 0x80, 0xFE, 0xFF]))
 def test_a_changed_byte_is_damage_exactly_if_the_sequential_reader_says_so(at, byte):
     data = bytearray(encode(SAMPLE))
     data[at] = byte
@@ -101,6 +106,70 @@ def test_types_that_events_do_not_use_are_no_damage():
     }
 
 
+def test_deprecated_types_and_any_depth_are_no_damage():
+    text, scope = struct.pack("<i", 2) + b"x\0", encode({"a": 1})
+    scoped = struct.pack("<i", 4 + len(text + scope)) + text + scope
+    data = encode({"pointer": Raw(0x0C, text + bytes(12)), "code": Raw(0x0F, scoped), "last": 1})
+    assert read_document(data, 0, dump_tasks.readable)[0] == {
+        "pointer": {"$dbPointer": {"$ref": "x", "$id": "00" * 12}},
+        "code": {"$code": "x", "$scope": {"a": 1}},
+        "last": 1,
+    }
+    for _ in range(5000):
+        data = encode({"deep": Raw(0x03, data), "n": 1})
+    assert read_document(data, 0, dump_tasks.readable)[1] == len(data)
+
+
+def test_unwanted_fields_are_checked_but_not_built():
+    convert, data = mock.Mock(), encode(SAMPLE | {"wanted": {"a": [1]}})
+    assert read_document(data, 0, convert, {"wanted"}) == ({"wanted": {"a": [1]}}, len(data))
+    assert read_document(data.replace(b"x\0", b"\xff\0"), 0, convert, {"wanted"}) is None
+    convert.assert_not_called()
+
+
+def test_an_archive_is_read_once_and_only_its_large_files_move(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content, "binary")
+    archive = frame(spark, "dump_files", [dump(1, encode({})), dump(2, encode(*[{}] * 9)), dump(3, None)])
+    with mock.patch.object(dumps, "_spread", wraps=dumps._spread) as spread:
+        scan = DumpScan(archived_dumps(archive.withColumn("content", counted("content")), span_bytes=20), READABLE_JSON)
+        assert (scan.audit().count(), scan.intact_documents().count(), reads.value) == (3, 10, 3)
+    assert [rows(call.args[0].select("file_id").distinct()) for call in spread.call_args_list] == [[(2,)]]
+
+
+def repaired(file):
+    content, kept, dropped, at = file["content"] or b"", [], 0, 0
+    while 5 <= (length := int.from_bytes(content[at : at + 4], "little", signed=True)) <= len(content) - at:
+        piece, at = content[at : at + length], at + length
+        if is_intact(piece):
+            kept.append(piece)
+        else:
+            dropped += 1
+    whole = b"".join(kept)
+    return file["file_id"], len(kept), dropped, len(content) - len(whole), sha256(whole).hexdigest() if kept else None
+
+
+def test_repair_keeps_exactly_the_well_formed_pieces(spark, small_shop, request):
+    request.addfinalizer(lambda limit=sys.getrecursionlimit(): sys.setrecursionlimit(limit))
+    sys.setrecursionlimit(5000)
+    expected = [(name, *repaired(file)) for name in ("dump_files", "legacy_dumps") for file in stored_rows(small_shop, name)]
+    assert rows(repair_dumps(spark, small_shop)) == in_order(expected)
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_repair_loses_no_byte_and_needs_no_second_pass(spark, awkward_shop, tmp_path, stored):
+    archive, files = read_dump_archive(spark, awkward_shop), stored_rows(awkward_shop, "dump_files")
+    damaged = stored_dumps(unpack_archive(archive, f"{tmp_path}/d"), 1500) if stored else archived_dumps(archive, 900)
+    assert rows(repair(damaged, f"{tmp_path}/once", f"{tmp_path}/rejects")) == list(map(repaired, files))
+    left = {file["file_id"]: bytearray(file["content"] or b"") for file in files}
+    for file_id, _, offset, lost in reversed(rows(spark.read.parquet(f"{tmp_path}/rejects/bytes"))):
+        assert left[file_id][offset : offset + len(lost)] == lost
+        del left[file_id][offset : offset + len(lost)]
+    again = repair(open_dumps(spark, f"archive:{tmp_path}/once"), f"{tmp_path}/twice", f"{tmp_path}/none")
+    assert rows(again) == [repaired(dump(file_id, bytes(content))) for file_id, content in left.items() if content]
+    assert again.where("lost_bytes > 0").isEmpty() and len(json_lines(tmp_path / "rejects/files")) == 1
+
+
 def test_dates_have_a_fraction_only_if_they_need_one():
     assert [iso_date(millis) for millis in (0, 1500, -1)] == [
         "1970-01-01T00:00:00",
@@ -157,8 +226,8 @@ def test_restore_takes_the_latest_valid_version_of_each_missing_event(spark, sho
 
 
 def test_spans_of_one_document_read_like_one_pass(spark, awkward_shop):
-    dumps = archived_dumps(read_dump_archive(spark, awkward_shop), span_bytes=1)
-    assert_reads_like_one_pass(dumps, stored_rows(awkward_shop, "dump_files"))
+    source = archived_dumps(read_dump_archive(spark, awkward_shop), span_bytes=1)
+    assert_reads_like_one_pass(source, stored_rows(awkward_shop, "dump_files"))
 
 
 @pytest.mark.parametrize("block_bytes", [97, 1500])

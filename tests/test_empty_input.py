@@ -4,8 +4,10 @@ import pytest
 
 from shoptrail.queries import QUERIES
 
+ABOUT_DATASETS = ("dataset_readiness_counts", "storage_inventory")
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name != "dataset_readiness_counts"])
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in ABOUT_DATASETS])
 @pytest.mark.parametrize("shop", ["empty_shop"], indirect=True)
 def test_no_input_gives_no_rows(result):
     _, found = result

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from shoptrail.operators.documents import check_documents, nested_faults, top_level_faults
@@ -114,6 +115,16 @@ def test_a_database_export_in_json_is_a_collection(spark, tmp_path):
     assert without_nulls(events) == [event(_id="ab" * 12, time_stamp=5, show_recommendation="true")]
 
 
+def test_a_json_collection_loses_no_line_and_no_tagged_number(spark, tmp_path):
+    document = order(item({"$numberInt": "7"}, {"$numberInt": "2"}), _id="a", time_stamp={"$numberInt": "5"})
+    (tmp_path / "events.json").write_text(json.dumps(document | {"ip": '{"$numberInt": "1"}'}))
+    expected = order(item("7", 2), _id="a", time_stamp=5, ip='{"$numberInt": "1"}')
+    assert without_nulls(records(read_collection(spark, f"json:{tmp_path}"))) == [expected]
+    (tmp_path / "indented.json").write_text(json.dumps([document], indent=2))
+    with pytest.raises(PySparkException, match="not one whole JSON object"):
+        read_collection(spark, f"json:{tmp_path}").count()
+
+
 def test_a_mongodb_location_is_read_through_the_connector_under_the_declared_schema(spark):
     class EchoReader(DataSourceReader):
         def __init__(self, uri, names):

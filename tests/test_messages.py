@@ -5,7 +5,7 @@ import json
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.operators.documents import parse_documents
+from shoptrail.operators.documents import check_documents, parse_documents
 from shoptrail.operators.messages import decode_event_type, decode_messages, encode_events
 from shoptrail.schemas import MESSAGE_FIELDS
 from tests.support.results import records, rows
@@ -31,7 +31,7 @@ def typed(value, shape):
 
 def loosely(shape):
     """JSON values that mostly, but not always, have a shape."""
-    anything = st.sampled_from([None, True, 1.5, "7", "", 2**31, 2**63, -1, [], [7], {}, {"k": 1}])
+    anything = st.sampled_from([None, True, 1.5, 2.0, 100.0, "7", "", 2**31, 2**63, -1, [], [7], {}, {"k": 1}])
     if shape is str:
         fitting = st.text(max_size=5)
     elif isinstance(shape, int):
@@ -81,6 +81,23 @@ def test_only_whole_json_objects_are_documents(spark):
     assert [text for text, parsed in verdicts if parsed != is_object(text)] == []
 
 
+def test_text_cannot_close_or_extend_the_parsers_envelope(spark):
+    tails = ['],"x":[1', '],"closed":true} junk', ",null]} junk", ',null],"x":[1', f",{SAMPLE}", f",{SAMPLE}]}}", "]}"]
+    texts = [SAMPLE + tail for tail in tails] + [f'1],"values":[{SAMPLE}']
+    messages = frame(spark, "topic_messages", [message(text.encode()) for text in texts])
+    lines = frame(spark, "raw_documents", [line(number, text) for number, text in enumerate(texts)])
+    assert rows(decode_messages(messages).select("decodable").distinct()) == [(False,)]
+    assert rows(check_documents(lines).select("status").distinct()) == [("malformed",)]
+
+
+def test_repeated_names_and_whole_fractions_survive(spark):
+    text = json.dumps(order(item(7, note=1))).replace('"note": 1', '"note": 1, "note": {"a": 1, "a": 2}, "amount": 3')
+    assert rows(check_documents(frame(spark, "raw_documents", [line(1, text)])).select("status")) == [("valid",)]
+    mistyped = text.replace('"$"', "2.0").replace('"time_stamp": ', '"time_stamp": "x", "was": ')
+    decoded = decode_messages(frame(spark, "topic_messages", [message(text.encode()), message(mistyped.encode())]))
+    assert rows(decoded.selectExpr("inline(cart_products)")) == [(7, 3, "10.00", "$"), (7, 3, "10.00", "2.0")]
+
+
 def test_no_spelling_of_an_event_type_escapes_the_raw_filter(spark):
     name = "checkout_success"
     spellings = [name, *(f"{name[:at]}\\u{ord(name[at]):04X}{name[at + 1 :]}" for at in range(len(name)))]

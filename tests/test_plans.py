@@ -4,10 +4,11 @@ import re
 
 import pytest
 
+from shoptrail.operators.documents import distinct_lines
 from shoptrail.operators.messages import encode_events
 from shoptrail.operators.revenue import revenue_table
 from shoptrail.queries import QUERIES
-from shoptrail.sources.datasets import MESSAGES, dataset_path, read_events, read_messages
+from shoptrail.sources.datasets import MESSAGES, dataset_path, read_events, read_messages, read_raw_documents
 from shoptrail.sources.topics import FolderTopic
 from tests.support.results import final_plan
 
@@ -62,3 +63,14 @@ def test_a_top_list_is_cut_before_the_shuffle(plan):
 @pytest.mark.parametrize("name", ["event_transitions", "topic_partition_health", "product_price_history"])
 def test_stitching_blocks_does_not_scan_again(plan, name):
     assert plan(name).count("FileScan") == 1
+
+
+def test_sessions_scan_and_sum_up_the_events_once(plan):
+    text = plan("device_sessions")
+    assert (text.count("FileScan"), text.count("ReusedExchange")) == (1, 1) and shuffles(text) <= 4
+
+
+def test_only_lines_that_may_repeat_are_shuffled(spark, small_shop):
+    text = final_plan(distinct_lines(read_raw_documents(spark, small_shop)))
+    assert len(re.findall("Exchange hashpartitioning[^\n]*doc_json", text)) == 1
+    assert re.search("Exchange hashpartitioning[^\n]*doc_json.*BroadcastHashJoin[^\n]*LeftSemi", text, re.DOTALL)

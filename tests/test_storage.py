@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from shoptrail import workspace
 from shoptrail.errors import FolderInUseError, MissingSettingError
 from shoptrail.sources.database import SqlTable, embedded_database
+from shoptrail.sources.datasets import read_dataset
 from shoptrail.sources.files import export_json, write_folder
 from shoptrail.sources.paths import StoragePath
-from shoptrail.sources.tables import FolderTable, KeyedTable
+from shoptrail.sources.tables import DailyTable, FolderTable, KeyedTable
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
 from tests.support.failures import Stopped, stop_at
 from tests.support.results import json_lines, rows
@@ -90,13 +91,21 @@ class TestTables:
     def test_the_newest_row_of_a_key_wins(self, spark, tmp_path, max_segments):
         table = KeyedTable(spark, str(tmp_path), FIELDS, ["id"], max_segments)
         table.upsert(pairs(spark, (1, 1), (2, 1), (3, 1)))
-        table.upsert(pairs(spark, (1, 2), (2, 2), (3, 2)).withColumn("_removed", F.col("id") > 1), {"batch": 2})
+        table.upsert(pairs(spark, (1, 2), (3, 2)), {"batch": 2})
         table.upsert(pairs(spark, (3, 3)))
-        assert rows(table.read()) == [(1, 2), (3, 3)]
-        assert rows(table.read(where=F.col("amount") > 2)) == [(3, 3)]
+        assert rows(table.read()) == [(1, 2), (2, 1), (3, 3)]
+        assert rows(read_dataset(spark, str(tmp_path), {"amount": "int"})) == [(1,), (2,), (3,)]
         assert table.progress() == {"batch": 2}
         assert len({Path(file).parent for file in table.read().inputFiles()}) <= max_segments
 
+    def test_replacing_days_can_empty_one_and_leaves_the_others(self, spark, tmp_path):
+        table = DailyTable(spark, str(tmp_path), FIELDS)
+        table.replace_days(pairs(spark, (1, 1), (2, 1), (3, 1)).withColumn("day", F.col("id")), [1, 2, 3])
+        untouched = table.read_days([3]).inputFiles()
+        table.replace_days(pairs(spark, (1, 2)).withColumn("day", F.col("id")), [1, 2])
+        assert (rows(table.read()), table.days()) == ([(1, 2), (3, 1)], {1, 3})
+        assert table.read_days([3]).inputFiles() == untouched
+
 
 class TestTopics:
     def test_appended_messages_continue_the_offsets(self, spark, tmp_path):
@@ -132,6 +141,13 @@ class TestTopics:
             "kafka.bootstrap.servers": "one:9092",
         }
 
+    def test_kafka_gets_the_very_messages_that_were_counted(self, spark):
+        runs, sent = spark.sparkContext.accumulator(0), []
+        messages = spark.range(3).select(F.udf(lambda _: runs.add(1) or b"{}", "binary")("id").alias("msg_value"))
+        with mock.patch.object(DataFrameWriter, "save", lambda writer, **_: sent.extend(writer._df.collect())):
+            assert KafkaTopic(spark, "one:9092").append(messages.distinct()) == len(sent) == 1
+        assert runs.value == 3
+
     def test_payload_and_line_survive_the_kafka_columns(self, spark):
         sent = to_kafka_records(spark.sql("SELECT binary('{}') AS msg_value, 7L AS line_id"))
         by_broker = ["0 AS partition", "5L AS offset", "'t' AS topic", "now() AS timestamp", "NULL AS key"]

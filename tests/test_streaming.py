@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.definitions import sql_definition
+from shoptrail.functions.times import DAY
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.settings import Settings
-from shoptrail.sources.tables import FolderTable, KeyedTable
+from shoptrail.sources.tables import DailyTable, FolderTable
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming import archive
 from shoptrail.streaming.carts import matches_table
@@ -62,8 +63,7 @@ class Stream:
 )
 def test_a_batch_written_before_a_stop_counts_once(spark, awkward_shop, tmp_path, name, dataset, table, definition):
     stream = Stream(spark, tmp_path, name, dataset)
-    write = (FolderTable, "replace") if name == "trending" else (KeyedTable, "upsert")
-    stream.feed_with_a_stop(stored_rows(awkward_shop, dataset), stop_at(*write, afterwards=True))
+    stream.feed_with_a_stop(stored_rows(awkward_shop, dataset), stop_at(FolderTable, "_write", afterwards=True))
     assert rows(table(spark, stream.output).read()) == sql_rows(awkward_shop, sql_definition(definition))
 
 
@@ -102,12 +102,24 @@ def test_orders_and_additions_may_arrive_in_any_order(spark, tmp_path):
     stream.feed(order(item("7"), _id="late", at=3700))
     stream.feed(*[event("add_to_cart", at, product_id="7", _id=f"add{at}") for at in (99, 100)])
     assert matches() == [("add100", "late", 3600), ("add99", None, None)]
-    with stop_at(KeyedTable, "upsert"), pytest.raises(StreamingQueryException):
+    with stop_at(DailyTable, "replace_days"), pytest.raises(StreamingQueryException):
         stream.feed(order(item("7"), _id="early", at=3600))
     stream.feed()
     assert matches() == [("add100", "early", 3500), ("add99", "early", 3501)]
 
 
+@pytest.mark.parametrize(("name", "table"), [("sessions", sessions_table), ("cart-matches", matches_table)])
+def test_a_batch_that_touches_one_day_rewrites_no_other(spark, tmp_path, name, table):
+    def files():
+        return [set(table(spark, stream.output).read_days([MONDAY // DAY + day]).inputFiles()) for day in range(3)]
+
+    stream = Stream(spark, tmp_path, name, "shop_events")
+    stream.feed(*[event("add_to_cart", day * DAY + 7200, product_id="7") for day in range(3)])
+    before = files()
+    stream.feed(order(item("7"), at=DAY + 7300))
+    assert all(before) and [old == new for old, new in zip(before, files())] == [True, False, True]
+
+
 @pytest.mark.parametrize("files", [1, 7])
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, files):
     for _ in range(files):
