@@ -81,7 +81,7 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, frequencies: int = 128, bandwidth: float = 4, ridge: float = 0.1, seed: int = 0
+    docs: DataFrame, labels: DataFrame, frequencies: int = 128, bandwidth: float = 8, ridge: float = 0.1, seed: int = 0
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` has a ``quality`` of 0 or 1 in ``labels``.
 
