@@ -43,9 +43,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int =
         raise ValueError(f"error_percent lies between 0 and 99, not at {error_percent}")
     distinct_items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     items = store(distinct_items, "benchmark", bytes=F.sum(F.octet_length("text")))
-    blocks = ceil((items.measures["bytes"] or 1) / BLOCK_BYTES)
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = [_leaks_of_block(texts(docs), items.rows.where(block_of == block), error_percent) for block in range(blocks)]
+    count = ceil((items.measures["bytes"] or 1) / BLOCK_BYTES)
+    blocks = [items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == at) for at in range(count)]
+    found = [_leaks_of_block(texts(docs), block, error_percent) for block in blocks]
     items.discard()
     return reduce(DataFrame.union, found)
 

@@ -2,7 +2,7 @@
 
 Random Fourier features stand in for a Gaussian kernel (Rahimi and Recht, "Random features for large-scale
 kernel machines", 2007), so the model is linear and its normal equations are a sum over partitions. All
-labelled rows are used. The driver holds only those equations and a histogram, both of fixed size.
+labelled rows are used. Only those equations and a histogram are collected, and both have a fixed size.
 """
 
 import string
@@ -74,7 +74,8 @@ class QualityModel:
         @F.arrow_udf("double")
         def probability(texts: pa.Array) -> pa.Array:
             statistics = text_statistics(texts)
-            calibrated = np.interp(self.prior + self.features(statistics) @ self.weights, self.knots, self.probabilities)
+            ridge_scores = self.prior + self.features(statistics) @ self.weights
+            calibrated = np.interp(ridge_scores, self.knots, self.probabilities)
             return pa.array(np.where(statistics[:, STATISTICS.index("log_words")] > 0, calibrated, 0.0))
 
         return probability(text)

@@ -93,8 +93,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     the longest retained context before it. Rows without an id are left out, and rows that share an id are one
     document with the greatest of their texts.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tree.sequences, list(map(tuple, tree.levels)), tree.token_counts))
-    root_total = tree.root_total
+    arrays = (tree.sequences, list(map(tuple, tree.levels)), tree.token_counts)
+    shared, root_total = docs.sparkSession.sparkContext.broadcast(arrays), tree.root_total
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
         sequences, levels, token_counts = shared.value

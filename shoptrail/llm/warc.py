@@ -79,7 +79,8 @@ def write_archives(captures: DataFrame, path: str, least_bytes: int = 0, compres
     headers = materialize(captures.where(F.length("payload") >= least_bytes).drop("payload"), "warc-headers")
     groups = headers.groupBy("sha1").agg(F.max("capture").alias("original"), F.count("*").alias("captures"))
     repeated = materialize(groups.where("captures > 1"), "warc-originals")
-    revisits = materialize(join_per_key(headers, repeated, ["sha1"], "captures").where("capture != original"), "revisits")
+    with_originals = join_per_key(headers, repeated, ["sha1"], "captures")
+    revisits = materialize(with_originals.where("capture != original"), "revisits")
     possible, others = split_by_bitmap(captures, revisits.select("page_id"))
     responses = others.unionByName(possible.join(revisits, ["capture", "sha1"], "left_anti"))
 
@@ -102,7 +103,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     The columns are those of a capture, and ``record_type``, ``record_id``, ``original_record_id`` (what a revisit
     refers to) and ``payload_digest``. That is bare base 32 SHA-1: as stated for a revisit, and computed otherwise.
     """
-    schema = pa.schema([*((name, pa.string()) for name in _READ_FIELDS), ("http_head", "binary"), ("payload", "binary")])
+    schema = pa.schema(dict.fromkeys(_READ_FIELDS, pa.string()) | {"http_head": pa.binary(), "payload": pa.binary()})
 
     def parse(files: Batches) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0

@@ -17,7 +17,11 @@ COLUMNS = {
     "transcript": pa.string(),
     "labels": pa.list_(pa.struct({"role": pa.string(), "opens": pa.bool_()})),
 }
-STYLES = [("System: ", "User: ", "Assistant: "), ("### Setup: ", "### Human: ", "### AI: "), ("[sys] ", "[me] ", "[bot] ")]
+STYLES = [
+    ("System: ", "User: ", "Assistant: "),
+    ("### Setup: ", "### Human: ", "### AI: "),
+    ("[sys] ", "[me] ", "[bot] "),
+]
 
 
 def conversation(conv_id):

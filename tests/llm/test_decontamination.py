@@ -60,4 +60,5 @@ def test_odd_rows(spark):
     texts = [(1, None), (2, ""), (3, "WHAT is... the\ncapital of ÖSTERREICH"), (4, "what is the"), (5, "capital of it")]
     texts += [(6, "filler " * 400_000 + f"{item} " * 999), (None, "an item without id"), (2, "")]
     found = contamination(documents(spark, texts), benchmark).select("doc_id", "n_items", "leaks.end_word")
-    assert rows(found) == [(1, 0, []), (2, 0, []), (3, 1, [6]), (4, 0, []), (5, 0, []), (6, 1, [400_006]), (None, 1, [4])]
+    assert rows(found.where("n_items > 0")) == [(3, 1, [6]), (6, 1, [400_006]), (None, 1, [4])]
+    assert rows(found.where("n_items = 0")) == [(doc_id, 0, []) for doc_id in (1, 2, 4, 5)]

@@ -55,7 +55,8 @@ def test_crowded_cells_lose_no_link(spark):
     for doc_id, text in texts.items():
         first.setdefault(frozenset(shingle_set(text, 5)), doc_id)
     links, members = similar_pairs(documents(spark, texts.items()))
-    expected = [(first[b], first[a], len(a & b) / len(a | b)) for a, b in combinations(first, 2) if are_similar(a, b, 80)]
+    similar = [(a, b) for a, b in combinations(first, 2) if are_similar(a, b, 80)]
+    expected = [(first[b], first[a], len(a & b) / len(a | b)) for a, b in similar]
     assert_same_rows(rows(links), sorted(expected))
     assert rows(members.drop("n_shingles")) == [(i, first[frozenset(shingle_set(t, 5))]) for i, t in texts.items()]
 

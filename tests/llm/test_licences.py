@@ -46,7 +46,8 @@ def test_pruning_loses_no_match_near_the_threshold(spark):
 
 def test_odd_rows_and_ties(spark):
     templates = [("A", "use it freely"), ("B", "Use it, freely!"), ("C", "word"), ("D", "")]
-    texts = [(1, None), (2, ""), (3, "word"), (4, "filler text " * 200_000 + "\nUSE IT FREELY"), (None, "use it freely")]
+    texts = [(1, None), (2, ""), (3, "word"), (4, "filler text " * 200_000 + "\nUSE IT FREELY")]
+    texts.append((None, "use it freely"))
     assert rows(scan_licences(documents(spark, texts * 2), templates)) == [
         *[(doc_id, None, None, []) for doc_id in (1, 2, 3)],
         *[(doc_id, "B", 1.0, ["B"]) for doc_id in (4, None)],

@@ -20,7 +20,8 @@ def test_each_stage_drops_what_was_planted_for_it(spark, corpus):
     clean, copied, changed, leaking, nameless = (" ".join(text.split(" ")[::-1]) for text in good[::9][:5])
     [item], *_ = stored(corpus, "benchmark", "text")
     planted = [(-1, None), (-2, ""), (-3, copied), (-4, copied), (-5, f"{changed} Ending."), (-6, changed)]
-    planted += [(-7, f"{leaking}\n{item}"), (-8, clean), (-8, clean), (None, nameless), (-9, clean.replace(" ", "$$$ "))]
+    planted += [(-7, f"{leaking}\n{item}"), (-8, clean), (-8, clean), (None, nameless)]
+    planted.append((-9, clean.replace(" ", "$$$ ")))
     docs = documents(spark, [*texts.items(), *planted])
     columns, left = docs.columns, []
     for _, stage in corpus_pipeline.STAGES:

@@ -21,7 +21,8 @@ START, END = "THE START", "THE END"
 def plain_tree(texts, depth=3, min_count=3, min_gain=3.0):
     """The probability of a token after a history, and all tokens seen."""
     lines = [(START, *words_of(text), END) for text in texts]
-    counts = Counter(line[at : at + n] for line in lines for n in range(1, depth + 2) for at in range(len(line) - n + 1))
+    lengths = range(1, depth + 2)
+    counts = Counter(line[at : at + n] for line in lines for n in lengths for at in range(len(line) - n + 1))
     vocabulary = {token for line in lines for token in line[1:]}
     total = sum(len(line) - 1 for line in lines) + len(vocabulary) + 1
 

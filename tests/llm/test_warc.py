@@ -35,8 +35,9 @@ def test_the_query_lists_every_page(spark, corpus):
     payloads = {page_id: html.encode() for page_id, html in sorted(stored(corpus, "pages", "page_id", "html"))}
     last = {payload: page_id for page_id, payload in payloads.items()}
     assert rows(archived_pages(spark, corpus)) == [
-        (page, len(payload), digest(payload), *(("response", None) if last[payload] == page else ("revisit", last[payload])))
+        (page, len(payload), digest(payload), *kind)
         for page, payload in payloads.items()
+        for kind in [("response", None) if last[payload] == page else ("revisit", last[payload])]
     ]
 
 
