@@ -97,9 +97,10 @@ def distances_to(goals: DataFrame, links: DataFrame) -> DataFrame:
         folders.append(level.folder)
         if not level.size:
             return links.sparkSession.read.schema(level.rows.schema).parquet(*folders).drop("degree")
-        as_source, as_target = (level.rows.select("node", "degree").toDF(end, "reached") for end in ("source", "target"))
-        unreached = join_per_key(links, as_source, ["source"], "reached", "left").where("reached IS NULL")
-        remaining = store(unreached.drop("reached"), "links", replaces=remaining)
+        reached = level.rows.select("node", "degree")
+        marked = join_per_key(links, reached.toDF("source", "reached"), ["source"], "reached", "left")
+        remaining = store(marked.where("reached IS NULL").drop("reached"), "links", replaces=remaining)
         links = remaining.rows
-        entering = join_per_key(links, as_target, ["target"], "reached").groupBy(F.col("source").alias("node"), "degree")
-        level = store(entering.agg(F.lit(distance).alias("distance"), F.min("target").alias("next_node")), "level")
+        entering = join_per_key(links, reached.toDF("target", "reached"), ["target"], "reached")
+        sources = entering.groupBy(F.col("source").alias("node"), "degree")
+        level = store(sources.agg(F.lit(distance).alias("distance"), F.min("target").alias("next_node")), "level")

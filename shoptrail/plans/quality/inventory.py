@@ -67,7 +67,8 @@ def _recognise(entry: StoragePath) -> tuple[str, Reader] | None:
         if file.endswith(".bson"):
             return "dumps", lambda: dump_records(stored_dumps(list_dump_files(spark, [path])))
         if re.search(r"\.jsonl?$|/part-[^/]*\.txt$", file):
-            return "json", lambda: spark.read.text(path, recursiveFileLookup=True).where(F.col("value").rlike(r"^\s*\{"))
+            is_record = F.col("value").rlike(r"^\s*\{")
+            return "json", lambda: spark.read.text(path, recursiveFileLookup=True).where(is_record)
         if file.endswith(".parquet"):
             columns = set(spark.read.parquet(file).columns)
             if columns >= DUMP_ARCHIVE_FIELDS.keys():

@@ -105,7 +105,7 @@ def _topic_records(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _dumped_records(spark: SparkSession, location: str) -> DataFrame:
-    if not location.startswith(ARCHIVE_PREFIX) and not all(StoragePath(spark, at).exists() for at in location.split(",")):
+    if not all(StoragePath(spark, path).exists() for path in location.removeprefix(ARCHIVE_PREFIX).split(",")):
         raise MissingDatasetError(f"Not all of {location} exists")
     return dump_records(open_dumps(spark, location))
 

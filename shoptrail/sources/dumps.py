@@ -128,8 +128,8 @@ def stored_dumps(listing: DataFrame, block_bytes: int = 4 << 20) -> Dumps:
     if largest > block_bytes:
         large = files.where(F.col("size_bytes") > block_bytes)
         spans = spans.union(_split_at_documents(large, block_bytes, total_bytes))
-    spans = _spread(spans, total_bytes, *_SPAN_KEY)
-    return lambda step, fields: Processed(listing.select(*_LISTED), materialize(_apply(spans, step, fields), "dump-rows"))
+    listed, spans = listing.select(*_LISTED), _spread(spans, total_bytes, *_SPAN_KEY)
+    return lambda step, fields: Processed(listed, materialize(_apply(spans, step, fields), "dump-rows"))
 
 
 def _split_at_documents(files: DataFrame, block_bytes: int, total_bytes: int) -> DataFrame:

@@ -41,7 +41,8 @@ def test_revenue_jobs_build_on_each_other(spark, tmp_path):
         return add_file(tmp_path / "topic_messages.parquet", "topic_messages", [message(order(*map(item, products)))])
 
     settings = Settings(topic=send(1), target=f"{tmp_path}/stored_totals.parquet")
-    assert dollars(run_revenue_job(spark, settings)) == dollars(run_incremental_revenue_job(spark, settings)) == [(1, 10)]
+    assert dollars(run_revenue_job(spark, settings)) == [(1, 10)]
+    assert dollars(run_incremental_revenue_job(spark, settings)) == [(1, 10)]
     send(1, 2)
     assert rows(totals_append_check(spark, str(tmp_path))) == [(1, "existing_key", "product_id")]
     assert dollars(upsert_currency_totals(spark, str(tmp_path))) == [(1, 20), (2, 10)]
@@ -65,7 +66,7 @@ def test_check_takes_any_location_that_the_jobs_take(spark, tmp_path, caplog):
     caplog.set_level("INFO", "shoptrail")
     no_topic = mock.patch.object(KafkaTopic, "_scan", side_effect=PySparkException("UnknownTopicOrPartitionException"))
     places = {"collection": f"json:{tmp_path}/events.json", "dumps": f"{tmp_path}/old.bson", "topic": "kafka://one/t"}
-    with no_topic, embedded_database(spark) as url, pytest.raises(MissingDatasetError, match="datasets: topic, target$"):
+    with no_topic, embedded_database(spark) as url, pytest.raises(MissingDatasetError, match=": topic, target$"):
         run_readiness_job(spark, Settings(target=url, **places))
     assert "collection is ready with 1 rows" in caplog.text and "dumps is ready with 2 rows" in caplog.text
 

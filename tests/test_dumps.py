@@ -152,7 +152,8 @@ def repaired(file):
 def test_repair_keeps_exactly_the_well_formed_pieces(spark, small_shop, request):
     request.addfinalizer(lambda limit=sys.getrecursionlimit(): sys.setrecursionlimit(limit))
     sys.setrecursionlimit(5000)
-    expected = [(name, *repaired(file)) for name in ("dump_files", "legacy_dumps") for file in stored_rows(small_shop, name)]
+    archives = ("dump_files", "legacy_dumps")
+    expected = [(name, *repaired(file)) for name in archives for file in stored_rows(small_shop, name)]
     assert rows(repair_dumps(spark, small_shop)) == in_order(expected)
 
 

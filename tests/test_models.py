@@ -58,7 +58,8 @@ def test_a_trait_counts_however_many_are_commoner(spark):
     past = [event(device_id=f"d{n}", utm_source=f"common{n % 1100}") for n in range(3300)]
     past += [found for n in "ab" for found in (event(device_id=n, utm_source="rare"), order(device_id=n, at=5))]
     future = [event(device_id=source, utm_source=source, time_stamp=SOME_LATER_TIME) for source in ("rare", "unseen")]
-    scores = dict(rows(score_visits(frame(spark, "shop_events", past + future), LEARN_BEFORE).select("device_id", "score")))
+    scored = score_visits(frame(spark, "shop_events", past + future), LEARN_BEFORE)
+    scores = dict(rows(scored.select("device_id", "score")))
     assert scores["rare"] > 10 * scores["unseen"]
 
 

@@ -54,7 +54,14 @@ def sent(offset, payload, partition=0, at=0):
 example(
     "products_bought_together",
     [("10", "9", 2, 4, 2, 0.5, 1.25)],
-    [bought("10", "9", "10"), bought("9", "10", time_stamp=0), bought("10", "c"), bought("10"), bought("c"), bought("")],
+    [
+        bought("10", "9", "10"),
+        bought("9", "10", time_stamp=0),
+        bought("10", "c"),
+        bought("10"),
+        bought("c"),
+        bought(""),
+    ],
 )
 example(
     "frequent_product_sets",
@@ -151,7 +158,12 @@ example(
 )
 example(
     "event_transitions",
-    [("(start)", "a", 2, 1.0, None), ("a", "", 1, 0.5, 1800.0), ("a", "(exit)", 1, 0.5, None), ("", "(exit)", 1, 1.0, None)],
+    [
+        ("(start)", "a", 2, 1.0, None),
+        ("a", "", 1, 0.5, 1800.0),
+        ("a", "(exit)", 1, 0.5, None),
+        ("", "(exit)", 1, 1.0, None),
+    ],
     [event("a"), event(None, 1800), event("a", 3601), event("b", device_id="")],
 )
 example(
@@ -181,7 +193,12 @@ example(
 example(
     "landing_page_performance",
     [("/é ", 2, 1, 1, 900.0), ("", 1, 1, 0, 0.0)],
-    [event(current_url="/É ?a#b"), order(at=1800), event(at=3601, current_url="/é #?"), event(device_id="d2", current_url=None)],
+    [
+        event(current_url="/É ?a#b"),
+        order(at=1800),
+        event(at=3601, current_url="/é #?"),
+        event(device_id="d2", current_url=None),
+    ],
 )
 
 # Marketing
@@ -197,7 +214,14 @@ example(
 example(
     "product_conversion",
     [("p", 3, 0, 2, 2, 1, 0.5), ("q", 0, 1, 0, 0, 0, None)],
-    [bought("p", "p", at=5), viewed("p", 5), viewed("p", 9), bought("p", device_id="d2"), viewed("p", 1, "d2"), added("q")],
+    [
+        bought("p", "p", at=5),
+        viewed("p", 5),
+        viewed("p", 9),
+        bought("p", device_id="d2"),
+        viewed("p", 1, "d2"),
+        added("q"),
+    ],
 )
 example(
     "recommendation_performance",
@@ -209,7 +233,12 @@ example(
 )
 example(
     "referrer_traffic",
-    [("direct", "", 2, 1), ("invalid", "", 3, 1), ("internal", "shop.example", 1, 1), ("external", "www.shop.example", 1, 0)],
+    [
+        ("direct", "", 2, 1),
+        ("invalid", "", 3, 1),
+        ("internal", "shop.example", 1, 1),
+        ("external", "www.shop.example", 1, 0),
+    ],
     [
         *[event(referrer_url=url) for url in (None, "", "shop.example", "http:///x", "h2://a", "HTTP://Shop.Example:80")],
         event(referrer_url="app://www.shop.example?x", device_id="", time_stamp=None),
@@ -267,10 +296,21 @@ example(
 )
 example(
     "next_viewed_products",
-    [("p", 1, "z", 2, 2), ("p", 2, "y", 1, 2), ("p", 3, "10", 1, 1), ("p", 4, "8", 1, 1), ("p", 5, "9", 1, 1), ("y", 1, "p", 1, 1)],
+    [
+        ("p", 1, "z", 2, 2),
+        ("p", 2, "y", 1, 2),
+        ("p", 3, "10", 1, 1),
+        ("p", 4, "8", 1, 1),
+        ("p", 5, "9", 1, 1),
+        ("y", 1, "p", 1, 1),
+    ],
     [
         *[viewed(product, at, "d0") for at, product in enumerate(["p", "p", "", "y", "p", "y"])],
-        *[viewed(product, 0, f"d{n}") for n, after in enumerate(["z", "z", "10", "8", "9", "a"], 1) for product in ("p", after)],
+        *[
+            viewed(product, 0, f"d{device}")
+            for device, after in enumerate(["z", "z", "10", "8", "9", "a"], 1)
+            for product in ("p", after)
+        ],
         viewed("next visit", 1801),
     ],
 )
@@ -341,7 +381,9 @@ example(
 example(
     "price_cleaning_audit",
     [("", 5, 2, 1, 2, 3015, 1234602)],
-    messages=[message(order(*[item(1, 1, price, None) for price in ("30,00", "-5", "1.234.567", "n/a", "10.00", None)]))],
+    messages=[
+        message(order(*[item(1, 1, price, None) for price in ("30,00", "-5", "1.234.567", "n/a", "10.00", None)])),
+    ],
 )
 example(
     "corrected_revenue",
@@ -388,7 +430,12 @@ example(
 )
 example(
     "store_topic_reconciliation",
-    [("lost", "unpublished", 0, 0), ("stray", "not_stored", 1, 0), ("emptied", "changed", 2, 1), ("twice", "repeated", 2, 0)],
+    [
+        ("lost", "unpublished", 0, 0),
+        ("stray", "not_stored", 1, 0),
+        ("emptied", "changed", 2, 1),
+        ("twice", "repeated", 2, 0),
+    ],
     [event(_id="lost"), event(_id="emptied"), event(_id="twice"), order(item("7"), None, _id="fine")],
     [
         *map(message, [event(_id="stray"), event(_id="emptied"), event(_id="emptied", cart_products=[])]),
