@@ -44,16 +44,16 @@ def on_batches(step: Step, schema: pa.Schema, batches: Iterator[pa.RecordBatch])
 
 
 def list_files(row: Row) -> Iterator[Row]:
-    """The file at a location, or the ``*.bson`` files below it. A missing file has no size."""
+    """The file at a location, or the ``*.bson`` files and the folders directly in it. A missing file has no size."""
     location = row["location"].rstrip("/")
     filesystem, path = _resolve(location)
     found = [filesystem.get_file_info(path)]
     if found[0].type == pyarrow.fs.FileType.Directory:
-        below = filesystem.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-        found = [entry for entry in below if entry.is_file and entry.extension == "bson"]
+        inside = filesystem.get_file_info(pyarrow.fs.FileSelector(path))
+        found = [entry for entry in inside if not entry.is_file or entry.extension == "bson"]
     for entry in found:
-        url = location + entry.path.removeprefix(path)
-        yield {"location": url, "size_bytes": entry.size, "modified_at": entry.mtime}
+        url, is_folder = location + entry.path.removeprefix(path), entry.type == pyarrow.fs.FileType.Directory
+        yield {"location": url, "size_bytes": entry.size, "modified_at": entry.mtime, "is_folder": is_folder}
 
 
 def write_file(row: Row) -> Iterator[Row]:

@@ -7,7 +7,7 @@ on damage earlier in its file, is then decided from one summary row per span.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -103,11 +103,19 @@ def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
 
 
 def list_dump_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """One row for each given file, whether or not it exists, and for each ``*.bson`` in a given folder."""
+    """One row for each given file, whether or not it exists, and for each ``*.bson`` below a given folder.
+
+    A tree is listed level by level, and the folders of a level by different tasks.
+    """
     urls = [StoragePath(spark, location).url() for location in locations]
-    given = spark.range(1).select(F.explode(F.lit(urls)).alias("location"))
-    found = _apply(_spread(given, 0, "location"), dump_tasks.list_files, _ON_STORAGE | {"modified_at": "timestamp"})
-    listing = found.distinct().selectExpr("xxhash64(location) AS file_id", "location AS file_path", "*")
+    pending, levels = spark.range(1).select(F.explode(F.lit(urls)).alias("location")), []
+    fields = _ON_STORAGE | {"modified_at": "timestamp", "is_folder": "boolean"}
+    while not levels or levels[-1].measures["folders"]:
+        entries = _apply(_spread(pending, 0, "location"), dump_tasks.list_files, fields)
+        levels.append(store(entries, "listing", folders=F.count_if("is_folder")))
+        pending = levels[-1].rows.where("is_folder").select("location")
+    files = reduce(DataFrame.union, [level.rows for level in levels]).where("NOT is_folder").drop("is_folder")
+    listing = files.distinct().selectExpr("xxhash64(location) AS file_id", "location AS file_path", "*")
     return materialize(listing, "listing")
 
 

@@ -250,9 +250,9 @@ def test_a_dump_inside_a_document_does_not_mislead_the_split(spark, tmp_path):
 
 
 def test_the_export_job_reads_files_and_reports_the_unusable_ones(spark, tmp_path):
-    (tmp_path / "day one").mkdir()
+    (tmp_path / "day one/late/night").mkdir(parents=True)
     (tmp_path / "day one/good.bson").write_bytes(encode({"_id": ObjectId("ab" * 12), "ip": "x", "collection": "é"}))
-    (tmp_path / "day one/cut.bson").write_bytes(encode(event(), event())[:-1])
+    (tmp_path / "day one/late/night/cut.bson").write_bytes(encode(event(), event())[:-1])
     (tmp_path / "day one/notes.txt").write_text("not a dump")
     folders = {"output": str(tmp_path / "export"), "quarantine": str(tmp_path / "rejects")}
 

@@ -228,7 +228,8 @@ example(
     [("", 0, 3, None, 1, 2), ("shows", 1, 0, 0.0, 0, 0)],
     [
         *[event("recommendation_clicked", at, product_id=product) for at, product in ((0, "p"), (1, "p"), (1, ""))],
-        *[added("p", DAY + 1, store_id="other"), bought("p", "", at=1), event("recommendation_shown", store_id="shows")],
+        *[added("p", DAY + 1, store_id="other"), bought("p", "", at=1)],
+        event("recommendation_shown", store_id="shows"),
     ],
 )
 example(
@@ -240,7 +241,8 @@ example(
         ("external", "www.shop.example", 1, 0),
     ],
     [
-        *[event(referrer_url=url) for url in (None, "", "shop.example", "http:///x", "h2://a", "HTTP://Shop.Example:80")],
+        *[event(referrer_url=url) for url in (None, "", "shop.example", "http:///x", "h2://a")],
+        event(referrer_url="HTTP://Shop.Example:80"),
         event(referrer_url="app://www.shop.example?x", device_id="", time_stamp=None),
     ],
 )
@@ -249,7 +251,8 @@ example(
     [("", 4, 23, 2, 1), ("", -1, -1, 4, 0)],
     [
         *[event(local_time="2024-02-29 23:59:59"), order(local_time="2024-09-26 23:00:00", store_id="")],
-        *[event(local_time=text) for text in (None, "2023-02-29 10:00:00", "2024-09-23 24:00:00", "2024-9-23 10:00:00")],
+        *[event(local_time=text) for text in ("2023-02-29 10:00:00", "2024-09-23 24:00:00", "2024-9-23 10:00:00")],
+        event(local_time=None),
     ],
 )
 example(
@@ -267,8 +270,9 @@ example(
     "campaign_attribution",
     [("o1", 2, "ads", "mail", None, 0), ("o2", 0, None, None, None, None), ("o3", 1, "mail", "mail", None, 1)],
     [
-        *[event(utm_source="too early"), event(at=1, utm_source="Ads", utm_medium="cpc"), event(at=5, utm_source="FALSE")],
-        *[order(_id="o1", at=WEEK + 1, utm_source="Mail"), order(_id="o2", device_id="d2"), order(_id="o3", at=WEEK + 2)],
+        *[event(utm_source="too early"), event(at=1, utm_source="Ads", utm_medium="cpc")],
+        *[event(at=5, utm_source="FALSE"), order(_id="o1", at=WEEK + 1, utm_source="Mail")],
+        *[order(_id="o2", device_id="d2"), order(_id="o3", at=WEEK + 2)],
     ],
 )
 
