@@ -17,6 +17,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def unicode_texts(docs: DataFrame) -> DataFrame:
+    """:func:`texts` for operators that work on characters. Spark lets a string hold broken UTF-8; it becomes U+FFFD."""
+    return texts(docs).withColumn("text", F.make_valid_utf8("text"))
+
+
 def one_text_per_id(docs: DataFrame) -> DataFrame:
     """:func:`texts` for operators that refer to documents by id.
 

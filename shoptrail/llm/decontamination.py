@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import Batches, small_batches
-from shoptrail.llm.corpus import texts, without
+from shoptrail.llm.corpus import texts, unicode_texts, without
 from shoptrail.llm.ragged import Ragged
 from shoptrail.llm.words import bare_words, extended
 from shoptrail.workspace import materialize, store
@@ -41,11 +41,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int =
     """
     if not 0 <= error_percent < 100:
         raise ValueError(f"error_percent lies between 0 and 99, not at {error_percent}")
-    distinct_items = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
-    items = store(distinct_items, "benchmark", bytes=F.sum(F.octet_length("text")))
+    typed = benchmark.select(F.col("item_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    items = store(typed.distinct(), "benchmark", bytes=F.sum(F.octet_length("text")))
     count = ceil((items.measures["bytes"] or 1) / BLOCK_BYTES)
     blocks = [items.rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == at) for at in range(count)]
-    found = [_leaks_of_block(texts(docs), block, error_percent) for block in blocks]
+    found = [_leaks_of_block(unicode_texts(docs), block, error_percent) for block in blocks]
     items.discard()
     return reduce(DataFrame.union, found)
 

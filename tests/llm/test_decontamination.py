@@ -62,3 +62,9 @@ def test_odd_rows(spark):
     found = contamination(documents(spark, texts), benchmark).select("doc_id", "n_items", "leaks.end_word")
     assert rows(found.where("n_items > 0")) == [(3, 1, [6]), (6, 1, [400_006]), (None, 1, [4])]
     assert rows(found.where("n_items = 0")) == [(doc_id, 0, []) for doc_id in (1, 2, 4, 5)]
+
+
+def test_broken_characters_hide_no_leak(spark):
+    # The byte FF is put into the text on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), ' some item') AS text")
+    assert rows(benchmark_leaks(docs, table(spark, ITEMS, [(7, "Some item")]))) == [(1, 7, 0, 3)]
