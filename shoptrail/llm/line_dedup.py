@@ -7,7 +7,7 @@
 4. Only the lines of those entries are read again, and their Jaccard similarity is verified (see ``set_cells``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,11 @@ COUNT_SLOTS = 1 << 23
 _COUNT_SHARDS = 64
 _LEVELS_PER_DOUBLING = 6
 
-# Longer lists, and the lists of commoner tokens, are left to the cells, which can split them over tasks.
-LONGEST_SCREENED_LIST = 2048
-COMMONEST_SCREENED_LEVEL = 18 * _LEVELS_PER_DOUBLING
+# Two kinds of list go on unscreened, to the cells: those that are too long for one task, and crowds, in which
+# so many of the pairs are close that screening would be quadratic work for nothing.
+LONGEST_SCREENED_LEVEL = 18 * _LEVELS_PER_DOUBLING
+LEAST_CROWD = 512
+_CLOSE_SHARE_OF_A_CROWD = 0.1
 
 _LINE = "struct<doc_id: bigint, line_no: int>"
 _SET_FIELDS = {"size": "int", "digest": "bigint", "bits_low": "bigint", "bits_high": "bigint"}
@@ -80,14 +82,17 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 1
 
 
 def _repeats(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
-    levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, width))
+    def all_tokens(batches: Batches) -> Iterator[np.ndarray]:
+        return (_line_tokens(batch["text"], width)[0].values for batch in small_batches(batches))
+
+    levels = _frequency_levels(docs.select("text"), all_tokens)
     lines = store(_line_sets(docs, levels, threshold, width), "line-sets")
     firsts = lines.rows.groupBy(*_SET_FIELDS).agg(
         F.min(F.struct("doc_id", "line_no", "prefix")).alias("first"), F.count("*").alias("copies")
     )
     sets = store(firsts.select(*_SET_FIELDS, "first.*", "copies"), "distinct-lines", entries=F.sum(F.size("prefix")))
     copies = store(_later_copies(lines.rows, sets.rows), "copied-lines", replaces=lines)
-    screened = _screened_postings(sets.rows, levels, threshold, shard_count(sets.measures["entries"] or 0))
+    screened = _screened_postings(sets.rows, threshold, shard_count(sets.measures["entries"] or 0))
     postings = store(screened, "postings", replaces=sets)
     question = Question(_matched_lines, f"member {_LINE}", lambda matched: matched)
     matched = join_in_cells(postings.rows, lambda members: _line_texts(docs, members), width, threshold, question)
@@ -105,13 +110,13 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
     return tokens.astype(np.int32) & (COUNT_SLOTS - 1)
 
 
-def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
-    """How common the tokens of each slot are. Level 0 means that there is at most one in the whole corpus."""
+def _frequency_levels(rows: DataFrame, tokens_of: Callable[[Batches], Iterator[np.ndarray]]) -> Broadcast:
+    """How common the tokens of each slot are. Level 0 means that there is at most one in all rows."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_SLOTS, np.uint32)
-        for batch in small_batches(batches):
-            np.add.at(counts, _slots(_line_tokens(batch["text"], width)[0].values), np.uint32(1))
+        for tokens in tokens_of(batches):
+            np.add.at(counts, _slots(tokens), np.uint32(1))
         slots = np.flatnonzero(counts).astype(np.int32)
         yield pack(slots % _COUNT_SHARDS, slot=slots, count=counts[slots].astype(np.int64))
 
@@ -123,12 +128,12 @@ def _frequency_levels(docs: DataFrame, width: int) -> np.ndarray:
         level = np.ceil(_LEVELS_PER_DOUBLING * np.log2(counts[slots])).clip(max=255).astype(np.int16)
         yield pack(slots % _COUNT_SHARDS, slot=slots, level=level)
 
-    counted = docs.select("text").mapInArrow(count, "shard bigint, slot array<int>, count array<bigint>")
+    counted = rows.mapInArrow(count, "shard bigint, slot array<int>, count array<bigint>")
     totals = counted.repartition("shard").mapInArrow(total, "shard bigint, slot array<int>, level array<smallint>")
     table = totals.toArrow()
     levels = np.zeros(COUNT_SLOTS, np.uint8)
     levels[unpack(table, "slot")] = unpack(table, "level")
-    return levels
+    return rows.sparkSession.sparkContext.broadcast(levels)
 
 
 def _line_sets(docs: DataFrame, levels: Broadcast, threshold: Threshold, width: int) -> DataFrame:
@@ -166,31 +171,26 @@ def _later_copies(lines: DataFrame, sets: DataFrame) -> DataFrame:
     return copies.where(F.struct("doc_id", "line_no") != F.col("first")).select("doc_id", "line_no")
 
 
-def _screened_postings(sets: DataFrame, levels: Broadcast, threshold: Threshold, shards: int) -> DataFrame:
-    """Two sets differ in at least as many tokens as their parity bitmaps differ in bits."""
+def _screened_postings(sets: DataFrame, threshold: Threshold, shards: int) -> DataFrame:
+    """The index entries that may have a similar partner in their list."""
+    levels = _frequency_levels(sets.select("prefix"), lambda batches: (unpack(batch, "prefix") for batch in batches))
+
+    def in_long_list(tokens: np.ndarray) -> np.ndarray:
+        return levels.value[_slots(tokens)] > LONGEST_SCREENED_LEVEL
 
     def post(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prefix = Ragged.of_sizes(unpack(batch, "prefix"), pc.list_value_length(batch["prefix"]).to_numpy())
             left_out = threshold.prefix_length(batch["size"].to_numpy().astype(np.int64)) - prefix.sizes
             position = (prefix.positions() + prefix.per_value(left_out)).astype(np.int32)
-            common = levels.value[_slots(prefix.values)] > COMMONEST_SCREENED_LEVEL
-            shard = np.where(common, prefix.per_value(batch["digest"].to_numpy()), prefix.values) % shards
+            scattered = prefix.per_value(batch["digest"].to_numpy())
+            shard = np.where(in_long_list(prefix.values), scattered, prefix.values) % shards
             fields = {name: prefix.per_value(batch[name].to_numpy()) for name in _ENTRY_FIELDS}
             yield pack(shard, token=prefix.values, position=position, **fields)
 
     def screen(shard: pa.Table) -> pa.Table:
         fields = {name: unpack(shard, name) for name in shard.column_names if name != "shard"}
-        tokens, sizes, low, high = fields["token"], fields["size"], fields["bits_low"], fields["bits_high"]
-        _, list_of, lengths = np.unique(tokens, return_inverse=True, return_counts=True)
-        passed = (lengths[list_of] > LONGEST_SCREENED_LIST) | (levels.value[_slots(tokens)] > COMMONEST_SCREENED_LEVEL)
-        tested = np.flatnonzero(~passed & (lengths[list_of] > 1))
-        for one, other in candidate_entries(tokens[tested], sizes[tested], fields["position"][tested], threshold):
-            one, other = tested[one], tested[other]
-            differing = sum(np.bitwise_count((bits[one] ^ bits[other]).view(np.uint64)) for bits in (low, high))
-            size, other_size = sizes[one].astype(np.int64), sizes[other]
-            close = differing <= size + other_size - 2 * threshold.least_overlap(size, other_size)
-            passed[one[close]] = passed[other[close]] = True
+        passed = _passing_entries(fields, in_long_list(fields["token"]), threshold)
         return pa.table({name: fields[name][passed] for name in _POSTING_FIELDS})
 
     packed = {name: f"array<{kind}>" for name, kind in ({"token": "int", "position": "int"} | _ENTRY_FIELDS).items()}
@@ -199,6 +199,28 @@ def _screened_postings(sets: DataFrame, levels: Broadcast, threshold: Threshold,
     return screened.select("token", F.struct("doc_id", "line_no").alias("member"), "size", "position")
 
 
+def _passing_entries(entries: dict[str, np.ndarray], unscreened: np.ndarray, threshold: Threshold) -> np.ndarray:
+    """Two sets differ in at least as many tokens as their parity bitmaps differ in bits."""
+    tokens, sizes = entries["token"], entries["size"].astype(np.int64)
+    bitmaps = [entries[half].view(np.uint64) for half in ("bits_low", "bits_high")]
+
+    def are_close(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        differing = sum(np.bitwise_count(bits[one] ^ bits[other]) for bits in bitmaps)
+        return differing <= sizes[one] + sizes[other] - 2 * threshold.least_overlap(sizes[one], sizes[other])
+
+    order = np.argsort(tokens)
+    lists = Ragged(order, np.append(np.flatnonzero(run_starts(tokens[order])), len(order)))
+    close_neighbours = lists.reduce(are_close(order, np.roll(order, 1)))
+    crowds = (lists.sizes >= LEAST_CROWD) & (close_neighbours >= _CLOSE_SHARE_OF_A_CROWD * lists.sizes)
+    passed = unscreened.copy()
+    passed[order[lists.per_value(crowds)]] = True
+    tested = order[lists.per_value(lists.sizes > 1) & ~passed[order]]
+    for one, other in candidate_entries(tokens[tested], sizes[tested], entries["position"][tested], threshold):
+        close = are_close(tested[one], tested[other])
+        passed[tested[one[close]]] = passed[tested[other[close]]] = True
+    return passed
+
+
 def _line_numbers(lines: DataFrame) -> DataFrame:
     numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
     return materialize(lines.groupBy("doc_id").agg(numbers), "line-numbers")

@@ -34,7 +34,7 @@ def test_real_and_crowded_lines(spark, corpus):
 @pytest.mark.usefixtures("many_tasks")
 def test_limits_on_lists_and_cells_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(set_cells, "SETS_PER_CHUNK", 8)
-    for name, value in {"COUNT_SLOTS": 512, "LONGEST_SCREENED_LIST": 6, "COMMONEST_SCREENED_LEVEL": 40}.items():
+    for name, value in {"COUNT_SLOTS": 512, "LEAST_CROWD": 6, "LONGEST_SCREENED_LEVEL": 30}.items():
         monkeypatch.setattr(line_dedup, name, value)
     assert rows(repeated_lines(documents(spark, crowded_lines()), 0.7, 2)) == true_repeats(crowded_lines(), 70, 2)
 
