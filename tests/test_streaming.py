@@ -7,7 +7,7 @@ from shoptrail.definitions import sql_definition
 from shoptrail.functions.times import DAY
 from shoptrail.schemas import EVENT_FIELDS
 from shoptrail.settings import Settings
-from shoptrail.sources.tables import DailyTable, FolderTable
+from shoptrail.sources.tables import DailyTable, FolderTable, KeyedTable
 from shoptrail.sources.topics import FolderTopic
 from shoptrail.streaming import archive
 from shoptrail.streaming.carts import matches_table
@@ -63,7 +63,9 @@ class Stream:
 )
 def test_a_batch_written_before_a_stop_counts_once(spark, awkward_shop, tmp_path, name, dataset, table, definition):
     stream = Stream(spark, tmp_path, name, dataset)
-    stream.feed_with_a_stop(stored_rows(awkward_shop, dataset), stop_at(FolderTable, "_write", afterwards=True))
+    kind = type(table(spark, stream.output))
+    write = {FolderTable: "replace", KeyedTable: "upsert", DailyTable: "replace_days"}[kind]
+    stream.feed_with_a_stop(stored_rows(awkward_shop, dataset), stop_at(kind, write, afterwards=True))
     assert rows(table(spark, stream.output).read()) == sql_rows(awkward_shop, sql_definition(definition))
 
 
