@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import Batches, pack, shard_count, small_batches, unpack
-from shoptrail.llm.corpus import one_text_per_id, short_lived_shuffles, split_by_bitmap
+from shoptrail.llm.corpus import one_text_per_id, short_lived_shuffles
 from shoptrail.llm.ragged import Ragged, run_starts
 from shoptrail.llm.set_cells import Matches, Question, join_in_cells
 from shoptrail.llm.set_filters import Threshold, candidate_entries
 from shoptrail.llm.words import mixed, shingles, spaced_words
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.skew import join_per_key, split_by_bitmap
 from shoptrail.schemas import ddl
 from shoptrail.workspace import materialize, store
 
@@ -66,9 +66,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, width: int = 1
     """
     with short_lived_shuffles(docs.sparkSession):
         docs = one_text_per_id(docs)
-        removals = _line_numbers(_repeats(docs, Threshold(similarity), width))
+        repeats = _repeats(docs, Threshold(similarity), width).groupBy("doc_id")
+        removals = materialize(repeats.agg(F.sort_array(F.collect_set("line_no")).alias("numbers")), "removals")
     possible, untouched = split_by_bitmap(docs, removals.select("doc_id"))
-    marked = possible.join(removals, "doc_id", "left").unionByName(untouched, allowMissingColumns=True)
+    # A hash join spares sorting the texts.
+    touched = possible.join(removals.hint("shuffle_hash"), "doc_id", "left")
+    marked = touched.unionByName(untouched, allowMissingColumns=True)
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
     return marked.select(
         "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("numbers", F.array()).alias("removed_lines")
@@ -221,20 +224,16 @@ def _passing_entries(entries: dict[str, np.ndarray], unscreened: np.ndarray, thr
     return passed
 
 
-def _line_numbers(lines: DataFrame) -> DataFrame:
-    numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
-    return materialize(lines.groupBy("doc_id").agg(numbers), "line-numbers")
-
-
 def _line_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = _line_numbers(members.select("member.*"))
-    possible, _ = split_by_bitmap(docs, wanted.select("doc_id"))
-    return (
-        possible.join(wanted, "doc_id")
-        .select("doc_id", "numbers", F.split("text", "\n").alias("lines"))
-        .select("doc_id", "lines", F.explode("numbers").alias("line_no"))
-        .select(F.struct("doc_id", "line_no").alias("member"), F.get("lines", "line_no").alias("text"))
+    """Lines are picked where their documents are read, so that no document is shuffled for a line of it."""
+    key = F.expr("shiftleft(member.doc_id, 6) | member.line_no % 64 AS key")
+    possible, _ = split_by_bitmap(docs, members.select("member.doc_id"))
+    lines = (
+        possible.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+        .select(F.struct("doc_id", "line_no").alias("member"), "text")
+        .select("*", key)
     )
+    return split_by_bitmap(lines, members.select(key))[0].drop("key")
 
 
 def _matched_lines(matches: Matches) -> pa.RecordBatch:
