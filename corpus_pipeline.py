@@ -16,7 +16,7 @@ from shoptrail.llm.exact_dedup import drop_exact_copies
 from shoptrail.llm.jaccard_join import drop_near_copies
 from shoptrail.llm.quality import drop_low_quality
 from shoptrail.llm.queries import quality_model, read_table
-from shoptrail.llm.sentence_pieces import PieceCodec, tokenize
+from shoptrail.llm.sentence_pieces import tokenize
 from shoptrail.session import create_session
 from shoptrail.sources.files import write_folder
 
@@ -43,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ``doc_id``, ``n_tokens`` and SentencePiece ``token_ids`` of each row. Null and empty texts have no tokens."""
-    return tokenize(docs, PieceCodec(spark))
+    return tokenize(docs)
 
 
 STAGES = [

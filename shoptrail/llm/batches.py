@@ -5,17 +5,28 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from shoptrail.llm.ragged import Ragged, run_starts, spans_of_weight
 
 Batches = Iterable[pa.RecordBatch]
 
 TEXT_BYTES = 2 << 20
+ARROW_BATCH_BYTES = 4 << 20
 
 _LEAST_SHARDS = 256
 _ENTRIES_PER_SHARD = 1 << 20
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the batches that Python workers are sent, unless it is lower already.
+
+    Executors and workers keep the buffers of their largest batch, several times over and outside the heap.
+    """
+    limit = min(spark._jconf.arrowMaxBytesPerBatch(), ARROW_BATCH_BYTES)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", limit)
+
+
 def small_batches(batches: Batches, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches with about ``limit`` bytes of ``text``. No text is cut and no batch is empty."""
     for batch in batches:

@@ -10,9 +10,10 @@ infinity if not, so that the one path left is the model's own encoding.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from math import inf
+from sys import intern
 
 _REMEMBERED = 1 << 18
 _UNKNOWN_PENALTY = 10.0
@@ -48,16 +49,10 @@ class PieceTrie:
     """Segments words into ``pieces`` and single unknown characters. No step may score above 0."""
 
     def __init__(self, pieces: Iterable[str], step_score: StepScore):
-        self._pieces = set(pieces)
-        self._beginnings = {piece[:length] for piece in self._pieces for length in range(len(piece))}
+        pieces = set(pieces)
+        beginnings = {piece[:length] for piece in pieces for length in range(len(piece))}
+        self._advance = lru_cache(_REMEMBERED)(partial(_endings, pieces, beginnings))
         self._step_score = step_score
-        self._advance = lru_cache(_REMEMBERED)(self._endings)
-
-    def _endings(self, tail: str) -> tuple[str, list[tuple[int, str]]]:
-        """The longest end of ``tail`` that a piece could go on from, and the pieces that it ends in, longest first."""
-        ends = [tail[start:] for start in range(len(tail) + 1)]
-        pieces = [(-len(end), end) for end in ends if end in self._pieces or len(end) == 1]
-        return next(end for end in ends if end in self._beginnings), pieces
 
     def segment(self, sorted_words: Iterable[str]) -> Iterator[list[str]]:
         """The best pieces of each word. Among equal paths, the longer last piece wins."""
@@ -91,3 +86,10 @@ class PieceTrie:
             pieces.reverse()
             yield pieces
             previous = word
+
+
+def _endings(pieces: set[str], beginnings: set[str], tail: str) -> tuple[str, list[tuple[int, str]]]:
+    """The longest end of ``tail`` that a piece could go on from, and the pieces that it ends in, longest first."""
+    ends = [tail[start:] for start in range(len(tail) + 1)]
+    ending = [(-len(end), intern(end)) for end in ends if end in pieces or len(end) == 1]
+    return intern(next(end for end in ends if end in beginnings)), ending

@@ -14,7 +14,7 @@ from shoptrail.llm.jaccard_join import near_copy_groups
 from shoptrail.llm.licences import scan_licences
 from shoptrail.llm.line_dedup import drop_repeated_lines
 from shoptrail.llm.quality import LEAST_SCORE, QualityModel, fit_quality_model
-from shoptrail.llm.sentence_pieces import PieceCodec
+from shoptrail.llm.sentence_pieces import tokenize
 from shoptrail.llm.suffix_tree import fit_suffix_tree, score_texts
 from shoptrail.llm.warc import page_captures, read_archives, resolve_revisits, write_archives
 from shoptrail.sources.datasets import dataset_path
@@ -56,14 +56,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    codec = PieceCodec(spark)
-    encoded = texts(read_table(spark, data_dir, "documents")).withColumn("token_ids", codec.encode(F.col("text")))
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        "token_ids",
-        (codec.decode(F.col("token_ids")) == F.col("text")).alias("round_trip"),
-    )
+    return tokenize(read_table(spark, data_dir, "documents"), verify=True)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

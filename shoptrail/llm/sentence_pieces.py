@@ -13,13 +13,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from shoptrail.errors import MissingSettingError
-from shoptrail.llm.batches import small_batches
-from shoptrail.llm.corpus import texts
+from shoptrail.llm.batches import Batches, limit_arrow_batches, small_batches
+from shoptrail.llm.corpus import unicode_texts
 from shoptrail.llm.piece_trie import PieceTrie, merge_steps, unigram_steps
 from shoptrail.llm.ragged import Ragged, spans_of_weight
 from shoptrail.llm.words import utf8
@@ -29,7 +30,8 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 SPACE_MARK = "▁"
 
-_BYTES_PER_TRIE = 12 << 20
+_BYTES_PER_TRIE = 6 << 20
+_IDS_PER_STEP = 1 << 20
 
 
 class PieceModel:
@@ -114,50 +116,53 @@ class PieceModel:
         return numbers
 
 
-class PieceCodec:
-    """Column functions for the model file at ``path``, by default ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``.
+def tokenize(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
+    """The ``doc_id``, ``n_tokens`` and ``token_ids`` of each row, whether or not its id is null or repeated.
 
-    The file is read where this object is made and is broadcast, so executors need no copy of it.
+    No begin or end ids are added, and a null or empty text has no tokens. ``verify`` adds ``round_trip``, whether
+    decoding the ids gives the text back. The model is by default ``DEFAULT_MODEL`` in the folder that
+    ``TOKENIZER_DIR`` names. It is broadcast, so executors need no copy of the file.
     """
+    limit_arrow_batches(docs.sparkSession)
+    shared = _broadcast_model(docs.sparkSession, model_path)
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
-        if path is None and MODEL_FOLDER_VARIABLE not in os.environ:
-            raise MissingSettingError(f"Name a SentencePiece model, or set {MODEL_FOLDER_VARIABLE}")
-        with open(path or os.path.join(os.environ[MODEL_FOLDER_VARIABLE], DEFAULT_MODEL), "rb") as file:
-            self._shared = spark.sparkContext.broadcast({"serialized": file.read()})
+    def encode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        model = _loaded(shared.value)
+        for batch in small_batches(batches, _BYTES_PER_TRIE):
+            ids = model.encode(batch["text"])
+            columns = {"doc_id": batch["doc_id"], "n_tokens": ids.value_lengths().cast(pa.int64()), "token_ids": ids}
+            if verify:
+                columns["round_trip"] = pc.equal(model.decode(ids), batch["text"].cast(pa.string()))
+            yield pa.record_batch(columns)
+            pa.default_memory_pool().release_unused()
 
-    def encode(self, text: Column) -> Column:
-        """The ids of a whole text, without begin or end ids. A null or empty text has none."""
-        shared = self._shared
+    schema = "doc_id bigint, n_tokens bigint, token_ids array<int>"
+    return unicode_texts(docs).mapInArrow(encode, f"{schema}, round_trip boolean" if verify else schema)
 
-        @F.arrow_udf("array<int>")
-        def encode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            batches = (pa.record_batch({"text": column}) for column in columns)
-            for batch in small_batches(batches, _BYTES_PER_TRIE):
-                yield _loaded(shared.value).encode(batch["text"])
 
-        return encode_pieces(text)
+def detokenize(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
+    """The ``doc_id`` and ``text`` of each row with ``token_ids``. A null array is an empty text.
 
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of ids, which is empty for a null array.
-
-        Control ids give nothing, null or foreign ids count as unknown, and bytes that are no UTF-8 give U+FFFD.
-        """
-        shared = self._shared
+    Control ids give nothing, null or foreign ids count as unknown, and bytes that are no UTF-8 give U+FFFD.
+    """
+    shared = _broadcast_model(encoded.sparkSession, model_path)
 
-        @F.arrow_udf("string")
-        def decode_pieces(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                for first, last in spans_of_weight(pc.list_value_length(column).fill_null(0).to_numpy(), 1 << 20):
-                    yield _loaded(shared.value).decode(column[first:last])
+    def decode(batches: Batches) -> Iterator[pa.RecordBatch]:
+        model = _loaded(shared.value)
+        for batch in batches:
+            lengths = pc.list_value_length(batch["token_ids"]).fill_null(0).to_numpy()
+            for rows in (batch[first:last] for first, last in spans_of_weight(lengths, _IDS_PER_STEP)):
+                yield pa.record_batch({"doc_id": rows["doc_id"], "text": model.decode(rows["token_ids"])})
 
-        return decode_pieces(ids)
+    typed = encoded.select(F.col("doc_id").cast("bigint"), F.col("token_ids").cast("array<int>"))
+    return typed.mapInArrow(decode, "doc_id bigint, text string")
 
 
-def tokenize(docs: DataFrame, codec: PieceCodec) -> DataFrame:
-    """The ``doc_id``, ``n_tokens`` and ``token_ids`` of each row, whether or not its id is null or repeated."""
-    encoded = texts(docs).select("doc_id", codec.encode(F.col("text")).alias("token_ids"))
-    return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+def _broadcast_model(spark: SparkSession, path: str | None) -> Broadcast:
+    if path is None and MODEL_FOLDER_VARIABLE not in os.environ:
+        raise MissingSettingError(f"Name a SentencePiece model, or set {MODEL_FOLDER_VARIABLE}")
+    with open(path or os.path.join(os.environ[MODEL_FOLDER_VARIABLE], DEFAULT_MODEL), "rb") as file:
+        return spark.sparkContext.broadcast({"serialized": file.read()})
 
 
 def _loaded(shared: dict) -> PieceModel:

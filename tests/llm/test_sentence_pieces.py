@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from shoptrail.llm.piece_trie import PieceTrie, unigram_steps
 from shoptrail.llm.queries import document_pieces
-from shoptrail.llm.sentence_pieces import DEFAULT_MODEL, MODEL_FOLDER_VARIABLE, PieceCodec, PieceModel, tokenize
+from shoptrail.llm.sentence_pieces import DEFAULT_MODEL, MODEL_FOLDER_VARIABLE, PieceModel, detokenize, tokenize
 from tests.llm.support import documents, stored
 from tests.support.results import final_plan, rows
 
@@ -28,7 +28,7 @@ def test_the_corpus_gets_the_models_own_ids_without_a_shuffle(spark, corpus, mod
     found = document_pieces(spark, corpus)
     assert rows(found) == [(doc_id, len(ids), ids, True) for doc_id, ids in sorted(encoded.items())]
     plan = final_plan(found)
-    assert "Exchange" not in plan and plan.count("encode_pieces(") == 1
+    assert "Exchange" not in plan and plan.count("Arrow") == 1
 
 
 @repeatable
@@ -58,8 +58,10 @@ def test_a_shared_prefix_is_scored_once():
 
 def test_odd_rows(spark, model):
     texts = [(1, None), (2, ""), (3, " " * 40), (4, "ab" * 50_000), (5, "word " * 300_000), (6, "x"), (6, "x")]
-    found = rows(tokenize(documents(spark, [*texts, (None, "y")]), PieceCodec(spark)).drop("n_tokens"))
-    assert found == [(doc_id, model.processor.encode(text or "")) for doc_id, text in [*texts, (None, "y")]]
+    texts.append((None, "y"))
+    encoded = tokenize(documents(spark, texts))
+    assert rows(encoded.drop("n_tokens")) == [(doc_id, model.processor.encode(text or "")) for doc_id, text in texts]
+    assert rows(detokenize(encoded)) == [(doc_id, text or "") for doc_id, text in texts]
 
 
 def test_odd_ids_decode(model):
