@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Batches, small_batches, unpack
+from shoptrail.llm.batches import Batches, limit_arrow_batches, small_batches, unpack
 from shoptrail.llm.corpus import texts
 from shoptrail.llm.ragged import Ragged, run_starts
 from shoptrail.llm.words import shingles, spaced_words_and_lengths, utf8
@@ -90,6 +90,7 @@ def fit_quality_model(
     id are averaged. Without any labelled text, every text with words scores 0.5. ``bandwidth`` is the kernel's,
     in standard deviations of the statistics.
     """
+    limit_arrow_batches(docs.sparkSession)
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
     targets = materialize(known.groupBy("doc_id").agg(F.avg("quality").alias("target")), "targets")
     labelled, _ = split_by_bitmap(texts(docs), targets.select("doc_id"))
