@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Batches, pack, shard_count, small_batches, unpack
+from shoptrail.llm.batches import Batches, limit_arrow_batches, pack, shard_count, small_batches, unpack
 from shoptrail.llm.corpus import one_text_per_id, short_lived_shuffles
 from shoptrail.llm.ragged import Ragged, run_starts
 from shoptrail.llm.set_cells import Matches, Question, join_in_cells
@@ -88,6 +88,7 @@ def _repeats(docs: DataFrame, threshold: Threshold, width: int) -> DataFrame:
     def all_tokens(batches: Batches) -> Iterator[np.ndarray]:
         return (_line_tokens(batch["text"], width)[0].values for batch in small_batches(batches))
 
+    limit_arrow_batches(docs.sparkSession)
     levels = _frequency_levels(docs.select("text"), all_tokens)
     lines = store(_line_sets(docs, levels, threshold, width), "line-sets")
     firsts = lines.rows.groupBy(*_SET_FIELDS).agg(

@@ -40,6 +40,8 @@ def bare_words(texts: pa.Array) -> Ragged:
 
 def shingles(words: Ragged, width: int) -> Ragged:
     """Every run of ``width`` words. A text with fewer words has one shingle of them all, or none without words."""
+    if width == 1:
+        return words
     positions = words.positions()
     words_left = words.per_value(words.sizes) - positions
     hashes = words.values.copy()
