@@ -69,6 +69,8 @@ def refuse_missing(report: Sequence[Readiness]) -> None:
 
 def table_records(spark: SparkSession, path: str) -> DataFrame:
     """One row for each row of any Parquet dataset or table. None of its columns is read."""
+    if not StoragePath(spark, path).exists():
+        raise MissingDatasetError(f"There is no dataset at {path}")
     return datasets.read_dataset(spark, path, {"_absent": "boolean"})
 
 
