@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import TEXT_BYTES, Batches, small_batches
-from shoptrail.llm.corpus import one_text_per_id, short_lived_shuffles
+from shoptrail.llm.corpus import short_lived_shuffles, texts
 from shoptrail.llm.ragged import Ragged
 from shoptrail.llm.words import spaced_words
 from shoptrail.workspace import materialize, store
@@ -70,15 +70,15 @@ def fit_suffix_tree(
     at least ``min_gain`` nats per follower, or if a retained context ends in it. Without any text, the tree
     knows only the unseen word.
     """
-    texts = docs.select("text")
+    training = docs.select("text")
     with short_lived_shuffles(docs.sparkSession):
         predicted = F.when(F.col("key") != _START, F.col("count"))
-        vocabulary = store(_counts(texts, []), "vocabulary", total=F.sum(predicted), distinct=F.count(predicted))
+        vocabulary = store(_counts(training, []), "vocabulary", total=F.sum(predicted), distinct=F.count(predicted))
         total, distinct = vocabulary.measures["total"] or 0, vocabulary.measures["distinct"]
         frequent = F.col("count") >= max(min_count, ceil(min_share * total))
         sequences, counts = [], []
         while len(sequences) <= depth and all(map(len, sequences)):
-            table = (_counts(texts, sequences) if sequences else vocabulary.rows).where(frequent).toArrow()
+            table = (_counts(training, sequences) if sequences else vocabulary.rows).where(frequent).toArrow()
             keys, numbers = (column.to_numpy() for column in table.sort_by("key").columns)
             sequences.append(keys)
             counts.append(numbers)
@@ -87,11 +87,10 @@ def fit_suffix_tree(
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
-    """Each ``doc_id`` with ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
+    """Each row's ``doc_id`` with ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text: by the root alone, and with each token predicted by
-    the longest retained context before it. Rows without an id are left out, and rows that share an id are one
-    document with the greatest of their texts.
+    the longest retained context before it. Every row is scored on its own, also if its id is null or repeated.
     """
     arrays = (tree.sequences, list(map(tuple, tree.levels)), tree.token_counts)
     shared, root_total = docs.sparkSession.sparkContext.broadcast(arrays), tree.root_total
@@ -117,15 +116,17 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    partial = materialize(one_text_per_id(docs).mapInArrow(score, schema), "partial-scores")
+    # The numbers are written with their rows, so both readers see the same ones even if a task is run again.
+    numbered = texts(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    partial = materialize(numbered, "partial-scores")
     root_term = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(root_total))
     rare = (
-        partial.select("doc_id", F.explode("rare").alias("key"))
+        partial.select("row", F.explode("rare").alias("key"))
         .join(tree.vocabulary, "key", "left")
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.count("count").alias("rare_known"), F.sum(root_term).alias("rare_score"))
     )
-    return partial.join(rare, "doc_id", "left").selectExpr(
+    return partial.join(rare, "row", "left").selectExpr(
         "doc_id",
         "n_tokens",
         "n_known + coalesce(rare_known, 0) AS n_known",
@@ -134,8 +135,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
-def _tokens(texts: pa.Array) -> Ragged:
-    words = spaced_words(texts)
+def _tokens(column: pa.Array) -> Ragged:
+    words = spaced_words(column)
     tokens = Ragged.of_sizes(np.full(len(words.values) + 2 * len(words), _END, np.int64), words.sizes + 2)
     tokens.values[tokens.offsets[:-1]] = _START
     tokens.values[np.arange(len(words.values)) + 2 * words.owners() + 1] = words.values.view(np.int64)
@@ -159,9 +160,9 @@ def _longer_sequences(tokens: Ragged, places: list[np.ndarray]) -> tuple[np.ndar
     return ends, places[-1][ends - 1] << 32 | places[0][ends]
 
 
-def _counts(texts: DataFrame, sequences: list[np.ndarray]) -> DataFrame:
+def _counts(docs: DataFrame, sequences: list[np.ndarray]) -> DataFrame:
     """The ``count`` of each ``key`` that is one token longer than the longest ``sequences``."""
-    shared = texts.sparkSession.sparkContext.broadcast(sequences)
+    shared = docs.sparkSession.sparkContext.broadcast(sequences)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
         indexes = [pd.Index(keys) for keys in shared.value]
@@ -171,7 +172,7 @@ def _counts(texts: DataFrame, sequences: list[np.ndarray]) -> DataFrame:
             keys, counts = np.unique(np.concatenate(found), return_counts=True)
             yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
 
-    return texts.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
+    return docs.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
 def _levels(sequences: list[np.ndarray], counts: list[np.ndarray], root: np.ndarray, min_gain: float) -> list[Level]:

@@ -84,6 +84,17 @@ def test_odd_rows(spark):
     docs = documents(spark, [(1, None), (2, "a A"), (2, "a A"), (None, "b"), (3, "new " * 700_000)])
     tree = fit_suffix_tree(docs.where("doc_id IS DISTINCT FROM 3"))
     assert (tree.train_tokens, tree.distinct_tokens) == (9, 3)
-    expected = [(1, 1, 1, log10(5 / 13)), (2, 3, 3, 3 * log10(5 / 13)), (3, 700_001, 1, log10(5) - 700_001 * log10(13))]
+    expected = [(1, 1, 1, log10(5 / 13)), *[(2, 3, 3, 3 * log10(5 / 13))] * 2]
+    expected += [(3, 700_001, 1, log10(5) - 700_001 * log10(13)), (None, 2, 2, log10(2 / 13 * 5 / 13))]
     assert_same_rows(rows(score_texts(docs, tree).drop("score")), expected)
-    assert rows(score_texts(docs.where("doc_id = 2"), fit_suffix_tree(docs.limit(0)))) == [(2, 3, 0, 0.0, 0.0)]
+    assert rows(score_texts(docs.where("doc_id = 2"), fit_suffix_tree(docs.limit(0)))) == [(2, 3, 0, 0.0, 0.0)] * 2
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_texts_that_share_an_id_or_have_none_are_scored_apart(spark):
+    texts = ["one rare", "two rare words", "three quite rare words", "never seen"]
+    numbered = documents(spark, enumerate(texts))
+    tree = fit_suffix_tree(numbered.where("doc_id < 3"))
+    expected = rows(score_texts(numbered, tree).drop("doc_id"))
+    found = score_texts(documents(spark, zip([7, 7, None, None], texts)), tree)
+    assert_same_rows(rows(found.drop("doc_id")), expected)
