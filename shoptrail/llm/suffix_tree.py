@@ -1,140 +1,125 @@
 """Scores texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
 Tokens are the runs of anything but ASCII white space, with A to Z lower-cased, followed by one end token.
-They are compared by 64-bit hashes. A null or empty text is just the end token.
+They and their sequences are compared by 64-bit hashes. A null or empty text is just the end token.
 
-The root predicts by add-one counts of the whole vocabulary, which stays a table and grows with the corpus.
-Longer word sequences are counted over all training texts, one length after the other. As the method has it,
-a sequence enters the tree only if it has ``min_share`` of the tokens, and everything rarer is predicted by
-a shorter context. At most ``2 / min_share`` sequences of a length can do so, which bounds the broadcast.
+The tree is a table for each length of sequence. It grows with the corpus and is never collected.
+
+1. The root predicts by add-one counts of the whole vocabulary.
+2. Longer sequences are counted over all training texts, one length after the other. Each is joined to its
+   *context*, which lacks its last token, and to its *suffix*, which lacks its first.
+3. From the longest contexts down, a divergence test decides which are retained.
+4. Each sequence gets a weight: how much it changes the prediction of the next shorter context. The weights along
+   a path of the tree add up to the prediction of its longest state, so a text scores the sum over its sequences.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil
-from typing import NamedTuple
+from functools import partial
+from math import ceil, log10
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import TEXT_BYTES, Batches, small_batches
+from shoptrail.llm.batches import Batches, limit_arrow_batches, pack, shard_count, small_batches, unpack
 from shoptrail.llm.corpus import short_lived_shuffles, texts
-from shoptrail.llm.ragged import Ragged
-from shoptrail.llm.words import spaced_words
-from shoptrail.workspace import materialize, store
+from shoptrail.llm.lookups import KeyFilter, sum_per_row
+from shoptrail.llm.ragged import Ragged, run_starts
+from shoptrail.llm.words import extended, mixed, spaced_words
+from shoptrail.operators.skew import join_per_key
+from shoptrail.workspace import Stored, materialize, store
 
 # Two tokens that are no word's hash. The start of a text is a context only, and is never predicted.
 _START, _END = 1, 2
 
 _DISCOUNT = 0.75
-_ABSENT = -1
+_COUNTED_AT_ONCE = 1 << 21
 _LOW_HALF = (1 << 32) - 1
 
 
-class Level(NamedTuple):
-    """The contexts of one length. The first two arrays are by context, the last by context and next token."""
-
-    retained: np.ndarray
-    log_backoff: np.ndarray
-    log_probability: np.ndarray
-
-
 @dataclass(frozen=True)
 class SuffixTree:
-    """``sequences[0]`` holds the frequent tokens. Each later array holds sequences that are one token longer, as
-    the place of their beginning in the array before it and the place of their last token, in 32 bits each."""
+    """``levels[n]`` has the ``key``, ``count`` and ``weight`` of sequences of ``n + 1`` tokens.
+
+    The first level is the whole vocabulary, and also has ``known`` and ``root``, a token's log add-one count.
+    ``filters[n]`` rules out most sequences of that length that are too rare to matter, which only saves work.
+    """
 
-    vocabulary: DataFrame
     train_tokens: int
     distinct_tokens: int
-    token_counts: np.ndarray
-    sequences: list[np.ndarray]
-    levels: list[Level]
+    levels: list[DataFrame]
+    filters: list[KeyFilter]
 
-    @property
-    def root_total(self) -> int:
-        """The sum of the add-one counts, with one for all unseen words."""
-        return self.train_tokens + self.distinct_tokens + 1
 
-
-def fit_suffix_tree(
-    docs: DataFrame, depth: int = 3, min_share: float = 2e-7, min_count: int = 3, min_gain: float = 3.0
-) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, depth: int = 3, min_count: int = 3, min_gain: float = 3.0) -> SuffixTree:
     """Learn contexts of up to ``depth`` tokens from the ``text`` of every row, repeated ones too.
 
-    A context's frequent followers get discounted shares, and the rest of its probability backs off to the
-    context that is one token shorter. It is retained if its divergence from that context, times its count, is
-    at least ``min_gain`` nats per follower, or if a retained context ends in it. Without any text, the tree
-    knows only the unseen word.
+    The tokens that follow a context at least ``min_count`` times get discounted shares, and the rest of its
+    probability backs off to the context that is one token shorter. It is retained if its divergence from that
+    context, times its count, is at least ``min_gain`` nats per follower, or if a retained context ends in it.
+    Without any text, the tree knows only the unseen word.
     """
+    limit_arrow_batches(docs.sparkSession)
     training = docs.select("text")
     with short_lived_shuffles(docs.sparkSession):
         predicted = F.when(F.col("key") != _START, F.col("count"))
-        vocabulary = store(_counts(training, []), "vocabulary", total=F.sum(predicted), distinct=F.count(predicted))
+        vocabulary = store(_token_counts(training), "vocabulary", total=F.sum(predicted), distinct=F.count(predicted))
         total, distinct = vocabulary.measures["total"] or 0, vocabulary.measures["distinct"]
-        frequent = F.col("count") >= max(min_count, ceil(min_share * total))
-        sequences, counts = [], []
-        while len(sequences) <= depth and all(map(len, sequences)):
-            table = (_counts(training, sequences) if sequences else vocabulary.rows).where(frequent).toArrow()
-            keys, numbers = (column.to_numpy() for column in table.sort_by("key").columns)
-            sequences.append(keys)
-            counts.append(numbers)
-    levels = _levels(sequences, counts, (counts[0] + 1) / (total + distinct + 1), min_gain)
-    return SuffixTree(vocabulary.rows, total, distinct, counts[0], sequences, levels)
-
-
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+        root = {"context": F.lit(None).cast("bigint"), "probability": (F.col("count") + 1) / (total + distinct + 1)}
+        shorter = vocabulary.rows.where(F.col("count") >= min_count).withColumns(root)
+        filters, sequences = [KeyFilter(shorter)], []
+        while len(sequences) < depth and all(level.size for level in sequences):
+            counts = store(_sequence_counts(training, tuple(filters), min_count, shard_count(total)), "counts")
+            sequences.append(store(_linked(counts.rows, shorter), "sequences", replaces=counts))
+            shorter = sequences[-1].rows.withColumn("probability", _discounted_share())
+            filters.append(KeyFilter(shorter))
+        return SuffixTree(total, distinct, _weighted_levels(vocabulary, sequences, min_gain), filters)
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = 2e-7) -> DataFrame:
     """Each row's ``doc_id`` with ``n_tokens``, ``n_known`` (seen in training), ``base_score`` and ``score``.
 
     Both scores are log10 probabilities of the whole text: by the root alone, and with each token predicted by
     the longest retained context before it. Every row is scored on its own, also if its id is null or repeated.
+
+    Sequences with ``hot_share`` of the training tokens are broadcast and the others joined, which changes no score.
+    At most ``2 / hot_share`` sequences of a length can be so frequent.
     """
-    arrays = (tree.sequences, list(map(tuple, tree.levels)), tree.token_counts)
-    shared, root_total = docs.sparkSession.sparkContext.broadcast(arrays), tree.root_total
-
-    def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        sequences, levels, token_counts = shared.value
-        indexes, levels = [pd.Index(keys) for keys in sequences], [Level(*level) for level in levels]
-        # A rare token always backs off to the root, whose term for it is added from the vocabulary afterwards.
-        root = np.append(np.log10((token_counts + 1) / root_total), 0)
-        for batch in small_batches(batches):
-            tokens = _tokens(batch["text"])
-            places = _places(tokens, indexes)
-            predicted, frequent = tokens.values != _START, places[0] != _ABSENT
-            base = root[places[0]]
-            columns = {
-                "doc_id": batch["doc_id"],
-                "n_tokens": tokens.sizes - 1,
-                "n_known": tokens.reduce(predicted & frequent),
-                "base_score": tokens.reduce(base * predicted),
-                "score": tokens.reduce(_by_longest_context(base, places, levels) * predicted),
-                "rare": tokens.where(predicted & ~frequent).to_arrow(),
-            }
-            yield pa.record_batch(columns)
-
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
-    # The numbers are written with their rows, so both readers see the same ones even if a task is run again.
-    numbered = texts(docs).mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
-    partial = materialize(numbered, "partial-scores")
-    root_term = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(root_total))
-    rare = (
-        partial.select("row", F.explode("rare").alias("key"))
-        .join(tree.vocabulary, "key", "left")
-        .groupBy("row")
-        .agg(F.count("count").alias("rare_known"), F.sum(root_term).alias("rare_score"))
-    )
-    return partial.join(rare, "row", "left").selectExpr(
+    limit_arrow_batches(docs.sparkSession)
+    hot_count, shards = ceil(hot_share * tree.train_tokens), shard_count(tree.train_tokens)
+    with short_lived_shuffles(docs.sparkSession):
+        named = _with_row_names(texts(docs))
+        parts, sums = named.select("row", F.lit(1).alias("copies")), []
+        for length, level in enumerate(tree.levels, 1):
+            keys_of = partial(_known_sequences, tree.filters[:length]) if length > 1 else _tokens
+            summed = sum_per_row(named, keys_of, level, hot_count, shards)
+            sums.append(store(summed.drop("n_keys") if length > 1 else summed, "level-scores"))
+            parts = parts.unionByName(sums[-1].rows, allowMissingColumns=True)
+        totals = parts.groupBy("row").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+        totals = materialize(totals, "scores")
+    for finished in sums:
+        finished.discard()
+    n_tokens = F.expr("n_keys DIV copies - 1")
+    base = F.col("root") / F.col("copies") - n_tokens * log10(tree.train_tokens + tree.distinct_tokens + 1)
+    # The partition tells equal rows apart, so that the join can spread a flood of them.
+    ids = named.select("doc_id", "row", F.spark_partition_id().alias("origin"))
+    return join_per_key(ids, totals, ["row"], "copies").select(
         "doc_id",
-        "n_tokens",
-        "n_known + coalesce(rare_known, 0) AS n_known",
-        "base_score + coalesce(rare_score, 0) AS base_score",
-        "score + coalesce(rare_score, 0) AS score",
+        n_tokens.alias("n_tokens"),
+        F.expr("CAST(known AS bigint) DIV copies").alias("n_known"),
+        base.alias("base_score"),
+        (base + F.col("weight") / F.col("copies")).alias("score"),
     )
 
 
+def _with_row_names(docs: DataFrame) -> DataFrame:
+    """Only equal rows share a ``row``, and a task that is run again gives the same. Plain ids shuffle smaller."""
+    ids_suffice = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+    return docs.withColumn("row", F.col("doc_id") if ids_suffice else F.xxhash64("doc_id", "text"))
+
+
 def _tokens(column: pa.Array) -> Ragged:
     words = spaced_words(column)
     tokens = Ragged.of_sizes(np.full(len(words.values) + 2 * len(words), _END, np.int64), words.sizes + 2)
@@ -143,66 +128,137 @@ def _tokens(column: pa.Array) -> Ragged:
     return tokens
 
 
-def _places(tokens: Ragged, indexes: list[pd.Index]) -> list[np.ndarray]:
-    """For each length, where the tree has the sequence that ends at each token."""
-    places = [indexes[0].get_indexer(tokens.values)]
-    for index in indexes[1:]:
-        ends, keys = _longer_sequences(tokens, places)
-        places.append(np.full(len(tokens.values), _ABSENT))
-        places[-1][ends] = index.get_indexer(keys)
-    return places
+def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mixed(extended(contexts.view(np.uint64), suffixes.view(np.uint64))).view(np.int64)
 
 
-def _longer_sequences(tokens: Ragged, places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """A sequence can only be frequent if it is so both without its first token and without its last."""
-    known = places[-1] != _ABSENT
-    ends = np.flatnonzero(known[:-1] & known[1:] & (tokens.values[1:] != _START)) + 1
-    return ends, places[-1][ends - 1] << 32 | places[0][ends]
+def _longer_sequences(tokens: Ragged, filters: Sequence[KeyFilter]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The end, context and suffix of sequences one token longer than the last filter's, if both pass it."""
+    ends, keys = np.arange(len(tokens.values)), tokens.values
+    for length, known in enumerate(filters, 1):
+        passed = known.may_hold(keys)
+        adjacent = keys[1:] != _START if length == 1 else np.diff(ends) == 1
+        at = np.flatnonzero(passed[:-1] & passed[1:] & adjacent)
+        ends, contexts, suffixes = ends[1:][at], keys[at], keys[1:][at]
+        if length < len(filters):
+            keys = _keys(contexts, suffixes)
+    return ends, contexts, suffixes
 
 
-def _counts(docs: DataFrame, sequences: list[np.ndarray]) -> DataFrame:
-    """The ``count`` of each ``key`` that is one token longer than the longest ``sequences``."""
-    shared = docs.sparkSession.sparkContext.broadcast(sequences)
+def _known_sequences(filters: Sequence[KeyFilter], column: pa.Array) -> Ragged:
+    """Each text's sequences that pass the last filter."""
+    tokens = _tokens(column)
+    ends, contexts, suffixes = _longer_sequences(tokens, filters[:-1])
+    keys = Ragged(_keys(contexts, suffixes), np.searchsorted(ends, tokens.offsets))
+    return keys.where(filters[-1].may_hold(keys.values))
 
+
+def _gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Joins parallel arrays of small batches until they are long enough for counting to shrink them."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= _COUNTED_AT_ONCE:
+            joined, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield joined
+    if size:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
+def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        indexes = [pd.Index(keys) for keys in shared.value]
-        for large in small_batches(batches, 16 * TEXT_BYTES):
-            tokens = (_tokens(batch["text"]) for batch in small_batches([large]))
-            found = [_longer_sequences(part, _places(part, indexes))[1] if indexes else part.values for part in tokens]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        for (tokens,) in _gathered([_tokens(batch["text"]).values] for batch in small_batches(batches)):
+            keys, counts = np.unique(tokens, return_counts=True)
             yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
 
     return docs.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def _levels(sequences: list[np.ndarray], counts: list[np.ndarray], root: np.ndarray, min_gain: float) -> list[Level]:
-    levels, suffixes, shorter = [], [], root
-    for length in range(1, len(sequences)):
-        context, last = sequences[length] >> 32, sequences[length] & _LOW_HALF
-        suffix = np.searchsorted(sequences[length - 1], suffixes[-1][context] << 32 | last) if suffixes else last
-        context_counts = counts[length - 1]
-        own, inherited = (counts[length] - _DISCOUNT) / context_counts[context], shorter[suffix]
-        followers, own_mass, inherited_mass, divergence = (
-            np.bincount(context, terms, len(context_counts))
-            for terms in (None, own, inherited, own * np.log(own / inherited))
-        )
-        backoff = (1 - own_mass) / (1 - inherited_mass)
-        divergence = divergence + (1 - own_mass) * np.log(backoff)
-        retained = (followers > 0) & (context_counts * divergence >= min_gain * followers)
-        levels.append(Level(retained, np.log10(backoff), np.log10(own)))
-        suffixes.append(suffix)
-        shorter = own
-    for length in reversed(range(1, len(levels))):
-        levels[length - 1].retained[suffixes[length - 1][levels[length].retained]] = True
+def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: int, shards: int) -> DataFrame:
+    """The ``key``, ``context``, ``suffix`` and ``count`` of frequent sequences one token longer than the filters'."""
+
+    def counted(contexts: np.ndarray, suffixes: np.ndarray) -> pa.RecordBatch:
+        keys = _keys(contexts, suffixes)
+        # This order brings equal sequences together, and equal contexts too, which then compress in the shuffle.
+        order = np.argsort(contexts & ~_LOW_HALF | keys & _LOW_HALF)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        first, counts = order[starts], np.diff(starts, append=len(order)).astype(np.int32)
+        return pack(keys[first] % shards, context=contexts[first], suffix=suffixes[first], count=counts)
+
+    def send(batches: Batches) -> Iterator[pa.RecordBatch]:
+        found = (_longer_sequences(_tokens(batch["text"]), filters)[1:] for batch in small_batches(batches))
+        for contexts, suffixes in _gathered(found):
+            yield counted(contexts, suffixes)
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        contexts, suffixes = unpack(shard, "context"), unpack(shard, "suffix")
+        keys = _keys(contexts, suffixes)
+        order = np.argsort(keys)
+        starts = np.flatnonzero(run_starts(keys[order]))
+        counts = np.add.reduceat(unpack(shard, "count")[order], starts, dtype=np.int64)
+        first, counts = order[starts[counts >= min_count]], counts[counts >= min_count]
+        return pa.table({"key": keys[first], "context": contexts[first], "suffix": suffixes[first], "count": counts})
+
+    sent = docs.mapInArrow(send, "shard bigint, context array<bigint>, suffix array<bigint>, count array<int>")
+    return sent.groupBy("shard").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
+
+
+def _linked(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Adds the ``context_count``, the context's ``parent`` in the tree, and the probability ``inherited`` from it."""
+    contexts = shorter.selectExpr("key AS context", "count AS context_count")
+    suffixes = shorter.selectExpr("key AS suffix", "count AS uses", "context AS parent", "probability AS inherited")
+    in_context = join_per_key(counts, contexts, ["context"], "context_count")
+    return join_per_key(in_context, suffixes, ["suffix"], "uses").drop("suffix", "uses")
+
+
+def _discounted_share() -> Column:
+    return (F.col("count") - _DISCOUNT) / F.col("context_count")
+
+
+def _retained_contexts(sequences: DataFrame, longer: DataFrame | None, min_gain: float) -> DataFrame:
+    """The contexts that pass the divergence test or are the parent of a ``longer`` one, with their ``log_backoff``."""
+    terms = sequences.select("context", "parent", "context_count", "inherited", _discounted_share().alias("own"))
+    if longer is not None:
+        terms = terms.unionByName(longer.selectExpr("parent AS context"), allowMissingColumns=True)
+    contexts = terms.groupBy("context").agg(
+        F.max("parent").alias("parent"),
+        F.max("context_count").alias("context_count"),
+        F.count("own").alias("followers"),
+        F.bool_or(F.isnull("own")).alias("is_parent"),
+        (1 - F.sum("own")).alias("spare"),
+        (1 - F.sum("inherited")).alias("inherited_spare"),
+        F.sum(F.expr("own * ln(own / inherited)")).alias("listed_divergence"),
+    )
+    backoff = F.col("spare") / F.col("inherited_spare")
+    gain = F.col("context_count") * (F.col("listed_divergence") + F.col("spare") * F.ln(backoff))
+    retained = contexts.where(F.col("is_parent") | (gain >= min_gain * F.col("followers")))
+    return retained.select("context", "parent", "context_count", "followers", F.log10(backoff).alias("log_backoff"))
+
+
+def _weighted_levels(vocabulary: Stored, sequences: list[Stored], min_gain: float) -> list[DataFrame]:
+    """A retained context charges its back-off for whatever follows, and a listed follower makes up the difference."""
+    levels, longer = [], None
+    for level in reversed(sequences):
+        retained = store(_retained_contexts(level.rows, longer and longer.rows, min_gain), "contexts")
+        backoffs = retained.rows.select("context", "followers", "log_backoff")
+        lift = F.log10(_discounted_share() / F.col("inherited")).alias("lift")
+        listed = join_per_key(level.rows.select("key", "count", "context", lift), backoffs, ["context"], "followers")
+        levels.insert(0, _with_backoffs(listed.selectExpr("key", "count", "lift - log_backoff AS weight"), longer))
+        level.discard()
+        longer = retained
+    known = (F.col("key") != _START).cast("double")
+    root = {"weight": F.lit(0.0), "known": known, "root": known * F.log10(F.col("count") + 1)}
+    levels.insert(0, _with_backoffs(vocabulary.rows.withColumns(root), longer))
+    vocabulary.discard()
     return levels
 
 
-def _by_longest_context(root: np.ndarray, places: list[np.ndarray], levels: list[Level]) -> np.ndarray:
-    scores = root.copy()
-    for length, level in enumerate(levels):
-        at = np.flatnonzero(places[length][:-1] != _ABSENT) + 1
-        at = at[level.retained[places[length][at - 1]]]
-        scores[at] += level.log_backoff[places[length][at - 1]]
-        at = at[places[length + 1][at] != _ABSENT]
-        scores[at] = level.log_probability[places[length + 1][at]]
-    return scores
+def _with_backoffs(level: DataFrame, contexts: Stored | None) -> DataFrame:
+    """Stores a level, with the back-off added to the ``weight`` of those sequences that are retained ``contexts``."""
+    if contexts:
+        charges = contexts.rows.selectExpr("context AS key", "context_count AS count", "log_backoff AS weight")
+        sums = [F.sum(name).alias(name) for name in level.columns[2:]]
+        both = level.unionByName(charges, allowMissingColumns=True)
+        level = both.groupBy("key").agg(F.max("count").alias("count"), *sums)
+    return store(level, "tree-level", replaces=contexts).rows

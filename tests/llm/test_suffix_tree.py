@@ -76,8 +76,10 @@ def test_scores_are_those_of_a_proper_distribution(spark):
     lines = [(START, *words_of(text), END) for text in texts]
     expected = [sum(log10(probability(line[:at], line[at])) for at in range(1, len(line))) for line in lines]
     docs = documents(spark, enumerate(texts))
-    found = score_texts(docs, fit_suffix_tree(docs.where("doc_id < 60"))).select("doc_id", "score")
-    assert_same_rows(rows(found), list(enumerate(expected)))
+    tree = fit_suffix_tree(docs.where("doc_id < 60"))
+    for hot_share in (1e-9, 0.05):
+        found = score_texts(docs, tree, hot_share).select("doc_id", "score")
+        assert_same_rows(rows(found), list(enumerate(expected)))
 
 
 def test_odd_rows(spark):
