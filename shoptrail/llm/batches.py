@@ -1,6 +1,6 @@
 """Arrow batches inside tasks: cutting them to a bounded size, and packing many small entries for a shuffle."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ Batches = Iterable[pa.RecordBatch]
 TEXT_BYTES = 2 << 20
 ARROW_BATCH_BYTES = 4 << 20
 
+_GATHERED_AT_ONCE = 1 << 21
 _LEAST_SHARDS = 256
 _ENTRIES_PER_SHARD = 1 << 20
 
@@ -48,6 +49,19 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield waiting
 
 
+def gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Joins parallel arrays of small batches until they are long enough for aggregation to shrink them."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= _GATHERED_AT_ONCE:
+            joined, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
+            yield joined
+    if size:
+        yield list(map(np.concatenate, zip(*waiting)))
+
+
 def shard_count(entries: int) -> int:
     """Into how many shards to deal entries, so that each fits in a task's memory."""
     return max(_LEAST_SHARDS, entries // _ENTRIES_PER_SHARD)

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Batches, pack, small_batches, unpack
+from shoptrail.llm.batches import Batches, gathered, pack, small_batches, unpack
 from shoptrail.llm.ragged import Ragged, run_starts
+from shoptrail.llm.words import mixed
 from shoptrail.operators.skew import BITMAP_BITS
 
 # What a packed row holds, in the order in which a shard reads them.
@@ -50,7 +51,7 @@ def sum_per_row(
     packed = f"shard bigint, kind int, key array<bigint>, row array<bigint>, n_keys array<bigint>, {arrays}"
 
     def packs(kind: int, spread_by: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-        rows = pack(spread_by % shards, **fields)
+        rows = pack(mixed(spread_by.view(np.uint64)) % shards, **fields)
         types = dict.fromkeys(("key", "row", "n_keys"), pa.int64()) | dict.fromkeys(values, pa.float64())
         absent = {name: pa.nulls(len(rows), pa.list_(element)) for name, element in types.items()}
         given = {name: rows[name] for name in fields}
@@ -71,7 +72,7 @@ def sum_per_row(
             yield packs(_ANSWERS, rows, row=rows, n_keys=keys.sizes, **sums)
             yield packs(_QUESTIONS, others.values, key=others.values, row=others.per_value(rows))
 
-    def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def hits(batches: Batches) -> Iterator[list[np.ndarray]]:
         for _, runs in groupby(_runs(batches), itemgetter(0)):
             facts = None
             for _, kind, rows in runs:
@@ -79,12 +80,24 @@ def sum_per_row(
                     more = pd.DataFrame({name: unpack(rows, name) for name in values}, unpack(rows, "key"))
                     facts = more if facts is None else pd.concat([facts, more])
                 elif kind == _ANSWERS:
-                    yield pa.record_batch({name: unpack(rows, name) for name in ("row", "n_keys", *values)})
+                    yield [unpack(rows, name) for name in ("row", "n_keys", *values)]
                 elif facts is not None:
                     places = facts.index.get_indexer(unpack(rows, "key"))
                     askers, places = unpack(rows, "row")[places >= 0], places[places >= 0]
-                    found = {name: facts[name].to_numpy()[places] for name in values}
-                    yield pa.record_batch({"row": askers, "n_keys": np.zeros_like(askers), **found})
+                    yield [askers, np.zeros_like(askers), *(facts[name].to_numpy()[places] for name in values)]
+
+    def added(rows: np.ndarray, *terms: np.ndarray) -> dict[str, np.ndarray]:
+        places, distinct = pd.factorize(rows)
+        n_keys, *sums = (np.bincount(places, term) for term in terms)
+        return {"row": distinct, "n_keys": n_keys.astype(np.int64), **dict(zip(values, sums))}
+
+    def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for found in gathered(hits(batches)):
+            sums = added(*found)
+            yield packs(_ANSWERS, sums["row"], **sums)
+
+    def total(shard: pa.Table) -> pa.Table:
+        return pa.table(added(*(unpack(shard, name) for name in ("row", "n_keys", *values))))
 
     facts = table.where(~is_hot).select("key", *values).mapInArrow(tell, packed)
     return (
@@ -93,9 +106,9 @@ def sum_per_row(
         .union(facts)
         .repartition("shard")
         .sortWithinPartitions("shard", "kind")
-        .mapInArrow(answer, ", ".join(["row bigint, n_keys bigint", *(f"{name} double" for name in values)]))
-        .groupBy("row")
-        .agg(*[F.sum(name).alias(name) for name in ("n_keys", *values)])
+        .mapInArrow(answer, packed)
+        .groupBy("shard")
+        .applyInArrow(total, ", ".join(["row bigint, n_keys bigint", *(f"{name} double" for name in values)]))
     )
 
 

@@ -13,7 +13,7 @@ The tree is a table for each length of sequence. It grows with the corpus and is
    a path of the tree add up to the prediction of its longest state, so a text scores the sum over its sequences.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, log10
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Batches, limit_arrow_batches, pack, shard_count, small_batches, unpack
+from shoptrail.llm.batches import Batches, gathered, limit_arrow_batches, pack, shard_count, small_batches, unpack
 from shoptrail.llm.corpus import short_lived_shuffles, texts
 from shoptrail.llm.lookups import KeyFilter, sum_per_row
 from shoptrail.llm.ragged import Ragged, run_starts
@@ -35,7 +35,6 @@ from shoptrail.workspace import Stored, materialize, store
 _START, _END = 1, 2
 
 _DISCOUNT = 0.75
-_COUNTED_AT_ONCE = 1 << 21
 _LOW_HALF = (1 << 32) - 1
 
 
@@ -153,22 +152,9 @@ def _known_sequences(filters: Sequence[KeyFilter], column: pa.Array) -> Ragged:
     return keys.where(filters[-1].may_hold(keys.values))
 
 
-def _gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """Joins parallel arrays of small batches until they are long enough for counting to shrink them."""
-    waiting, size = [], 0
-    for part in parts:
-        waiting.append(part)
-        size += len(part[0])
-        if size >= _COUNTED_AT_ONCE:
-            joined, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
-            yield joined
-    if size:
-        yield list(map(np.concatenate, zip(*waiting)))
-
-
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for (tokens,) in _gathered([_tokens(batch["text"]).values] for batch in small_batches(batches)):
+        for (tokens,) in gathered([_tokens(batch["text"]).values] for batch in small_batches(batches)):
             keys, counts = np.unique(tokens, return_counts=True)
             yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
 
@@ -188,7 +174,7 @@ def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: i
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         found = (_longer_sequences(_tokens(batch["text"]), filters)[1:] for batch in small_batches(batches))
-        for contexts, suffixes in _gathered(found):
+        for contexts, suffixes in gathered(found):
             yield counted(contexts, suffixes)
 
     def add_up(shard: pa.Table) -> pa.Table:
