@@ -1,9 +1,12 @@
 """Wordings by which texts state their licence, under its SPDX identifier: one-line notices, standard headers,
 and the terms of the short licences."""
 
-_BSD_SOURCE_AND_BINARY = """
+_BSD_GRANT = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
+"""
+
+_BSD_CONDITIONS = """
 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
 disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
@@ -93,12 +96,17 @@ _NOTICE_NAMES = {
 TEMPLATES: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", _APACHE_GRANT + _APACHE_DISCLAIMER),
-    ("BSD-2-Clause", _BSD_SOURCE_AND_BINARY + _BSD_DISCLAIMER),
-    ("BSD-3-Clause", _BSD_SOURCE_AND_BINARY + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
+    ("BSD-2-Clause", _BSD_GRANT + _BSD_CONDITIONS),
+    ("BSD-2-Clause", _BSD_GRANT + _BSD_CONDITIONS + _BSD_DISCLAIMER),
+    ("BSD-3-Clause", _BSD_NO_ENDORSEMENT),
+    ("BSD-3-Clause", _BSD_GRANT + _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT),
+    ("BSD-3-Clause", _BSD_GRANT + _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
     ("GPL-2.0-or-later", _GPL_GRANT.format(2)),
     ("GPL-3.0-or-later", _GPL_GRANT.format(3)),
     ("ISC", _ISC_GRANT),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    # On its own, the opening paragraph tells the family of the licence but not its number of clauses.
+    ("LicenseRef-BSD", _BSD_GRANT),
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_CONDITIONS),
     ("MPL-2.0", _MPL_HEADER),

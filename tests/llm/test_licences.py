@@ -7,7 +7,7 @@ from itertools import pairwise
 from shoptrail.llm.licence_templates import TEMPLATES
 from shoptrail.llm.licences import scan_licences
 from shoptrail.llm.queries import document_licences
-from tests.llm.support import documents, edited, stored
+from tests.llm.support import documents, edited, prose, stored
 from tests.support.results import assert_same_rows, final_plan, rows
 
 
@@ -44,6 +44,20 @@ def test_pruning_loses_no_match_near_the_threshold(spark):
     assert_same_rows(rows(scan_licences(documents(spark, texts))), [scanned(*row) for row in texts])
 
 
+def test_a_licence_of_several_paragraphs_is_found_above_a_long_text(spark):
+    body = " ".join(prose(random.Random(3), 2000))
+    longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    two, three = (" ".join(longest[f"BSD-{clauses}-Clause"].split()) for clauses in (2, 3))
+    breaks = (r" (?=THIS SOFTWARE IS)", r" (?=[123]\. |THIS SOFTWARE IS)")
+    texts = [re.sub(at, "\n\n", terms) + f"\n\n{body}" for at in breaks for terms in (two, three)]
+    assert rows(scan_licences(documents(spark, enumerate(texts))).select("doc_id", "licences")) == [
+        (0, ["BSD-2-Clause"]),
+        (1, ["BSD-3-Clause"]),
+        (2, ["LicenseRef-BSD"]),
+        (3, ["BSD-3-Clause", "LicenseRef-BSD"]),
+    ]
+
+
 def test_odd_rows_and_ties(spark):
     templates = [("A", "use it freely"), ("B", "Use it, freely!"), ("C", "word"), ("D", "")]
     texts = [(1, None), (2, ""), (3, "word"), (4, "filler text " * 200_000 + "\nUSE IT FREELY")]
