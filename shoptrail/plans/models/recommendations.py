@@ -1,12 +1,14 @@
 """Which unseen products to recommend to each device.
 
 The model is item-based nearest neighbours: each product has rules "who views A views B soon before or
-after" for its closest products, however thinly its viewers spread. Popularity lies underneath.
-Every product thus has a score for every device, yet only those that can be among its best are
-listed: the ones that its rules name, and the most popular ones that it has not seen.
+after" for all its neighbours, however thinly its viewers spread. The most popular products that a device
+has not seen get a little on top, and fill up its list.
+
+Pairing every viewer of a popular product with all its rules would be quadratic. The strongest rules are
+therefore applied first, and the others wherever they can still change a device's list or its scores.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import EVENT_ORDER, is_product_view, is_tracked, positioned
@@ -27,6 +29,9 @@ _POPULARITY_WEIGHT = 1e-4
 
 _CHART_PLACES_PER_ROW = 1024
 
+# Scores are summed as decimals, so that the order of summing cannot decide a tie.
+_SCORE_TYPE = "decimal(18, 15)"
+
 
 def view_histories(events: DataFrame) -> DataFrame:
     """One row per device and product in order of first view; the last of three or more is ``held_out``.
@@ -55,40 +60,107 @@ def view_histories(events: DataFrame) -> DataFrame:
     )
 
 
-def view_rules(training: DataFrame, nearest: int) -> DataFrame:
-    """Per product, its ``rules``: its ``nearest`` neighbours, each with its share of their devices."""
+def view_rules(training: DataFrame) -> DataFrame:
+    """One row per product and neighbour, whose ``confidence`` is its share of all the product's ``co_views``.
+
+    Of the product's ``group_size`` rules, ``rows_before`` come earlier when the strongest are put first.
+    """
     pairs = (
         training.selectExpr("product_id AS first", "explode(following) AS second")
         .selectExpr("stack(2, first, second, second, first) AS (product_id, candidate)")
         .groupBy("product_id", "candidate")
         .agg(F.count("*").alias("devices"))
     )
-    closest = top_per_group(pairs, ["product_id"], [F.desc("devices"), F.xxhash64("product_id", "candidate")], nearest)
-    shares = "transform(rules, rule -> struct(rule.candidate, rule.devices / neighbours AS confidence))"
-    return (
-        closest.groupBy("product_id")
-        .agg(F.sum("devices").alias("neighbours"), F.collect_list(F.struct("candidate", "devices")).alias("rules"))
-        .withColumn("rules", F.expr(shares))
-    )
+    pairs = materialize(pairs, "view-pairs")
+    totals = materialize(pairs.groupBy("product_id").agg(F.sum("devices").alias("co_views")), "co-views")
+    ranked = with_rank(pairs, ["product_id"], [F.desc("devices"), "candidate"])
+    return join_per_key(ranked, totals, ["product_id"], "co_views").selectExpr("*", "devices / co_views AS confidence")
 
 
 def recommend(events: DataFrame, places: int = 10, nearest: int = 50) -> DataFrame:
-    """The best ``places`` unseen products for each device that has a ``held_out_product`` to check them against."""
+    """The best ``places`` unseen products for each device that has a ``held_out_product`` to check them against.
+
+    The first pass takes each product's ``nearest`` neighbours. That only divides the work; it changes no result.
+    """
     histories = materialize(view_histories(events), "view-histories")
     training = histories.where("NOT held_out")
-    seen = training.where("is_tested")
+    recency = F.lit(list(_RECENCY_WEIGHTS))[F.size("following")]
+    seen = training.where("is_tested").select("device_id", "product_id", recency.alias("recency"))
     devices = histories.where("is_tested").groupBy("device_id").agg(
         F.expr("max(if(held_out, product_id, NULL)) AS held_out_product"), F.expr("count(*) - 1 AS seen_count")
     )
 
-    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"))
-    rules = materialize(view_rules(training, nearest).join(popularity, "product_id"), "view-rules")
-    recency = F.lit(list(_RECENCY_WEIGHTS))[F.size("following")]
-    by_rule = (
-        join_per_key(seen, rules, ["product_id"], "viewers")
-        .select("device_id", recency.alias("recency"), F.inline("rules"))
-        .selectExpr("device_id", "candidate AS product_id", "recency * confidence AS score")
+    rules = materialize(view_rules(training).withColumn("page", F.expr(f"rows_before DIV {nearest}")), "view-rules")
+    pages = rules.groupBy("product_id", "page").agg(
+        F.collect_list(F.struct("candidate", "confidence")).alias("rules"), F.max("co_views").alias("co_views")
+    )
+    pages = materialize(pages, "rule-pages")
+    by_nearest = _by_pages(seen.withColumn("page", F.lit(0).cast("bigint")), pages)
+    first = materialize(_summed(by_nearest.union(_by_popularity(training, devices, places)), seen), "first-scores")
+
+    # No later rule of a product adds more to a score than the first that was put off.
+    put_off = materialize(rules.where(F.col("rows_before") == nearest), "rules-put-off")
+    unfinished = join_per_key(seen, put_off, ["product_id"], "co_views").select(
+        *seen.columns, _rule_score().alias("gain"), (F.col("group_size") - nearest).alias("rules_left")
+    )
+    scores = _completed(first, materialize(unfinished, "unfinished-views"), rules, pages, places, nearest)
+    best = _best(_summed(scores, seen), places)
+    return best.join(devices, "device_id").select("device_id", "place", "product_id", "score", "held_out_product")
+
+
+def _completed(
+    first: DataFrame, unfinished: DataFrame, rules: DataFrame, pages: DataFrame, places: int, page_size: int
+) -> DataFrame:
+    """All parts of the score of each product that can be among a device's best.
+
+    Scores only rise after the ``first`` pass, and by no more than the ``gain`` of the device's ``unfinished``
+    views. A product is therefore out if even that leaves it below the ``bar``, the score in the last place so far.
+    """
+    bars = _best(first, places).where(F.col("place") == places).selectExpr("device_id", "score AS bar")
+    limits = (
+        first.select("device_id")
+        .unionByName(bars, allowMissingColumns=True)
+        .unionByName(unfinished, allowMissingColumns=True)
+        .groupBy("device_id")
+        .agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("bar", "gain")], F.count("*").alias("listed")
+        )
+    )
+    bounded = join_per_key(first, materialize(limits, "score-limits"), ["device_id"], "listed")
+    contenders = materialize(bounded.where("double(score + gain) >= bar"), "contenders")
+    races = contenders.groupBy("device_id").agg(F.expr("count(*) AS contenders"), F.expr("max(gain >= bar) AS is_open"))
+    views = join_per_key(unfinished, materialize(races, "races"), ["device_id"], "contenders")
+
+    # A view takes all its remaining rules if a product without a score can still win a place, or if
+    # they are the shorter list. Otherwise only the rules that name a contender are looked up.
+    takes_all = F.expr("is_open OR rules_left <= contenders")
+    later_pages = F.explode(F.expr(f"sequence(1L, (rules_left + {page_size - 1}) DIV {page_size})"))
+    paged = views.where(takes_all).withColumn("page", later_pages).repartition("device_id", "product_id", "page")
+    asked = views.where(~takes_all).join(contenders.selectExpr("device_id", "product_id AS candidate"), "device_id")
+    looked_up = join_per_key(asked, rules, ["product_id", "candidate"], "devices").where("page > 0")
+    return (
+        contenders.select(*first.columns)
+        .union(_by_pages(paged, pages))
+        .union(looked_up.select("device_id", "candidate", _rule_score()))
+    )
+
+
+def _rule_score() -> Column:
+    return (F.col("recency") * F.col("confidence")).cast(_SCORE_TYPE)
+
+
+def _by_pages(views: DataFrame, pages: DataFrame) -> DataFrame:
+    """What the rules on one ``page`` of each viewed product add to the device's scores."""
+    return (
+        join_per_key(views, pages, ["product_id", "page"], "co_views")
+        .select("device_id", "recency", F.inline("rules"))
+        .select("device_id", F.col("candidate").alias("product_id"), _rule_score().alias("score"))
     )
+
+
+def _by_popularity(training: DataFrame, devices: DataFrame, places: int) -> DataFrame:
+    """What the top of the charts adds, down to where it surely holds ``places`` products that a device has not seen."""
+    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"))
     charts = with_rank(popularity, [], [F.desc("viewers"), "product_id"]).select("rows_before", "product_id", "viewers")
     # A crawler has seen most of the charts, so its many places are dealt out over tasks before they are listed.
     step, last = _CHART_PLACES_PER_ROW, f"seen_count + {places - 1}"
@@ -97,21 +169,24 @@ def recommend(events: DataFrame, places: int = 10, nearest: int = 50) -> DataFra
         .repartition("device_id", "first")
         .selectExpr("device_id", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS rows_before")
     )
-    by_popularity = join_per_key(wanted, materialize(charts, "charts"), ["rows_before"], "viewers").select(
-        "device_id", "product_id", _POPULARITY_WEIGHT / (F.col("rows_before") + 1)
+    return join_per_key(wanted, materialize(charts, "charts"), ["rows_before"], "viewers").select(
+        "device_id", "product_id", (_POPULARITY_WEIGHT / (F.col("rows_before") + 1)).cast(_SCORE_TYPE)
     )
 
-    # A seen product is listed without a score, which rules it out. Scores are summed as decimals,
-    # so that the order of summing cannot decide a tie.
-    scores = (
-        by_rule.union(by_popularity)
-        .union(seen.select("device_id", "product_id", F.lit(None)))
+
+def _summed(parts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The score of each device and unseen product. A seen product is listed without a score, which rules it out."""
+    return (
+        parts.union(seen.select("device_id", "product_id", F.lit(None)))
         .groupBy("device_id", "product_id")
-        .agg(F.expr("if(count(score) = count(*), double(sum(CAST(score AS decimal(18, 15)))), NULL) AS score"))
+        .agg(F.expr("if(count(score) = count(*), sum(score), NULL) AS score"))
         .where("score IS NOT NULL")
     )
-    best = top_per_group(scores, ["device_id"], [F.desc("score"), "product_id"], places)
-    return best.join(devices, "device_id").select("device_id", "place", "product_id", "score", "held_out_product")
+
+
+def _best(scores: DataFrame, places: int) -> DataFrame:
+    plain = scores.withColumn("score", F.col("score").cast("double"))
+    return top_per_group(plain, ["device_id"], [F.desc("score"), "product_id"], places)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Models beat their baselines on data that they have not seen, and never look ahead."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import filterfalse, islice
@@ -122,6 +123,23 @@ def test_a_product_with_many_even_neighbours_still_informs(spark):
     assert len(found) == 10 and all(product.startswith("neighbour") for (product,) in found)
 
 
+def test_weak_rules_of_two_products_add_up_to_the_best_recommendation(spark):
+    pairs = [(hub, f"{hub}{n}") for hub in "ab" for n in range(60)] * 3 + [("a", "shared"), ("b", "shared")] * 2
+    events = [view for n, pair in enumerate(pairs) for view in views(f"d{n}", *pair)] + views("me", "a", "b", "y")
+    found = rows(recommend(frame(spark, "shop_events", events)).select("place", "product_id", "score"))
+    co_views, third_in_charts = 60 * 3 + 2 + 1, 1e-4 / 3
+    assert found[0] == (1, "shared", pytest.approx((1.0 + 0.7) * 2 / co_views + third_in_charts))
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_the_size_of_the_first_pass_changes_no_recommendation(spark):
+    chance, products = random.Random(1), [f"p{n}" for n in range(40)]
+    histories = [chance.choices(products, [1 / (n + 1) for n in range(40)], k=chance.randint(2, 7)) for _ in range(200)]
+    histories.append(products[:35])
+    events = frame(spark, "shop_events", [view for n, seen in enumerate(histories) for view in views(f"d{n}", *seen)])
+    assert rows(recommend(events, 3, nearest=6)) == rows(recommend(events, 3, nearest=len(products)))
+
+
 def test_segments_are_compact_and_stable(spark, small_shop):
     segmented = rows(device_segments(spark, small_shop))
     counts = ", ".join(f"count(*) FILTER (collection = '{kind}')" for kind in COUNTED_EVENTS.values())
