@@ -1,8 +1,9 @@
 """Finds licence wordings in documents by the Dice coefficient of word bigrams, with built-in functions only."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import eq
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import texts
@@ -13,6 +14,9 @@ MAX_TEMPLATE_CHARACTERS = 16 << 20
 # Sizes are joined on by class, and classes grow by this factor.
 _SIZE_CLASS_STEP = 1.2
 
+# More lines or paragraphs than an array can hold.
+_BEYOND_LAST = (1 << 31) - 1
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, least_percent: int = 80
@@ -24,6 +28,10 @@ def scan_licences(
     their Dice coefficient is at least ``least_percent`` / 100, which only templates of a similar size can reach.
     Each passage counts for its best match only. Ties go to the longer template, then to the greater name.
 
+    A wording amid other words is found by also comparing each template with every window of as many words,
+    across line and paragraph breaks. Similar wordings match in the same place, so a window does not count where
+    a passage, or a window that fits better, has matched a similar template.
+
     A document without a match, such as a null or empty one, has a null licence and an empty list. Rows that
     share an id, or have none, count as one document. The templates are broadcast and may have
     ``MAX_TEMPLATE_CHARACTERS`` in all.
@@ -32,66 +40,183 @@ def scan_licences(
         raise ValueError(f"least_percent lies between 1 and 100, not at {least_percent}")
     if sum(len(wording) for _, wording in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARACTERS} characters; scan for them in parts")
-    passages = _passages(texts(docs))
-    known = _templates_by_size_class(docs.sparkSession, templates, least_percent)
+    known, split = _templates(docs.sparkSession, templates, least_percent), _paragraphs(texts(docs))
+    # No wording has more words than characters.
+    reach = max((len(wording) for _, wording in templates), default=0)
+    found = _passage_matches(split, known, least_percent).unionByName(
+        _best_windows(_window_matches(split, known, least_percent), reach), allowMissingColumns=True
+    )
+    further = F.filter("windows", lambda window: ~F.exists("passages", lambda passage: _explains(passage, window)))
+    return (
+        found.groupBy("doc_id")
+        .agg(F.collect_list("passage").alias("passages"), F.collect_list("window").alias("windows"))
+        .select("doc_id", F.concat("passages", further)["match"].alias("matches"))
+        .select("doc_id", F.array_max("matches").alias("best"), F.array_distinct("matches.licence").alias("licences"))
+        .select("doc_id", "best.licence", "best.dice", F.sort_array("licences").alias("licences"))
+    )
+
+
+def _passage_matches(split: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The best match of each ``passage`` that has one, and a null for all other passages of a document."""
+    classes = F.sequence(_size_class(F.col("smallest")), _size_class(F.col("largest")))
     size = F.size("bigrams")
-    fitting = (_size_class(size) == known["size_class"]) & size.between(known["smallest"], known["largest"])
+    fitting = (_size_class(size) == F.col("size_class")) & size.between(F.col("smallest"), F.col("largest"))
     # Only the template's first bigrams are probed: a passage that has none of them shares too few.
     candidate = fitting & F.arrays_overlap("bigrams", "probes")
-    compared = passages.join(F.broadcast(known), candidate, "left").select(
-        "doc_id",
-        "passage",
-        "licence",
-        "template_size",
-        (2 * F.size(F.array_intersect("bigrams", "template"))).cast("bigint").alias("doubled_overlap"),
-        (size + F.col("template_size")).alias("sizes"),
+    paired = _passages(split).join(F.broadcast(known.withColumn("size_class", F.explode(classes))), candidate, "left")
+    return (
+        paired.select("doc_id", _finding(percent).alias("finding"))
+        .groupBy("doc_id", "finding.text_id", "finding.first_line", "finding.last_line")
+        .agg(F.max("finding").alias("passage"))
+        .select("doc_id", "passage")
+    )
+
+
+def _window_matches(split: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The ``start``, ``end`` and ``finding`` of each window that matches a template, some of them twice."""
+
+    def line_of_each_word(lines: Column, paragraph: Column) -> Column:
+        return F.flatten(F.transform(lines, lambda words, at: F.array_repeat(_line(paragraph, at), F.size(words))))
+
+    words = F.flatten(F.flatten("paragraphs")).alias("words")
+    lines = F.flatten(F.transform("paragraphs", line_of_each_word)).alias("lines")
+    hits = (
+        split.select("doc_id", "text_id", words, lines)
+        .select("doc_id", "text_id", "lines", _word_pairs("words").alias("pairs"))
+        .select("*", F.posexplode_outer("pairs").alias("hit", "probe"))
+        .join(F.broadcast(known.withColumn("probe", F.explode("probes"))), "probe")
+        .where("size(array_intersect(slice(pairs, greatest(hit + 2 - width, 1), 2 * width), template)) >= smallest")
+    )
+    # Hits that lie close together share one stretch of the text, which holds every window around them.
+    stretches = (
+        hits.withColumn("skipped", F.expr("greatest(hit - hit % width - width, 0)"))
+        .withColumns({name: F.expr(f"slice({name}, skipped + 1, 3 * width)") for name in ("pairs", "lines")})
+        .select("doc_id", "text_id", "licence", "template", "template_size", "width", "skipped", "pairs", "lines")
+        .distinct()
+    )
+    matching = (
+        stretches.selectExpr("*", "explode(sequence(1, greatest(size(lines) - width, 1))) AS at")
+        .where("at + width <= size(lines)")
+        .withColumn("bigrams", F.expr("array_distinct(slice(pairs, at, width))"))
+        .where(_matches(percent))
     )
-    matches = F.col("doubled_overlap") * 100 >= F.col("sizes") * least_percent
-    dice = (F.col("doubled_overlap") / F.col("sizes")).alias("dice")
+    # A window that is a little off still matches. It is trimmed, so that it does not claim the words next to it.
+    return (
+        matching.withColumn("shared", F.expr("transform(slice(pairs, at, width), p -> array_contains(template, p))"))
+        .withColumn("first", F.expr("int(at + array_position(shared, true) - 1)"))
+        .withColumn("last", F.expr("int(at + width + 1 - array_position(reverse(shared), true))"))
+        .withColumns({f"{end}_line": F.element_at("lines", F.col(end)) for end in ("first", "last")})
+        .withColumn("finding", _finding(percent))
+        .selectExpr("doc_id", "text_id", "skipped + first AS start", "skipped + last AS end", "finding")
+    )
+
+
+def _best_windows(windows: DataFrame, reach: int) -> DataFrame:
+    """Each ``window`` that no better one overlaps. None is wider than ``reach``.
+
+    The shared bigrams count beside the coefficient, so that a long wording with a typo beats an exact part of it.
+    """
+    merit = F.struct(F.expr("finding.overlap * finding.match.dice AS weight"), "finding.match")
+    near = Window.partitionBy("doc_id", "text_id").orderBy("start").rangeBetween(-reach, reach)
+
+    def unbeaten(rows: DataFrame, compete: Callable[[Column, Column], Column]) -> DataFrame:
+        def wins(rival: Column) -> Column:
+            overlaps = (rival["start"] <= F.col("end")) & (F.col("start") <= rival["end"])
+            return overlaps & (rival["merit"] > F.col("merit")) & compete(rival["template"], F.col("finding.template"))
+
+        rivals = F.collect_list(F.struct("start", "end", "merit", "finding.template")).over(near)
+        return rows.withColumn("rivals", rivals).where(~F.exists("rivals", wins)).drop("rivals")
+
+    # Each template first settles on its best places, so that a misplaced window cannot hide the notice next to it.
+    placed = unbeaten(windows.withColumn("merit", merit), eq)
+    return unbeaten(placed, _are_similar).select("doc_id", F.col("finding").alias("window"))
+
+
+def _overlap_and_sizes() -> tuple[Column, Column]:
+    return F.size(F.array_intersect("bigrams", "template")).cast("bigint"), F.size("bigrams") + F.col("template_size")
+
+
+def _matches(percent: int) -> Column:
+    overlap, sizes = _overlap_and_sizes()
+    return overlap * 200 >= sizes * percent
+
+
+def _finding(percent: int) -> Column:
+    """How well and where a row's ``bigrams`` match its ``template``. Null if they do not."""
+    overlap, sizes = _overlap_and_sizes()
+    match = F.struct((2 * overlap / sizes).alias("dice"), "template_size", "licence").alias("match")
+    finding = F.struct(match, overlap.alias("overlap"), "template", "text_id", "first_line", "last_line")
+    return F.when(_matches(percent), finding)
+
+
+def _explains(passage: Column, window: Column) -> Column:
     return (
-        compared.groupBy("doc_id", F.when(matches, F.col("passage")))
-        .agg(F.max(F.when(matches, F.struct(dice, "template_size", "licence"))).alias("best"))
-        .groupBy("doc_id")
-        .agg(F.max("best").alias("best"), F.sort_array(F.collect_set("best.licence")).alias("licences"))
-        .select("doc_id", "best.licence", "best.dice", "licences")
+        (passage["text_id"] == window["text_id"])
+        & (passage["first_line"] <= window["last_line"])
+        & (window["first_line"] <= passage["last_line"])
+        & _are_similar(passage["template"], window["template"])
     )
 
 
+def _are_similar(one: Column, other: Column) -> Column:
+    """Whether most bigrams of the smaller template are also in the other."""
+    return 2 * F.size(F.array_intersect(one, other)) > F.least(F.size(one), F.size(other))
+
+
 def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), lambda word: F.xxhash64(word))
 
 
-def _bigrams(words: str) -> Column:
+def _word_pairs(words: str) -> Column:
     pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    hashed = F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda one, other: F.xxhash64(one, other))
-    return F.array_distinct(hashed)
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda one, other: F.xxhash64(one, other))
+
+
+def _bigrams(words: str) -> Column:
+    return F.array_distinct(_word_pairs(words))
 
 
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(_SIZE_CLASS_STEP, size + 1))
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    """Each line is cut into words once, and paragraphs and the whole text are put together from their lines."""
+def _line(paragraph: Column | int, line: Column | int) -> Column:
+    """A number for a paragraph's line that rises through the text."""
+    return F.lit(paragraph).cast("bigint") * (_BEYOND_LAST + 1) + line
+
+
+def _paragraphs(docs: DataFrame) -> DataFrame:
+    """The words of each line of each paragraph. ``text_id`` tells apart the texts that share a ``doc_id``."""
     paragraphs = F.transform(F.split("text", r"\n\s*\n"), lambda lines: F.transform(F.split(lines, "\n"), _words))
-    lines = F.flatten("paragraphs")
-    longer = F.transform(F.filter("paragraphs", lambda paragraph: F.size(paragraph) > 1), F.flatten)
-    whole = F.when(F.size("paragraphs") > 1, F.array(F.flatten(lines))).otherwise(F.array())
-    return (
-        docs.select("doc_id", paragraphs.alias("paragraphs"))
-        .select("doc_id", F.posexplode_outer(F.concat(lines, longer, whole)).alias("passage", "words"))
-        .select("doc_id", "passage", _bigrams("words").alias("bigrams"))
-    )
+    return docs.select("doc_id", F.xxhash64("text").alias("text_id"), paragraphs.alias("paragraphs"))
+
+
+def _passages(split: DataFrame) -> DataFrame:
+    """The lines, and the paragraphs and whole texts that are put together from them."""
+
+    def passage(words: Column, first: Column, last: Column) -> Column:
+        return F.struct(words.alias("words"), first.alias("first_line"), last.alias("last_line"))
+
+    def joined(parts: Column, words: Column, first: Column, last: Column) -> Column:
+        return F.when(F.size(parts) > 1, F.array(passage(words, first, last))).otherwise(F.array())
+
+    def within(lines: Column, paragraph: Column) -> Column:
+        each = F.transform(lines, lambda words, at: passage(words, _line(paragraph, at), _line(paragraph, at)))
+        return F.concat(each, joined(lines, F.flatten(lines), _line(paragraph, 0), _line(paragraph, _BEYOND_LAST)))
+
+    whole = joined(F.col("paragraphs"), F.flatten(F.flatten("paragraphs")), _line(0, 0), _line(_BEYOND_LAST, 0))
+    passages = F.inline_outer(F.concat(F.flatten(F.transform("paragraphs", within)), whole))
+    return split.select("doc_id", "text_id", passages).withColumn("bigrams", _bigrams("words")).drop("words")
 
 
-def _templates_by_size_class(spark: SparkSession, templates: Sequence[tuple[str, str]], percent: int) -> DataFrame:
+def _templates(spark: SparkSession, templates: Sequence[tuple[str, str]], percent: int) -> DataFrame:
     """A match shares, and so has, at least ``percent / (200 - percent)`` times as many bigrams as either side."""
     pairs = F.array(*[F.struct(F.lit(licence), F.lit(wording)) for licence, wording in templates])
     listed = spark.range(1, numPartitions=1).select(F.inline(pairs.cast("array<struct<licence string, text string>>")))
     size = F.size("template").cast("bigint")
     return (
         listed.select("licence", _words(F.col("text")).alias("words"))
-        .select("licence", _bigrams("words").alias("template"))
+        .select("licence", _bigrams("words").alias("template"), (F.size("words") - 1).alias("width"))
         .withColumns(
             {
                 "template_size": size,
@@ -100,5 +225,4 @@ def _templates_by_size_class(spark: SparkSession, templates: Sequence[tuple[str,
             }
         )
         .withColumn("probes", F.slice("template", 1, (size - F.col("smallest") + 1).cast("int")))
-        .withColumn("size_class", F.explode(F.sequence(_size_class(F.col("smallest")), _size_class(F.col("largest")))))
     )

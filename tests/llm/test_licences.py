@@ -1,8 +1,9 @@
-"""Licence scans against comparing every passage with every template."""
+"""Licence scans against comparing every passage and window with every template."""
 
 import random
 import re
-from itertools import pairwise
+from collections import namedtuple
+from itertools import accumulate, pairwise
 
 from shoptrail.llm.licence_templates import TEMPLATES
 from shoptrail.llm.licences import scan_licences
@@ -11,17 +12,47 @@ from tests.llm.support import documents, edited, prose, stored
 from tests.support.results import assert_same_rows, final_plan, rows
 
 
-def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
 
 
-KNOWN = [(licence, bigrams(wording)) for licence, wording in TEMPLATES]
+KNOWN = [(licence, set(pairwise(words_of(wording))), len(words_of(wording))) for licence, wording in TEMPLATES]
+
+Finding = namedtuple("Finding", "match weight template start end")
+
+
+def findings(words, start, end, known):
+    own = set(pairwise(words[start:end]))
+    for name, template, _ in known:
+        if (dice := 2 * len(own & template) / (len(own) + len(template))) >= 0.8:
+            yield Finding((dice, len(template), name), len(own & template) * dice, template, start, end)
+
+
+def are_rivals(one, other):
+    similar = 2 * len(one.template & other.template) > min(len(one.template), len(other.template))
+    return similar and other.start < one.end and one.start < other.end
+
+
+def beats(one, other):
+    return (one.weight, one.match) > (other.weight, other.match) and are_rivals(one, other)
 
 
 def scanned(doc_id, text):
-    passages = map(bigrams, {text, *text.split("\n"), *re.split(r"\n\s*\n", text)})
-    best = [max((2 * len(p & t) / (len(p) + len(t)), len(t), name) for name, t in KNOWN) for p in passages]
-    matches = [match for match in best if match[0] >= 0.8]
+    words, passages, windows = words_of(text), [], []
+    for parts in ([text], text.split("\n"), re.split(r"\n\s*\n", text)):
+        for start, end in pairwise(accumulate((len(words_of(part)) for part in parts), initial=0)):
+            passages += sorted(findings(words, start, end, KNOWN))[-1:]
+    present = set(pairwise(words))
+    for name, template, length in KNOWN:
+        if 2 * len(template & present) >= len(template):
+            for start in range(len(words) - length + 1):
+                for found in findings(words, start, start + length, [(name, template, length)]):
+                    shared = [at for at in range(start, found.end - 1) if (words[at], words[at + 1]) in template]
+                    windows.append(found._replace(start=shared[0], end=shared[-1] + 2))
+    placed = [one for one in windows if not any(one.template == o.template and beats(o, one) for o in windows)]
+    best = [one for one in placed if not any(beats(other, one) for other in placed)]
+    further = [one for one in best if not any(are_rivals(one, passage) for passage in passages)]
+    matches = [found.match for found in passages + further]
     dice, _, licence = max(matches, default=(None, None, None))
     return doc_id, licence, dice, sorted({name for *_, name in matches})
 
@@ -58,6 +89,33 @@ def test_a_licence_of_several_paragraphs_is_found_above_a_long_text(spark):
     ]
 
 
+def test_notices_are_found_amid_other_words(spark):
+    # These notices and their owner are made up for the test.
+    filler, reserved = " ".join(prose(random.Random(4), 300)), "Copyright 2024 Acme Inc. All rights reserved."
+    bsd = " ".join(max((wording for name, wording in TEMPLATES if name == "BSD-3-Clause"), key=len).split())
+    cases = {
+        reserved: ["LicenseRef-All-Rights-Reserved"],
+        f"{filler} released under the\nMIT License {filler}": ["MIT"],
+        f"{filler} This work is licensed under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        f"Licensed under CC BY 4.0\n{filler} licensed under CC BY-NC 4.0 {filler}": ["CC-BY-4.0", "CC-BY-NC-4.0"],
+        f"{filler} {bsd.replace('endorse', 'indorse')} {filler}": ["BSD-3-Clause"],
+        f"{reserved} {bsd}": ["BSD-3-Clause", "LicenseRef-All-Rights-Reserved"],
+        "Licensed under CC BY 4.0. Licensed under CC BY-NC-SA 4.0. " + filler: ["CC-BY-4.0", "CC-BY-NC-SA-4.0"],
+        f"All rights {filler} rights reserved": [],
+    }
+    found = scan_licences(documents(spark, enumerate(cases)))
+    assert rows(found.select("doc_id", "licences")) == list(enumerate(cases.values()))
+
+
+def test_pruning_loses_no_window_near_the_threshold(spark):
+    chance = random.Random(5)
+    wordings = [wording.split() for _, wording in TEMPLATES * 2]
+    changed = [edited(chance, words, chance.randrange(len(words) // 5 + 2)) for words in wordings]
+    amid = [[*prose(chance, chance.randrange(40)), *words, *prose(chance, chance.randrange(40))] for words in changed]
+    texts = list(enumerate(map(" ".join, amid)))
+    assert_same_rows(rows(scan_licences(documents(spark, texts))), [scanned(*row) for row in texts])
+
+
 def test_odd_rows_and_ties(spark):
     templates = [("A", "use it freely"), ("B", "Use it, freely!"), ("C", "word"), ("D", "")]
     texts = [(1, None), (2, ""), (3, "word"), (4, "filler text " * 200_000 + "\nUSE IT FREELY")]
