@@ -2,14 +2,14 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.schemas import DUMP_ARCHIVE_FIELDS
+from shoptrail.schemas import DUMP_ARCHIVE_FIELDS, DUMP_PART_FIELDS
 from shoptrail.settings import Settings
 from shoptrail.sources.datasets import DUMP_ARCHIVE, LEGACY_DUMPS, read_dump_archive
 from shoptrail.sources.dump_tasks import repair_span
-from shoptrail.sources.dumps import Dumps, archived_dumps, open_dumps
+from shoptrail.sources.dumps import Dumps, archive_digests, archived_dumps, open_dumps
 from shoptrail.sources.files import save_table, write_folder
 from shoptrail.workspace import new_folder
 
@@ -31,7 +31,7 @@ def repair(dumps: Dumps, archive: str, quarantine: str) -> DataFrame:
     A file is cut into pieces by their stated lengths. A piece that is no document is dropped, and all
     behind an impossible length is lost. Lost bytes go to ``<quarantine>/bytes`` with their file and offset,
     and missing files are listed in ``<quarantine>/files``. The archive keeps each file's path and time, by
-    which a restore picks versions. It holds a file in one cell, so a repaired file must stay under 2 GB.
+    which a restore picks versions. A large file is written as one row per span, so its size has no limit.
 
     Returns each file's pieces ``kept`` and ``dropped``, its ``lost_bytes`` and its ``repaired_sha256``.
     """
@@ -42,20 +42,35 @@ def repair(dumps: Dumps, archive: str, quarantine: str) -> DataFrame:
     if missing := write_folder(files.where("size_bytes IS NULL"), f"{quarantine}/files", "json"):
         log.warning("%d dump files are missing; each is listed in %s/files", missing, quarantine)
 
-    in_order = F.sort_array(F.collect_list(F.struct("span_start", "content")))["content"]
-    joined = F.array_join(in_order.cast("array<string>"), "").cast("binary").alias("content")
-    whole = stretches.where(~is_lost & (F.col("pieces") > 0)).groupBy("file_id", "modified_at").agg(joined)
-    repaired = save_table(whole.join(files, "file_id").select(*DUMP_ARCHIVE_FIELDS), archive)
+    parts = _as_parts(files, stretches.where(~is_lost & (F.col("pieces") > 0)))
+    repaired = save_table(parts, archive)
 
     counts = stretches.groupBy("file_id").agg(
         F.sum(F.when(~is_lost, F.col("pieces"))).alias("kept"),
         F.sum(F.when(is_lost, F.col("pieces"))).alias("dropped"),
         F.sum(F.when(is_lost, F.length("content"))).alias("lost_bytes"),
     )
-    digests = repaired.select("file_id", F.sha2("content", 256).alias("repaired_sha256"))
+    digests = archive_digests(repaired).withColumnRenamed("sha256", "repaired_sha256")
     return files.select("file_id").join(counts, "file_id", "left").fillna(0).join(digests, "file_id", "left")
 
 
+def _as_parts(files: DataFrame, spans: DataFrame) -> DataFrame:
+    """Repaired spans as rows of an archive. Only their sizes meet per file, never their bytes."""
+    key, file = ["file_id", "span_start"], Window.partitionBy("file_id")
+    so_far = file.orderBy("span_start")
+    place = {
+        "part_start": F.sum("bytes").over(so_far) - F.col("bytes"),
+        "part_doc_no": F.sum("pieces").over(so_far) - F.col("pieces"),
+        "file_bytes": F.sum("bytes").over(file),
+    }
+    places = (
+        spans.select(*key, "pieces", F.length("content").alias("bytes"))
+        .withColumns({name: F.when(F.count("*").over(file) > 1, value) for name, value in place.items()})
+        .join(files, "file_id")
+    )
+    return spans.join(places, key).select(*DUMP_ARCHIVE_FIELDS, *DUMP_PART_FIELDS)
+
+
 def run_repair_job(spark: SparkSession, settings: Settings) -> DataFrame:
     """Repair ``dumps`` into ``output``, which the other jobs read as ``archive:FOLDER``. The originals stay."""
     settings.require("dumps", "output", "quarantine")

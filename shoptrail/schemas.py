@@ -94,6 +94,10 @@ RAW_DOCUMENT_FIELDS = {"line_id": "bigint", "received_at": "timestamp", "doc_jso
 
 DUMP_ARCHIVE_FIELDS = {"file_id": "bigint", "file_path": "string", "modified_at": "timestamp", "content": "binary"}
 
+# A file may be archived as several rows of whole documents, each with the bytes and documents before it and the size
+# of the whole file. These columns are null or absent where a row holds all of a file.
+DUMP_PART_FIELDS = {"part_start": "bigint", "part_doc_no": "bigint", "file_bytes": "bigint"}
+
 
 class EventType:
     """The values of an event's ``collection`` field that jobs single out."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.errors import MissingDatasetError
 from shoptrail.schemas import (
     DUMP_ARCHIVE_FIELDS,
+    DUMP_PART_FIELDS,
     EVENT_FIELDS,
     RAW_DOCUMENT_FIELDS,
     TOPIC_FIELDS,
@@ -81,8 +82,8 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_dump_archive(spark: SparkSession, data_dir: str, name: str = DUMP_ARCHIVE) -> DataFrame:
-    """BSON dumps of the collection, one row per file with its bytes."""
-    return read_dataset(spark, dataset_path(data_dir, name), DUMP_ARCHIVE_FIELDS)
+    """BSON dumps of the collection, one row per file, or part of a file, with its bytes."""
+    return read_dataset(spark, dataset_path(data_dir, name), DUMP_ARCHIVE_FIELDS | DUMP_PART_FIELDS)
 
 
 def read_stored_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ filesystems, because tasks in Python cannot use Hadoop's.
 import json
 import re
 from collections.abc import Callable, Container, Iterable, Iterator
+from hashlib import sha256
+from itertools import chain, groupby
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from shoptrail.sources import bson
 
 Row = dict[str, Any]
 Step = Callable[[Row], Iterable[Row]]
+FileStep = Callable[[Row, Iterable[bytes]], Row]
 
 # The `first_doc_no` of a span behind a false length, in which no document can be told from the next.
 UNFRAMED = -1
@@ -43,6 +46,22 @@ def on_batches(step: Step, schema: pa.Schema, batches: Iterator[pa.RecordBatch])
     yield pa.RecordBatch.from_pylist(waiting, schema)
 
 
+def on_files(step: FileStep, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply a step to the first row of each file and a stream of its parts' bytes. The batches are in that order."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, parts in groupby(rows, lambda row: row["file_id"]):
+        first = next(parts)
+        yield pa.RecordBatch.from_pylist([step(first, (part["content"] for part in chain([first], parts)))], schema)
+
+
+def digest_parts(row: Row, contents: Iterable[bytes]) -> Row:
+    """The SHA-256 of a file."""
+    digest = sha256()
+    for content in contents:
+        digest.update(content)
+    return {"file_id": row["file_id"], "sha256": digest.hexdigest()}
+
+
 def list_files(row: Row) -> Iterator[Row]:
     """The file at a location, or the ``*.bson`` files and the folders directly in it. A missing file has no size."""
     location = row["location"].rstrip("/")
@@ -58,31 +77,39 @@ def list_files(row: Row) -> Iterator[Row]:
 
 def write_file(row: Row) -> Iterator[Row]:
     """Put an archived file's bytes at its location, unless it is missing. A retry writes the same again."""
+    yield write_parts(row, [row["content"]])
+
+
+def write_parts(row: Row, contents: Iterable[bytes]) -> Row:
+    """Like :func:`write_file`, for a file that comes in parts."""
     filesystem, path = _resolve(row["location"])
     if row["content"] is not None:
         filesystem.create_dir(path.rpartition("/")[0])
         with filesystem.open_output_stream(path, compression=None) as file:
-            file.write(row["content"])
-    yield row | {"content": None, "size_bytes": filesystem.get_file_info(path).size}
+            for content in contents:
+                file.write(content)
+    return row | {"content": None, "size_bytes": filesystem.get_file_info(path).size}
 
 
 def open_archived(span_bytes: int, step: Step, row: Row) -> Iterator[Row]:
     """A row without ``span_start`` about a file that is held in a row, and then what ``step`` makes of the file.
 
     A file of more than ``span_bytes`` is instead cut into spans of whole documents, by their lengths alone.
+    A row that holds a part of a file is treated alike, but only the first part tells about the file.
     """
-    content = row.pop("content")
-    yield row | {"size_bytes": None if content is None else len(content)}
-    start = first_doc_no = 0
+    content, offset = row.pop("content"), row.get("part_start") or 0
+    if not offset:
+        yield row | {"size_bytes": None if content is None else row.get("file_bytes") or len(content)}
+    start, first_doc_no = 0, row.get("part_doc_no") or 0
     while start < len(content or b""):
         if len(content) <= span_bytes:
-            yield from step(row | {"span_start": 0, "first_doc_no": 0, "content": content})
+            yield from step(row | {"span_start": offset, "first_doc_no": first_doc_no, "content": content})
             return
         end, documents, broken = start + span_bytes, 0, True
         if first_doc_no != UNFRAMED:
             end, documents, broken = _follow_lengths(content, start, end, len(content))
         if end > start:
-            yield row | {"span_start": start, "first_doc_no": first_doc_no, "content": content[start:end]}
+            yield row | {"span_start": offset + start, "first_doc_no": first_doc_no, "content": content[start:end]}
         start, first_doc_no = end, UNFRAMED if broken else first_doc_no + documents
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shoptrail.schemas import DUMP_ARCHIVE_FIELDS, Fields, ddl
+from shoptrail.schemas import DUMP_ARCHIVE_FIELDS, DUMP_PART_FIELDS, Fields, ddl
 from shoptrail.sources import bson, dump_tasks
 from shoptrail.sources.datasets import read_files
 from shoptrail.sources.paths import StoragePath
@@ -79,12 +79,13 @@ def readable_fields(names: Sequence[str]) -> Rendering:
 def open_dumps(spark: SparkSession, location: str) -> Dumps:
     """The dumps at comma-separated files and folders, or in the Parquet archive ``archive:FOLDER``."""
     if location.startswith(ARCHIVE_PREFIX):
-        return archived_dumps(read_files(spark, location.removeprefix(ARCHIVE_PREFIX), DUMP_ARCHIVE_FIELDS))
+        folder = location.removeprefix(ARCHIVE_PREFIX)
+        return archived_dumps(read_files(spark, folder, DUMP_ARCHIVE_FIELDS | DUMP_PART_FIELDS))
     return stored_dumps(list_dump_files(spark, location.split(",")))
 
 
 def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
-    """The dumps in a table with one row per file, which is read once. Only files beyond ``span_bytes`` are shuffled."""
+    """The dumps in a table of files or their parts, which is read once. Only rows beyond ``span_bytes`` are shuffled."""
 
     def process(step: dump_tasks.Step, fields: Fields) -> Processed:
         is_span = F.isnotnull("first_doc_no")
@@ -123,7 +124,30 @@ def unpack_archive(archive: DataFrame, folder: str) -> DataFrame:
     """Write archived dumps out as ``<file_id>.bson`` files, and list them like :func:`list_dump_files`."""
     location = F.concat(F.lit(f"{StoragePath(archive.sparkSession, folder).url()}/"), "file_id", F.lit(".bson"))
     located = archive.withColumn("location", location)
-    return materialize(_apply(located, dump_tasks.write_file, _FILE | {"file_path": "string"} | _ON_STORAGE), "listing")
+    fields = _FILE | {"file_path": "string"} | _ON_STORAGE
+    whole, parts = _whole_and_parts(located)
+    written = _apply(whole, dump_tasks.write_file, fields).union(_stream(parts, dump_tasks.write_parts, fields))
+    return materialize(written, "listing")
+
+
+def archive_digests(archive: DataFrame) -> DataFrame:
+    """Each ``file_id`` with the ``sha256`` of its bytes."""
+    whole, parts = _whole_and_parts(archive)
+    streamed = _stream(parts, dump_tasks.digest_parts, {"file_id": "bigint", "sha256": "string"})
+    return streamed.union(whole.select("file_id", F.sha2("content", 256)))
+
+
+def _whole_and_parts(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
+    if "part_start" not in archive.columns:
+        archive = archive.withColumn("part_start", F.lit(None).cast("bigint"))
+    return archive.where("part_start IS NULL"), archive.where("part_start IS NOT NULL")
+
+
+def _stream(parts: DataFrame, step: dump_tasks.FileStep, fields: Fields) -> DataFrame:
+    """For work that needs a file's bytes in order: one task goes through its parts without ever holding them all."""
+    schema = StructType.fromDDL(ddl(fields))
+    in_order = parts.repartition("file_id").sortWithinPartitions("file_id", "part_start")
+    return in_order.mapInArrow(partial(dump_tasks.on_files, step, to_arrow_schema(schema)), schema)
 
 
 def stored_dumps(listing: DataFrame, block_bytes: int = 4 << 20) -> Dumps:

@@ -171,6 +171,26 @@ def test_repair_loses_no_byte_and_needs_no_second_pass(spark, awkward_shop, tmp_
     assert again.where("lost_bytes > 0").isEmpty() and len(json_lines(tmp_path / "rejects/files")) == 1
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_large_file_is_repaired_in_parts_that_read_as_one_file(spark, tmp_path):
+    # The documents are made up for the test, and each is followed by a piece with a wrong end byte.
+    pieces = [encode({"_id": f"event-{number}"}) for number in range(200)]
+    damaged, whole = b"".join(piece + b"\5\0\0\0\1" for piece in pieces), b"".join(pieces)
+    source, folder = frame(spark, "dump_files", [dump(1, damaged)]), f"{tmp_path}/dump_files.parquet"
+    report = repair(archived_dumps(source, 300), folder, f"{tmp_path}/rejects")
+    assert rows(report) == [(1, 200, 200, 1000, sha256(whole).hexdigest())]
+    archive = read_dump_archive(spark, str(tmp_path))
+    assert archive.agg(F.max(F.length("content"))).first()[0] <= 300
+
+    expected = DumpScan(archived_dumps(frame(spark, "dump_files", [dump(1, whole)])), READABLE_JSON)
+    for reopened in (open_dumps(spark, f"archive:{folder}"), archived_dumps(archive, 100)):
+        scan = DumpScan(reopened, READABLE_JSON)
+        assert rows(scan.audit()) == rows(expected.audit())
+        assert rows(scan.intact_documents()) == rows(expected.intact_documents())
+    assert unpack_archive(archive, f"{tmp_path}/files").count() == 1
+    assert (tmp_path / "files/1.bson").read_bytes() == whole
+
+
 def test_dates_have_a_fraction_only_if_they_need_one():
     assert [iso_date(millis) for millis in (0, 1500, -1)] == [
         "1970-01-01T00:00:00",
