@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from shoptrail.llm.ragged import Ragged, run_starts, spans_of_weight
+from shoptrail.llm.words import utf8
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -50,11 +51,11 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
 
 
 def gathered(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[list[np.ndarray]]:
-    """Joins parallel arrays of small batches until they are long enough for aggregation to shrink them."""
+    """Joins the arrays of small batches, each with its like, until one is long enough for aggregation to shrink it."""
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
-        size += len(part[0])
+        size += max(map(len, part))
         if size >= _GATHERED_AT_ONCE:
             joined, waiting, size = list(map(np.concatenate, zip(*waiting))), [], 0
             yield joined
@@ -79,3 +80,19 @@ def pack(shard: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
 def unpack(rows: pa.Table | pa.RecordBatch, field: str) -> np.ndarray:
     """The elements of an array column, one row after the other."""
     return pc.list_flatten(rows[field]).to_numpy()
+
+
+def pack_bytes(shard: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+    """:func:`pack` with binary fields, which Spark copies whole instead of element by element."""
+    rows = pack(shard, **fields)
+    columns = {"shard": rows["shard"]}
+    for name, values in fields.items():
+        buffers = [None, pa.py_buffer(rows[name].offsets.to_numpy() * values.itemsize), rows[name].values.buffers()[1]]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
+    return pa.record_batch(columns)
+
+
+def unpack_bytes(rows: pa.Table | pa.RecordBatch, field: str, element: type = np.int64) -> np.ndarray:
+    """The elements of a binary column, one row after the other."""
+    column = rows[field]
+    return utf8(column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).values.view(element)

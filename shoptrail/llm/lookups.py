@@ -1,6 +1,6 @@
 """Looks up the hashed words or word sequences of texts in tables that grow with the corpus."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -10,24 +10,46 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Batches, gathered, pack, small_batches, unpack
+from shoptrail.llm.batches import Batches, gathered, pack_bytes, small_batches, unpack_bytes
 from shoptrail.llm.ragged import Ragged, run_starts
 from shoptrail.llm.words import mixed
 from shoptrail.operators.skew import BITMAP_BITS
 
+# So little text that the arrays made from it stay in the processor's cache.
+CACHED_TEXT_BYTES = 256 << 10
+
 # What a packed row holds, in the order in which a shard reads them.
 _FACTS, _QUESTIONS, _ANSWERS = range(3)
 
+_BITS_PER_KEY = 8
+_MOST_FILTER_BITS = 1 << 29
+_FILTER_SLICES = 64
+
 
 class KeyFilter:
-    """A broadcast bitmap of ``BITMAP_BITS`` bits over a table's ``key``. The more keys, the fewer it rules out."""
+    """A broadcast bitmap over the ``key`` of a table with about ``size`` rows.
+
+    It grows with them up to ``_MOST_FILTER_BITS``. Beyond that, the more keys, the fewer it rules out.
+    """
+
+    def __init__(self, table: DataFrame, size: int = 0):
+        bits = min(max(1 << (size * _BITS_PER_KEY).bit_length(), BITMAP_BITS), _MOST_FILTER_BITS)
+        width = bits // _FILTER_SLICES
+
+        def deal(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for (slots,) in gathered([batch["key"].to_numpy() & (bits - 1)] for batch in batches):
+                yield pack_bytes(slots // width, slot=(slots & (width - 1)).astype(np.int32))
+
+        def mark(shard: pa.Table) -> pa.Table:
+            marks = np.zeros(width, bool)
+            marks[unpack_bytes(shard, "slot", np.int32)] = True
+            return pa.table({"shard": shard["shard"][:1], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
 
-    def __init__(self, table: DataFrame):
-        word = F.shiftright(F.pmod("key", F.lit(BITMAP_BITS)).cast("int"), 6)
-        marked = table.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS int)))")).toArrow()
-        words = np.zeros(BITMAP_BITS // 64, "<i8")
-        words[marked[0].to_numpy()] = marked[1].to_numpy()
-        self._bytes = table.sparkSession.sparkContext.broadcast(words.view(np.uint8))
+        dealt = table.select("key").mapInArrow(deal, "shard bigint, slot binary")
+        marked = dealt.groupBy("shard").applyInArrow(mark, "shard bigint, marks binary").toArrow()
+        slices = np.zeros((_FILTER_SLICES, width // 8), np.uint8)
+        slices[marked["shard"].to_numpy()] = unpack_bytes(marked, "marks", np.uint8).reshape(-1, width // 8)
+        self._bytes = table.sparkSession.sparkContext.broadcast(slices.ravel())
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """Marks every key of the table, and a few others."""
@@ -36,60 +58,78 @@ class KeyFilter:
 
 
 def sum_per_row(
-    docs: DataFrame, keys_of: Callable[[pa.Array], Ragged], table: DataFrame, hot_count: int, shards: int
+    docs: DataFrame,
+    keys_of: Callable[[pa.Array], Ragged],
+    table: DataFrame,
+    hot_count: int,
+    shards: int,
+    derived: Callable[[Ragged], Iterable[Ragged]] = lambda keys: (),
 ) -> DataFrame:
     """For each ``row`` of ``docs``, how many keys its ``text`` has, ``n_keys``, and the sums of their values.
 
-    ``table`` has a unique ``key``, its ``count`` in the corpus, and the values as further columns of doubles. A key
-    that it lacks adds nothing. Keys with at least ``hot_count`` are broadcast, so the caller chooses that to bound
-    their number. All others travel to their shard of the table, and stream past it.
+    ``table`` has a ``key``, its ``count`` in the corpus, and the values as further columns of doubles. The rows of
+    one key add up, and a key that it lacks adds nothing. Keys with at least ``hot_count`` are broadcast, so the caller
+    chooses that to bound their number. All others travel to their shard of the table, and stream past it.
+
+    Keys that are ``derived`` from a text's own are looked up in the same pass, but are not counted.
     """
     values = [name for name in table.columns if name not in ("key", "count")]
     is_hot = F.col("count") >= hot_count
-    hot = docs.sparkSession.sparkContext.broadcast(table.where(is_hot).select("key", *values).toArrow())
-    arrays = ", ".join(f"{name} array<double>" for name in values)
-    packed = f"shard bigint, kind int, key array<bigint>, row array<bigint>, n_keys array<bigint>, {arrays}"
+    types = dict.fromkeys(("key", "row", "n_keys"), np.int64) | dict.fromkeys(values, np.float64)
+    packed = ", ".join(["shard bigint, kind int", *(f"{name} binary" for name in types)])
+    hot_rows = table.where(is_hot).select("key", *values).toArrow()
+    hot = docs.sparkSession.sparkContext.broadcast(_summed(*(column.to_numpy() for column in hot_rows.columns)))
 
     def packs(kind: int, spread_by: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-        rows = pack(mixed(spread_by.view(np.uint64)) % shards, **fields)
-        types = dict.fromkeys(("key", "row", "n_keys"), pa.int64()) | dict.fromkeys(values, pa.float64())
-        absent = {name: pa.nulls(len(rows), pa.list_(element)) for name, element in types.items()}
-        given = {name: rows[name] for name in fields}
-        return pa.record_batch({"shard": rows["shard"], "kind": np.full(len(rows), kind, np.int32)} | absent | given)
+        rows = pack_bytes(mixed(spread_by.view(np.uint64)) % shards, **fields)
+        columns = {name: rows[name] if name in fields else pa.nulls(len(rows), pa.binary()) for name in types}
+        return pa.record_batch({"shard": rows["shard"], "kind": np.full(len(rows), kind, np.int32)} | columns)
+
+    def opened(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+        return [unpack_bytes(rows, name, types[name]) for name in names]
+
+    def added(*terms: np.ndarray) -> dict[str, np.ndarray]:
+        rows, n_keys, *sums = _summed(*terms)
+        return {"row": rows, "n_keys": n_keys.astype(np.int64), **dict(zip(values, sums))}
 
     def tell(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            facts = {name: batch[name].to_numpy() for name in ("key", *values)}
-            yield packs(_FACTS, facts["key"], **facts)
+        for keys, *facts in gathered([column.to_numpy() for column in batch.columns] for batch in batches):
+            yield packs(_FACTS, keys, key=keys, **dict(zip(values, facts)))
+
+    def hot_hits(batches: Batches) -> Iterator[list[np.ndarray]]:
+        index, facts = pd.Index(hot.value[0]), hot.value[1:]
+        for batch in small_batches(batches, CACHED_TEXT_BYTES):
+            rows, own = batch["row"].to_numpy().copy(), keys_of(batch["text"])
+            sums, asked, askers = np.zeros((len(values), len(rows))), [], []
+            for keys in (own, *derived(own)):
+                places = index.get_indexer(keys.values)
+                found, others = Ragged(places, keys.offsets).where(places >= 0), keys.where(places < 0)
+                sums += [found.reduce(fact[found.values]) for fact in facts]
+                asked.append(others.values)
+                askers.append(others.per_value(rows))
+            yield [np.concatenate(asked), np.concatenate(askers), rows, own.sizes, *sums]
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
-        facts = hot.value.to_pandas(use_threads=False).set_index("key")
-        for batch in small_batches(batches):
-            rows, keys = batch["row"].to_numpy(), keys_of(batch["text"])
-            places = facts.index.get_indexer(keys.values)
-            found, others = Ragged(places, keys.offsets).where(places >= 0), keys.where(places < 0)
-            sums = {name: found.reduce(facts[name].to_numpy()[found.values]) for name in values}
-            yield packs(_ANSWERS, rows, row=rows, n_keys=keys.sizes, **sums)
-            yield packs(_QUESTIONS, others.values, key=others.values, row=others.per_value(rows))
+        for asked, askers, rows, n_keys, *sums in gathered(hot_hits(batches)):
+            yield packs(_ANSWERS, rows, row=rows, n_keys=n_keys, **dict(zip(values, sums)))
+            yield packs(_QUESTIONS, asked, key=asked, row=askers)
 
     def hits(batches: Batches) -> Iterator[list[np.ndarray]]:
         for _, runs in groupby(_runs(batches), itemgetter(0)):
-            facts = None
+            told, index = [], None
             for _, kind, rows in runs:
                 if kind == _FACTS:
-                    more = pd.DataFrame({name: unpack(rows, name) for name in values}, unpack(rows, "key"))
-                    facts = more if facts is None else pd.concat([facts, more])
+                    told.append(opened(rows, "key", *values))
                 elif kind == _ANSWERS:
-                    yield [unpack(rows, name) for name in ("row", "n_keys", *values)]
-                elif facts is not None:
-                    places = facts.index.get_indexer(unpack(rows, "key"))
-                    askers, places = unpack(rows, "row")[places >= 0], places[places >= 0]
-                    yield [askers, np.zeros_like(askers), *(facts[name].to_numpy()[places] for name in values)]
-
-    def added(rows: np.ndarray, *terms: np.ndarray) -> dict[str, np.ndarray]:
-        places, distinct = pd.factorize(rows)
-        n_keys, *sums = (np.bincount(places, term) for term in terms)
-        return {"row": distinct, "n_keys": n_keys.astype(np.int64), **dict(zip(values, sums))}
+                    yield opened(rows, "row", "n_keys", *values)
+                elif told:
+                    if index is None:
+                        keys, *facts = _summed(*map(np.concatenate, zip(*told)))
+                        index = pd.Index(keys)
+                    places = index.get_indexer(unpack_bytes(rows, "key"))
+                    found = np.flatnonzero(places >= 0)
+                    askers, places = unpack_bytes(rows, "row")[found], places[found]
+                    yield [askers, np.zeros_like(askers), *(fact[places] for fact in facts)]
 
     def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
         for found in gathered(hits(batches)):
@@ -97,7 +137,7 @@ def sum_per_row(
             yield packs(_ANSWERS, sums["row"], **sums)
 
     def total(shard: pa.Table) -> pa.Table:
-        return pa.table(added(*(unpack(shard, name) for name in ("row", "n_keys", *values))))
+        return pa.table(added(*opened(shard, "row", "n_keys", *values)))
 
     facts = table.where(~is_hot).select("key", *values).mapInArrow(tell, packed)
     return (
@@ -112,6 +152,12 @@ def sum_per_row(
     )
 
 
+def _summed(keys: np.ndarray, *terms: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys, followed by the sums of each term for them."""
+    places, distinct = pd.factorize(keys)
+    return [distinct, *(np.bincount(places, term) for term in terms)]
+
+
 def _runs(batches: Batches) -> Iterator[tuple[int, int, pa.RecordBatch]]:
     for batch in batches:
         shards, kinds = batch["shard"].to_numpy(), batch["kind"].to_numpy()

@@ -7,7 +7,7 @@ The tree is a table for each length of sequence. It grows with the corpus and is
 
 1. The root predicts by add-one counts of the whole vocabulary.
 2. Longer sequences are counted over all training texts, one length after the other. Each is joined to its
-   *context*, which lacks its last token, and to its *suffix*, which lacks its first.
+   *suffix*, which lacks its first token, and grouped by its *context*, which lacks its last.
 3. From the longest contexts down, a divergence test decides which are retained.
 4. Each sequence gets a weight: how much it changes the prediction of the next shorter context. The weights along
    a path of the tree add up to the prediction of its longest state, so a text scores the sum over its sequences.
@@ -15,17 +15,25 @@ The tree is a table for each length of sequence. It grows with the corpus and is
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm.batches import Batches, gathered, limit_arrow_batches, pack, shard_count, small_batches, unpack
+from shoptrail.llm.batches import (
+    Batches,
+    gathered,
+    limit_arrow_batches,
+    pack_bytes,
+    shard_count,
+    small_batches,
+    unpack_bytes,
+)
 from shoptrail.llm.corpus import short_lived_shuffles, texts
-from shoptrail.llm.lookups import KeyFilter, sum_per_row
+from shoptrail.llm.lookups import CACHED_TEXT_BYTES, KeyFilter, sum_per_row
 from shoptrail.llm.ragged import Ragged, run_starts
 from shoptrail.llm.words import extended, mixed, spaced_words
 from shoptrail.operators.skew import join_per_key
@@ -35,13 +43,14 @@ from shoptrail.workspace import Stored, materialize, store
 _START, _END = 1, 2
 
 _DISCOUNT = 0.75
-_LOW_HALF = (1 << 32) - 1
+_SENT_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """``levels[n]`` has the ``key``, ``count`` and ``weight`` of sequences of ``n + 1`` tokens.
 
+    A sequence that is a retained context has a further row for that, and the two weights add up.
     The first level is the whole vocabulary, and also has ``known`` and ``root``, a token's log add-one count.
     ``filters[n]`` rules out most sequences of that length that are too rare to matter, which only saves work.
     """
@@ -64,17 +73,20 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, min_count: int = 3, min_gai
     training = docs.select("text")
     with short_lived_shuffles(docs.sparkSession):
         predicted = F.when(F.col("key") != _START, F.col("count"))
-        vocabulary = store(_token_counts(training), "vocabulary", total=F.sum(predicted), distinct=F.count(predicted))
-        total, distinct = vocabulary.measures["total"] or 0, vocabulary.measures["distinct"]
-        root = {"context": F.lit(None).cast("bigint"), "probability": (F.col("count") + 1) / (total + distinct + 1)}
-        shorter = vocabulary.rows.where(F.col("count") >= min_count).withColumns(root)
-        filters, sequences = [KeyFilter(shorter)], []
+        is_frequent = F.col("count") >= min_count
+        measures = {"total": F.sum(predicted), "distinct": F.count(predicted), "frequent": F.count_if(is_frequent)}
+        vocabulary = store(_token_counts(training), "vocabulary", **measures)
+        total, distinct, size = (vocabulary.measures[name] or 0 for name in measures)
+        root = {"suffix": F.lit(None).cast("bigint"), "suffix_count": F.lit(total + distinct + 1)}
+        words = vocabulary.rows.where(is_frequent).withColumns(root)
+        shorter, filters, sequences = words, [KeyFilter(words, size)], []
         while len(sequences) < depth and all(level.size for level in sequences):
-            counts = store(_sequence_counts(training, tuple(filters), min_count, shard_count(total)), "counts")
-            sequences.append(store(_linked(counts.rows, shorter), "sequences", replaces=counts))
-            shorter = sequences[-1].rows.withColumn("probability", _discounted_share())
-            filters.append(KeyFilter(shorter))
-        return SuffixTree(total, distinct, _weighted_levels(vocabulary, sequences, min_gain), filters)
+            counts = _sequence_counts(training, tuple(filters), min_count, shard_count(total))
+            suffixes = shorter.selectExpr("key AS suffix", "count AS suffix_count")
+            sequences.append(store(join_per_key(counts, suffixes, ["suffix"], "suffix_count"), "sequences"))
+            shorter = sequences[-1].rows
+            filters.append(KeyFilter(shorter, sequences[-1].size))
+        return SuffixTree(total, distinct, _weighted_levels(vocabulary.rows, words, sequences, min_gain), filters)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = 2e-7) -> DataFrame:
@@ -90,16 +102,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = 2e-7) -> D
     hot_count, shards = ceil(hot_share * tree.train_tokens), shard_count(tree.train_tokens)
     with short_lived_shuffles(docs.sparkSession):
         named = _with_row_names(texts(docs))
-        parts, sums = named.select("row", F.lit(1).alias("copies")), []
-        for length, level in enumerate(tree.levels, 1):
-            keys_of = partial(_known_sequences, tree.filters[:length]) if length > 1 else _tokens
-            summed = sum_per_row(named, keys_of, level, hot_count, shards)
-            sums.append(store(summed.drop("n_keys") if length > 1 else summed, "level-scores"))
-            parts = parts.unionByName(sums[-1].rows, allowMissingColumns=True)
+        weights = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tree.levels).fillna(0.0)
+        sums = sum_per_row(named, _tokens, weights, hot_count, shards, partial(_known_sequences, tree.filters))
+        parts = named.select("row", F.lit(1).alias("copies")).unionByName(sums, allowMissingColumns=True)
         totals = parts.groupBy("row").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
         totals = materialize(totals, "scores")
-    for finished in sums:
-        finished.discard()
     n_tokens = F.expr("n_keys DIV copies - 1")
     base = F.col("root") / F.col("copies") - n_tokens * log10(tree.train_tokens + tree.distinct_tokens + 1)
     # The partition tells equal rows apart, so that the join can spread a flood of them.
@@ -131,120 +138,136 @@ def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mixed(extended(contexts.view(np.uint64), suffixes.view(np.uint64))).view(np.int64)
 
 
-def _longer_sequences(tokens: Ragged, filters: Sequence[KeyFilter]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The end, context and suffix of sequences one token longer than the last filter's, if both pass it."""
+def _frequent_sequences(tokens: Ragged, filters: Sequence[KeyFilter]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each filter, the ends and keys of the sequences of its length that pass it, as all their parts did."""
     ends, keys = np.arange(len(tokens.values)), tokens.values
     for length, known in enumerate(filters, 1):
-        passed = known.may_hold(keys)
-        adjacent = keys[1:] != _START if length == 1 else np.diff(ends) == 1
-        at = np.flatnonzero(passed[:-1] & passed[1:] & adjacent)
-        ends, contexts, suffixes = ends[1:][at], keys[at], keys[1:][at]
-        if length < len(filters):
+        if length > 1:
+            ends, contexts, suffixes = _overlapping(ends, keys)
             keys = _keys(contexts, suffixes)
-    return ends, contexts, suffixes
+        passed = np.flatnonzero(known.may_hold(keys))
+        ends, keys = ends[passed], keys[passed]
+        yield ends, keys
 
 
-def _known_sequences(filters: Sequence[KeyFilter], column: pa.Array) -> Ragged:
-    """Each text's sequences that pass the last filter."""
-    tokens = _tokens(column)
-    ends, contexts, suffixes = _longer_sequences(tokens, filters[:-1])
-    keys = Ragged(_keys(contexts, suffixes), np.searchsorted(ends, tokens.offsets))
-    return keys.where(filters[-1].may_hold(keys.values))
+def _overlapping(ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The end, context and suffix of each sequence that is one token longer, and made of two of the given ones."""
+    at = np.flatnonzero((np.diff(ends) == 1) & (keys[1:] != _START))
+    return ends[1:][at], keys[at], keys[1:][at]
+
+
+def _known_sequences(filters: Sequence[KeyFilter], tokens: Ragged) -> list[Ragged]:
+    """For each length from two tokens on, each text's sequences that pass the filters."""
+    _, *longer = _frequent_sequences(tokens, filters)
+    return [Ragged(keys, np.searchsorted(ends, tokens.offsets)) for ends, keys in longer]
+
+
+def _token_batches(batches: Batches) -> Iterator[Ragged]:
+    return (_tokens(batch["text"]) for batch in small_batches(batches, CACHED_TEXT_BYTES))
 
 
 def _token_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for (tokens,) in gathered([_tokens(batch["text"]).values] for batch in small_batches(batches)):
+        for (tokens,) in gathered([tokens.values] for tokens in _token_batches(batches)):
             keys, counts = np.unique(tokens, return_counts=True)
             yield from pa.table({"key": keys, "count": counts}).to_batches(1 << 16)
 
     return docs.mapInArrow(count, "key bigint, count bigint").groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _rough_order(ranks: np.ndarray) -> np.ndarray:
+    """The order of unsigned numbers by their high bits. Sorting them with their places in the low bits is quick."""
+    low = np.uint64((1 << len(ranks).bit_length()) - 1)
+    return (np.sort(ranks & ~low | np.arange(len(ranks), dtype=np.uint64)) & low).view(np.int64)
+
+
 def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: int, shards: int) -> DataFrame:
     """The ``key``, ``context``, ``suffix`` and ``count`` of frequent sequences one token longer than the filters'."""
+    shard_bits = shards.bit_length()
 
-    def counted(contexts: np.ndarray, suffixes: np.ndarray) -> pa.RecordBatch:
-        keys = _keys(contexts, suffixes)
-        # This order brings equal sequences together, and equal contexts too, which then compress in the shuffle.
-        order = np.argsort(contexts & ~_LOW_HALF | keys & _LOW_HALF)
-        starts = np.flatnonzero(run_starts(keys[order]))
-        first, counts = order[starts], np.diff(starts, append=len(order)).astype(np.int32)
-        return pack(keys[first] % shards, context=contexts[first], suffix=suffixes[first], count=counts)
+    def candidates(tokens: Ragged) -> list[np.ndarray]:
+        *_, longest = _frequent_sequences(tokens, filters)
+        _, contexts, suffixes = _overlapping(*longest)
+        keys = _keys(contexts, suffixes).view(np.uint64)
+        # Within a shard, this order brings equal sequences together, and equal contexts too, which then compress.
+        in_shard = contexts.view(np.uint64) << 48 | keys >> 16
+        return [(keys % shards) << (64 - shard_bits) | in_shard >> shard_bits, contexts, suffixes]
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
-        found = (_longer_sequences(_tokens(batch["text"]), filters)[1:] for batch in small_batches(batches))
-        for contexts, suffixes in gathered(found):
-            yield counted(contexts, suffixes)
+        for ranks, contexts, suffixes in gathered(map(candidates, _token_batches(batches))):
+            order = _rough_order(ranks)
+            for part in np.split(order, range(_SENT_AT_ONCE, len(order), _SENT_AT_ONCE)):
+                context, suffix = contexts[part], suffixes[part]
+                first = np.flatnonzero(run_starts(context) | run_starts(suffix))
+                context, suffix, count = context[first], suffix[first], np.diff(first, append=len(part))
+                shard = _keys(context, suffix).view(np.uint64) % shards
+                yield pack_bytes(shard, context=context, suffix=suffix, count=count.astype(np.int32))
 
     def add_up(shard: pa.Table) -> pa.Table:
-        contexts, suffixes = unpack(shard, "context"), unpack(shard, "suffix")
-        keys = _keys(contexts, suffixes)
-        order = np.argsort(keys)
+        contexts, suffixes = unpack_bytes(shard, "context"), unpack_bytes(shard, "suffix")
+        keys, counts = _keys(contexts, suffixes), unpack_bytes(shard, "count", np.int32)
+        # Most sequences are too rare even together with the others of their slot, and need not be sorted.
+        slots = (keys.view(np.uint64) >> (64 - len(keys).bit_length())).view(np.int64)
+        possible = np.flatnonzero((np.bincount(slots, counts) >= min_count)[slots])
+        order = possible[np.argsort(keys[possible])]
         starts = np.flatnonzero(run_starts(keys[order]))
-        counts = np.add.reduceat(unpack(shard, "count")[order], starts, dtype=np.int64)
+        counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
         first, counts = order[starts[counts >= min_count]], counts[counts >= min_count]
         return pa.table({"key": keys[first], "context": contexts[first], "suffix": suffixes[first], "count": counts})
 
-    sent = docs.mapInArrow(send, "shard bigint, context array<bigint>, suffix array<bigint>, count array<int>")
+    sent = docs.mapInArrow(send, "shard bigint, context binary, suffix binary, count binary")
     return sent.groupBy("shard").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
 
 
-def _linked(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Adds the ``context_count``, the context's ``parent`` in the tree, and the probability ``inherited`` from it."""
-    contexts = shorter.selectExpr("key AS context", "count AS context_count")
-    suffixes = shorter.selectExpr("key AS suffix", "count AS uses", "context AS parent", "probability AS inherited")
-    in_context = join_per_key(counts, contexts, ["context"], "context_count")
-    return join_per_key(in_context, suffixes, ["suffix"], "uses").drop("suffix", "uses")
+def _retained_contexts(terms: DataFrame, shorter: DataFrame, longer: DataFrame | None, min_gain: float) -> DataFrame:
+    """The ``shorter`` sequences that pass the divergence test as contexts, or are the parent of a ``longer`` one.
 
-
-def _discounted_share() -> Column:
-    return (F.col("count") - _DISCOUNT) / F.col("context_count")
-
-
-def _retained_contexts(sequences: DataFrame, longer: DataFrame | None, min_gain: float) -> DataFrame:
-    """The contexts that pass the divergence test or are the parent of a ``longer`` one, with their ``log_backoff``."""
-    terms = sequences.select("context", "parent", "context_count", "inherited", _discounted_share().alias("own"))
+    A follower's probability is ``own`` over the context's count. In the context's ``parent``, which is its suffix,
+    it is ``inherited`` over that one's count. Both counts are the same for all followers, so they come in last.
+    """
+    terms = terms.select("context", "own", "inherited")
     if longer is not None:
         terms = terms.unionByName(longer.selectExpr("parent AS context"), allowMissingColumns=True)
-    contexts = terms.groupBy("context").agg(
-        F.max("parent").alias("parent"),
-        F.max("context_count").alias("context_count"),
+    sums = terms.groupBy("context").agg(
         F.count("own").alias("followers"),
         F.bool_or(F.isnull("own")).alias("is_parent"),
-        (1 - F.sum("own")).alias("spare"),
-        (1 - F.sum("inherited")).alias("inherited_spare"),
-        F.sum(F.expr("own * ln(own / inherited)")).alias("listed_divergence"),
+        F.sum("own").alias("own"),
+        F.sum("inherited").alias("inherited"),
+        F.sum(F.expr("own * ln(own / inherited)")).alias("listed_gain"),
     )
-    backoff = F.col("spare") / F.col("inherited_spare")
-    gain = F.col("context_count") * (F.col("listed_divergence") + F.col("spare") * F.ln(backoff))
+    contexts = sums.join(shorter.selectExpr("key AS context", "count", "suffix AS parent", "suffix_count"), "context")
+    scale, spare = F.col("suffix_count") / F.col("count"), F.col("count") - F.col("own")
+    backoff = scale * spare / (F.col("suffix_count") - F.col("inherited"))
+    gain = F.col("listed_gain") + F.col("own") * F.ln(scale) + spare * F.ln(backoff)
     retained = contexts.where(F.col("is_parent") | (gain >= min_gain * F.col("followers")))
-    return retained.select("context", "parent", "context_count", "followers", F.log10(backoff).alias("log_backoff"))
+    logs = [F.log10(backoff).alias("log_backoff"), F.log10(scale / backoff).alias("shift")]
+    return retained.select("context", "parent", "count", "followers", *logs)
 
 
-def _weighted_levels(vocabulary: Stored, sequences: list[Stored], min_gain: float) -> list[DataFrame]:
+def _weighted_levels(
+    vocabulary: DataFrame, words: DataFrame, sequences: list[Stored], min_gain: float
+) -> list[DataFrame]:
     """A retained context charges its back-off for whatever follows, and a listed follower makes up the difference."""
     levels, longer = [], None
-    for level in reversed(sequences):
-        retained = store(_retained_contexts(level.rows, longer and longer.rows, min_gain), "contexts")
-        backoffs = retained.rows.select("context", "followers", "log_backoff")
-        lift = F.log10(_discounted_share() / F.col("inherited")).alias("lift")
-        listed = join_per_key(level.rows.select("key", "count", "context", lift), backoffs, ["context"], "followers")
-        levels.insert(0, _with_backoffs(listed.selectExpr("key", "count", "lift - log_backoff AS weight"), longer))
+    for at, level in reversed(list(enumerate(sequences))):
+        shorter, smoothing = (sequences[at - 1].rows, -_DISCOUNT) if at else (words, 1)
+        own, inherited = F.col("count") - _DISCOUNT, F.col("suffix_count") + smoothing
+        terms = level.rows.withColumns({"own": own, "inherited": inherited})
+        retained = materialize(_retained_contexts(terms, shorter, longer, min_gain), "contexts")
+        lifts = level.rows.select("key", "count", "context", F.log10(own / inherited).alias("lift"))
+        listed = join_per_key(lifts, retained.select("context", "followers", "shift"), ["context"], "followers")
+        weighted = materialize(listed.selectExpr("key", "count", "lift + shift AS weight"), "tree-level")
+        levels.insert(0, _with_backoffs(weighted, longer))
         level.discard()
         longer = retained
     known = (F.col("key") != _START).cast("double")
     root = {"weight": F.lit(0.0), "known": known, "root": known * F.log10(F.col("count") + 1)}
-    levels.insert(0, _with_backoffs(vocabulary.rows.withColumns(root), longer))
-    vocabulary.discard()
-    return levels
-
-
-def _with_backoffs(level: DataFrame, contexts: Stored | None) -> DataFrame:
-    """Stores a level, with the back-off added to the ``weight`` of those sequences that are retained ``contexts``."""
-    if contexts:
-        charges = contexts.rows.selectExpr("context AS key", "context_count AS count", "log_backoff AS weight")
-        sums = [F.sum(name).alias(name) for name in level.columns[2:]]
-        both = level.unionByName(charges, allowMissingColumns=True)
-        level = both.groupBy("key").agg(F.max("count").alias("count"), *sums)
-    return store(level, "tree-level", replaces=contexts).rows
+    return [_with_backoffs(vocabulary.withColumns(root), longer), *levels]
+
+
+def _with_backoffs(level: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """A level, and a row with the back-off as ``weight`` for each sequence that is one of the retained ``contexts``."""
+    if contexts is None:
+        return level
+    charges = contexts.selectExpr("context AS key", "count", "log_backoff AS weight")
+    return level.unionByName(charges, allowMissingColumns=True)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shoptrail.llm import lookups
 from shoptrail.llm.lookups import KeyFilter, sum_per_row
 from shoptrail.llm.ragged import Ragged
 from tests.llm.support import table
@@ -35,3 +36,10 @@ def test_a_filter_passes_all_its_keys_and_few_others(spark):
     own, others = np.random.default_rng(6).integers(-(1 << 63), 1 << 63, (2, 5000))
     known = KeyFilter(spark.createDataFrame(pa.table({"key": own})))
     assert known.may_hold(own).all() and known.may_hold(others).sum() < 10
+
+
+def test_a_filter_grows_with_its_table(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BITMAP_BITS", 1 << 10)
+    own, others = np.random.default_rng(7).integers(-(1 << 63), 1 << 63, (2, 20_000))
+    known = KeyFilter(spark.createDataFrame(pa.table({"key": own})), len(own))
+    assert known.may_hold(own).all() and known.may_hold(others).mean() < 0.125

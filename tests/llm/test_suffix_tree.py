@@ -8,6 +8,7 @@ from zlib import crc32
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.definitions import sql_definition
 from shoptrail.llm.queries import language_model_scores
@@ -100,3 +101,16 @@ def test_texts_that_share_an_id_or_have_none_are_scored_apart(spark):
     expected = rows(score_texts(numbered, tree).drop("doc_id"))
     found = score_texts(documents(spark, zip([7, 7, None, None], texts)), tree)
     assert_same_rows(rows(found.drop("doc_id")), expected)
+
+
+def test_scoring_reads_each_text_once_for_all_lengths(spark):
+    docs, reads = documents(spark, enumerate(["a b c d e"] * 5)), spark.sparkContext.accumulator(0)
+    tree = fit_suffix_tree(docs)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    assert len(tree.levels) == 4 and len(rows(score_texts(docs.withColumn("text", counted("text")), tree))) == 5
+    assert reads.value == 5
