@@ -8,13 +8,13 @@ Pairing every viewer of a popular product with all its rules would be quadratic.
 therefore applied first, and the others wherever they can still change a device's list or its scores.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import EVENT_ORDER, is_product_view, is_tracked, positioned
 from shoptrail.functions.times import HOUR, period_no
 from shoptrail.operators.ordering import cut_crowded_blocks, top_per_group, with_neighbours, with_rank
-from shoptrail.operators.skew import join_per_key
+from shoptrail.operators.skew import every_shard, join_per_key, shard_of
 from shoptrail.sources.datasets import read_events
 from shoptrail.workspace import materialize
 
@@ -27,7 +27,10 @@ _RECENCY_WEIGHTS = (1.0, 0.7, 0.5, 0.25)
 # The most that popularity adds to a score: so little that it only breaks near ties and fills up.
 _POPULARITY_WEIGHT = 1e-4
 
-_CHART_PLACES_PER_ROW = 1024
+_CHART_PLACES_PER_PAGE = 32
+
+# The candidates of a device that has seen more products are dealt out over several tasks.
+_VIEWS_PER_SHARD = 200
 
 # Scores are summed as decimals, so that the order of summing cannot decide a tie.
 _SCORE_TYPE = "decimal(18, 15)"
@@ -85,63 +88,88 @@ def recommend(events: DataFrame, places: int = 10, nearest: int = 50) -> DataFra
     histories = materialize(view_histories(events), "view-histories")
     training = histories.where("NOT held_out")
     recency = F.lit(list(_RECENCY_WEIGHTS))[F.size("following")]
-    seen = training.where("is_tested").select("device_id", "product_id", recency.alias("recency"))
     devices = histories.where("is_tested").groupBy("device_id").agg(
         F.expr("max(if(held_out, product_id, NULL)) AS held_out_product"), F.expr("count(*) - 1 AS seen_count")
     )
+    # From here on a device goes by a number, which shuffles far smaller than its id.
+    devices = materialize(devices.withColumn("device", F.monotonically_increasing_id()), "devices")
+    seen = training.where("is_tested").select("device_id", "product_id", recency.alias("recency"))
+    seen = join_per_key(seen, devices.drop("held_out_product"), ["device_id"], "seen_count")
+    seen = materialize(seen.drop("device_id"), "seen")
 
     rules = materialize(view_rules(training).withColumn("page", F.expr(f"rows_before DIV {nearest}")), "view-rules")
-    pages = rules.groupBy("product_id", "page").agg(
-        F.collect_list(F.struct("candidate", "confidence")).alias("rules"), F.max("co_views").alias("co_views")
-    )
-    pages = materialize(pages, "rule-pages")
-    by_nearest = _by_pages(seen.withColumn("page", F.lit(0).cast("bigint")), pages)
-    first = materialize(_summed(by_nearest.union(_by_popularity(training, devices, places)), seen), "first-scores")
+    pages = materialize(_paged(rules, ["product_id", "page"], "co_views"), "rule-pages")
 
     # No later rule of a product adds more to a score than the first that was put off.
-    put_off = materialize(rules.where(F.col("rows_before") == nearest), "rules-put-off")
-    unfinished = join_per_key(seen, put_off, ["product_id"], "co_views").select(
+    put_off = rules.where(F.col("rows_before") == nearest).select("product_id", "confidence", "group_size", "co_views")
+    unfinished = join_per_key(seen, materialize(put_off, "rules-put-off"), ["product_id"], "co_views").select(
         *seen.columns, _rule_score().alias("gain"), (F.col("group_size") - nearest).alias("rules_left")
     )
-    scores = _completed(first, materialize(unfinished, "unfinished-views"), rules, pages, places, nearest)
+    unfinished = materialize(unfinished, "unfinished-views")
+
+    by_nearest = _with_pages(seen.withColumn("page", F.lit(0).cast("bigint")), pages.where("page = 0"))
+    contenders = _contenders(by_nearest.unionByName(_chart_pages(training, devices, places)), seen, unfinished, places)
+    scores = _completed(materialize(contenders, "contenders"), unfinished, rules, pages, nearest)
     best = _best(_summed(scores, seen), places)
-    return best.join(devices, "device_id").select("device_id", "place", "product_id", "score", "held_out_product")
+    return best.join(devices, "device").select("device_id", "place", "product_id", "score", "held_out_product")
 
 
-def _completed(
-    first: DataFrame, unfinished: DataFrame, rules: DataFrame, pages: DataFrame, places: int, page_size: int
-) -> DataFrame:
-    """All parts of the score of each product that can be among a device's best.
+def _contenders(offered: DataFrame, seen: DataFrame, unfinished: DataFrame, places: int) -> DataFrame:
+    """The products that can be among a device's best, with their ``score`` from the pages that are ``offered`` to it.
 
-    Scores only rise after the ``first`` pass, and by no more than the ``gain`` of the device's ``unfinished``
-    views. A product is therefore out if even that leaves it below the ``bar``, the score in the last place so far.
+    Scores only rise after this first pass, and by no more than the ``gain`` of the device's ``unfinished``
+    views. A product is therefore out if even that leaves it below the ``bar``, the score in the last place so far
+    among the device's candidates in its shard. Pages are opened only there, so no other score leaves its task.
     """
-    bars = _best(first, places).where(F.col("place") == places).selectExpr("device_id", "score AS bar")
-    limits = (
-        first.select("device_id")
-        .unionByName(bars, allowMissingColumns=True)
-        .unionByName(unfinished, allowMissingColumns=True)
-        .groupBy("device_id")
-        .agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("bar", "gain")], F.count("*").alias("listed")
-        )
+    shard, gains = ["device", "shard"], unfinished.groupBy("device", "seen_count").agg(F.sum("gain").alias("gain"))
+    step = f"if(seen_count < {_VIEWS_PER_SHARD}, size(candidate), 1)"
+    lists = {name: F.expr(f"slice({name}, first, {step})") for name in ("candidate", "confidence")}
+    unscored = seen.selectExpr("*", "array(product_id) AS candidate", "array(double(NULL)) AS confidence")
+    dealt = (
+        offered.withColumn("first", F.expr(f"explode(sequence(1, size(candidate), {step}))"))
+        .withColumns(lists)
+        .drop("first")
+        .unionByName(unscored.drop("product_id"))
+        .withColumn("shard", shard_of("seen_count", _VIEWS_PER_SHARD, F.col("candidate")[0]))
+        .unionByName(gains.withColumn("shard", every_shard("seen_count", _VIEWS_PER_SHARD)), allowMissingColumns=True)
+        .repartition(*shard)
+    )
+    scores = (
+        dealt.select(*shard, "recency", "gain", F.inline_outer(F.arrays_zip(*lists)))
+        .withColumn("score", _rule_score())
+        .groupBy(*shard, F.col("candidate").alias("product_id"))
+        .agg(_unless_seen(), F.max("gain").alias("gain"))
+    )
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    ranked = Window.partitionBy(*shard).orderBy(F.desc("score")).rowsBetween(*whole)
+    limits = {"bar": F.nth_value(F.col("score").cast("double"), places), "gain": F.max("gain")}
+    bounded = scores.withColumns({name: F.coalesce(limit.over(ranked), F.lit(0)) for name, limit in limits.items()})
+    return bounded.where("double(score + gain) >= bar").selectExpr(
+        "device", "product_id", "score", "gain >= bar AS is_open"
     )
-    bounded = join_per_key(first, materialize(limits, "score-limits"), ["device_id"], "listed")
-    contenders = materialize(bounded.where("double(score + gain) >= bar"), "contenders")
-    races = contenders.groupBy("device_id").agg(F.expr("count(*) AS contenders"), F.expr("max(gain >= bar) AS is_open"))
-    views = join_per_key(unfinished, materialize(races, "races"), ["device_id"], "contenders")
+
+
+def _completed(
+    contenders: DataFrame, unfinished: DataFrame, rules: DataFrame, pages: DataFrame, page_size: int
+) -> DataFrame:
+    """All parts of the score of each product that can be among a device's best."""
+    races = contenders.groupBy("device").agg(F.expr("count(*) AS contenders"), F.expr("every(is_open) AS is_open"))
+    views = join_per_key(unfinished.drop("gain"), materialize(races, "races"), ["device"], "contenders")
 
     # A view takes all its remaining rules if a product without a score can still win a place, or if
     # they are the shorter list. Otherwise only the rules that name a contender are looked up.
     takes_all = F.expr("is_open OR rules_left <= contenders")
     later_pages = F.explode(F.expr(f"sequence(1L, (rules_left + {page_size - 1}) DIV {page_size})"))
-    paged = views.where(takes_all).withColumn("page", later_pages).repartition("device_id", "product_id", "page")
-    asked = views.where(~takes_all).join(contenders.selectExpr("device_id", "product_id AS candidate"), "device_id")
-    looked_up = join_per_key(asked, rules, ["product_id", "candidate"], "devices").where("page > 0")
+    paged = views.where(takes_all).withColumn("page", later_pages).repartition("device", "product_id", "page")
+    taken = _with_pages(paged, pages).select("device", "recency", F.inline(F.arrays_zip("candidate", "confidence")))
+    asked = views.where(~takes_all).select("device", "product_id", "recency")
+    asked = asked.join(contenders.selectExpr("device", "product_id AS candidate"), "device")
+    later_rules = rules.where("page > 0").select("product_id", "candidate", "devices", "confidence")
+    looked_up = join_per_key(asked, later_rules, ["product_id", "candidate"], "devices")
     return (
-        contenders.select(*first.columns)
-        .union(_by_pages(paged, pages))
-        .union(looked_up.select("device_id", "candidate", _rule_score()))
+        contenders.select("device", "product_id", "score")
+        .union(taken.select("device", "candidate", _rule_score()))
+        .union(looked_up.select("device", "candidate", _rule_score()))
     )
 
 
@@ -149,44 +177,47 @@ def _rule_score() -> Column:
     return (F.col("recency") * F.col("confidence")).cast(_SCORE_TYPE)
 
 
-def _by_pages(views: DataFrame, pages: DataFrame) -> DataFrame:
-    """What the rules on one ``page`` of each viewed product add to the device's scores."""
-    return (
-        join_per_key(views, pages, ["product_id", "page"], "co_views")
-        .select("device_id", "recency", F.inline("rules"))
-        .select("device_id", F.col("candidate").alias("product_id"), _rule_score().alias("score"))
-    )
+def _paged(rules: DataFrame, keys: list[str], weight: str) -> DataFrame:
+    """One row per page, on which ``candidate`` and ``confidence`` are lists in the order of the rules."""
+    listed = F.sort_array(F.collect_list(F.struct("rows_before", "candidate", "confidence")))
+    pages = rules.groupBy(*keys).agg(listed.alias("rules"), F.max(weight).alias(weight))
+    return pages.select(*keys, "rules.candidate", "rules.confidence", weight)
 
 
-def _by_popularity(training: DataFrame, devices: DataFrame, places: int) -> DataFrame:
-    """What the top of the charts adds, down to where it surely holds ``places`` products that a device has not seen."""
-    popularity = training.groupBy("product_id").agg(F.count("*").alias("viewers"))
-    charts = with_rank(popularity, [], [F.desc("viewers"), "product_id"]).select("rows_before", "product_id", "viewers")
-    # A crawler has seen most of the charts, so its many places are dealt out over tasks before they are listed.
-    step, last = _CHART_PLACES_PER_ROW, f"seen_count + {places - 1}"
-    wanted = (
-        devices.selectExpr("device_id", "seen_count", f"explode(sequence(0L, {last}, {step}L)) AS first")
-        .repartition("device_id", "first")
-        .selectExpr("device_id", f"explode(sequence(first, least(first + {step - 1}, {last}))) AS rows_before")
+def _with_pages(views: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rules on one ``page`` of each viewed product."""
+    return join_per_key(views, pages, ["product_id", "page"], "co_views").select(
+        "device", "seen_count", "recency", "candidate", "confidence"
     )
-    return join_per_key(wanted, materialize(charts, "charts"), ["rows_before"], "viewers").select(
-        "device_id", "product_id", (_POPULARITY_WEIGHT / (F.col("rows_before") + 1)).cast(_SCORE_TYPE)
+
+
+def _chart_pages(training: DataFrame, devices: DataFrame, places: int) -> DataFrame:
+    """The top of the charts as rules, down to where it surely holds ``places`` products that a device has not seen."""
+    popularity = training.groupBy(F.col("product_id").alias("candidate")).agg(F.count("*").alias("viewers"))
+    step, depth = _CHART_PLACES_PER_PAGE, f"seen_count + {places}"
+    charts = with_rank(popularity, [], [F.desc("viewers"), "candidate"]).withColumns(
+        {"page": F.expr(f"rows_before DIV {step}"), "confidence": _POPULARITY_WEIGHT / (F.col("rows_before") + 1)}
     )
+    wanted = devices.selectExpr("device", "seen_count", f"explode(sequence(0L, ({depth} - 1) DIV {step})) AS page")
+    pages = materialize(_paged(charts, ["page"], "viewers"), "charts")
+    lists = [f"slice({name}, 1, int({depth} - page * {step})) AS {name}" for name in ("candidate", "confidence")]
+    return join_per_key(wanted, pages, ["page"], "viewers").selectExpr("device", "seen_count", "1D AS recency", *lists)
+
+
+def _unless_seen() -> Column:
+    """Aggregate: the whole ``score``. A seen product is also listed without a score, which rules it out."""
+    return F.expr("if(count(score) = count(*), sum(score), NULL) AS score")
 
 
 def _summed(parts: DataFrame, seen: DataFrame) -> DataFrame:
-    """The score of each device and unseen product. A seen product is listed without a score, which rules it out."""
-    return (
-        parts.union(seen.select("device_id", "product_id", F.lit(None)))
-        .groupBy("device_id", "product_id")
-        .agg(F.expr("if(count(score) = count(*), sum(score), NULL) AS score"))
-        .where("score IS NOT NULL")
-    )
+    """The score of each device and unseen product."""
+    listed = parts.union(seen.select("device", "product_id", F.lit(None)))
+    return listed.groupBy("device", "product_id").agg(_unless_seen()).where("score IS NOT NULL")
 
 
 def _best(scores: DataFrame, places: int) -> DataFrame:
     plain = scores.withColumn("score", F.col("score").cast("double"))
-    return top_per_group(plain, ["device_id"], [F.desc("score"), "product_id"], places)
+    return top_per_group(plain, ["device"], [F.desc("score"), "product_id"], places)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

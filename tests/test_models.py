@@ -14,6 +14,7 @@ from shoptrail.definitions import sql_definition
 from shoptrail.functions.times import start_of
 from shoptrail.plans.audience.robots import oddity_scores
 from shoptrail.plans.catalogue.structure import browsing_vectors, product_communities, product_embeddings
+from shoptrail.plans.models import recommendations
 from shoptrail.plans.models.forecast import FIRST_FORECAST_DATE, forecast_orders, store_order_forecast
 from shoptrail.plans.models.next_event import next_event_prediction, predict_next_events
 from shoptrail.plans.models.propensity import LEARN_BEFORE, purchase_propensity, score_visits
@@ -22,6 +23,7 @@ from shoptrail.plans.models.segments import COUNTED_EVENTS, device_segments, seg
 from shoptrail.sources.datasets import read_events
 from tests.support.results import assert_same_rows, records, rows, sql_rows
 from tests.support.shop import event, frame, order
+from tests.support.shuffles import shuffled_rows
 
 SOME_LATER_TIME = start_of(LEARN_BEFORE) + 3 * 86400 + 15 * 3600
 
@@ -140,6 +142,26 @@ def test_the_size_of_the_first_pass_changes_no_recommendation(spark):
     assert rows(recommend(events, 3, nearest=6)) == rows(recommend(events, 3, nearest=len(products)))
 
 
+def random_views(spark, devices, products):
+    chance, names = random.Random(2), [f"p{n}" for n in range(products)]
+    return frame(spark, "shop_events", [view for n in range(devices) for view in views(f"d{n}", *chance.sample(names, 8))])
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_dealing_a_device_over_shards_changes_no_recommendation(spark, monkeypatch):
+    events = random_views(spark, devices=60, products=40)
+    expected = rows(recommend(events, 3))
+    monkeypatch.setattr(recommendations, "_VIEWS_PER_SHARD", 3)
+    monkeypatch.setattr(recommendations, "_CHART_PLACES_PER_PAGE", 4)
+    assert len(expected) == 180 and rows(recommend(events, 3, nearest=12)) == expected
+
+
+def test_candidates_without_a_chance_are_not_shuffled(spark):
+    # Each device has some 200 candidates.
+    events = random_views(spark, devices=600, products=600)
+    assert shuffled_rows(spark, lambda: rows(recommend(events, nearest=200))) < 600 * 350
+
+
 def test_segments_are_compact_and_stable(spark, small_shop):
     segmented = rows(device_segments(spark, small_shop))
     counts = ", ".join(f"count(*) FILTER (collection = '{kind}')" for kind in COUNTED_EVENTS.values())
