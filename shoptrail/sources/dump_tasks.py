@@ -8,7 +8,7 @@ import json
 import re
 from collections.abc import Callable, Container, Iterable, Iterator
 from hashlib import sha256
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from typing import Any
 
 import pyarrow as pa
@@ -19,6 +19,7 @@ from shoptrail.sources import bson
 Row = dict[str, Any]
 Step = Callable[[Row], Iterable[Row]]
 FileStep = Callable[[Row, Iterable[bytes]], Row]
+CellStep = Callable[[Row, Iterator[bytes]], Iterable[Row]]
 
 # The `first_doc_no` of a span behind a false length, in which no document can be told from the next.
 UNFRAMED = -1
@@ -35,9 +36,28 @@ _to_json = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=s
 
 
 def on_batches(step: Step, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply a step to Arrow batches. Rows that carry file bytes travel in small batches."""
+    """Apply a step to the rows of Arrow batches."""
+    return _batched((result for row in _rows(batches) for result in step(row)), schema)
+
+
+def on_cells(step: CellStep, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Apply a step to each row and a stream of its ``content``, which goes on in the next ``more_pieces`` rows."""
+    rows = _rows(batches)
+
+    def pieces(first: Row) -> Iterator[bytes]:
+        return (row["content"] for row in chain([first], islice(rows, first["more_pieces"])))
+
+    return _batched((result for row in rows for result in step(row | {"content": None}, pieces(row))), schema)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[Row]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _batched(results: Iterable[Row], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows that carry file bytes travel in small batches."""
     waiting, file_bytes = [], 0
-    for result in (result for batch in batches for row in batch.to_pylist() for result in step(row)):
+    for result in results:
         waiting.append(result)
         file_bytes += len(result.get("content") or b"")
         if len(waiting) == _ROWS_PER_BATCH or file_bytes > _FILE_BYTES_PER_BATCH:
@@ -48,8 +68,7 @@ def on_batches(step: Step, schema: pa.Schema, batches: Iterator[pa.RecordBatch])
 
 def on_files(step: FileStep, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Apply a step to the first row of each file and a stream of its parts' bytes. The batches are in that order."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, parts in groupby(rows, lambda row: row["file_id"]):
+    for _, parts in groupby(_rows(batches), lambda row: row["file_id"]):
         first = next(parts)
         yield pa.RecordBatch.from_pylist([step(first, (part["content"] for part in chain([first], parts)))], schema)
 
@@ -91,26 +110,35 @@ def write_parts(row: Row, contents: Iterable[bytes]) -> Row:
     return row | {"content": None, "size_bytes": filesystem.get_file_info(path).size}
 
 
-def open_archived(span_bytes: int, step: Step, row: Row) -> Iterator[Row]:
+def open_archived(span_bytes: int, step: Step, row: Row, pieces: Iterator[bytes]) -> Iterator[Row]:
     """A row without ``span_start`` about a file that is held in a row, and then what ``step`` makes of the file.
 
     A file of more than ``span_bytes`` is instead cut into spans of whole documents, by their lengths alone.
     A row that holds a part of a file is treated alike, but only the first part tells about the file.
+    The row's ``cell_bytes`` arrive in ``pieces``, and are held only until their span is complete.
     """
-    content, offset = row.pop("content"), row.get("part_start") or 0
+    size, offset = row["cell_bytes"], row.get("part_start") or 0
     if not offset:
-        yield row | {"size_bytes": None if content is None else row.get("file_bytes") or len(content)}
-    start, first_doc_no = 0, row.get("part_doc_no") or 0
-    while start < len(content or b""):
-        if len(content) <= span_bytes:
-            yield from step(row | {"span_start": offset, "first_doc_no": first_doc_no, "content": content})
+        yield row | {"size_bytes": None if size is None else row.get("file_bytes") or size}
+    start, first_doc_no, held = 0, row.get("part_doc_no") or 0, bytearray()
+
+    def ahead(count: int) -> bytes:
+        while len(held) < min(count, size - start):
+            held.extend(next(pieces))
+        return bytes(memoryview(held)[:count])
+
+    while start < (size or 0):
+        if size <= span_bytes:
+            yield from step(row | {"span_start": offset, "first_doc_no": first_doc_no, "content": ahead(size)})
             return
-        end, documents, broken = start + span_bytes, 0, True
+        length, documents, broken = span_bytes, 0, True
         if first_doc_no != UNFRAMED:
-            end, documents, broken = _follow_lengths(content, start, end, len(content))
-        if end > start:
-            yield row | {"span_start": offset + start, "first_doc_no": first_doc_no, "content": content[start:end]}
-        start, first_doc_no = end, UNFRAMED if broken else first_doc_no + documents
+            data = ahead(span_bytes + bson.MIN_DOCUMENT_BYTES)
+            length, documents, broken = _follow_lengths(data, 0, span_bytes, size - start)
+        if length:
+            yield row | {"span_start": offset + start, "first_doc_no": first_doc_no, "content": ahead(length)}
+        del held[:length]
+        start, first_doc_no = start + length, UNFRAMED if broken else first_doc_no + documents
 
 
 def frame_block(row: Row) -> Iterator[Row]:

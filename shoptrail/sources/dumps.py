@@ -5,7 +5,8 @@ into spans of whole documents, which are decoded independently. Whether a span c
 on damage earlier in its file, is then decided from one summary row per span.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
@@ -29,6 +30,8 @@ cloudpickle.register_pickle_by_value(dump_tasks)
 ARCHIVE_PREFIX = "archive:"
 _BYTES_PER_TASK = 256 << 20
 _MAX_TASKS = 100_000
+_PIECE_BYTES = 2 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _FILE = {"file_id": "bigint", "modified_at": "timestamp"}
 _ON_STORAGE = {"location": "string", "size_bytes": "bigint"}
@@ -87,10 +90,11 @@ def open_dumps(spark: SparkSession, location: str) -> Dumps:
 def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
     """The dumps in a table of files or their parts, which is read once. Only rows beyond ``span_bytes`` are shuffled."""
 
+    @_small_arrow_batches(archive.sparkSession)
     def process(step: dump_tasks.Step, fields: Fields) -> Processed:
         is_span = F.isnotnull("first_doc_no")
         opened = store(
-            _apply(archive, partial(dump_tasks.open_archived, span_bytes, step), _LISTED | _HELD_SPAN | fields),
+            _in_pieces(archive, partial(dump_tasks.open_archived, span_bytes, step), _LISTED | _HELD_SPAN | fields),
             "dump-rows",
             span_bytes=F.sum(F.when(is_span, F.length("content"))),
         )
@@ -103,6 +107,30 @@ def archived_dumps(archive: DataFrame, span_bytes: int = 256 << 10) -> Dumps:
     return process
 
 
+def _in_pieces(archive: DataFrame, step: dump_tasks.CellStep, fields: Fields) -> DataFrame:
+    """The task that reads a ``content`` cuts it up, so that its Python worker is never sent a large file at once."""
+    schema = StructType.fromDDL(ddl(fields))
+    more_pieces = f"int(greatest(length(content) - 1, 0) DIV {_PIECE_BYTES})"
+    pieces = archive.withColumn("piece", F.expr(f"explode(sequence(0, {more_pieces}))")).selectExpr(
+        "* EXCEPT (content, piece)",
+        "length(content) AS cell_bytes",
+        f"{more_pieces} AS more_pieces",
+        f"substring(content, piece * {_PIECE_BYTES} + 1, {_PIECE_BYTES}) AS content",
+    )
+    return pieces.mapInArrow(partial(dump_tasks.on_cells, step, to_arrow_schema(schema)), schema)
+
+
+@contextmanager
+def _small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Python workers are sent about one piece at a time. They hold a batch several times over."""
+    before = spark.conf.get(_ARROW_BATCH_BYTES)
+    spark.conf.set(_ARROW_BATCH_BYTES, min(spark._jconf.arrowMaxBytesPerBatch(), _PIECE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_BYTES, before)
+
+
 def list_dump_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """One row for each given file, whether or not it exists, and for each ``*.bson`` below a given folder.
 

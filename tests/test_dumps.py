@@ -3,6 +3,7 @@
 import json
 import struct
 import sys
+import tracemalloc
 from collections import Counter
 from datetime import datetime
 from hashlib import sha256
@@ -296,3 +297,29 @@ def test_a_second_restore_inserts_nothing(spark, tmp_path):
     restored = without_nulls(records(read_collection(spark, settings.collection)))
     assert restored == [order(item("7"), _id="a", time_stamp=5, utm_medium="true")]
     assert rows(spark.read.parquet(f"{settings.quarantine}/documents").select("doc_no")) == [(1,)]
+
+
+def test_archived_files_read_alike_when_pieces_end_inside_documents(spark, awkward_shop, monkeypatch):
+    monkeypatch.setattr(dumps, "_PIECE_BYTES", 37)
+    source = archived_dumps(read_dump_archive(spark, awkward_shop), span_bytes=300)
+    assert_reads_like_one_pass(source, stored_rows(awkward_shop, "dump_files"))
+
+
+def test_a_worker_never_holds_a_large_archived_file(spark, tmp_path, monkeypatch):
+    document, copies, open_archived = encode({"text": "x" * 50_000}), 1000, dump_tasks.open_archived
+    content = F.repeat(F.lit(document).cast("string"), copies + F.col("file_id").cast("int")).cast("binary")
+    file = spark.range(1).selectExpr("id AS file_id", "'large.bson' AS file_path", "now() AS modified_at")
+    file.withColumn("content", content).write.parquet(f"{tmp_path}/dump_files.parquet")
+    held = spark.sparkContext.accumulator(0)
+
+    def watched(span_bytes, step, row, *pieces):
+        tracemalloc.start()
+        arrived = len(row["content"] or b"")
+        yield from open_archived(span_bytes, step, row, *pieces)
+        held.add(arrived + tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+
+    monkeypatch.setattr(dump_tasks, "open_archived", watched)
+    audit = DumpScan(archived_dumps(read_dump_archive(spark, str(tmp_path))), dumps.AUDIT_ONLY).audit()
+    assert rows(audit.select("status", "documents")) == [("ok", copies)]
+    assert 0 < held.value < len(document) * copies / 2
