@@ -5,10 +5,12 @@ carry on after losing executors.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.errors import NotConvergedError
@@ -19,6 +21,7 @@ from shoptrail.workspace import materialize, store
 LINKS_PER_SHARD = 100_000
 
 _STEPS_PER_WRITE = 8
+_LINKS_PER_TASK = 1_000_000
 
 # Moves that are made at once can undo each other, so one sweep without a rise proves nothing.
 _SWEEPS_WITHOUT_RISE = 3
@@ -40,7 +43,7 @@ class Graph:
         totals = ends.toDF("name", *sums).groupBy("name").agg(*[F.sum(name).alias(name) for name in sums])
         nodes = store(totals, "nodes", weight=F.sum("in_weight"), fan=F.max("fan"))
         self.size, self.weight = nodes.size, nodes.measures["weight"] or 1
-        self._has_hubs = (nodes.measures["fan"] or 0) >= links_per_shard
+        self.has_hubs = (nodes.measures["fan"] or 0) >= links_per_shard
         self._links_per_shard = links_per_shard
 
         hashes = (partial(F.xxhash64, F.lit(seed)) for seed in count())
@@ -63,11 +66,30 @@ class Graph:
     def send(self, values: DataFrame, along: DataFrame) -> DataFrame:
         """Join each node's values, which include its ``fan``, to those of the links ``along`` that leave it."""
         values = values.withColumnRenamed("node", "source")
-        if not self._has_hubs:
+        if not self.has_hubs:
             return along.join(values.hint("shuffle_hash"), "source")
         copies = values.withColumn("shard", every_shard("fan", self._links_per_shard))
         return along.join(copies.hint("shuffle_hash"), ["source", "shard"])
 
+    @contextmanager
+    def resident_links(self) -> Iterator[DataFrame]:
+        """The links of a symmetric graph, cached where :meth:`send` needs them, so that it shuffles only the values.
+
+        Those whose target is a hub have its ``in_weight`` as ``hub_weight``.
+        """
+        spark = self.links.sparkSession
+        hubs = self.nodes.where(F.col("fan") >= self._links_per_shard)
+        hubs = materialize(hubs.selectExpr("node AS target", "fan", "in_weight AS hub_weight"), "hubs")
+        stored = store(join_per_key(self.links, hubs, ["target"], "fan", "left").drop("fan", "out_weight"), "links")
+        tasks = max(spark.sparkContext.defaultParallelism, stored.size // _LINKS_PER_TASK)
+        links = stored.rows.repartition(tasks, *(["source", "shard"] if self.has_hubs else ["source"])).persist()
+        try:
+            # The planner relies on the partitioning of a cache only once that is filled.
+            links.count()
+            yield links
+        finally:
+            links.unpersist()
+
     def named(self, values: DataFrame) -> DataFrame:
         """Values per node under the nodes' names, followed by their ``in_weight``."""
         joined = self.nodes.select("node", "name", "in_weight").join(values, "node")
@@ -122,28 +144,16 @@ def communities(graph: Graph, resolution: float = 1.0, max_sweeps: int = 200) ->
     when no node has a better community or modularity no longer rises, and the best division is returned.
     If it still rises after ``max_sweeps``, that is a ``NotConvergedError``.
     """
-    links = materialize(graph.with_target_weights().drop("out_weight"), "links")
-    # Only the offer of a node's current community includes its link to itself, and so has its `fan`.
-    expected = f"{resolution / graph.weight!r}D * in_weight * (volume - if(fan IS NULL, 0, in_weight))"
-    # Gains are compared at a fixed precision, so that the order of summing cannot decide a tie.
-    preference = f"(rint(1e8 * (weight - {expected})), fan IS NOT NULL, community)"
-    own_share = f"(weight - {resolution / graph.weight!r}D * in_weight * volume) / {graph.weight!r}D"
-    members, best = graph.nodes.selectExpr("node", "node AS community", "in_weight AS volume", "fan"), None
-    highest, stalled = -math.inf, 0
+    with graph.resident_links() as links:
+        return graph.named(_best_division(graph, links, resolution, max_sweeps))
+
+
+def _best_division(graph: Graph, links: DataFrame, resolution: float, max_sweeps: int) -> DataFrame:
+    members = graph.nodes.selectExpr("node", "node AS community", "in_weight AS volume", "fan", "in_weight")
+    best, highest, stalled = None, -math.inf, 0
     for sweep in range(max_sweeps):
-        moved = (
-            graph.send(members, links)
-            .groupBy("target", "in_weight", "community")
-            .agg(F.sum("weight").alias("weight"), F.max("volume").alias("volume"), _own("fan").alias("fan"))
-            .groupBy(F.col("target").alias("node"), "in_weight")
-            .agg(
-                F.expr(f"max_by(community, {preference}) AS best"),
-                F.expr("max_by(community, fan) AS current"),
-                F.expr(f"max_by({own_share}, fan) AS modularity"),
-                F.max("fan").alias("fan"),
-            )
-            .withColumn("community", F.expr(f"if(pmod(xxhash64({sweep}, node), 4) = 0, current, best)"))
-        )
+        chosen = F.expr(f"if(pmod(xxhash64({sweep}, node), 4) = 0, current, best)")
+        moved = _choices(graph, links, members, resolution).withColumn("community", chosen)
         latest = store(moved, "communities", modularity=F.sum("modularity"), settled=F.expr("every(best = current)"))
         modularity = round(latest.measures["modularity"] or 0, 6)
         if modularity > highest:
@@ -153,13 +163,44 @@ def communities(graph: Graph, resolution: float = 1.0, max_sweeps: int = 200) ->
         else:
             stalled += 1
         if not latest.size or latest.measures["settled"] or stalled == _SWEEPS_WITHOUT_RISE:
-            return graph.named(best.rows.selectExpr("node", "current AS community"))
+            return best.rows.selectExpr("node", "current AS community")
         volumes = latest.rows.groupBy("community").agg(F.sum("in_weight").alias("volume"), F.count("*").alias("size"))
         members = join_per_key(latest.rows, materialize(volumes, "volumes"), ["community"], "size")
-        members = members.select("node", "community", "volume", "fan")
+        members = members.select("node", "community", "volume", "fan", "in_weight")
     raise NotConvergedError(f"Modularity was still rising after {max_sweeps} sweeps")
 
 
+def _choices(graph: Graph, links: DataFrame, members: DataFrame, resolution: float) -> DataFrame:
+    """Each node's ``current`` and ``best`` community, and its share of the current ``modularity``."""
+    # Only the offer of a node's current community includes its link to itself, and so has its `fan`.
+    expected = f"{resolution / graph.weight!r}D * in_weight * (volume - if(fan IS NULL, 0, in_weight))"
+    # Gains are compared at a fixed precision, so that the order of summing cannot decide a tie.
+    preference = f"(rint(1e8 * (weight - {expected})), fan IS NOT NULL, community)"
+    own_share = f"(weight - {resolution / graph.weight!r}D * in_weight * volume) / {graph.weight!r}D"
+
+    def messages(along: DataFrame) -> DataFrame:
+        own = ["if(source = target, fan, NULL) AS fan", "if(source = target, in_weight, hub_weight) AS in_weight"]
+        return graph.send(members, along).selectExpr("target", "community", "volume", "weight", *own)
+
+    def offers(sent: DataFrame) -> DataFrame:
+        facts = [F.max(name).alias(name) for name in ("volume", "fan", "in_weight")]
+        return sent.groupBy("target", "community").agg(F.sum("weight").alias("weight"), *facts)
+
+    def choose(offered: DataFrame) -> DataFrame:
+        return offered.groupBy(F.col("target").alias("node")).agg(
+            F.max("in_weight").alias("in_weight"),
+            F.expr(f"max_by(community, {preference}) AS best"),
+            F.expr("max_by(community, fan) AS current"),
+            F.expr(f"max_by({own_share}, fan) AS modularity"),
+            F.max("fan").alias("fan"),
+        )
+
+    # One shuffle brings an ordinary node all its messages. A hub's are reduced in steps, while they are spread out.
+    ordinary = offers(messages(links.where("hub_weight IS NULL")).repartition("target"))
+    choices = choose(ordinary.withColumn("in_weight", F.max("in_weight").over(Window.partitionBy("target"))))
+    return choices.union(choose(offers(messages(links.where("hub_weight IS NOT NULL"))))) if graph.has_hubs else choices
+
+
 def random_vector(node: str, dimensions: int, seed: int = 1) -> Column:
     """A vector of length 1 that depends only on the column ``node``, and is nearly orthogonal to any other."""
     signs = f"sign(xxhash64({seed}, axis, {node}))"

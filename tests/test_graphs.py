@@ -18,6 +18,7 @@ from shoptrail.plans.marketing.campaigns import campaign_removal_effects, remova
 from shoptrail.plans.site.pages import page_importance
 from tests.support.results import assert_same_rows, rows, sql_rows
 from tests.support.shop import event, frame, plain_frame
+from tests.support.shuffles import shuffled_rows
 
 
 def exact_page_rank(weights):
@@ -90,6 +91,18 @@ def test_cliques_stay_apart_despite_a_hub(spark):
         communities(Graph(links), max_sweeps=1)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_a_sweep_shuffles_one_row_per_link(spark):
+    pairs = random.Random(3).sample(list(combinations(range(200), 2)), 4000)
+    links = [(*link, 1.0) for a, b in pairs for link in ((a, b), (b, a))]
+    graph = Graph(plain_frame(spark, "source target weight", links))
+
+    def cost(sweeps):
+        return shuffled_rows(spark, lambda: pytest.raises(NotConvergedError, communities, graph, max_sweeps=sweeps))
+
+    assert cost(2) - cost(1) < 1.25 * len(links)
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_distances_through_a_hub_without_broadcasts(spark):
     links = plain_frame(spark, "source target", [(1, 0), (0, 1), (0, 99), *[(leaf, 1) for leaf in range(2, 50)]])
