@@ -19,6 +19,7 @@ from functools import partial, reduce
 from math import ceil, log10
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ _START, _END = 1, 2
 
 _DISCOUNT = 0.75
 _SENT_AT_ONCE = 1 << 16
+_LANES_PER_SHARD = 16
+_COMMON_SUFFIXES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -81,8 +84,8 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, min_count: int = 3, min_gai
         words = vocabulary.rows.where(is_frequent).withColumns(root)
         shorter, filters, sequences = words, [KeyFilter(words, size)], []
         while len(sequences) < depth and all(level.size for level in sequences):
-            counts = _sequence_counts(training, tuple(filters), min_count, shard_count(total))
             suffixes = shorter.selectExpr("key AS suffix", "count AS suffix_count")
+            counts = _sequence_counts(training, tuple(filters), min_count, _SuffixShards(suffixes, total))
             sequences.append(store(join_per_key(counts, suffixes, ["suffix"], "suffix_count"), "sequences"))
             shorter = sequences[-1].rows
             filters.append(KeyFilter(shorter, sequences[-1].size))
@@ -181,17 +184,40 @@ def _rough_order(ranks: np.ndarray) -> np.ndarray:
     return (np.sort(ranks & ~low | np.arange(len(ranks), dtype=np.uint64)) & low).view(np.int64)
 
 
-def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: int, shards: int) -> DataFrame:
+class _SuffixShards:
+    """Deals sequences to shards by their suffix. A hash compresses in a shuffle only where it repeats.
+
+    A suffix is salted over as many *lanes* as its count needs, so that it fills only a small part of any shard.
+    Only suffixes with more than ``1 / _COMMON_SUFFIXES`` of the tokens are broadcast, which bounds their number.
+    All others get the lanes of a suffix with just that share.
+    """
+
+    def __init__(self, suffixes: DataFrame, tokens: int):
+        # Lanes fill the shards less evenly than single sequences, so each has room for twice its share.
+        self.count = 2 * shard_count(tokens)
+        per_lane = tokens // (self.count * _LANES_PER_SHARD) + 1
+        threshold = max(per_lane, tokens // _COMMON_SUFFIXES)
+        common = suffixes.where(F.col("suffix_count") > threshold).toArrow()
+        lanes = np.ceil(np.append(common["suffix_count"].to_numpy(), threshold) / per_lane).astype(np.uint64)
+        self._lanes = suffixes.sparkSession.sparkContext.broadcast((pd.Index(common["suffix"].to_numpy()), lanes))
+
+    def of(self, keys: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """The shard of each sequence. A suffix that is not listed has place -1, which is the threshold's."""
+        common, lanes = self._lanes.value
+        return (suffixes.view(np.uint64) + keys % lanes[common.get_indexer(suffixes)]) % self.count
+
+
+def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: int, shards: _SuffixShards) -> DataFrame:
     """The ``key``, ``context``, ``suffix`` and ``count`` of frequent sequences one token longer than the filters'."""
-    shard_bits = shards.bit_length()
+    shard_bits = shards.count.bit_length()
 
     def candidates(tokens: Ragged) -> list[np.ndarray]:
         *_, longest = _frequent_sequences(tokens, filters)
         _, contexts, suffixes = _overlapping(*longest)
         keys = _keys(contexts, suffixes).view(np.uint64)
-        # Within a shard, this order brings equal sequences together, and equal contexts too, which then compress.
-        in_shard = contexts.view(np.uint64) << 48 | keys >> 16
-        return [(keys % shards) << (64 - shard_bits) | in_shard >> shard_bits, contexts, suffixes]
+        # Within a shard, this order brings equal sequences together, and equal suffixes too, which then compress.
+        in_shard = suffixes.view(np.uint64) >> 48 << 48 | keys >> 16
+        return [shards.of(keys, suffixes) << (64 - shard_bits) | in_shard >> shard_bits, contexts, suffixes]
 
     def send(batches: Batches) -> Iterator[pa.RecordBatch]:
         for ranks, contexts, suffixes in gathered(map(candidates, _token_batches(batches))):
@@ -200,7 +226,7 @@ def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: i
                 context, suffix = contexts[part], suffixes[part]
                 first = np.flatnonzero(run_starts(context) | run_starts(suffix))
                 context, suffix, count = context[first], suffix[first], np.diff(first, append=len(part))
-                shard = _keys(context, suffix).view(np.uint64) % shards
+                shard = ranks[part[first]] >> (64 - shard_bits)
                 yield pack_bytes(shard, context=context, suffix=suffix, count=count.astype(np.int32))
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -213,7 +239,9 @@ def _sequence_counts(docs: DataFrame, filters: Sequence[KeyFilter], min_count: i
         starts = np.flatnonzero(run_starts(keys[order]))
         counts = np.add.reduceat(counts[order], starts, dtype=np.int64)
         first, counts = order[starts[counts >= min_count]], counts[counts >= min_count]
-        return pa.table({"key": keys[first], "context": contexts[first], "suffix": suffixes[first], "count": counts})
+        found = pa.table({"key": keys[first], "context": contexts[first], "suffix": suffixes[first], "count": counts})
+        # Equal suffixes stay together for the next shuffle, which joins on them.
+        return found.sort_by("suffix")
 
     sent = docs.mapInArrow(send, "shard bigint, context binary, suffix binary, count binary")
     return sent.groupBy("shard").applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")

@@ -3,18 +3,23 @@
 import random
 from collections import Counter
 from functools import cache
+from itertools import pairwise
 from math import log, log10
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.definitions import sql_definition
+from shoptrail.llm import suffix_tree
+from shoptrail.llm.batches import shard_count
 from shoptrail.llm.queries import language_model_scores
 from shoptrail.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.llm.support import documents, documents_sql, prose, words_of
 from tests.support.results import assert_same_rows, rows
+from tests.support.shuffles import shuffled_bytes
 
 START, END = "THE START", "THE END"
 
@@ -114,3 +119,32 @@ def test_scoring_reads_each_text_once_for_all_lengths(spark):
 
     assert len(tree.levels) == 4 and len(rows(score_texts(docs.withColumn("text", counted("text")), tree))) == 5
     assert reads.value == 5
+
+
+def test_counting_does_not_shuffle_both_hashes_of_every_word_pair(spark):
+    chance, texts, length = random.Random(1), 400, 1000
+    docs = documents(spark, enumerate(" ".join(prose(chance, length)) for _ in range(texts)))
+    assert shuffled_bytes(spark, lambda: fit_suffix_tree(docs, depth=1)) < 13 * texts * length
+
+
+@pytest.mark.parametrize("listed", [16, 1 << 16])
+def test_no_suffix_overfills_a_shard_however_few_are_broadcast(spark, monkeypatch, listed):
+    monkeypatch.setattr(suffix_tree, "_COMMON_SUFFIXES", listed)
+    chance, tokens = np.random.default_rng(1), 1_000_000
+    suffixes = chance.integers(1 << 63, size=50_000)[chance.zipf(1.4, tokens) % 50_000]
+    distinct, counts = np.unique(suffixes, return_counts=True)
+    assert counts.max() > 0.3 * tokens
+    counted = spark.createDataFrame(pa.table({"suffix": distinct, "suffix_count": counts}))
+    keys = chance.integers(1 << 63, size=tokens, dtype=np.uint64)
+    _, sizes = np.unique(suffix_tree._SuffixShards(counted, tokens).of(keys, suffixes), return_counts=True)
+    assert sizes.max() < tokens / shard_count(tokens)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_sequences_are_counted_whole_among_odd_rows_and_around_a_very_common_word(spark):
+    chance = random.Random(2)
+    texts = [" the ".join(prose(chance, 30, vocabulary=25)) for _ in range(30)] + [None, "", " "]
+    docs = documents(spark, [(chance.choice([None, 1, 2]), text) for text in texts] * 2)
+    tree = fit_suffix_tree(docs, depth=1, min_gain=float("-inf"))
+    pairs = Counter(pair for text in texts * 2 for pair in pairwise((START, *words_of(text), END)))
+    assert sorted(rows(tree.levels[1].select("count"))) == sorted((count,) for count in pairs.values() if count >= 3)

@@ -3,14 +3,23 @@
 
 def shuffled_rows(spark, work):
     """The number of rows that ``work()`` writes to shuffles."""
-    earlier = _rows_by_stage(spark)
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def shuffled_bytes(spark, work):
+    """The number of bytes, after compression, that ``work()`` writes to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark, work):
+    earlier = _stages(spark)
     work()
-    return sum(count for stage, count in _rows_by_stage(spark).items() if stage not in earlier)
+    return [stage for number, stage in _stages(spark).items() if number not in earlier]
 
 
-def _rows_by_stage(spark):
+def _stages(spark):
     context, java = spark._jsc.sc(), spark.sparkContext._gateway
     context.listenerBus().waitUntilEmpty()
     stages = context.statusStore().stageList(None, False, False, java.new_array(java.jvm.double, 0), None)
     listed = java.jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages).toArray()
-    return {stage.stageId(): stage.shuffleWriteRecords() for stage in listed}
+    return {stage.stageId(): stage for stage in listed}
