compact_topic: shuffle only the payloads of repeated ids

Symptom: Compacting a topic of 0.03 GB shuffled 168 MB.
Evidence: Every payload crossed two shuffles, by id and payload (83 MB) and then by id (85 MB), though 652,276 of the 700,827 messages are kept.
Fix: Parse once into a work folder, find repeated ids by shuffling only their hashes, and write all other messages straight through. Messages that may be resends are still compared by exact id and bytes. The only broadcast is a bitmap with a fixed upper size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 323 -> 373 s, shuffle 1.80 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 285 -> 67 MB; at 6 GB of input CPU 1111 -> 1094 s, shuffle 11.16 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 10.40 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 360 -> 364 s, shuffle 1.80 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 1.74 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 285 -> 67 MB.

@@ -7,10 +7,13 @@ from shoptrail.functions.events import is_order
 from shoptrail.functions.times import instant, utc_date
 from shoptrail.operators.messages import DELIVERY_ORDER, decode_messages, payload_bytes
 from shoptrail.operators.revenue import with_valid_time
+from shoptrail.operators.skew import split_by_bitmap
 from shoptrail.schemas import MESSAGE_FIELDS, TOPIC_FIELDS
 from shoptrail.sources.datasets import read_messages
 from shoptrail.sources.files import save_table
-from shoptrail.workspace import new_folder
+from shoptrail.workspace import new_folder, store
+
+_DELIVERY_FIELDS = (*DELIVERY_ORDER, "topic", "msg_key", "time_stamp", "collection")
 
 
 def save_decoded_events(messages: DataFrame, path: str) -> DataFrame:
@@ -39,19 +42,32 @@ def quarantine_dead_letters(messages: DataFrame, path: str) -> DataFrame:
 def save_compacted(messages: DataFrame, path: str) -> DataFrame:
     """Write the latest message of each event id with its number of ``copies`` and distinct ``versions``.
 
-    The table has the topic's columns, so the other jobs can read it as a topic.
+    The table has the topic's columns, so the other jobs can read it as a topic. The messages are read and parsed
+    once, and a payload is shuffled only if its id may occur again. Hashes of the ids decide that and nothing else.
     """
     identified = decode_messages(messages, ["_id", "time_stamp", "collection"]).where("_id IS NOT NULL")
-    delivery = F.struct(*DELIVERY_ORDER, "topic", "msg_key", "time_stamp", "collection")
+    parsed = store(identified.select("_id", *_DELIVERY_FIELDS, "msg_value"), "identified-messages")
+    hashed = parsed.rows.withColumn("id_hash", F.xxhash64("_id"))
+    repeated = store(hashed.groupBy("id_hash").count().where("count > 1").select("id_hash"), "repeated-ids")
+    maybe_resent, sent_once = split_by_bitmap(hashed, repeated.rows)
+    singles = sent_once.selectExpr("* EXCEPT (id_hash)", "1L AS copies", "1L AS versions")
+    compacted = save_table(_latest_messages(maybe_resent).unionByName(singles), path)
+    parsed.discard()
+    repeated.discard()
+    return compacted
+
+
+def _latest_messages(identified: DataFrame) -> DataFrame:
+    """Equal payloads are merged first, so that the versions of one id never meet in one task."""
     versions = identified.groupBy("_id", "msg_value").agg(
-        F.max(delivery).alias("delivery"), F.count("*").alias("copies")
+        F.max(F.struct(*_DELIVERY_FIELDS)).alias("delivery"), F.count("*").alias("copies")
     )
     events = versions.groupBy("_id").agg(
         F.max(F.struct("delivery", "msg_value")).alias("kept"),
         F.sum("copies").alias("copies"),
         F.count("*").alias("versions"),
     )
-    return save_table(events.select("_id", "kept.delivery.*", "kept.msg_value", "copies", "versions"), path)
+    return events.select("_id", "kept.delivery.*", "kept.msg_value", "copies", "versions")
 
 
 def decode_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
