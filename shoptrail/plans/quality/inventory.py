@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ from shoptrail.workspace import new_folder
 # Hidden files, and results that a job has set aside or has not finished.
 _BOOKKEEPING = re.compile(r"(^|/)[._]|\.(replaced|incoming|draft)-[0-9a-f]{12}(/|$)")
 
+_V1_SOURCES = "spark.sql.sources.useV1SourceList"
+_AGGREGATE_PUSHDOWN = "spark.sql.parquet.aggregatePushdown"
+
 
 class Holding(NamedTuple):
     """A dataset of the kind table, topic, json or dumps. A missing one has neither kind nor count."""
@@ -48,10 +52,25 @@ def take_stock(spark: SparkSession, folder: str, required: Sequence[str] = ()) -
             plain_name = name.removesuffix(".parquet")
             found[name if plain_name in found else plain_name] = recognised
     found |= {name: (None, _nothing) for name in required if name not in found}
-    report = check_datasets({name: reader for name, (_, reader) in found.items()})
+    with _counts_from_footers(spark):
+        report = check_datasets({name: reader for name, (_, reader) in found.items()})
     return [Holding(name, found[name][0], status, count) for name, status, count in report]
 
 
+@contextmanager
+def _counts_from_footers(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark takes a Parquet file's row count from its footer. Only its V2 reader can do that."""
+    before = {name: spark.conf.get(name) for name in (_V1_SOURCES, _AGGREGATE_PUSHDOWN)}
+    others = [source for source in before[_V1_SOURCES].split(",") if source.strip().lower() != "parquet"]
+    spark.conf.set(_V1_SOURCES, ",".join(others))
+    spark.conf.set(_AGGREGATE_PUSHDOWN, "true")
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _nothing() -> DataFrame:
     raise MissingDatasetError("The folder holds no such dataset")
 

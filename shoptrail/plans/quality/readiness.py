@@ -45,16 +45,17 @@ class Readiness(NamedTuple):
 
 
 def check_datasets(readers: Mapping[str, Reader]) -> list[Readiness]:
-    """Count all datasets in one job. A missing one is logged as an error, and an empty one as a warning."""
+    """Count all datasets in one query. A missing one is logged as an error, and an empty one as a warning."""
     present = {}
     for name, read in readers.items():
         with suppress(MissingDatasetError):
             present[name] = read()
-    tagged = [records.select(F.lit(name).alias("name")) for name, records in present.items()]
-    counts = dict(reduce(DataFrame.union, tagged).groupBy("name").count().collect()) if tagged else {}
+    # Only a count directly above its scan can be left to the source, which gives null if it has no rows at all.
+    counted = [records.select(F.lit(name).alias("name"), F.count("*")) for name, records in present.items()]
+    counts = dict(reduce(DataFrame.union, counted).collect()) if counted else {}
     report = []
     for name in readers:
-        count = counts.get(name, 0) if name in present else None
+        count = (counts[name] or 0) if name in present else None
         status = "missing" if count is None else "ready" if count else "empty"
         log.log(_LOG_LEVELS[status], "Dataset %s is %s%s", name, status, f" with {count} rows" if count else "")
         report.append(Readiness(name, status, count))

@@ -1,4 +1,4 @@
-"""What a piece of work costs in shuffles."""
+"""What a piece of work costs in scans and shuffles."""
 
 
 def shuffled_rows(spark, work):
@@ -11,6 +11,11 @@ def shuffled_bytes(spark, work):
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, work))
 
 
+def scanned_rows(spark, work):
+    """The number of rows that ``work()`` reads from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
 def _stages_of(spark, work):
     earlier = _stages(spark)
     work()

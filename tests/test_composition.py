@@ -15,12 +15,14 @@ from shoptrail.plans.visits.sessions import device_sessions
 from shoptrail.settings import Settings
 from shoptrail.sources.database import embedded_database
 from shoptrail.sources.files import write_folder
+from shoptrail.sources.tables import FolderTable, KeyedTable
 from shoptrail.sources.topics import KafkaTopic
 from shoptrail.streaming.devices import stream_device_sessions
 from shoptrail.streaming.jobs import start_stream
 from tests.support.bson_files import decode, encode, is_intact
 from tests.support.results import rows
 from tests.support.shop import add_file, dump, event, item, line, message, order, stored_rows
+from tests.support.shuffles import scanned_rows
 
 
 def test_reports_and_streams_read_a_loaded_collection(spark, tmp_path):
@@ -105,3 +107,31 @@ def test_taking_stock_skips_bookkeeping_and_changes_nothing(spark, tmp_path):
     with pytest.raises(MissingDatasetError, match="datasets: events$"):
         run_inventory_job(spark, Settings(data=str(tmp_path)), ["report", "events"])
     assert {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")} == before
+
+
+def test_taking_stock_does_not_go_through_the_rows_of_parquet_files(spark, tmp_path):
+    write_folder(spark.range(5000), f"{tmp_path}/plain")
+    FolderTable(spark, f"{tmp_path}/committed", {"id": "bigint"}).append(spark.range(7000))
+    names = ("spark.sql.sources.useV1SourceList", "spark.sql.parquet.aggregatePushdown")
+    settings, stock = list(map(spark.conf.get, names)), []
+    assert scanned_rows(spark, lambda: stock.extend(take_stock(spark, str(tmp_path)))) < 1000
+    assert stock == [("committed", "table", "ready", 7000), ("plain", "table", "ready", 5000)]
+    assert list(map(spark.conf.get, names)) == settings
+
+
+def test_taking_stock_counts_null_and_repeated_rows_but_no_replaced_ones(spark, tmp_path):
+    write_folder(spark.range(4).selectExpr("CAST(NULL AS string) AS id"), f"{tmp_path}/blanks")
+    write_folder(spark.range(6).selectExpr("id", "nullif(id % 3, 0) AS day"), f"{tmp_path}/daily", partition_by=["day"])
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", {"id": "bigint"}, ["id"])
+    keyed.upsert(spark.range(3))
+    keyed.upsert(spark.range(1, 5))
+    add_file(tmp_path / "quiet", "topic_messages", [])
+    for messages in ([], [message(None)] * 2):
+        add_file(tmp_path / "resent", "topic_messages", messages)
+    assert take_stock(spark, str(tmp_path)) == [
+        ("blanks", "table", "ready", 4),
+        ("daily", "table", "ready", 6),
+        ("keyed", "table", "ready", 5),
+        ("quiet", "topic", "empty", 0),
+        ("resent", "topic", "ready", 2),
+    ]
